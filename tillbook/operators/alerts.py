@@ -127,7 +127,6 @@ def management_alerts(
         quantity_drops(items, days, limits.quantity_left),
         _drop_alert("ITEM_DROP", "quantity_sold", "The quantity sold", F.col("baseline_quantity")),
     )
-    idle_text = F.concat(F.lit("Sold "), F.col("quantity_7d").cast("string"), F.lit(" in the last seven days"))
     idle_alerts = _alert_rows(
         low_performers(items, days, limits.weekly_quantity),
         _alert(
@@ -136,7 +135,7 @@ def management_alerts(
             "quantity_7d",
             F.col("quantity_7d"),
             F.lit(limits.weekly_quantity),
-            idle_text,
+            _sentence("Sold ", F.col("quantity_7d"), " in the last seven days"),
         ),
     )
     shop_alerts = day_alerts.unionByName(peak_alerts).join(days, MERCHANT_DAY, "left_semi")
@@ -158,17 +157,23 @@ def _drop_alert(kind: str, metric: str, subject: str, baseline: Column) -> Colum
     """A drop is severe once half is gone."""
     value = F.col(metric)
     severity = F.when(value <= baseline / 2, "HIGH").otherwise("MEDIUM")
-    message = F.format_string(f"{subject} fell to %d from %d on the same weekday last week", value, baseline)
+    message = _sentence(f"{subject} fell to ", value, " from ", baseline, " on the same weekday last week")
     return _alert(kind, severity, metric, value, baseline, message)
 
 
 def _rate_alert(kind: str, metric: str, part: str, whole: str, limit: Fraction) -> Column:
     """Null unless the rate is above its limit. It is severe once it exceeds the limit by half."""
-    rate = F.try_divide(part, whole)
-    severity = F.when(rate > 1.5 * limit, "HIGH").otherwise("MEDIUM")
-    text = f"The {metric.replace('_', ' ')} is %.1f%%, above the limit of {float(100 * limit):g}%%"
-    alert = _alert(kind, severity, metric, rate, F.lit(float(limit)), F.format_string(text, rate * 100))
-    return F.when((F.col(whole) > 0) & (excess(F.col(part), F.col(whole), limit) > 0), alert)
+    above, below = F.col(part), F.col(whole)
+    severity = F.when(excess(above, below, limit * Fraction(3, 2)) > 0, "HIGH").otherwise("MEDIUM")
+    message = _sentence(
+        f"The {metric.replace('_', ' ')} is ", above, " in ", below, f", above the limit of {float(100 * limit):g}%"
+    )
+    alert = _alert(kind, severity, metric, F.try_divide(above, below), F.lit(float(limit)), message)
+    return F.when((below > 0) & (excess(above, below, limit) > 0), alert)
+
+
+def _sentence(*parts: str | Column) -> Column:
+    return F.concat(*(F.lit(part).cast("string") for part in parts))
 
 
 def _alert_rows(rows: DataFrame, *alerts: Column) -> DataFrame:
