@@ -66,3 +66,18 @@ def model(data_dir) -> Model:
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
     return str(tmp_path / "ware house")
+
+
+@pytest.fixture
+def session_settings(spark):
+    """Changes settings of the shared session for one test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
