@@ -173,4 +173,5 @@ def test_catch_up_starts_at_the_first_transaction_and_then_rests(spark, tmp_path
 def test_the_service_retries_only_overdue_dates(spark, shop_dir, warehouse_dir):
     result = service.scheduler_service(spark, shop_dir, passes=2, destination=None, warehouse_dir=warehouse_dir)
     outcomes = {row["business_date"].day: (row["status"], row["attempts"]) for row in rows_of(result)}
-    assert outcomes == {30: ("FAILED", 2), 31: ("SUCCESS", 1), 1: ("FAILED", 2)}
+    # The second pass comes after local midnight, when the 30th has left the look-back.
+    assert outcomes == {30: ("FAILED", 1), 31: ("SUCCESS", 1), 1: ("FAILED", 2)}

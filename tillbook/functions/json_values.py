@@ -1,21 +1,19 @@
 """Lenient reading of JSON whose key spellings and value types vary, on Spark's VARIANT type."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMERIC_TEXT = r"^[+-]?\d+(\.\d+(E-?\d+)?)?\z"
+# JSON types by the first character of a value, with "t" for both booleans and "0" for any number.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "n": "null", "0": "number"}
 _END_MARK = "end of document"
 
 
 @dataclass(frozen=True)
 class Json:
-    """A JSON value inside a VARIANT column.
-
-    Paths are dotted keys below the value, and '' is the value itself. Where a method takes several
-    paths, the first that is present and not null decides, even if it holds '', 0 or the wrong type.
-    """
+    """A JSON value inside a VARIANT column. Paths are dotted keys below it; '' is the value itself."""
 
     variant: Column
     root: str = "$"
@@ -26,33 +24,23 @@ class Json:
         return cls(F.col(name), "$[0]")
 
     def get(self, path: str, data_type: str) -> Column:
-        """The value at one path; null if it is absent or doesn't fit the type."""
+        """The value at a path; null if it is absent or doesn't fit the type."""
         return F.try_variant_get(self.variant, f"{self.root}.{path}" if path else self.root, data_type)
 
-    def first(self, paths: tuple[str, ...], data_type: str) -> Column:
-        path, others = paths[0], paths[1:]
-        value = self.get(path, data_type)
-        if not others:
-            return value
-        return F.coalesce(value, F.when(self.text(path).isNull(), self.first(others, data_type)))
-
-    def value(self, *paths: str) -> Column:
-        """The value as a VARIANT of its own, with JSON null turned into SQL null."""
-        return F.coalesce(*(F.when(self.is_present(path), self.get(path, "variant")) for path in paths))
-
-    def text(self, *paths: str) -> Column:
+    def text(self, path: str = "") -> Column:
         """A string as it is, any other value as its JSON text."""
-        texts = [self.get(path, "string") for path in paths]
-        return texts[0] if len(texts) == 1 else F.coalesce(*texts)
+        return self.get(path, "string")
 
-    def integer(self, *paths: str) -> Column:
-        """A number cut toward zero or a string of digits; 0 if absent or '', null if unreadable."""
-        text = F.coalesce(self.text(*paths), F.lit(""))
-        return F.when(text.rlike(_NUMERIC_TEXT), self.first(paths, "bigint")).when(text == "", 0)
+    def token(self, path: str = "") -> Column:
+        """The value in JSON notation, which shows its type. For a scalar this is cheaper than any cast."""
+        return F.to_json(self.get(path, "variant") if path or self.root != "$" else self.variant)
 
-    def elements(self, *paths: str) -> Column:
-        """The elements of an array; anything else counts as empty."""
-        return F.coalesce(self.first(paths, "array<variant>"), F.array())
+    def integer(self) -> Column:
+        """A number cut toward zero or a string of digits; 0 for null or '', null if unreadable."""
+        token = self.token()
+        whole_number = F.get(F.regexp_extract_all(token, F.lit(r"^-?\d+\z"), 0), 0).try_cast("long")
+        other = F.when(token.rlike(r'^(-?\d|"[+-]?\d+")'), self.get("", "bigint"))
+        return F.coalesce(whole_number, other.when(~token.isin("null", '""'), None).otherwise(0))
 
     def length(self, path: str) -> Column:
         """The length of an array, found without copying its elements; null for anything else."""
@@ -60,33 +48,47 @@ class Json:
 
     def string(self, path: str) -> Column:
         """The value if it is a JSON string, else null."""
-        return F.when(self.kind(path) == "string", self.text(path))
+        return F.when(self.token(path).startswith('"'), self.text(path))
 
     def number(self, path: str) -> Column:
         """The value if it is a JSON number, else null."""
-        return F.when(self.kind(path) == "number", self.get(path, "double"))
-
-    def boolean(self, path: str) -> Column:
-        """The value if it is JSON true or false, else null."""
-        return F.when(self.kind(path) == "boolean", self.get(path, "boolean"))
+        token = self.token(path)
+        return F.when(token.rlike(r"^-?\d"), token.cast("double"))
 
     def is_object(self, path: str = "") -> Column:
         return self.get(path, "struct<>").isNotNull()
 
-    def is_present(self, path: str) -> Column:
-        return self.is_object(path) | self.text(path).isNotNull()
-
     def kind(self, path: str = "") -> Column:
         """The JSON type: object, array, string, boolean, null or number; SQL null if absent."""
-        scalar = F.schema_of_variant(self.get(path, "variant"))
-        return (
-            F.when(self.is_object(path), "object")
-            .when(self.length(path).isNotNull(), "array")
-            .when(scalar == "STRING", "string")
-            .when(~scalar.isin("BOOLEAN", "VOID"), "number")
-            .when(scalar == "VOID", "null")
-            .when(scalar == "BOOLEAN", "boolean")
-        )
+        mark = F.translate(F.substring(self.token(path), 1, 1), "f-123456789", "t0000000000")
+        return F.get(F.lit(list(_KINDS.values())), F.instr(F.lit("".join(_KINDS)), mark) - 1)
+
+
+def first_present(*variants: Column) -> Column:
+    """The first VARIANT that is neither absent nor JSON null, even if it holds '', 0 or an unexpected type."""
+    return F.coalesce(*(F.when(~F.is_variant_null(variant), variant) for variant in variants))
+
+
+def object_type(paths: Mapping[str, str]) -> str:
+    """The struct type that takes the values at the given dotted paths, each with its type, from an object.
+
+    One cast to it reads all keys in a single pass. That is many times faster than a lookup per key when
+    most keys are absent, as alternative spellings are.
+    """
+    fields, nested = {}, {}
+    for path, data_type in paths.items():
+        key, _, rest = path.partition(".")
+        if rest:
+            nested.setdefault(key, {})[rest] = data_type
+        else:
+            fields[key] = data_type
+    fields |= {key: object_type(inner) for key, inner in nested.items()}
+    return f"struct<{','.join(f'{key}:{data_type}' for key, data_type in fields.items())}>"
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the costly value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def with_document(rows: DataFrame, name: str, text_column: str) -> DataFrame:

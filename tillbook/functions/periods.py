@@ -1,6 +1,8 @@
 """The four report calendars: day, ISO week, month and year."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,3 +78,23 @@ def with_periods(rows: DataFrame, period_types: Sequence[str] = PERIOD_TYPES) ->
     return rows.withColumn("period_type", F.explode(F.lit(list(period_types)))).withColumns(
         {"period": period_label(day), "period_start": period_start(day)}
     )
+
+
+@dataclass(frozen=True)
+class DateSpan:
+    """The first and last date of a work list. As literal filters they prune partitions before any join."""
+
+    first: date | None
+    last: date | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, first: Column | str = "business_date", last: Column | str = "business_date"):
+        return cls(*rows.agg(F.min(first), F.max(last)).first())
+
+    @property
+    def is_empty(self) -> bool:
+        return self.first is None
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """The rows whose business date lies in the span."""
+        return rows.where(F.col("business_date").between(self.first, self.last))

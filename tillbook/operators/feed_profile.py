@@ -7,7 +7,7 @@ from tillbook.functions.json_values import Json
 from tillbook.functions.measures import sums
 from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, with_periods
 from tillbook.operators.copies import dated_copies, raw_copies
-from tillbook.operators.order_payloads import keys_of
+from tillbook.operators.order_payloads import order_members
 
 
 def feed_volume(pages: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def key_census(pages: DataFrame) -> DataFrame:
 
     scopes = F.array(
         scope("order", F.array("order")),
-        scope("line", order.elements(*keys_of("lines"))),
-        scope("payment", order.elements(*keys_of("payments"))),
+        scope("line", order_members(order, "lines")),
+        scope("payment", order_members(order, "payments")),
     )
     candidate = Json(F.col("object"))
     entries = (

@@ -4,14 +4,15 @@ Nothing here raises on bad input. An unreadable integer becomes null and an unre
 marker value; ``with_order_fields`` turns both into a ``fault`` for the whole order.
 """
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import clock_reading
-from tillbook.functions.json_values import Json, with_parsed
+from tillbook.functions.json_values import Json, first_present, object_type, once, with_parsed
 from tillbook.functions.states import UNDEFINED, UNKNOWN
 from tillbook.functions.text import non_empty, or_default
 
@@ -65,8 +66,7 @@ def keys_of(name: str) -> tuple[str, ...]:
 
 def order_id(order: Json) -> Column:
     """The order's id; null if it is missing, '' or the text 'None'."""
-    text = order.text(*keys_of("order_id"))
-    return F.when(~text.isin("", "None"), text)
+    return once(order.get("", _shape(texts=["order_id"])), lambda keys: _valid_id(_Fields(keys)))
 
 
 def order_time_text(order: Json) -> Column:
@@ -74,90 +74,140 @@ def order_time_text(order: Json) -> Column:
     return F.coalesce(*(non_empty(order.text(key)) for key in keys_of("order_time")))
 
 
+def order_members(order: Json, name: str) -> Column:
+    """An order's unread ``lines`` or ``payments``; null if it has no such array."""
+    return Json(first_present(*(order.get(key, "variant") for key in keys_of(name)))).get("", "array<variant>")
+
+
 def with_order_fields(rows: DataFrame, read_time: TimeReader = clock_reading) -> DataFrame:
     """Read the VARIANT column ``order`` into header columns, ``lines``, ``payments`` and ``fault``.
 
     ``fault`` is null for a sound order, else NO_ID, BAD_INTEGER or BAD_TIME. Of a faulty order only the
     id means anything.
     """
-    amounts = Json(F.col("order")).value(*keys_of("amounts"))
-    fields = with_parsed(rows.withColumn("amounts", amounts), _order_struct(read_time))
-    return with_parsed(fields.drop("amounts"), _fault_struct())
+    return with_parsed(rows, _checked_order(read_time))
+
+
+def _shape(texts: Sequence[str] = (), values: Sequence[str] = ()) -> str:
+    """The type that holds every spelling of some fields, as text or as VARIANT values."""
+    fields = dict.fromkeys(texts, "string") | dict.fromkeys(values, "variant")
+    return object_type({path: data_type for name, data_type in fields.items() for path in keys_of(name)})
+
+
+@dataclass(frozen=True)
+class _Fields:
+    """A JSON object cast to a ``_shape``. A field is the first of its spellings that is present and not null."""
+
+    keys: Column
+
+    def text(self, name: str) -> Column:
+        return F.coalesce(*self._spellings(name))
+
+    def value(self, name: str) -> Json:
+        return Json(first_present(*self._spellings(name)))
+
+    def elements(self, name: str, shape: str, read: Callable[["_Fields"], Column]) -> Column:
+        """An array with each element read; a non-array counts as empty, and so does a non-object in it."""
+        elements = F.transform(self.value(name).get("", f"array<{shape}>"), lambda keys: read(_Fields(keys)))
+        return F.coalesce(elements, F.array())
+
+    def time(self, name: str, read_time: TimeReader) -> Column:
+        text = self.text(name)
+        return F.when(text != "", F.coalesce(read_time(text), F.expr(_UNREADABLE_TIME)))
+
+    def _spellings(self, name: str) -> list[Column]:
+        return [reduce(lambda inner, key: inner[key], path.split("."), self.keys) for path in keys_of(name)]
 
 
 def _struct(fields: dict[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _valid_id(order: _Fields) -> Column:
+    text = order.text("order_id")
+    return F.when(~text.isin("", "None"), text)
+
+
 @cache
-def _order_struct(read_time: TimeReader) -> Column:
-    order, amounts = Json(F.col("order")), Json(F.col("amounts"))
+def _checked_order(read_time: TimeReader) -> Column:
+    shape = _shape(
+        texts=["order_id", "source", "order_state", "order_number", *ORDER_TIMES],
+        values=["amounts", *ORDER_AMOUNTS, "lines", "payments"],
+    )
+
+    def read(order: Column) -> Column:
+        amounts = _Fields(order).value("amounts").get("", _shape(values=ORDER_AMOUNTS))
+        return once(amounts, lambda keys: _order(_Fields(order), _Fields(keys), read_time))
+
+    fields = once(Json(F.col("order")).get("", shape), read)
+    return once(fields, lambda order: order.withField("fault", _fault(order)))
+
+
+def _order(order: _Fields, amounts: _Fields, read_time: TimeReader) -> Column:
+    identifier = _valid_id(order)
 
     def amount(name: str) -> Column:
-        keys = keys_of(name)
-        return F.when(amounts.text(*keys).isNull(), order.integer(keys[0])).otherwise(amounts.integer(*keys))
+        return Json(F.coalesce(amounts.value(name).variant, order.keys[keys_of(name)[0]])).integer()
 
-    identifier = order_id(order)
-    lines = F.transform(order.elements(*keys_of("lines")), lambda line: _stated_line(Json(line)))
-    payments = F.transform(
-        order.elements(*keys_of("payments")), lambda payment: _payment(Json(payment), identifier, read_time)
+    line_shape = _shape(
+        texts=["item_title", "item_code", "dining_option"],
+        values=["category_title", *LINE_AMOUNTS, "option_choices", "applied_discounts"],
+    )
+    payment_shape = _shape(
+        texts=["payment_id", "state", "source_type", "payment_method", "approved_no", *PAYMENT_TIMES],
+        values=PAYMENT_AMOUNTS,
     )
     return _struct(
         {
             "order_id": identifier,
-            "source": order.text(*keys_of("source")),
-            "order_state": F.coalesce(order.text(*keys_of("order_state")), F.lit(UNKNOWN)),
-            "order_number": order.text(*keys_of("order_number")),
-            **{name: _time(order, name, read_time) for name in ORDER_TIMES},
+            "source": order.text("source"),
+            "order_state": F.coalesce(order.text("order_state"), F.lit(UNKNOWN)),
+            "order_number": order.text("order_number"),
+            **{name: order.time(name, read_time) for name in ORDER_TIMES},
             **{name: amount(name) for name in ORDER_AMOUNTS},
-            "lines": F.transform(lines, _with_derived_total),
-            "payments": payments,
+            "lines": F.transform(order.elements("lines", line_shape, _stated_line), _with_derived_total),
+            "payments": order.elements("payments", payment_shape, lambda one: _payment(one, identifier, read_time)),
         }
     )
 
 
-def _time(owner: Json, name: str, read_time: TimeReader) -> Column:
-    text = owner.text(*keys_of(name))
-    return F.when(text != "", F.coalesce(read_time(text), F.expr(_UNREADABLE_TIME)))
-
-
-def _stated_line(line: Json) -> Column:
+def _stated_line(line: _Fields) -> Column:
     def stated_or_summed(name: str, list_name: str, part_name: str) -> Column:
-        stated = line.integer(*keys_of(name))
-        parts = line.elements(*keys_of(list_name))
-        return F.when(stated == 0, _sum_of_parts(parts, keys_of(part_name))).otherwise(stated)
+        stated = line.value(name).integer()
+        parts = line.elements(list_name, _shape(values=[part_name]), lambda part: _part_value(part, part_name))
+        total = F.aggregate(parts, F.lit(0).cast("long"), lambda so_far, part: F.try_add(so_far, _part_amount(part)))
+        return F.when(stated == 0, total).otherwise(stated)
 
-    nested = line.first(keys_of("category_title"), "struct<title:string>")
-    category = F.when(nested.isNull(), line.text(*keys_of("category_title"))).otherwise(nested["title"])
+    category = line.value("category_title")
+    category_title = F.when(category.is_object(), category.text("title")).otherwise(category.text())
     return _struct(
         {
-            "item_title": or_default(line.text(*keys_of("item_title")), UNKNOWN),
-            "item_code": line.text(*keys_of("item_code")),
-            "category_title": or_default(category, UNKNOWN),
-            "dining_option": line.text(*keys_of("dining_option")),
-            "quantity": line.integer(*keys_of("quantity")),
-            "unit_price": line.integer(*keys_of("unit_price")),
+            "item_title": or_default(line.text("item_title"), UNKNOWN),
+            "item_code": line.text("item_code"),
+            "category_title": or_default(category_title, UNKNOWN),
+            "dining_option": line.text("dining_option"),
+            "quantity": line.value("quantity").integer(),
+            "unit_price": line.value("unit_price").integer(),
             "option_amount": stated_or_summed("option_amount", "option_choices", "option_price"),
-            "line_discount_amount": stated_or_summed(
-                "line_discount_amount", "applied_discounts", "applied_discount"
-            ),
-            "line_total_amount": line.integer(*keys_of("line_total_amount")),
+            "line_discount_amount": stated_or_summed("line_discount_amount", "applied_discounts", "applied_discount"),
+            "line_total_amount": line.value("line_total_amount").integer(),
         }
     )
 
 
-def _sum_of_parts(parts: Column, keys: tuple[str, ...]) -> Column:
-    """Add up options or discounts, each a plain or wrapped amount, with ``amount.value`` as the fallback."""
+def _part_value(part: _Fields, name: str) -> Column:
+    """The value of an option or discount, taken out of its wrapper if it has one, and its ``amount``."""
+    stated = part.value(name)
+    wrapper = _Fields(stated.get("", _shape(values=["wrapped_amount"])))
+    value = F.when(stated.is_object(), wrapper.value("wrapped_amount").variant).otherwise(stated.variant)
+    return _struct({"value": value, "amount": part.keys["amount"]})
 
-    def unwrap(value: Column) -> Column:
-        return F.when(Json(value).is_object(), Json(value).value(*keys_of("wrapped_amount"))).otherwise(value)
 
-    def amount(value: Column, part: Column) -> Column:
-        is_blank = value.isNull() | (Json(value).number("") == 0)
-        return F.when(is_blank, Json(part).integer("amount.value")).otherwise(Json(value).integer(""))
-
-    values = F.transform(F.transform(parts, lambda part: Json(part).value(*keys)), unwrap)
-    return F.aggregate(F.zip_with(values, parts, amount), F.lit(0).cast("long"), F.try_add)
+def _part_amount(part: Column) -> Column:
+    """A missing value, or the number 0, gives way to ``amount.value``."""
+    value = part["value"]
+    is_blank = value.isNull() | (Json(value).number("") == 0)
+    return Json(F.when(is_blank, Json(part["amount"]).get("value", "variant")).otherwise(value)).integer()
 
 
 def _with_derived_total(line: Column) -> Column:
@@ -167,40 +217,35 @@ def _with_derived_total(line: Column) -> Column:
     return line.withField("line_total_amount", F.when(stated == 0, derived).otherwise(stated))
 
 
-def _payment(payment: Json, owner_id: Column, read_time: TimeReader) -> Column:
+def _payment(payment: _Fields, owner_id: Column, read_time: TimeReader) -> Column:
     return _struct(
         {
-            "payment_id": F.coalesce(payment.text(*keys_of("payment_id")), F.concat(owner_id, F.lit("-payment"))),
-            "state": F.coalesce(payment.text(*keys_of("state")), F.lit(UNKNOWN)),
-            "source_type": or_default(payment.text(*keys_of("source_type")), UNDEFINED),
-            "payment_method": or_default(payment.text(*keys_of("payment_method")), UNDEFINED),
-            **{name: payment.integer(*keys_of(name)) for name in PAYMENT_AMOUNTS},
-            "approved_no": payment.text(*keys_of("approved_no")),
-            **{name: _time(payment, name, read_time) for name in PAYMENT_TIMES},
+            "payment_id": F.coalesce(payment.text("payment_id"), F.concat(owner_id, F.lit("-payment"))),
+            "state": F.coalesce(payment.text("state"), F.lit(UNKNOWN)),
+            "source_type": or_default(payment.text("source_type"), UNDEFINED),
+            "payment_method": or_default(payment.text("payment_method"), UNDEFINED),
+            **{name: payment.value(name).integer() for name in PAYMENT_AMOUNTS},
+            "approved_no": payment.text("approved_no"),
+            **{name: payment.time(name, read_time) for name in PAYMENT_TIMES},
         }
     )
 
 
-@cache
-def _fault_struct() -> Column:
+def _fault(order: Column) -> Column:
     def bad_integer(owner: Column, names: tuple[str, ...]) -> Column:
         return F.greatest(*(owner[name].isNull() for name in names))
 
     def bad_time(owner: Column, names: tuple[str, ...]) -> Column:
         return F.least(*(owner[name] for name in names)) == F.expr(_UNREADABLE_TIME)
 
-    header = F.struct(*ORDER_AMOUNTS, *ORDER_TIMES)
     has_bad_integer = (
-        bad_integer(header, ORDER_AMOUNTS)
-        | F.exists("lines", lambda line: bad_integer(line, LINE_AMOUNTS))
-        | F.exists("payments", lambda payment: bad_integer(payment, PAYMENT_AMOUNTS))
-    )
-    has_bad_time = bad_time(header, ORDER_TIMES) | F.exists(
-        "payments", lambda payment: bad_time(payment, PAYMENT_TIMES)
+        bad_integer(order, ORDER_AMOUNTS)
+        | F.exists(order["lines"], lambda line: bad_integer(line, LINE_AMOUNTS))
+        | F.exists(order["payments"], lambda payment: bad_integer(payment, PAYMENT_AMOUNTS))
     )
-    fault = (
-        F.when(F.col("order_id").isNull(), "NO_ID")
+    has_bad_payment_time = F.exists(order["payments"], lambda payment: bad_time(payment, PAYMENT_TIMES))
+    return (
+        F.when(order["order_id"].isNull(), "NO_ID")
         .when(has_bad_integer, "BAD_INTEGER")
-        .when(has_bad_time, "BAD_TIME")
+        .when(bad_time(order, ORDER_TIMES) | has_bad_payment_time, "BAD_TIME")
     )
-    return _struct({"fault": fault})

@@ -73,7 +73,7 @@ def with_paging(opened: DataFrame) -> DataFrame:
     facts = F.struct(
         Json.document("params").number("page").alias("requested_page"),
         F.coalesce(*(body.length(path) for path in ORDER_LIST_PATHS), F.lit(0)).alias("orders_count"),
-        from_pager(body.boolean, "hasNext").alias("has_next"),
+        (from_pager(body.token, "hasNext") != "false").alias("has_next"),
         from_pager(body.number, "totalPages").alias("total_pages"),
     )
     is_page_number = number.between(1, _HIGHEST_PAGE_NUMBER) & (number == F.rint(number))

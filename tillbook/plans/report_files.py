@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import report_paths as paths
 from tillbook.functions.measures import or_zero
-from tillbook.functions.periods import MERCHANT_DAY, period_last_day
+from tillbook.functions.periods import MERCHANT_DAY, DateSpan, period_last_day
 from tillbook.functions.text import ERROR_TEXT_LENGTH
 from tillbook.operators import period_reports
 from tillbook.operators.manifest import file_owners
@@ -45,12 +44,6 @@ def export_dir(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/exports"
 
 
-def date_span(rows: DataFrame, first: Column | str, last: Column | str) -> tuple[date, date]:
-    """The bounds of a work list, to be used as literal filters that prune partitions; reversed if it is empty."""
-    earliest, latest = rows.agg(F.min(first), F.max(last)).first()
-    return (earliest, latest) if earliest else (date(2000, 1, 2), date(2000, 1, 1))
-
-
 def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: str) -> DataFrame:
     """Write each row of ``files``, which names a ``report``, a merchant, a period and a ``path``.
 
@@ -99,10 +92,10 @@ def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: s
 def period_report_set(warehouse: Warehouse, periods: DataFrame) -> dict[str, Report]:
     """The four reports of the given merchant periods, reading only the store's dates that they span."""
     calendar = period_reports.period_calendar(periods)
-    in_span = F.col("business_date").between(*date_span(periods, "period_start", period_last_day()))
+    span = DateSpan.of(periods, "period_start", period_last_day())
     merchants, lines = warehouse.read(MERCHANTS), warehouse.read(ORDER_LINES)
-    payments = warehouse.read(PAYMENTS).where(in_span)
-    orders = warehouse.read(ORDERS).where(in_span).join(calendar, MERCHANT_DAY, "left_semi")
+    payments = span.cut(warehouse.read(PAYMENTS))
+    orders = span.cut(warehouse.read(ORDERS)).join(calendar, MERCHANT_DAY, "left_semi")
     return {
         "all_payments": Report(
             period_reports.all_payments(payments, merchants, calendar),

@@ -12,7 +12,7 @@ class Folder:
     """A folder on any file system that Spark can reach. Meant for metadata, not for data."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._path_type(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)

@@ -133,6 +133,11 @@ class Warehouse:
         frames = {name: frame for name, frame in self._frames.items() if name not in written}
         return replace(self, layouts=self.layouts | written, _frames=frames)
 
+    def restore(self, table: Table, earlier: "Warehouse") -> "Warehouse":
+        """Stage a table as an earlier version had it. No data is read or written."""
+        frames = {name: frame for name, frame in self._frames.items() if name != table.name}
+        return replace(self, layouts=self.layouts | {table.name: earlier._layout(table)}, _frames=frames)
+
     def commit(self, *changes: Change, notes: dict[str, int] | None = None) -> "Warehouse":
         """Make these and all staged changes visible at once, along with any progress notes."""
         result = replace(self.stage(*changes), version=self.version + 1, notes=self.notes | (notes or {}))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import sums
-from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, with_periods
+from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, DateSpan, with_periods
 from tillbook.operators.copies import checked_copies, copy_payments, rejected, usable
 from tillbook.operators.pages import distinct_pages, with_body
 from tillbook.operators.period_reports import period_calendar
@@ -20,7 +20,6 @@ from tillbook.operators.sales import REPORT_TOTALS, report_totals
 from tillbook.operators.totals import with_order_contents
 from tillbook.operators.versions import judge_versions, last_writes, payment_writes
 from tillbook.plans.merging import line_change, order_change
-from tillbook.plans.report_files import date_span
 from tillbook.sources.folders import materialize
 from tillbook.sources.schemas import (
     MERCHANTS,
@@ -144,9 +143,9 @@ def refresh_totals(warehouse: Warehouse, touched: DataFrame) -> Warehouse:
     periods = with_periods(touched).select(*MERCHANT_PERIOD, "period_start").distinct()
     first_needed = period_calendar(warehouse.unseen(PERIOD_TOTALS, periods)).select(*MERCHANT_DAY)
     days = materialize(touched.unionByName(first_needed).distinct())
-    in_span = F.col("business_date").between(*date_span(days, "business_date", "business_date"))
+    span = DateSpan.of(days)
     orders, payments = (
-        warehouse.read(table).where(in_span).join(days, MERCHANT_DAY, "left_semi") for table in (ORDERS, PAYMENTS)
+        span.cut(warehouse.read(table)).join(days, MERCHANT_DAY, "left_semi") for table in (ORDERS, PAYMENTS)
     )
     day_totals = report_totals(orders, warehouse.read(ORDER_LINES), payments)
     warehouse = warehouse.stage(Upsert(DAY_TOTALS, day_totals, keys=days))
