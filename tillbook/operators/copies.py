@@ -6,11 +6,11 @@ The same order may arrive many times. Copies are ordered by arrival: landing tim
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import clock_reading, in_window, local_reading, trading_date
-from tillbook.functions.json_values import Json, with_parsed
+from tillbook.functions.clock import clock_reading, in_window, local_reading, trading_date, utc_reading
+from tillbook.functions.json_values import with_parsed
 from tillbook.operators.merchants import with_hours
-from tillbook.operators.order_payloads import ORDER_AMOUNTS, TimeReader, order_time_text, with_order_fields
-from tillbook.operators.pages import last_requested_date, open_pages, order_list, page_body
+from tillbook.operators.order_payloads import ORDER_AMOUNTS, outline, outline_type, with_order_fields
+from tillbook.operators.pages import distinct_pages, last_requested_date, order_list, page_body, with_body
 
 ARRIVAL = ["landed_at", "page_id", "order_pos"]
 MALFORMED = ("BAD_INTEGER", "BAD_TIME")
@@ -29,43 +29,49 @@ HEADER_COLUMNS = [
 ]
 
 
-def raw_copies(pages: DataFrame) -> DataFrame:
-    """One row per copy, unread: the page's columns, ``order_pos`` and the VARIANT ``order``."""
-    return open_pages(pages).select("*", F.posexplode(order_list()).alias("order_pos", "order"))
+def _outlines() -> Column:
+    return F.transform(order_list(outline_type()), outline)
 
 
-def dated_copies(pages: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Raw copies under their own ``business_date``, with ``in_range`` false for dates not asked for."""
-    opened = with_hours(open_pages(pages), merchants)
-    return _with_business_date(opened.select("*", F.posexplode(order_list()).alias("order_pos", "order")))
+def copy_outlines(pages: DataFrame) -> DataFrame:
+    """Every copy, usable or not, with just its ``order_id``, ``order_time`` and ``payments_listed``.
 
+    Pages are cut down to these before repeats are dropped, so no body is shuffled.
+    """
+    page = ["page_id", "merchant_id", "business_date", "range_end"]
+    listed = distinct_pages(with_body(pages).select(*page, _outlines().alias("outlines")))
+    return listed.select(*page, F.posexplode("outlines").alias("order_pos", "copy")).select(*page, "order_pos", "copy.*")
 
-def _with_business_date(copies: DataFrame) -> DataFrame:
-    """A one-day page dates all its copies; on a range page each copy is dated by its order time."""
-    is_range, day = F.col("range_end").isNotNull(), F.col("business_date")
-    traded = trading_date(local_reading(order_time_text(Json(F.col("order")))))
-    dated = with_parsed(
-        copies.withColumnRenamed("business_date", "page_date"),
-        F.struct(F.coalesce(F.when(is_range, traded), "page_date").alias("business_date")),
-    )
-    return dated.withColumn("in_range", ~is_range | day.between(F.col("page_date"), F.col("range_end")))
+
+def with_business_dates(copies: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Put copies under their own ``business_date``, with ``in_range`` false for a date not asked for.
+
+    A one-day page dates all its copies; on a range page each copy is dated by its order time.
+    """
+    is_range, first = F.col("range_end").isNotNull(), F.col("business_date")
+    day = F.coalesce(F.when(is_range, trading_date(local_reading(F.col("order_time")))), first)
+    dated = with_parsed(with_hours(copies, merchants), F.struct(day.alias("day")))
+    in_range = ~is_range | F.col("day").between(first, F.col("range_end"))
+    return dated.withColumns({"in_range": in_range, "business_date": F.col("day")})
 
 
-def checked_copies(opened: DataFrame, merchants: DataFrame, read_time: TimeReader = clock_reading) -> DataFrame:
-    """Every copy on ``open_pages``, read into typed columns, and a row at position -1 per unreadable body.
+def checked_copies(pages: DataFrame, merchants: DataFrame, times_in_utc: bool = False) -> DataFrame:
+    """Every copy on distinct pages, read into typed columns, and a row at position -1 per unreadable body.
 
     ``reason`` is null for a usable copy. Otherwise it is BAD_BODY, OUT_OF_RANGE, NO_ID, BAD_INTEGER or
-    BAD_TIME, and ``payload`` keeps the offending text.
+    BAD_TIME, and ``payload`` keeps the offending text. Times keep their clock reading unless ``times_in_utc``.
     """
     is_good = F.col("is_good")
-    listed = F.when(is_good, order_list()).otherwise(F.array(F.lit(None).cast("variant")))
+    answered = pages.where(F.col("http_status") == 200)
+    listed = F.when(~is_good, F.array(F.lit(None).cast("variant"))).otherwise(order_list())
     copies = (
-        with_hours(opened.where(F.col("http_status") == 200), merchants)
+        with_body(with_hours(answered, merchants) if times_in_utc else answered)
         .withColumn("bad_body", F.when(~is_good, F.col("response_body")))
         .select("*", F.posexplode(listed).alias("order_pos", "order"))
+        .transform(with_order_fields, utc_reading if times_in_utc else clock_reading)
     )
     reason = F.when(~is_good, "BAD_BODY").when(~F.col("in_range"), "OUT_OF_RANGE").otherwise(F.col("fault"))
-    return with_order_fields(_with_business_date(copies), read_time).select(
+    return with_business_dates(copies, merchants).select(
         "landed_at",
         "page_id",
         F.when(is_good, F.col("order_pos")).otherwise(-1).alias("order_pos"),
@@ -86,7 +92,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def usable_copies(pages: DataFrame, merchants: DataFrame) -> DataFrame:
-    return usable(checked_copies(open_pages(pages), merchants))
+    return usable(checked_copies(distinct_pages(pages), merchants))
 
 
 def copy_lines(copies: DataFrame, *carried: str) -> DataFrame:
@@ -106,11 +112,8 @@ def _unnest(copies: DataFrame, array: str, position: str, carried: tuple[str, ..
 
 def attribute_copies(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     """The local time and trading date of every copy that has a readable order time."""
-    copies = (
-        with_hours(open_pages(pages), merchants)
-        .select("*", F.posexplode(_order_times()).alias("order_pos", "order_time"))
-        .transform(with_parsed, F.struct(local_reading(F.col("order_time")).alias("local_time")))
-    )
+    timed = F.struct(local_reading(F.col("order_time")).alias("local_time"))
+    copies = with_parsed(with_hours(copy_outlines(pages), merchants), timed)
     local = F.col("local_time")
     day = trading_date(local)
     return copies.where(local.isNotNull()).select(
@@ -124,33 +127,33 @@ def attribute_copies(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def _order_times() -> Column:
-    return F.transform(order_list(), lambda order: order_time_text(Json(order)))
-
-
 def split_range_pages(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     """Turn each good range page into one page per requested date on which it has copies.
 
     The new body keeps all keys and lists that date's copies under ``orders``. The grouping happens inside
     the page's row, so copies are never shuffled.
     """
-    first, day = F.col("business_date"), F.col("day")
-    dates = F.transform(_order_times(), lambda time: F.coalesce(trading_date(local_reading(time)), first))
-    requested = F.filter(F.array_distinct("dates"), lambda date: date.between(first, F.col("range_end")))
-    positions = F.array_compact(F.transform("dates", lambda date, position: F.when(date == day, position)))
-    orders = F.transform("positions", lambda position: F.get("listed", position))
-    envelope = F.map_filter(page_body().get("", "map<string,variant>"), lambda key, _: key != "orders")
-    body = F.map_concat("envelope", F.create_map(F.lit("orders"), F.to_variant_object(orders)))
-
-    opened = with_hours(open_pages(pages.where(F.col("range_end").isNotNull())), merchants)
+    first, last = F.col("business_date"), F.col("range_end")
+    dates = F.transform(_outlines(), lambda copy: F.coalesce(trading_date(local_reading(copy["order_time"])), first))
+    other_keys = F.map_filter(page_body().get("", "map<string,variant>"), lambda key, _: key != "orders")
+    texts = F.transform(order_list(), lambda order: F.to_json(order))
+    parts = F.struct(dates.alias("dates"), texts.alias("texts"), F.to_json(other_keys).alias("envelope"))
+
+    def page_of(day: Column) -> Column:
+        places = F.array_compact(F.transform("dates", lambda date, position: F.when(date == day, position)))
+        listed = F.array_join(F.transform(places, lambda position: F.get("texts", position)), ",")
+        return F.struct(day.alias("day"), places.alias("places"), listed.alias("listed"))
+
+    requested = F.filter(F.array_distinct("dates"), lambda date: date.between(first, last))
+    rest = F.concat(F.when(F.col("envelope") != "{}", ",").otherwise(""), F.substr("envelope", F.lit(2)))
+    body = F.concat(F.lit('{"orders":['), "listed", F.lit("]"), rest)
     return (
-        with_parsed(opened, F.struct(dates.alias("dates"), order_list().alias("listed"), envelope.alias("envelope")))
-        .withColumn("day", F.explode(requested))
-        .withColumn("positions", positions)
-        .withColumns({"business_date": day, "range_end": day, "response_body": F.to_json(body)})
+        with_parsed(with_body(with_hours(distinct_pages(pages.where(last.isNotNull())), merchants)), parts)
+        .select("*", F.inline(F.transform(requested, page_of)))
+        .withColumns({"business_date": F.col("day"), "range_end": F.col("day"), "response_body": body})
         .select(
             *pages.columns,
-            F.size("positions").cast("long").alias("orders_count"),
-            F.array_join(F.col("positions").cast("array<string>"), ",").alias("positions"),
+            F.size("places").cast("long").alias("orders_count"),
+            F.array_join(F.col("places").cast("array<string>"), ",").alias("positions"),
         )
     )

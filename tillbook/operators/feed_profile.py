@@ -6,20 +6,18 @@ from pyspark.sql import functions as F
 from tillbook.functions.json_values import Json
 from tillbook.functions.measures import sums
 from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, with_periods
-from tillbook.operators.copies import dated_copies, raw_copies
+from tillbook.operators.copies import copy_outlines, with_business_dates
 from tillbook.operators.order_payloads import order_members
+from tillbook.operators.pages import distinct_pages, order_list, with_body
 
 
 def feed_volume(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     """Copies, their listed payments and trading days per merchant and day, and per merchant and month."""
     daily = (
-        dated_copies(pages, merchants)
+        with_business_dates(copy_outlines(pages), merchants)
         .where("in_range")
         .groupBy(*MERCHANT_DAY)
-        .agg(
-            F.count("*").alias("orders_count"),
-            F.sum(Json(F.col("order")).length("payments")).alias("payments_count"),
-        )
+        .agg(F.count("*").alias("orders_count"), F.sum("payments_listed").alias("payments_count"))
     )
     return (
         with_periods(daily, ["daily", "monthly"])
@@ -42,7 +40,8 @@ def key_census(pages: DataFrame) -> DataFrame:
     )
     candidate = Json(F.col("object"))
     entries = (
-        raw_copies(pages)
+        with_body(distinct_pages(pages))
+        .withColumn("order", F.explode(order_list()))
         .select("merchant_id", "landed_at", F.inline(scopes))
         .withColumn("object", F.explode("objects"))
         .where(candidate.is_object())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.json_values import with_parsed
 from tillbook.functions.text import mask, non_empty
-from tillbook.operators.pages import open_pages, page_body
+from tillbook.operators.pages import distinct_pages, page_body, with_body
 
 # Keys of the feed that hold sensitive numbers.
 CARD_KEYS = ("cardNo", "card_no")
@@ -13,6 +13,9 @@ APPROVAL_KEYS = ("approvedNo", "approved_no")
 
 _STRING_OR_NUMBER = r'"(?:[^"\\]++|\\.)*+"|-?\d[\d.eE+-]*+'
 
+# A control character can't occur unescaped in JSON, so it can mark where to cut.
+_CUT = "\x01"
+
 
 def mask_payments(payments: DataFrame) -> DataFrame:
     """Payments with ``approved_no`` masked; an empty one becomes null."""
@@ -22,23 +25,28 @@ def mask_payments(payments: DataFrame) -> DataFrame:
 def mask_pages(pages: DataFrame) -> DataFrame:
     """The pages whose body is a JSON object, with sensitive values masked at any depth and counted.
 
-    The body is cut at each sensitive member and joined again with the masked members in between, so every
+    The body is cut around each sensitive key and value and joined again with the values masked, so every
     other byte stays as it was. In valid JSON a quote that no backslash precedes can't lie inside a string,
     which is why a pattern finds exactly the real keys.
     """
-    member = rf'("(?<!\\")(?:{"|".join(map(_spellings, CARD_KEYS + APPROVAL_KEYS))})")\s*:\s*({_STRING_OR_NUMBER})'
-    body = F.col("response_body")
-    found = F.struct(
-        F.regexp_extract_all(body, F.lit(member), 1).alias("keys"),
-        F.regexp_extract_all(body, F.lit(member), 2).alias("values"),
-    )
-    members = F.zip_with("keys", "values", lambda key, value: F.concat_ws(":", key, _masked_json(value)))
-    pieces = F.zip_with(F.split(body, member), members, lambda kept, masked: F.concat_ws("", kept, masked))
-    cards = F.size(F.filter("keys", lambda key: _decoded(key).isin(*CARD_KEYS))).cast("long")
+    keys = CARD_KEYS + APPROVAL_KEYS
+    initials = "".join(key[0] for key in keys)
+    member = rf'("(?=[{initials}\\])(?<!\\")(?:{"|".join(map(_spellings, keys))})")\s*:\s*({_STRING_OR_NUMBER})'
+    # The pieces come in threes: text to keep, a key and its value.
+    pieces = F.split(F.regexp_replace("response_body", member, f"{_CUT}$1{_CUT}$2{_CUT}"), _CUT)
+
+    def masked(piece: Column, index: Column) -> Column:
+        return F.when(index % 3 == 2, F.concat(F.lit(":"), _masked_json(piece))).otherwise(piece)
+
+    def count(names: tuple[str, ...]) -> Column:
+        found = F.filter("pieces", lambda piece, index: F.when(index % 3 == 1, _decoded(piece)).isin(*names))
+        return F.size(found).cast("long")
+
+    readable = with_body(distinct_pages(pages)).where(page_body().is_object())
     return (
-        with_parsed(open_pages(pages).where(page_body().is_object()), found)
-        .withColumn("response_body", F.array_join(pieces, ""))
-        .select(*pages.columns, cards.alias("cards_masked"), (F.size("keys") - cards).alias("approvals_masked"))
+        with_parsed(readable, F.struct(pieces.alias("pieces")))
+        .withColumn("response_body", F.array_join(F.transform("pieces", masked), ""))
+        .select(*pages.columns, count(CARD_KEYS).alias("cards_masked"), count(APPROVAL_KEYS).alias("approvals_masked"))
     )
 
 

@@ -64,14 +64,17 @@ def keys_of(name: str) -> tuple[str, ...]:
     return KEY_SPELLINGS.get(name, (camel_case, name))
 
 
-def order_id(order: Json) -> Column:
-    """The order's id; null if it is missing, '' or the text 'None'."""
-    return once(order.get("", _shape(texts=["order_id"])), lambda keys: _valid_id(_Fields(keys)))
+def outline_type() -> str:
+    """The type to cast an order to for ``outline``."""
+    texts = dict.fromkeys(keys_of("order_id") + keys_of("order_time"), "string")
+    return object_type(texts | {"payments": "array<struct<>>"})
 
 
-def order_time_text(order: Json) -> Column:
-    """The time that decides an order's business date, as written."""
-    return F.coalesce(*(non_empty(order.text(key)) for key in keys_of("order_time")))
+def outline(keys: Column) -> Column:
+    """What can be said of an order without validating it: its id, its order time and its listed payments."""
+    order = _Fields(keys)
+    listed = F.array_size(keys["payments"])
+    return _struct({"order_id": _valid_id(order), "order_time": _order_time(order), "payments_listed": listed})
 
 
 def order_members(order: Json, name: str) -> Column:
@@ -101,10 +104,10 @@ class _Fields:
     keys: Column
 
     def text(self, name: str) -> Column:
-        return F.coalesce(*self._spellings(name))
+        return F.coalesce(*self.spellings(name))
 
     def value(self, name: str) -> Json:
-        return Json(first_present(*self._spellings(name)))
+        return Json(first_present(*self.spellings(name)))
 
     def elements(self, name: str, shape: str, read: Callable[["_Fields"], Column]) -> Column:
         """An array with each element read; a non-array counts as empty, and so does a non-object in it."""
@@ -115,7 +118,7 @@ class _Fields:
         text = self.text(name)
         return F.when(text != "", F.coalesce(read_time(text), F.expr(_UNREADABLE_TIME)))
 
-    def _spellings(self, name: str) -> list[Column]:
+    def spellings(self, name: str) -> list[Column]:
         return [reduce(lambda inner, key: inner[key], path.split("."), self.keys) for path in keys_of(name)]
 
 
@@ -123,6 +126,11 @@ def _struct(fields: dict[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def _order_time(order: _Fields) -> Column:
+    """The time that decides an order's business date, as written. Here '' gives way to the next spelling."""
+    return F.coalesce(*map(non_empty, order.spellings("order_time")))
+
+
 def _valid_id(order: _Fields) -> Column:
     text = order.text("order_id")
     return F.when(~text.isin("", "None"), text)
@@ -131,7 +139,7 @@ def _valid_id(order: _Fields) -> Column:
 @cache
 def _checked_order(read_time: TimeReader) -> Column:
     shape = _shape(
-        texts=["order_id", "source", "order_state", "order_number", *ORDER_TIMES],
+        texts=["order_id", "source", "order_state", "order_number", "order_time", *ORDER_TIMES],
         values=["amounts", *ORDER_AMOUNTS, "lines", "payments"],
     )
 
@@ -163,6 +171,7 @@ def _order(order: _Fields, amounts: _Fields, read_time: TimeReader) -> Column:
             "source": order.text("source"),
             "order_state": F.coalesce(order.text("order_state"), F.lit(UNKNOWN)),
             "order_number": order.text("order_number"),
+            "order_time": _order_time(order),
             **{name: order.time(name, read_time) for name in ORDER_TIMES},
             **{name: amount(name) for name in ORDER_AMOUNTS},
             "lines": F.transform(order.elements("lines", line_shape, _stated_line), _with_derived_total),

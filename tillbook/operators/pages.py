@@ -42,29 +42,28 @@ def last_requested_date() -> Column:
 
 
 def page_body() -> Json:
-    """The parsed body of a row of ``open_pages``."""
+    """The parsed body on a row of ``with_body``."""
     return Json.document("body")
 
 
-def open_pages(pages: DataFrame) -> DataFrame:
-    """Each distinct page with its parsed ``body`` and ``is_good``."""
-    return with_body(distinct_pages(pages))
-
-
 def with_body(pages: DataFrame) -> DataFrame:
-    """Like ``open_pages``, without its shuffle, for pages that are known to be distinct."""
+    """Add each page's parsed ``body`` and ``is_good``."""
     opened = with_document(pages, "body", "response_body")
     return opened.withColumn("is_good", (F.col("http_status") == 200) & page_body().is_object())
 
 
-def order_list() -> Column:
-    """The orders on a row of ``open_pages``; null if the page isn't good or has no list."""
-    lists = (page_body().get(path, "array<variant>") for path in ORDER_LIST_PATHS)
+def order_list(element_type: str = "variant") -> Column:
+    """The orders on a row of ``with_body``; null if the page isn't good or has no list."""
+    lists = (page_body().get(path, f"array<{element_type}>") for path in ORDER_LIST_PATHS)
     return F.when(F.col("is_good"), F.coalesce(*lists))
 
 
-def with_paging(opened: DataFrame) -> DataFrame:
-    """Add the requested ``page_no``, ``orders_count`` and ``is_final``, which says no page follows."""
+def page_facts(pages: DataFrame) -> DataFrame:
+    """One small row per distinct page, made before repeats are dropped so that no body is shuffled.
+
+    It has ``is_good``, the requested ``page_no``, ``orders_count``, ``is_final`` if no page follows, the
+    body's ``result_type``, and for a failed attempt the beginning of the body as ``error_text``.
+    """
     body, number = page_body(), F.col("requested_page")
 
     def from_pager(read, key: str) -> Column:
@@ -80,22 +79,34 @@ def with_paging(opened: DataFrame) -> DataFrame:
     reached_total = (F.col("total_pages") > 0) & (F.col("total_pages") <= F.col("page_no"))
     is_final = (F.col("orders_count") == 0) | ~F.col("has_next") | reached_total
     return (
-        with_parsed(with_document(opened, "params", "request_params"), facts)
+        with_parsed(with_document(with_body(pages), "params", "request_params"), facts)
         .withColumn("page_no", F.when(is_page_number, number.cast("int")))
-        .withColumn("is_final", F.col("is_good") & is_final.eqNullSafe(True))
-        .drop("params", "requested_page", "has_next", "total_pages")
+        .select(
+            "page_id",
+            *FETCH,
+            "http_status",
+            "event_id",
+            "landed_at",
+            "is_good",
+            "page_no",
+            "orders_count",
+            (F.col("is_good") & is_final.eqNullSafe(True)).alias("is_final"),
+            body.string("resultType").alias("result_type"),
+            F.when(~F.col("is_good"), F.substring("response_body", 1, ERROR_TEXT_LENGTH)).alias("error_text"),
+        )
+        .transform(distinct_pages)
     )
 
 
-def audit_fetches(paged: DataFrame) -> DataFrame:
-    """One row per fetch, with a verdict on whether its good pages run unbroken from 1 to a final page.
+def audit_fetches(facts: DataFrame) -> DataFrame:
+    """Per fetch of ``page_facts``, a verdict on whether its good pages run unbroken from 1 to a final page.
 
     Page numbers are gathered in blocks of 32,768, so even an enormous fetch is checked in parallel and no
     list outgrows 65,536 numbers.
     """
     number, block = F.col("page_no"), F.col("block")
     blocks = (
-        paged.withColumn("page_no", F.when(F.col("is_good"), number.cast("long")))
+        facts.withColumn("page_no", F.when(F.col("is_good"), number.cast("long")))
         .groupBy(*FETCH, F.floor((number - 1) / _PAGES_PER_BLOCK).alias("block"))
         .agg(
             F.collect_set(number).alias("numbers"),
@@ -139,10 +150,7 @@ def _unbroken_count(numbers: Column, first: Column) -> Column:
 def failed_requests(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per requested page that had a failed attempt, with its last error and how it ended."""
     failed, status = ~F.col("is_good"), F.col("last_status")
-    error = F.struct(
-        F.col("http_status").alias("last_status"),
-        F.when(failed, F.substring("response_body", 1, ERROR_TEXT_LENGTH)).alias("error_text"),
-    )
+    error = F.struct(F.col("http_status").alias("last_status"), "error_text")
     is_transient = (status == 429) | status.between(500, 599)
     outcome = (
         F.when(F.col("failed_attempts") < F.col("attempts"), "RECOVERED")
@@ -153,13 +161,12 @@ def failed_requests(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataF
         .otherwise("BAD_RESPONSE")
     )
     return (
-        with_paging(open_pages(pages))
-        .withColumn("error", error)
+        page_facts(pages)
         .groupBy("fetch_id", "merchant_id", or_zero("page_no").alias("page_no"))
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(failed).alias("failed_attempts"),
-            F.max_by("error", F.struct(failed, "landed_at", "page_id")).alias("error"),
+            F.max_by(error, F.struct(failed, "landed_at", "page_id")).alias("error"),
         )
         .where(F.col("failed_attempts") > 0)
         .select("fetch_id", "merchant_id", "page_no", "attempts", "failed_attempts", "error.*")
@@ -169,15 +176,14 @@ def failed_requests(pages: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataF
 
 def latest_daily_fetches(pages: DataFrame) -> DataFrame:
     """What the most recent one-day fetch of each merchant and date delivered, and how it began."""
-    answer = ["http_status", page_body().string("resultType").alias("result_type"), "event_id"]
+    answer = ["http_status", "result_type", "event_id"]
     fetches = (
-        with_paging(open_pages(pages.where(F.col("range_end").isNull())))
-        .withColumn("answer", F.struct(*answer))
+        page_facts(pages.where(F.col("range_end").isNull()))
         .groupBy(*MERCHANT_DAY, "fetch_id")
         .agg(
             F.count_if("is_good").alias("pages_count"),
             sum_if(F.col("is_good"), "orders_count").alias("orders_count"),
-            F.max_by("answer", F.struct(-F.col("page_no"), "landed_at", "page_id")).alias("first_answer"),
+            latest(answer, [-F.col("page_no"), "landed_at", "page_id"]).alias("first_answer"),
             F.max(F.struct("landed_at", "page_id")).alias("last_arrival"),
         )
     )

@@ -7,13 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import in_window, to_local, trading_date
-from tillbook.functions.json_values import Json
 from tillbook.functions.measures import excess, or_zero, sum_if
 from tillbook.functions.periods import MERCHANT_DAY, month_label
 from tillbook.functions.states import is_approved, is_cancelled, is_completed, is_undefined_method, is_unknown
-from tillbook.operators.copies import raw_copies
+from tillbook.operators.copies import copy_outlines
 from tillbook.operators.merchants import with_hours
-from tillbook.operators.order_payloads import order_id
 
 MISMATCH_RATE_LIMIT = Fraction(5, 1000)
 
@@ -181,7 +179,7 @@ def missing_fields(
         {"field_name": F.lit("merchant"), "missing_count": F.coalesce("unlisted", "rows_count")}
     )
     tallies = [
-        tally(raw_copies(pages), "order_id", order_id(Json(F.col("order"))).isNull()),
+        tally(copy_outlines(pages), "order_id", F.col("order_id").isNull()),
         order_merchants.drop("unlisted"),
         order_times,
         tally(lines, "item_title", is_unknown("item_title")),

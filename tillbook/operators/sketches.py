@@ -8,11 +8,9 @@ import math
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_values import Json
 from tillbook.functions.periods import month_label
 from tillbook.functions.states import is_completed, is_unknown
-from tillbook.operators.copies import raw_copies
-from tillbook.operators.order_payloads import order_id
+from tillbook.operators.copies import copy_outlines
 from tillbook.operators.sales import sold_lines
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -35,9 +33,8 @@ def order_value_quantiles(orders: DataFrame, rank_error: float = 0.001) -> DataF
 def distinct_landed_orders(pages: DataFrame, precision: int = 14) -> DataFrame:
     """Copies with an id and their distinct orders; the standard error is 1.04 / sqrt(2 ** precision)."""
     copies, estimate = F.count("*"), F.hll_sketch_estimate(F.hll_sketch_agg("order_id", precision))
-    keyed = raw_copies(pages).withColumn("order_id", order_id(Json(F.col("order")))).dropna(subset="order_id")
     return (
-        _by_month_and_merchant(keyed)
+        _by_month_and_merchant(copy_outlines(pages).dropna(subset="order_id"))
         .agg(copies.alias("copies_count"), F.least(estimate, copies).alias("distinct_orders"))
         .withColumn("repeat_rate", 1 - F.col("distinct_orders") / F.col("copies_count"))
     )

@@ -17,7 +17,7 @@ from tillbook.functions.measures import latest
 from tillbook.functions.periods import MERCHANT_DAY
 from tillbook.functions.states import is_cancelled
 from tillbook.operators.merchants import with_hours
-from tillbook.operators.order_payloads import order_time_text, with_order_fields
+from tillbook.operators.order_payloads import with_order_fields
 from tillbook.operators.versions import judge_versions
 
 RECEIPT = ["received_at", "delivery_id"]
@@ -61,7 +61,7 @@ def read_notices(notices: DataFrame) -> DataFrame:
         *_DELIVERY,
         "order_id",
         *_ORDER_CHANGE,
-        order_time_text(payload).alias("order_time"),
+        "order_time",
         reason.alias("reason"),
     )
 

@@ -60,7 +60,7 @@ def business_date_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fetch, whether it was paged to its end or has pages missing."""
-    return pages.audit_fetches(pages.with_paging(pages.open_pages(read_table(spark, data_dir, ORDER_PAGES))))
+    return pages.audit_fetches(pages.page_facts(read_table(spark, data_dir, ORDER_PAGES)))
 
 
 def feed_check(

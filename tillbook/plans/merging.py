@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import moment, utc_now, utc_reading
+from tillbook.functions.clock import moment, utc_now
 from tillbook.functions.periods import MERCHANT_DAY
 from tillbook.operators.copies import ARRIVAL, checked_copies, copy_lines, rejected, usable
-from tillbook.operators.pages import open_pages
+from tillbook.operators.pages import distinct_pages
 from tillbook.operators.totals import with_order_contents
 from tillbook.operators.versions import judge_versions, last_writes, payment_writes
 from tillbook.sources.folders import materialize
@@ -44,8 +44,8 @@ def store_changes(accepted: DataFrame, held_lines: DataFrame) -> list[Upsert]:
     return [order_change(accepted), line_change(accepted, held_lines), payment_change(accepted)]
 
 
-def _checked_copies(warehouse: Warehouse, **options) -> DataFrame:
-    return checked_copies(open_pages(warehouse.read(ORDER_PAGES)), warehouse.read(MERCHANTS), **options)
+def _checked_copies(warehouse: Warehouse, times_in_utc: bool = False) -> DataFrame:
+    return checked_copies(distinct_pages(warehouse.read(ORDER_PAGES)), warehouse.read(MERCHANTS), times_in_utc)
 
 
 def _change_type() -> Column:
@@ -97,7 +97,7 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
     if warehouse.version or warehouse.root == warehouse.seed_dir:
         raise ValueError(f"a rebuild needs a new folder, but {warehouse.root} already holds a store")
-    copies = materialize(usable(_checked_copies(warehouse, read_time=utc_reading)))
+    copies = materialize(usable(_checked_copies(warehouse, times_in_utc=True)))
     changes = store_changes(accepted_copies(copies, warehouse.empty(ORDERS)), warehouse.empty(ORDER_LINES))
     rebuilt = warehouse.commit(*(Overwrite(change.table, change.rows) for change in changes))
     return with_order_contents(*map(rebuilt.read, (ORDERS, ORDER_LINES, PAYMENTS))).select(

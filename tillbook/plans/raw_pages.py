@@ -11,7 +11,7 @@ from tillbook.functions.measures import or_zero
 from tillbook.functions.periods import MERCHANT_DAY, month_label
 from tillbook.operators.copies import checked_copies, rejected, split_range_pages
 from tillbook.operators.masking import mask_pages
-from tillbook.operators.pages import distinct_pages, failed_requests, open_pages
+from tillbook.operators.pages import distinct_pages, failed_requests, with_body
 from tillbook.sources.folders import materialize, shared_folder
 from tillbook.sources.landing import land_pages, read_landed_pages
 from tillbook.sources.schemas import (
@@ -45,7 +45,8 @@ def raw_page_append(
         landing_dir = shared_folder(spark).make_temporary_child()
         land_pages(warehouse.read(ORDER_PAGES), landing_dir)
     reason = F.when(F.col("http_status") != 200, "HTTP_ERROR").when(~F.col("is_good"), "BAD_BODY")
-    pages = materialize(open_pages(read_landed_pages(spark, landing_dir)).withColumn("reason", reason).drop("body"))
+    landed = with_body(distinct_pages(read_landed_pages(spark, landing_dir)))
+    pages = materialize(landed.withColumn("reason", reason).drop("body"))
     warehouse = warehouse.commit(
         InsertNew(RAW_PAGES, pages.where("is_good")), InsertNew(REJECTED_PAGES, pages.where("NOT is_good"))
     )
@@ -124,7 +125,7 @@ def range_page_split(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 def payload_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Validate all landed pages, and set aside each body and copy that can't be loaded, with the reason."""
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
-    checked = checked_copies(open_pages(warehouse.read(ORDER_PAGES)), warehouse.read(MERCHANTS))
+    checked = checked_copies(distinct_pages(warehouse.read(ORDER_PAGES)), warehouse.read(MERCHANTS))
     return warehouse.commit(InsertNew(QUARANTINE, rejected(checked))).read(QUARANTINE).drop("payload", "landed_at")
 
 

@@ -17,13 +17,15 @@ from tillbook.operators.manifest import file_owners
 from tillbook.plans.publishing import Destination, publish
 from tillbook.session import map_concurrently
 from tillbook.sources.folders import materialize, shared_folder
-from tillbook.sources.named_files import csv_header, file_key, spool_csv, whole_file, write_files
+from tillbook.sources.named_files import csv_header, spool_csv, whole_file, write_files
 from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDERS, PAYMENTS
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FILE = ["merchant_id", "period"]
+
+def _file_key(period: Column) -> Column:
+    return F.concat_ws("/", "merchant_id", period).alias("file_key")
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,32 @@ class Report:
     hidden: Sequence[str] = ()
     even_if_empty: bool = True
 
-    @property
     def columns(self) -> list[str]:
         return [name for name in self.rows.columns if name not in self.hidden]
 
+    def header(self) -> list[str]:
+        return self.columns()
+
+    def files(self) -> Column:
+        return F.array(F.struct(_file_key(F.col("period")), F.lit("").alias("lead")))
+
+
+class Listing(Report):
+    """A report whose rows carry an array of ``periods``, and go to each behind its type and label."""
+
+    def columns(self) -> list[str]:
+        return [name for name in super().columns() if name != "periods"]
+
+    def header(self) -> list[str]:
+        return ["period_type", "period", *self.columns()]
+
+    def files(self) -> Column:
+        def file(period: Column) -> Column:
+            lead = F.concat_ws(",", period["period_type"], period["period"], F.lit(""))
+            return F.struct(_file_key(period["period"]), lead.alias("lead"))
+
+        return F.transform("periods", file)
+
 
 def export_dir(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/exports"
@@ -56,7 +80,8 @@ def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: s
 
     def spool(name: str) -> DataFrame:
         report = reports[name]
-        spooled = spool_csv(report.rows, _FILE, report.columns, report.order, spool_dir).withColumn("report", F.lit(name))
+        spooled = spool_csv(report.rows, report.columns(), ["merchant_id", *report.order], report.files(), spool_dir)
+        spooled = spooled.withColumn("report", F.lit(name))
         try:
             return materialize(spooled)
         except Exception as error:
@@ -71,10 +96,10 @@ def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: s
     failure = of_report(failures).cast("string")
     is_wanted = F.col("data_rows").isNotNull() | of_report({name: r.even_if_empty for name, r in reports.items()})
     written = write_files(
-        files.withColumn("file_key", file_key(_FILE)).join(contents, ["report", "file_key"], "left"),
+        files.select("*", _file_key(F.col("period"))).join(contents, ["report", "file_key"], "left"),
         target_dir,
         F.when(failure.isNull() & is_wanted, F.col("path")),
-        head=of_report({name: csv_header(report.columns) for name, report in reports.items()}),
+        head=of_report({name: csv_header(report.header()) for name, report in reports.items()}),
         pieces=F.col("pieces"),
         source_dir=spool_dir,
     )
@@ -89,20 +114,34 @@ def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: s
     )
 
 
+def orders_with_lines(warehouse: Warehouse, days: DataFrame, span: DateSpan) -> tuple[DataFrame, DataFrame]:
+    """The orders of some merchant days, and their lines.
+
+    Lines belong to an order whatever their own date, so they can't be pruned by date. With the orders
+    written out first Spark knows their size, and if it is small filters the lines as it reads them.
+    """
+    orders = materialize(span.cut(warehouse.read(ORDERS)).join(days, MERCHANT_DAY, "left_semi").select(ORDERS.columns))
+    return orders, warehouse.read(ORDER_LINES).join(orders, "order_id", "left_semi")
+
+
 def period_report_set(warehouse: Warehouse, periods: DataFrame) -> dict[str, Report]:
     """The four reports of the given merchant periods, reading only the store's dates that they span."""
     calendar = period_reports.period_calendar(periods)
     span = DateSpan.of(periods, "period_start", period_last_day())
-    merchants, lines = warehouse.read(MERCHANTS), warehouse.read(ORDER_LINES)
-    payments = span.cut(warehouse.read(PAYMENTS))
-    orders = span.cut(warehouse.read(ORDERS)).join(calendar, MERCHANT_DAY, "left_semi")
+    days = calendar.groupBy(*MERCHANT_DAY).agg(F.collect_list(F.struct("period_type", "period")).alias("periods"))
+    merchants, payments = warehouse.read(MERCHANTS), span.cut(warehouse.read(PAYMENTS))
+    orders, lines = orders_with_lines(warehouse, calendar, span)
+
+    def in_periods(listing: DataFrame) -> DataFrame:
+        return listing.join(days, MERCHANT_DAY).select(*listing.columns, "periods")
+
     return {
-        "all_payments": Report(
-            period_reports.all_payments(payments, merchants, calendar),
+        "all_payments": Listing(
+            in_periods(period_reports.payment_listing(payments, merchants)),
             order=["business_date", "approved_at", "created_at", "payment_id"],
         ),
-        "order_details": Report(
-            period_reports.order_details(orders, lines, merchants, calendar),
+        "order_details": Listing(
+            in_periods(period_reports.order_listing(orders, lines, merchants)),
             order=["business_date", "created_at", "order_id", "item_title"],
             hidden=["merchant_id"],
         ),

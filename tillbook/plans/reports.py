@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.periods import MERCHANT_PERIOD, with_periods
 from tillbook.operators import period_reports, sales
 from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDERS, PAYMENTS
 from tillbook.sources.warehouse import read_table, read_tables
@@ -19,12 +20,14 @@ def period_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its lines and local times, once per period that holds it."""
-    return period_reports.order_details(*read_tables(spark, data_dir, ORDERS, ORDER_LINES, MERCHANTS))
+    listing = period_reports.order_listing(*read_tables(spark, data_dir, ORDERS, ORDER_LINES, MERCHANTS))
+    return with_periods(listing).select(*MERCHANT_PERIOD, *listing.drop("merchant_id").columns)
 
 
 def period_all_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its local times, once per period that holds it."""
-    return period_reports.all_payments(*read_tables(spark, data_dir, PAYMENTS, MERCHANTS))
+    listing = period_reports.payment_listing(*read_tables(spark, data_dir, PAYMENTS, MERCHANTS))
+    return with_periods(listing).select("period_type", "period", *listing.columns)
 
 
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

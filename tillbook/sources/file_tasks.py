@@ -65,7 +65,9 @@ def spool_lines(batches: Iterator[pa.RecordBatch], spool_dir: str) -> Iterator[p
     """Write a task's ``line`` values to one spool file and say which stretch belongs to which ``file_key``."""
     name, offset = uuid.uuid4().hex, 0
     with FileTree(spool_dir).create(name) as spool:
-        for batch in batches:
+        for unsorted in batches:
+            # Arrow's sort is stable, so each file's lines stay in order.
+            batch = unsorted.sort_by("file_key")
             lines = batch["line"].cast(pa.large_binary())
             bounds = np.frombuffer(lines.buffers()[1], np.int64, len(lines) + 1, 8 * lines.offset)
             spool.write(lines.buffers()[2][bounds[0] : bounds[-1]])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import sums
 from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, DateSpan, with_periods
 from tillbook.operators.copies import checked_copies, copy_payments, rejected, usable
-from tillbook.operators.pages import distinct_pages, with_body
+from tillbook.operators.pages import distinct_pages
 from tillbook.operators.period_reports import period_calendar
 from tillbook.operators.sales import REPORT_TOTALS, report_totals
 from tillbook.operators.totals import with_order_contents
@@ -107,7 +107,7 @@ def merge_pages(increment: Increment) -> tuple[Warehouse, DataFrame]:
     warehouse, baseline = increment.warehouse, increment.baseline
     log = warehouse.read(COPY_LOG)
     pages = materialize(distinct_pages(increment.rows))
-    checked = materialize(checked_copies(with_body(pages), warehouse.read(MERCHANTS)))
+    checked = materialize(checked_copies(pages, warehouse.read(MERCHANTS)))
 
     order_ids = usable(checked).select("order_id").distinct()
     earlier = log.join(order_ids, "order_id", "left_semi").drop("is_accepted")
