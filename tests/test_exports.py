@@ -15,7 +15,7 @@ from tests.support.tables import DAY, write_tables
 from tillbook import defaults
 from tillbook.operators import sales
 from tillbook.plans import exports
-from tillbook.plans.publishing import Destination
+from tillbook.plans.publishing import Destination, stale_published_reports
 from tillbook.plans.report_files import Report, write_reports
 from tillbook.sources.schemas import BATCH_RUNS, ORDERS, REPORT_UPLOADS
 from tillbook.sources.warehouse import Upsert, Warehouse, read_table
@@ -171,6 +171,13 @@ def test_a_changed_report_updates_its_manifest_entry_in_place(spark, shop_dir, w
     assert b",6100," in Path(warehouse_dir, changed["drive_file_id"]).read_bytes()
 
 
+def test_missing_reports_are_made_up_for(spark, shop_dir, warehouse_dir):
+    exports.daily_report_export(spark, shop_dir, warehouse_dir=warehouse_dir)
+    refreshed = rows_of(exports.stale_report_refresh(spark, shop_dir, warehouse_dir=warehouse_dir))
+    assert sorted(file["period_type"] for file in refreshed) == sorted(["weekly", "monthly", "yearly"] * 4)
+    assert stale_published_reports(spark, warehouse_dir).isEmpty()
+
+
 def test_switches(spark, shop_dir, warehouse_dir):
     with pytest.raises(ValueError, match="unknown period types"):
         exports.closing_period_export(spark, shop_dir, period_types=["hourly"])

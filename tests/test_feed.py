@@ -122,6 +122,16 @@ def test_version_history(spark, data_dir, model):
     assert_same_rows(feed.order_version_history(spark, data_dir), expected)
 
 
+def test_merge_tally(spark, data_dir, model):
+    expected = []
+    for versions in group(model.store().merge(model.usable), "merchant_id", "business_date").values():
+        accepted = [version for version in versions if version["is_accepted"]]
+        counts = {"accepted_copies": len(accepted), "passed_over_copies": len(versions) - len(accepted)}
+        counts |= {f"{name}_written": sum(len(version[name]) for version in accepted) for name in ("lines", "payments")}
+        expected.append(versions[0] | counts | {"new_orders": sum(version["decision"] == "NEW" for version in versions)})
+    assert_same_rows(feed.merge_tally(spark, data_dir), expected)
+
+
 def test_late_change_periods(spark, data_dir, model):
     stored, touches = model.store(), []
     for copy in filter(lambda version: version["is_accepted"], model.store().merge(model.usable)):

@@ -3,16 +3,12 @@
 import pytest
 
 from tests.support.compare import assert_same_rows, sql_rows
+from tillbook.cli import jobs
 from tillbook.plain_sql import plain_sql
-from tillbook.plans import alerts, exports, feed, ledger, models, publishing, quality, raw_pages, reports, setup
-from tillbook.streaming import webhooks
-
-MODULES = (alerts, exports, feed, ledger, models, publishing, quality, raw_pages, reports, setup, webhooks)
 
 
 @pytest.mark.parametrize("name", plain_sql())
 def test_job_matches_its_statement(spark, data_dir, name):
-    (job,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    result, expected = job(spark, data_dir), sql_rows(name, data_dir)
+    result, expected = jobs()[name](spark, data_dir), sql_rows(name, data_dir)
     assert all(list(row) == result.columns for row in expected[:1])
     assert_same_rows(result, expected)

@@ -174,12 +174,5 @@ def stale_reports(runs: DataFrame, uploads: DataFrame) -> DataFrame:
         .withColumn("report_type", F.concat_ws("_", "period_type", "report"))
         .join(published.agg(F.max("uploaded_at").alias("last_uploaded_at")), REPORT, "left")
         .where(finding.isNotNull())
-        .select(
-            "merchant_id",
-            "report_type",
-            "period_start",
-            finding.alias("finding"),
-            loaded.alias("last_loaded_at"),
-            uploaded,
-        )
+        .withColumns({"finding": finding, "last_loaded_at": loaded})
     )

@@ -2,10 +2,11 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import defaults
+from tillbook.functions.measures import sum_if
 from tillbook.functions.periods import MERCHANT_DAY
 from tillbook.functions.states import REQUESTED_STATES
 from tillbook.operators import copies, feed_profile, pages, reconciliation, webhooks, worklists
@@ -30,7 +31,7 @@ def _usable_copies(warehouse: Warehouse) -> DataFrame:
     return copies.usable_copies(warehouse.read(ORDER_PAGES), warehouse.read(MERCHANTS))
 
 
-def _judged_copies(warehouse: Warehouse, *columns) -> DataFrame:
+def _judged_copies(warehouse: Warehouse, *columns: Column | str) -> DataFrame:
     """The usable copies, cut down to the columns a job needs, with the decision on each."""
     versions = _usable_copies(warehouse).select(*copies.ARRIVAL, "order_id", "updated_at", *columns)
     return judge_versions(materialize(versions), warehouse.read(ORDERS))
@@ -117,6 +118,23 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and date, how many usable copies a merge would accept or pass over, and what they write."""
+    sizes = [F.size(name).alias(f"{name}_listed") for name in ("lines", "payments")]
+    is_accepted = F.col("is_accepted")
+    return (
+        _judged_copies(Warehouse.open(spark, data_dir), *MERCHANT_DAY, *sizes)
+        .groupBy(*MERCHANT_DAY)
+        .agg(
+            F.count_if(is_accepted).alias("accepted_copies"),
+            F.count_if(~is_accepted).alias("passed_over_copies"),
+            F.count_if(F.col("decision") == "NEW").alias("new_orders"),
+            sum_if(is_accepted, "lines_listed").alias("lines_written"),
+            sum_if(is_accepted, "payments_listed").alias("payments_written"),
+        )
+    )
+
+
 def late_change_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report periods that must be rebuilt once the landed pages are merged."""
     warehouse = Warehouse.open(spark, data_dir)

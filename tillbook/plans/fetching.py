@@ -15,7 +15,7 @@ from tillbook.functions.periods import MERCHANT_DAY
 from tillbook.functions.states import REQUESTED_STATES
 from tillbook.operators.merchants import require_active_merchants, with_hours
 from tillbook.operators.pages import ORDER_LIST_PATHS, last_requested_date
-from tillbook.operators.worklists import dates_to_fetch
+from tillbook.operators.worklists import backlog_months, due_dates, search_ranges
 from tillbook.sources import feed_tasks
 from tillbook.sources.feed_tasks import FeedLimits, Transport
 from tillbook.sources.folders import materialize
@@ -37,17 +37,24 @@ def fetch_order_pages(
     data_dir: str,
     transport: Transport,
     now: datetime = defaults.AS_OF,
+    lookback_years: int = defaults.LOOKBACK_YEARS,
+    close_delay_minutes: int = defaults.CLOSE_DELAY_MINUTES,
+    lookback_days: int = defaults.LOOKBACK_DAYS,
     merchant_id: int | None = None,
     limits: FeedLimits = DEFAULT_LIMITS,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Fetch what the next catch-up and scheduler pass will load, and return the pages landed.
 
+    Each due date is fetched alone, and the backlog before the look-back month by month.
     Every attempt is landed, failed ones too, so that loads can tell a complete fetch from a broken one.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
     merchants = require_active_merchants(warehouse.read(MERCHANTS), merchant_id)
-    return fetch_dates(warehouse, dates_to_fetch(merchants, warehouse.read(BATCH_RUNS), now), transport, limits)
+    runs = warehouse.read(BATCH_RUNS)
+    due = due_dates(merchants, runs, now, close_delay_minutes, lookback_days)
+    backlog = backlog_months(search_ranges(merchants, now, lookback_years, lookback_days + 1), runs)
+    return fetch_dates(warehouse, backlog.unionByName(due, allowMissingColumns=True), transport, limits)
 
 
 def fetch_dates(warehouse: Warehouse, dates: DataFrame, transport: Transport, limits: FeedLimits) -> DataFrame:

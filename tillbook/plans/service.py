@@ -13,10 +13,11 @@ from tillbook.functions.measures import latest
 from tillbook.functions.periods import MERCHANT_DAY
 from tillbook.operators.merchants import active_merchants
 from tillbook.operators.worklists import wake_up_times
-from tillbook.plans.fetching import fetch_order_pages
+from tillbook.plans.fetching import DEFAULT_LIMITS, fetch_order_pages
 from tillbook.plans.publishing import LOCAL, Destination
 from tillbook.plans.runs import scheduler_tick, startup_catch_up
-from tillbook.sources.feed_tasks import Transport
+from tillbook.sources.feed_tasks import FeedLimits, Transport
+from tillbook.sources.folders import scratch_scope
 from tillbook.sources.schemas import BATCH_RUNS, MERCHANTS
 from tillbook.sources.warehouse import Warehouse
 
@@ -29,6 +30,7 @@ def scheduler_service(
     start: datetime = defaults.AS_OF,
     passes: int | None = 1,
     transport: Transport | None = None,
+    feed_limits: FeedLimits = DEFAULT_LIMITS,
     catch_up: bool = True,
     lookback_years: int = defaults.LOOKBACK_YEARS,
     close_delay_minutes: int = defaults.CLOSE_DELAY_MINUTES,
@@ -49,10 +51,12 @@ def scheduler_service(
     scope = {"merchant_id": merchant_id, "warehouse_dir": warehouse_dir}
     timing = {"close_delay_minutes": close_delay_minutes, "lookback_days": lookback_days}
 
-    def run_pass(now: datetime, is_first: bool) -> None:
+    @scratch_scope()
+    def run_pass(now: datetime, with_catch_up: bool) -> None:
         if transport is not None:
-            fetch_order_pages(spark, data_dir, transport, now, **scope)
-        if is_first and catch_up:
+            backlog_years = lookback_years if with_catch_up else 0
+            fetch_order_pages(spark, data_dir, transport, now, backlog_years, limits=feed_limits, **timing, **scope)
+        if with_catch_up:
             startup_catch_up(spark, data_dir, now, lookback_years, destination=destination, **scope)
         scheduler_tick(spark, data_dir, now, destination=destination, **timing, **scope)
 
@@ -63,13 +67,13 @@ def scheduler_service(
         return now + timedelta(seconds=waits.agg(F.min("wait_seconds")).first()[0])
 
     now, done = start, 1
-    run_pass(now, is_first=True)
+    run_pass(now, with_catch_up=catch_up)
     while passes is None or done < passes:
         now, done = next_pass_after(now), done + 1
         log.info("next pass at %s UTC", now)
         time.sleep(max(0.0, (now - utc_now()).total_seconds()))
         try:
-            run_pass(now, is_first=False)
+            run_pass(now, with_catch_up=False)
         except Exception:
             log.exception("the pass at %s UTC failed; its dates stay due", now)
 

@@ -5,13 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.clock import moment, utc_now
 from tillbook.functions.periods import month_label
 from tillbook.operators.merchants import apply_configs, config_entries
 from tillbook.operators.pages import distinct_pages
 from tillbook.session import map_concurrently
 from tillbook.sources.folders import Folder, materialize
-from tillbook.sources.schemas import CORE_TABLES, MERCHANT_CONFIGS, MERCHANTS, ORDER_PAGES, REJECTED_CONFIGS, Table
-from tillbook.sources.warehouse import Change, InsertNew, Overwrite, Warehouse
+from tillbook.sources.ids import ids_above
+from tillbook.sources.schemas import (
+    CORE_TABLES,
+    MERCHANT_CONFIGS,
+    MERCHANTS,
+    ORDER_PAGES,
+    REJECTED_CONFIGS,
+    SIDE_TABLES,
+    Table,
+)
+from tillbook.sources.warehouse import Append, Change, InsertNew, Overwrite, Warehouse
 
 
 class InvalidTable(ValueError):
@@ -36,7 +46,9 @@ def store_init(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
         check_values(table, rows)
         return Overwrite(table, rows) if warehouse.is_unwritten(table) else InsertNew(table, rows)
 
-    warehouse = warehouse.commit(*map_concurrently(spark, prepare, CORE_TABLES))
+    absent = [table for table in SIDE_TABLES if warehouse.is_unwritten(table) and not source.has(f"{table.name}.parquet")]
+    changes = map_concurrently(spark, prepare, CORE_TABLES)
+    warehouse = warehouse.commit(*changes, *(Overwrite(table, warehouse.empty(table)) for table in absent))
 
     def members(table: Table) -> DataFrame:
         period = month_label(F.col("business_date")) if "business_date" in table.columns else F.lit("all")
@@ -67,12 +79,22 @@ def check_values(table: Table, rows: DataFrame) -> None:
         raise InvalidTable(f"{table.name}: {example.key.asDict()} {problem}")
 
 
-def merchant_config_sync(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def merchant_config_sync(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config_file: str | None = None
+) -> DataFrame:
     """Apply the configuration documents to the merchant list, and keep what they got wrong with a reason.
 
-    Returns every merchant with its resulting attributes and whether it was inserted, updated or unchanged.
+    A ``config_file``, a JSON array of merchants, is first added as the newest document. Returns every
+    merchant with its resulting attributes and whether it was inserted, updated or unchanged.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
+    if config_file is not None:
+        document = spark.read.text(config_file, wholetext=True).select(
+            ids_above(warehouse.read(MERCHANT_CONFIGS), "config_id").alias("config_id"),
+            moment(utc_now()).alias("loaded_at"),
+            F.col("value").alias("merchants_json"),
+        )
+        warehouse = warehouse.stage(Append(MERCHANT_CONFIGS, document))
     entries = materialize(config_entries(warehouse.read(MERCHANT_CONFIGS)))
     merchants = apply_configs(warehouse.read(MERCHANTS), entries)
     warehouse.commit(Overwrite(MERCHANTS, merchants), InsertNew(REJECTED_CONFIGS, entries.dropna(subset="reason")))

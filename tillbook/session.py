@@ -2,14 +2,11 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# By default Spark leaves a skewed join partition whole when the next step could reuse its partitioning.
-# Nearly every join on merchant or order here feeds such a step, so the split has to be asked for.
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master`` the cluster's own configuration decides."""
@@ -18,16 +15,26 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A load compiles more classes than the default cache holds, and the next load needs the same.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark spread a dominant join key over many tasks, unless the session says otherwise."""
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+def apply_job_settings(spark: SparkSession) -> None:
+    """Give a session the settings that the jobs count on, wherever it has no value of its own."""
+    settings = {
+        # By default Spark leaves a skewed join partition whole if the next step could reuse its partitioning.
+        # Nearly every join on the merchant feeds such a step, so the split has to be asked for.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Tables have a folder per day; a task per folder costs more than listing it.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
@@ -36,5 +43,5 @@ def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

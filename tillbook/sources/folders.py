@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach. Meant for metadata, not for data."""
@@ -47,10 +52,13 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
     def make_temporary_child(self) -> str:
-        """Create a folder of a new name that is removed when the application ends."""
+        """Create a folder of a new name, removed when the ``scratch_scope`` or else the application ends."""
         child = self._child(f"tillbook-scratch-{uuid.uuid4().hex}")
         self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
+        if cleanup := _scratch_cleanup.get():
+            cleanup.callback(self._fs.delete, child, True)
+        else:
+            self._fs.deleteOnExit(child)
         return child.toString()
 
     def _child(self, name: str):
@@ -75,6 +83,14 @@ def output_folder(spark: SparkSession, location: str | None) -> str:
     return f"{shared_folder(spark).uri}/tillbook-output-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so long-running jobs don't pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 

@@ -170,6 +170,7 @@ REPORT_UPLOADS = Table(
 )
 
 CORE_TABLES = (MERCHANTS, ORDER_PAGES, ORDERS, ORDER_LINES, PAYMENTS, BATCH_RUNS, REPORT_UPLOADS)
+SIDE_TABLES = (MERCHANT_CONFIGS, MERCHANT_PROFILES, ORDER_WEBHOOKS, REPORT_FILES)
 
 RAW_PAGES = Table("raw_pages", ORDER_PAGES.ddl, key=("page_id",))
 RAW_PAGES_BY_DATE = Table(

@@ -7,23 +7,28 @@ of every table. Readers follow the newest commit file; a job that stops earlier
     <root>/_commits/0000000002.json
     <root>/pos_orders/write=2-5f0c.../business_date=2025-03-31/part-....parquet
 
-A warehouse starts from a seed, a folder of ``<table>.parquet`` files or folders. Seed rows are read where
-they lie until their partition is rewritten, so a first load doesn't copy the history and the seed is never
-changed. One job at a time may write; a second one fails at its commit.
+A warehouse starts from a seed: a folder of ``<table>.parquet`` files or folders, or another warehouse. Seed
+rows are read where they lie until their partition is rewritten, so a first load doesn't copy the history and
+the seed is never changed. One job at a time may write; a second one fails at its commit.
 """
 
 import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.session import map_concurrently, split_skewed_joins
+from tillbook.session import apply_job_settings, map_concurrently
 from tillbook.sources.folders import Folder, output_folder
 from tillbook.sources.schemas import Table
 
+# A partition that has been appended to this often is merged into one folder by the next write.
+_FOLDERS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class Append:
@@ -69,8 +74,12 @@ class _Layout:
     uses_seed: bool = False
     superseded: list[str] = field(default_factory=list)
 
+    def crowded_partitions(self) -> set[str]:
+        counts = Counter(map(_partition_of, self.folders))
+        return {partition for partition, count in counts.items() if count >= _FOLDERS_PER_PARTITION}
+
     def without(self, partitions: set[str]) -> "_Layout":
-        folders = [folder for folder in self.folders if folder.rpartition("=")[2] not in partitions]
+        folders = [folder for folder in self.folders if _partition_of(folder) not in partitions]
         superseded = sorted(partitions.union(self.superseded)) if self.uses_seed else []
         return _Layout(folders, self.uses_seed, superseded)
 
@@ -82,6 +91,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     seed_dir: str
+    seed_version: int = 0
     version: int = 0
     layouts: dict[str, _Layout] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
@@ -95,18 +105,19 @@ class Warehouse:
     @classmethod
     def for_writing(cls, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> "Warehouse":
         """The warehouse in ``warehouse_dir``, by default a new folder. A new one is seeded by ``data_dir``."""
-        split_skewed_joins(spark)
-        start = cls(spark, output_folder(spark, warehouse_dir), Folder(spark, data_dir).uri)
-        commits = start._commits().names()
-        return start.at_version(int(commits[-1].removesuffix(".json"))) if commits else start
+        apply_job_settings(spark)
+        root, seed_dir = output_folder(spark, warehouse_dir), Folder(spark, data_dir).uri
+        if version := _newest_version(spark, root):
+            return cls(spark, root, seed_dir).at_version(version)
+        return cls(spark, root, seed_dir, 0 if seed_dir == root else _newest_version(spark, seed_dir))
 
     def at_version(self, version: int) -> "Warehouse":
         """The tables as an earlier commit left them; version 0 is the seed."""
         if version == 0:
-            return Warehouse(self.spark, self.root, self.seed_dir)
-        record = json.loads(self._commits().read_text(_commit_name(version)))
-        layouts = {name: _Layout(**layout) for name, layout in record["layouts"].items()}
-        return Warehouse(self.spark, self.root, record["seed_dir"], version, layouts, record["notes"])
+            return Warehouse(self.spark, self.root, self.seed_dir, self.seed_version)
+        record = json.loads(_commits(self.spark, self.root).read_text(_commit_name(version)))
+        record["layouts"] = {name: _Layout(**layout) for name, layout in record["layouts"].items()}
+        return Warehouse(self.spark, self.root, version=version, **record)
 
     def read(self, table: Table) -> DataFrame:
         if table.name not in self._frames:
@@ -142,13 +153,10 @@ class Warehouse:
         """Make these and all staged changes visible at once, along with any progress notes."""
         result = replace(self.stage(*changes), version=self.version + 1, notes=self.notes | (notes or {}))
         layouts = {name: asdict(layout) for name, layout in result.layouts.items()}
-        record = {"seed_dir": result.seed_dir, "notes": result.notes, "layouts": layouts}
-        self._commits().create_text(_commit_name(result.version), json.dumps(record, indent=1))
+        record = {"seed_dir": self.seed_dir, "seed_version": self.seed_version, "notes": result.notes, "layouts": layouts}
+        _commits(self.spark, self.root).create_text(_commit_name(result.version), json.dumps(record, indent=1))
         return result
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/_commits")
-
     def _layout(self, table: Table) -> _Layout:
         return self.layouts.get(table.name, _Layout(uses_seed=table.is_input))
 
@@ -164,32 +172,33 @@ class Warehouse:
         return reduce(DataFrame.unionByName, parts) if parts else self.empty(table)
 
     def _scan_seed(self, table: Table) -> DataFrame:
-        if self.seed_dir != self.root:
-            return Warehouse.open(self.spark, self.seed_dir).read(table)
-        return self.spark.read.schema(table.schema).parquet(f"{self.root}/{table.name}.parquet")
+        if self.seed_version:
+            return Warehouse(self.spark, self.seed_dir, self.seed_dir).at_version(self.seed_version).read(table)
+        return self.spark.read.schema(table.schema).parquet(f"{self.seed_dir}/{table.name}.parquet")
 
     def _apply(self, change: Change) -> _Layout:
         table, rows, layout = change.table, change.rows.to(change.table.schema), self._layout(change.table)
-        match change:
-            case Overwrite():
-                layout = _Layout()
-            case InsertNew():
+        if isinstance(change, Overwrite):
+            return _Layout(self._write(table, rows, keep_schema=True))
+        if layout.folders or layout.uses_seed:
+            staying, rewritten = self.read(table), layout.crowded_partitions()
+            if isinstance(change, InsertNew):
                 rows = self.unseen(table, rows)
-            case Upsert(keys=keys) if layout.folders or layout.uses_seed:
-                keys = rows.select(*table.key) if keys is None else keys
-                if partitions := self._partitions_holding(table, keys):
-                    held = self.read(table).where(table.partitioning.among(partitions))
-                    rows = rows.unionByName(held.join(keys, keys.columns, "left_anti"))
-                    layout = layout.without(partitions)
-        folders = self._write(table, rows, keep_schema=isinstance(change, Overwrite))
-        return replace(layout, folders=layout.folders + folders)
+            if isinstance(change, Upsert):
+                keys = rows.select(*table.key) if change.keys is None else change.keys
+                staying = staying.join(keys, keys.columns, "left_anti")
+                rewritten |= self._partitions_holding(table, keys)
+            if rewritten:
+                rows = rows.unionByName(staying.where(table.partitioning.among(rewritten)))
+                layout = layout.without(rewritten)
+        return replace(layout, folders=layout.folders + self._write(table, rows))
 
     def _partitions_holding(self, table: Table, keys: DataFrame) -> set[str]:
         """Names of the partitions that lose rows; at most one per calendar day."""
         matched = self.read(table).join(keys, keys.columns, "left_semi")
         return {row[0] for row in matched.select(table.partitioning.value().cast("string")).distinct().collect()}
 
-    def _write(self, table: Table, rows: DataFrame, keep_schema: bool) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, keep_schema: bool = False) -> list[str]:
         """Write to a new folder. Rebalancing merges small partitions and splits large ones over tasks."""
         name, partition = f"write={self.version + 1}-{uuid.uuid4().hex}", table.partitioning.name
         location = f"{self.root}/{table.name}/{name}"
@@ -207,6 +216,22 @@ class Warehouse:
         return [f"{name}/{folder}" for folder in partitions]
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _commits(spark: SparkSession, root: str) -> Folder:
+    return Folder(spark, f"{root}/_commits")
+
+
+def _newest_version(spark: SparkSession, root: str) -> int:
+    """Commits are numbered without gaps, so a binary search finds the last without listing them all."""
+    commits, beyond = _commits(spark, root), 1
+    while commits.has(_commit_name(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda version: not commits.has(_commit_name(version)))
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 

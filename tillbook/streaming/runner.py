@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.folders import scratch_scope
 from tillbook.sources.schemas import Table
 from tillbook.sources.warehouse import Warehouse
 
@@ -55,7 +56,8 @@ def run_stream(
         warehouse = Warehouse.for_writing(spark, data_dir, root)
         if number > warehouse.notes.get(done_note, -1):
             baseline = warehouse.at_version(warehouse.notes.get(baseline_note, warehouse.version))
-            staged = stage(Increment(rows, warehouse, baseline))
+            with scratch_scope():
+                staged = stage(Increment(rows, warehouse, baseline))
             staged.commit(notes={done_note: number, baseline_note: baseline.version})
 
     # As a pattern, the table's name may match a single file as well as a folder of files.
