@@ -1,6 +1,6 @@
 """Lenient reading of JSON whose key spellings and value types vary, on Spark's VARIANT type."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,11 +86,6 @@ def object_type(paths: Mapping[str, str]) -> str:
     return f"struct<{','.join(f'{key}:{data_type}' for key, data_type in fields.items())}>"
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the costly value computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def with_document(rows: DataFrame, name: str, text_column: str) -> DataFrame:
     """Parse a text column once per row; the new column is null unless the whole text is JSON.
 
@@ -100,12 +95,3 @@ def with_document(rows: DataFrame, name: str, text_column: str) -> DataFrame:
     parsed = F.try_parse_json(F.concat(F.lit("["), F.col(text_column), F.lit(f',"{_END_MARK}"]')))
     whole = F.filter(F.array(parsed), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARK)
     return rows.withColumn(name, F.explode_outer(whole))
-
-
-def with_parsed(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns that are computed once per row.
-
-    A filter on a plain projected column is pushed down with the column's expression inlined, which would
-    repeat the parsing for every mention. Filters stop at a generator.
-    """
-    return rows.select("*", F.inline(F.array(fields)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import clock_reading, in_window, local_reading, trading_date, utc_reading
-from tillbook.functions.json_values import with_parsed
+from tillbook.functions.evaluation import with_computed
 from tillbook.operators.merchants import with_hours
 from tillbook.operators.order_payloads import ORDER_AMOUNTS, outline, outline_type, with_order_fields
 from tillbook.operators.pages import distinct_pages, last_requested_date, order_list, page_body, with_body
@@ -50,7 +50,7 @@ def with_business_dates(copies: DataFrame, merchants: DataFrame) -> DataFrame:
     """
     is_range, first = F.col("range_end").isNotNull(), F.col("business_date")
     day = F.coalesce(F.when(is_range, trading_date(local_reading(F.col("order_time")))), first)
-    dated = with_parsed(with_hours(copies, merchants), F.struct(day.alias("day")))
+    dated = with_computed(with_hours(copies, merchants), F.struct(day.alias("day")))
     in_range = ~is_range | F.col("day").between(first, F.col("range_end"))
     return dated.withColumns({"in_range": in_range, "business_date": F.col("day")})
 
@@ -113,7 +113,7 @@ def _unnest(copies: DataFrame, array: str, position: str, carried: tuple[str, ..
 def attribute_copies(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     """The local time and trading date of every copy that has a readable order time."""
     timed = F.struct(local_reading(F.col("order_time")).alias("local_time"))
-    copies = with_parsed(with_hours(copy_outlines(pages), merchants), timed)
+    copies = with_computed(with_hours(copy_outlines(pages), merchants), timed)
     local = F.col("local_time")
     day = trading_date(local)
     return copies.where(local.isNotNull()).select(
@@ -148,7 +148,7 @@ def split_range_pages(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     rest = F.concat(F.when(F.col("envelope") != "{}", ",").otherwise(""), F.substr("envelope", F.lit(2)))
     body = F.concat(F.lit('{"orders":['), "listed", F.lit("]"), rest)
     return (
-        with_parsed(with_body(with_hours(distinct_pages(pages.where(last.isNotNull())), merchants)), parts)
+        with_computed(with_body(with_hours(distinct_pages(pages.where(last.isNotNull())), merchants)), parts)
         .select("*", F.inline(F.transform(requested, page_of)))
         .withColumns({"business_date": F.col("day"), "range_end": F.col("day"), "response_body": body})
         .select(

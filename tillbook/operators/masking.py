@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_values import with_parsed
+from tillbook.functions.evaluation import with_computed
 from tillbook.functions.text import mask, non_empty
 from tillbook.operators.pages import distinct_pages, page_body, with_body
 
@@ -44,7 +44,7 @@ def mask_pages(pages: DataFrame) -> DataFrame:
 
     readable = with_body(distinct_pages(pages)).where(page_body().is_object())
     return (
-        with_parsed(readable, F.struct(pieces.alias("pieces")))
+        with_computed(readable, F.struct(pieces.alias("pieces")))
         .withColumn("response_body", F.array_join(F.transform("pieces", masked), ""))
         .select(*pages.columns, count(CARD_KEYS).alias("cards_masked"), count(APPROVAL_KEYS).alias("approvals_masked"))
     )

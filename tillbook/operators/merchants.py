@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.functions.clock import minutes, time_of_day
-from tillbook.functions.json_values import Json, with_document, with_parsed
+from tillbook.functions.evaluation import with_computed
+from tillbook.functions.json_values import Json, with_document
 from tillbook.functions.measures import latest
 from tillbook.functions.text import non_empty
 
@@ -99,7 +100,7 @@ def config_entries(configs: DataFrame) -> DataFrame:
     )
     entry = Json(F.col("entry"))
     reason = F.when(F.col("is_array"), _entry_fault(entry)).otherwise("NOT_AN_ARRAY")
-    return with_parsed(entries, F.struct(reason.alias("reason"))).select(
+    return with_computed(entries, F.struct(reason.alias("reason"))).select(
         "config_id",
         "loaded_at",
         F.coalesce("entry_pos", F.lit(-1)).alias("entry_pos"),

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import clock_reading
-from tillbook.functions.json_values import Json, first_present, object_type, once, with_parsed
+from tillbook.functions.evaluation import once, with_computed
+from tillbook.functions.json_values import Json, first_present, object_type
 from tillbook.functions.states import UNDEFINED, UNKNOWN
 from tillbook.functions.text import non_empty, or_default
 
@@ -88,7 +89,7 @@ def with_order_fields(rows: DataFrame, read_time: TimeReader = clock_reading) ->
     ``fault`` is null for a sound order, else NO_ID, BAD_INTEGER or BAD_TIME. Of a faulty order only the
     id means anything.
     """
-    return with_parsed(rows, _checked_order(read_time))
+    return with_computed(rows, _checked_order(read_time))
 
 
 def _shape(texts: Sequence[str] = (), values: Sequence[str] = ()) -> str:

@@ -7,7 +7,8 @@ for a merchant's dates form a fetch.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_values import Json, with_document, with_parsed
+from tillbook.functions.evaluation import with_computed
+from tillbook.functions.json_values import Json, with_document
 from tillbook.functions.measures import latest, or_zero, sum_if, sums
 from tillbook.functions.periods import MERCHANT_DAY
 from tillbook.functions.text import ERROR_TEXT_LENGTH
@@ -79,7 +80,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     reached_total = (F.col("total_pages") > 0) & (F.col("total_pages") <= F.col("page_no"))
     is_final = (F.col("orders_count") == 0) | ~F.col("has_next") | reached_total
     return (
-        with_parsed(with_document(with_body(pages), "params", "request_params"), facts)
+        with_computed(with_document(with_body(pages), "params", "request_params"), facts)
         .withColumn("page_no", F.when(is_page_number, number.cast("int")))
         .select(
             "page_id",

@@ -62,24 +62,22 @@ def daily_tie_out(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> D
     )
 
 
-def touched_dates(copies: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The dates each copy's order touches: its own, and those its order and payments are stored under.
-
-    Rows may repeat. ``copies`` is read three times, so materialize it if it is costly.
-    """
+def _touched_dates(copies: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The dates that each order's copies touch: their own, and those the order and its payments are stored under."""
     touch = ["order_id", *MERCHANT_DAY]
-    written = copy_payments(copies).select("order_id", "payment_id")
+    written = copy_payments(copies).select("order_id", "payment_id").distinct()
     return (
         copies.select(*touch)
-        .unionByName(orders.join(copies.select("order_id"), "order_id", "left_semi").select(*touch))
+        .unionByName(orders.join(copies.select("order_id").distinct(), "order_id", "left_semi").select(*touch))
         .unionByName(payments.drop("order_id").join(written, "payment_id").select(*touch))
+        .distinct()
     )
 
 
 def changed_periods(accepted: DataFrame, orders: DataFrame, payments: DataFrame, runs: DataFrame) -> DataFrame:
     """The report periods that accepted copies change; ``is_late`` if a changed date was loaded before."""
     loaded = loaded_dates(runs).withColumn("is_loaded", F.lit(True))
-    touches = touched_dates(accepted, orders, payments).distinct().join(loaded, MERCHANT_DAY, "left")
+    touches = _touched_dates(accepted, orders, payments).join(loaded, MERCHANT_DAY, "left")
     return (
         with_periods(touches)
         .groupBy(*MERCHANT_PERIOD)

@@ -86,7 +86,7 @@ def _minute_openings(by_minute: DataFrame, stored: DataFrame) -> DataFrame:
         F.count("*").alias("versions"), F.max(_rank(F.col("untimed"), F.col("updated_at"))).alias("top")
     )
     # The semi join lets a small batch be broadcast against a large store; the outer join alone couldn't.
-    starts = stored.join(by_minute.select("order_id"), "order_id", "left_semi").select(
+    starts = stored.join(by_minute.select("order_id").distinct(), "order_id", "left_semi").select(
         "order_id", _rank(F.lit(0), F.col("updated_at")).alias("stored")
     )
     return (

@@ -73,7 +73,7 @@ def usable_notices(notices: DataFrame) -> DataFrame:
 def changed_orders(notices: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders that usable notices change under the newest-version rule, as the last accepted one has them."""
     shown = ["webhook_id", "merchant_id", *_ORDER_CHANGE, "received_at"]
-    stored = orders.join(notices.select("order_id"), "order_id", "left_semi")
+    stored = orders.join(notices.select("order_id").distinct(), "order_id", "left_semi")
     return (
         judge_versions(notices, orders, RECEIPT)
         .where("is_accepted")

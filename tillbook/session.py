@@ -29,6 +29,8 @@ def apply_job_settings(spark: SparkSession) -> None:
         # By default Spark leaves a skewed join partition whole if the next step could reuse its partitioning.
         # Nearly every join on the merchant feeds such a step, so the split has to be asked for.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A megabyte of shuffled JSON is seconds of parsing, too much for the smallest task while cores idle.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
         # Tables have a folder per day; a task per folder costs more than listing it.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
