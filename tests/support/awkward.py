@@ -49,7 +49,9 @@ class Awkward(random.Random):
 
     def time_text(self, time: datetime | None) -> str | None:
         if self.random() < 0.004:
-            return self.one("pending", "2025-02-30T10:00:00", "2025-03-01", "2025-03-01T10:00:00+0900", 17, "2025-03-01T10:00:00\n")
+            return self.one(
+                "pending", "2025-02-30T10:00:00", "2025-03-01", "2025-03-01T10:00:00+0900", 17, "2025-03-01T10:00:00\n"
+            )
         if time is None:
             return self.one(None, "")
         digits = "789" if time.microsecond else ""
@@ -80,7 +82,10 @@ class Awkward(random.Random):
 
     def line(self):
         category = self.one(*CATEGORIES, {"title": "Nested"}, {"name": "x"}, None)
-        nested = {"item": {"title": "Inner", "code": 77, "category": {"title": "Deep"}}, "itemPrice": {"priceValue": 40}}
+        nested = {
+            "item": {"title": "Inner", "code": 77, "category": {"title": "Deep"}},
+            "itemPrice": {"priceValue": 40},
+        }
         return self.keyed(
             itemTitle__item_title__title__name=self.one(*TITLES, None, 5, False),
             itemCode__item_code__code=self.one("K1", "", None),
@@ -158,9 +163,16 @@ class Awkward(random.Random):
                     answers.append(self.one((200, broken), (self.one(302, 400, 401, 429, 503), self.one(body, broken))))
                 for status, text in answers:
                     asked = self.one(*[number] * 20, float(number), self.one(str(number), 1.5, 0, 2**31, None))
-                    landed_at = datetime(2025, 3, 1) + timedelta(seconds=20 * self.randrange(-6, 9), microseconds=self.one(0, 0, 7))
+                    landed_at = datetime(2025, 3, 1) + timedelta(
+                        seconds=20 * self.randrange(-6, 9), microseconds=self.one(0, 0, 7)
+                    )
                     page = {"page_id": self.randrange(10**12), "request_params": json.dumps({"page": asked})}
-                    page |= {"http_status": status, "response_body": text, "event_id": self.maybe("ev"), "landed_at": landed_at}
+                    page |= {
+                        "http_status": status,
+                        "response_body": text,
+                        "event_id": self.maybe("ev"),
+                        "landed_at": landed_at,
+                    }
                     pages += [shared | page] * self.one(1, 1, 1, 1, 2)
         return pages
 
@@ -171,18 +183,33 @@ class Awkward(random.Random):
             place = {"order_id": f"o{number}", "merchant_id": self.choice(TRADING_MERCHANTS), "business_date": day}
             total = self.money()
             if self.random() < 0.95:
-                amounts = {"list_price": self.money(), "discount_amount": self.one(0, 0, 150, -150), "total_amount": total}
+                amounts = {
+                    "list_price": self.money(),
+                    "discount_amount": self.one(0, 0, 150, -150),
+                    "total_amount": total,
+                }
                 times = {"created_at": self.maybe(self.time(day)), "updated_at": self.version_time()}
-                orders.append(place | amounts | times | {"order_state": self.choice(ORDER_STATES), "tax_amount": total // 10})
+                orders.append(
+                    place | amounts | times | {"order_state": self.choice(ORDER_STATES), "tax_amount": total // 10}
+                )
             place |= self.one({}, {}, {}, {"merchant_id": 2, "business_date": self.choice(DATES)})
             for _ in range(self.one(0, 1, 2, 3, 12)):
-                item = {"item_title": self.choice(TITLES), "item_code": self.one("K", None), "category_title": self.choice(CATEGORIES)}
+                item = {
+                    "item_title": self.choice(TITLES),
+                    "item_code": self.one("K", None),
+                    "category_title": self.choice(CATEGORIES),
+                }
                 amounts = {"quantity": self.one(-1, 0, 1, 7, 10), "line_total_amount": self.money()}
                 for _ in range(self.one(1, 1, 1, 2)):
-                    lines.append(place | item | amounts | {"line_id": len(lines), "line_discount_amount": self.one(0, 0, 5, -5)})
+                    lines.append(
+                        place | item | amounts | {"line_id": len(lines), "line_discount_amount": self.one(0, 0, 5, -5)}
+                    )
             for _ in range(self.one(0, 1, 1, 2)):
                 texts = {"state": self.choice(PAYMENT_STATES), "payment_method": self.choice(METHODS)}
-                texts |= {"payment_id": f"p{len(payments)}", "approved_no": self.one(None, "", "1234", "00001111", "🌶🌶🌶,\n\"")}
+                texts |= {
+                    "payment_id": f"p{len(payments)}",
+                    "approved_no": self.one(None, "", "1234", "00001111", "🌶🌶🌶,\n\""),
+                }
                 amounts = {"amount": self.one(total, total, 100), "tax_amount": self.one(total // 10, total // 10, 1)}
                 payments.append(place | texts | amounts | {"approved_at": self.maybe(self.time(day))})
         return {"pos_orders": orders, "pos_order_lines": lines, "pos_payments": payments}
@@ -195,7 +222,9 @@ class Awkward(random.Random):
             "webhook_id": self.maybe(self.one(*[f"w{self.randrange(200)}"] * 20, ""), 0.95),
             "merchant_id": self.maybe(self.choice(TRADING_MERCHANTS[:5]), 0.95),
             "event_type": self.maybe(self.one("ORDER_OPENED", "ORDER_COMPLETED", "ORDER_COMPLETED", "ORDER_UPDATED")),
-            "occurred_at": self.maybe(datetime(2025, 3, 9, 1) + timedelta(minutes=self.one(0, 59, 60, 61, 90, 119, 240))),
+            "occurred_at": self.maybe(
+                datetime(2025, 3, 9, 1) + timedelta(minutes=self.one(0, 59, 60, 61, 90, 119, 240))
+            ),
             "received_at": datetime(2025, 4, 1) + timedelta(seconds=20 * self.randrange(12)),
             "payload": self.one(*[payload] * 20, payload[:-1], None),
         }
@@ -215,9 +244,14 @@ class Awkward(random.Random):
 
     def report(self) -> tuple[dict, bytes | None]:
         kind = self.one("daily", "weekly", "monthly", "yearly", "hourly")
-        names = {"report_type": f"{kind}_all_payments", "file_name": self.one("a.csv", "a.csv", "한 b.csv.gz", "", "x/y")}
+        names = {
+            "report_type": f"{kind}_all_payments",
+            "file_name": self.one("a.csv", "a.csv", "한 b.csv.gz", "", "x/y"),
+        }
         mark = b"\xef\xbb\xbf"
-        content = self.one(None, b"", mark, b"h\n", mark + b'h\n"a\nb"\n1', mark + b'h\n"open\n', b"\xff\n", b'h\n\n""\n')
+        content = self.one(
+            None, b"", mark, b"h\n", mark + b'h\n"a\nb"\n1', mark + b'h\n"open\n', b"\xff\n", b'h\n\n""\n'
+        )
         return names | {"merchant_id": self.one(1, 2, 99), "run_id": f"r{self.randrange(9)}"}, content
 
     def files_and_uploads(self) -> dict[str, list[dict]]:
@@ -231,8 +265,13 @@ class Awkward(random.Random):
             upload, content = self.report()
             upload |= {"upload_id": f"u{number}", "business_date": self.choice(DATES[1:4:2]), "file_size_bytes": number}
             upload |= {"checksum": hashlib.sha256(content or b"?").hexdigest(), "drive_folder_id": self.one("f1", "f2")}
-            upload |= {"drive_file_id": self.one("doc", "disabled:a", "uploads/a", "/app/uploads/a", " uploads/", "Uploads/")}
-            upload |= {"status": self.one("SUCCESS", "SUCCESS", "FAILED"), "uploaded_at": datetime(2025, 4, 1, self.one(4, 5, 6))}
+            upload |= {
+                "drive_file_id": self.one("doc", "disabled:a", "uploads/a", "/app/uploads/a", " uploads/", "Uploads/")
+            }
+            upload |= {
+                "status": self.one("SUCCESS", "SUCCESS", "FAILED"),
+                "uploaded_at": datetime(2025, 4, 1, self.one(4, 5, 6)),
+            }
             uploads[upload["merchant_id"], upload["business_date"], upload["report_type"], upload["checksum"]] = upload
         return {"report_files": files, "report_uploads": list(uploads.values())}
 
@@ -240,7 +279,13 @@ class Awkward(random.Random):
         def entry():
             valid = {"merchant_id": self.randrange(1, 12), "merchant_name": self.one("Shop", "")}
             odd = [{"merchant_id": value} for value in ("1", 1.0, True, None, 2**63)]
-            odd += [{"merchant_name": None}, {"merchant_name": 5}, {"timeZone": "UTC"}, {"is_active": "true"}, {"timezone": 9}]
+            odd += [
+                {"merchant_name": None},
+                {"merchant_name": 5},
+                {"timeZone": "UTC"},
+                {"is_active": "true"},
+                {"timezone": 9},
+            ]
             fine = [{"timezone": ""}, {"is_active": False}, {"drive_folder_id": None, "business_open_time": "late"}]
             return self.one(valid, valid | self.choice(fine), valid | self.choice(odd), self.one(None, 3, []))
 
@@ -252,7 +297,12 @@ class Awkward(random.Random):
         names = {"name": self.one(f"Name {number}", "", None, 5), "displayName": self.one(" Shown ", "", None)}
         body = json.dumps(self.one(names, {"success": names, "name": "Outer"}, {"success": []} | names, [names]))
         fetched_at = datetime(2025, 3, self.one(1, 2))
-        return {"profile_id": number, "merchant_id": self.randrange(1, 7), "fetched_at": fetched_at, "response_body": self.one(body, body, body[:-1])}
+        return {
+            "profile_id": number,
+            "merchant_id": self.randrange(1, 7),
+            "fetched_at": fetched_at,
+            "response_body": self.one(body, body, body[:-1]),
+        }
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:

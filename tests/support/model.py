@@ -286,7 +286,12 @@ class Model:
             for position, order in enumerate(page["orders"]):
                 traded = page["range_end"] and self.hours(page["merchant_id"]).trading_date(order)
                 copy = {name: page[name] for name in ("page_id", "merchant_id", "landed_at")}
-                copy |= {"page": page, "order_pos": position, "json": order, "business_date": traded or page["business_date"]}
+                copy |= {
+                    "page": page,
+                    "order_pos": position,
+                    "json": order,
+                    "business_date": traded or page["business_date"],
+                }
                 copy |= OrderReader().order(order)
                 copies.append(copy if copy["business_date"] in page["dates"] else copy | {"reason": "OUT_OF_RANGE"})
         return copies
@@ -312,7 +317,10 @@ class Model:
             else:
                 verdict = "GAP" if missing else "UNFINISHED" if numbers else "NO_PAGES"
             fetch = {"pages_count": len(numbers), "last_page": max(numbers, default=0), "missing_pages": missing}
-            fetch |= {"final_page": min(finals, default=None), "orders_count": sum(len(page["orders"]) for page in counted)}
+            fetch |= {
+                "final_page": min(finals, default=None),
+                "orders_count": sum(len(page["orders"]) for page in counted),
+            }
             fetches.append(pages[0] | fetch | {"verdict": verdict})
         return fetches
 
@@ -358,6 +366,15 @@ def _read_page(page: dict) -> dict:
     orders = next((value for value in candidates if is_good and isinstance(value, list)), [])
     pager = body["success"] if isinstance(find(body, "success"), dict) else body
     total = find(pager, "totalPages")
-    is_final = not orders or find(pager, "hasNext") is False or type(total) in (int, float) and 0 < total <= (number or 0)
+    is_final = (
+        not orders or find(pager, "hasNext") is False or type(total) in (int, float) and 0 < total <= (number or 0)
+    )
     dates = dates_from(page["business_date"], page["range_end"] or page["business_date"])
-    return page | {"body": body, "is_good": is_good, "number": number, "orders": orders, "is_final": is_final, "dates": dates}
+    return page | {
+        "body": body,
+        "is_good": is_good,
+        "number": number,
+        "orders": orders,
+        "is_final": is_final,
+        "dates": dates,
+    }

@@ -16,7 +16,13 @@ def merchant(merchant_id: int = 1, **columns) -> dict:
 def order(order_id: str, total: int | str = 5700, **keys) -> dict:
     line = {"itemTitle": "Bread", "categoryTitle": "Bakery", "quantity": 1, "unitPrice": total}
     payment = {"paymentId": f"pay-{order_id}", "state": "APPROVED", "paymentMethod": "CARD", "amount": total}
-    return {"orderId": order_id, "orderState": "COMPLETED", "totalAmount": total, "lineItems": [line], "payments": [payment]} | keys
+    return {
+        "orderId": order_id,
+        "orderState": "COMPLETED",
+        "totalAmount": total,
+        "lineItems": [line],
+        "payments": [payment],
+    } | keys
 
 
 def page(*orders: dict, merchant_id: int = 1, day: date = DAY, **columns) -> dict:

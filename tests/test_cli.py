@@ -38,7 +38,9 @@ def test_a_run_defaults_to_yesterday_in_place():
 def test_the_service_runs_without_end_and_keeps_credentials_to_itself(monkeypatch):
     # The key is made up for the test.
     monkeypatch.setenv(cli.FEED_HEADERS_VARIABLE, '{"x-key": "made-up"}')
-    arguments = arguments_of("scheduler-service", "data", "--feed-url", "https://feed.invalid", "--no-catch-up", "--no-reports")
+    arguments = arguments_of(
+        "scheduler-service", "data", "--feed-url", "https://feed.invalid", "--no-catch-up", "--no-reports"
+    )
     assert (arguments["passes"], arguments["catch_up"], arguments["destination"]) == (None, False, None)
     assert arguments["transport"].headers == {"x-key": "made-up"} and "made-up" not in repr(arguments)
 
@@ -51,10 +53,26 @@ def test_a_backfill_needs_its_first_date():
 def test_from_an_empty_folder_to_a_calendar(spark, tmp_path, warehouse_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     config = tmp_path / "merchants.json"
-    config.write_text(json.dumps([{"merchant_id": 1, "merchant_name": "Bar", "business_open_time": "18:00", "business_close_time": "02:00"}], indent=2))
+    config.write_text(
+        json.dumps(
+            [{"merchant_id": 1, "merchant_name": "Bar", "business_open_time": "18:00", "business_close_time": "02:00"}],
+            indent=2,
+        )
+    )
 
     cli.main(["store-init", warehouse_dir])
     cli.main(["merchant-config-sync", warehouse_dir, "--config-file", str(config)])
-    cli.main(["business-windows", warehouse_dir, "--from-date", "2025-05-01", "--to-date", "2025-05-01", "--save-to", str(tmp_path / "out")])
+    cli.main(
+        [
+            "business-windows",
+            warehouse_dir,
+            "--from-date",
+            "2025-05-01",
+            "--to-date",
+            "2025-05-01",
+            "--save-to",
+            str(tmp_path / "out"),
+        ]
+    )
     (window,) = rows_of(spark.read.parquet(str(tmp_path / "out")))
     assert (str(window["start_local"]), str(window["end_local"])) == ("2025-05-01 18:00:00", "2025-05-02 03:00:00")

@@ -27,7 +27,14 @@ PERIOD_REPORTS = {
     "item_order_summary": ("period_item_summary", ["item_title", "item_code", "category_title"]),
     "payment_summary": ("period_payment_summary", ["payment_method"]),
 }
-ANALYSES = ["daily_sales_summary", "hourly_sales", "item_sales", "category_sales", "payment_method_sales", "management_alerts"]
+ANALYSES = [
+    "daily_sales_summary",
+    "hourly_sales",
+    "item_sales",
+    "category_sales",
+    "payment_method_sales",
+    "management_alerts",
+]
 
 
 def read_file(warehouse_dir: str, file: dict) -> list[dict]:
@@ -61,7 +68,9 @@ def assert_period_files(files: list[dict], data_dir: str, warehouse_dir: str) ->
             records = read_file(warehouse_dir, file)
             assert len(records) == len(rows)
             if rows:
-                like = {name: value for name, value in rows[0].items() if name != "merchant_id" or report == "all_payments"}
+                like = {
+                    name: value for name, value in rows[0].items() if name != "merchant_id" or report == "all_payments"
+                }
                 assert list(records[0]) == list(like)
                 assert sorted(as_fields(records, like)) == sorted(as_fields(rows, like))
                 rows.sort(key=lambda row: [(row[name] is None, str(row[name])) for name in order])
@@ -69,9 +78,19 @@ def assert_period_files(files: list[dict], data_dir: str, warehouse_dir: str) ->
 
 
 def latest_runs(model) -> list[dict]:
-    good = (run for run in model.table("batch_runs") if run["status"] == "SUCCESS" and run["merchant_id"] in model.active)
+    good = (
+        run for run in model.table("batch_runs") if run["status"] == "SUCCESS" and run["merchant_id"] in model.active
+    )
     return [
-        max(runs, key=lambda run: (run["business_date"], run["finished_at"] or datetime.min, run["started_at"], run["run_id"]))
+        max(
+            runs,
+            key=lambda run: (
+                run["business_date"],
+                run["finished_at"] or datetime.min,
+                run["started_at"],
+                run["run_id"],
+            ),
+        )
         for runs in group(good, "merchant_id").values()
     ]
 
@@ -107,7 +126,9 @@ def test_analytics_pack(spark, data_dir, model, warehouse_dir):
 
     contents = {name: sql_rows(name, data_dir) for name in ANALYSES}
     for name, table, key in [("raw_orders", "pos_orders", "order_id"), ("raw_payments", "pos_payments", "payment_id")]:
-        contents[name] = [{column: row[column] for column in ("merchant_id", "business_date", key)} for row in model.table(table)]
+        contents[name] = [
+            {column: row[column] for column in ("merchant_id", "business_date", key)} for row in model.table(table)
+        ]
     for (name,), listed in group(files, "report_type").items():
         by_day = group(contents[name], "merchant_id", "business_date")
         like = {column: value for row in contents[name] for column, value in row.items() if value is not None}
@@ -150,9 +171,17 @@ def test_layout_and_local_times(spark, shop_dir, warehouse_dir):
         "merchant_1/yearly/2024/A_B_Caf_yearly_order_details_2024.csv",
     ]
     (record,) = read_file(warehouse_dir, details[0])
-    assert [record[f"{event}_at"] for event in ("created", "completed", "cancelled")] == ["2024-12-30 09:05:16", "2024-12-30 09:05:17", ""]
+    assert [record[f"{event}_at"] for event in ("created", "completed", "cancelled")] == [
+        "2024-12-30 09:05:16",
+        "2024-12-30 09:05:17",
+        "",
+    ]
     tree = Path(warehouse_dir, "uploads", "merchant_1__A_B__Café!_")
-    assert {str(path.parent.relative_to(tree)) for path in tree.rglob("*.csv")} == {"2024", "2024/12", "2025/weekly/2025-W01"}
+    assert {str(path.parent.relative_to(tree)) for path in tree.rglob("*.csv")} == {
+        "2024",
+        "2024/12",
+        "2025/weekly/2025-W01",
+    }
 
 
 def test_a_changed_report_updates_its_manifest_entry_in_place(spark, shop_dir, warehouse_dir):
@@ -184,7 +213,10 @@ def test_switches(spark, shop_dir, warehouse_dir):
     assert exports.daily_report_export(spark, shop_dir, business_date=DAY, warehouse_dir=warehouse_dir).isEmpty()
 
     options = {"include_weekly": False, "destination": Destination("disabled"), "warehouse_dir": warehouse_dir}
-    assert {row["period_type"] for row in rows_of(exports.closing_period_export(spark, shop_dir, **options))} == {"monthly", "yearly"}
+    assert {row["period_type"] for row in rows_of(exports.closing_period_export(spark, shop_dir, **options))} == {
+        "monthly",
+        "yearly",
+    }
     assert {row["drive_folder_id"] for row in rows_of(read_table(spark, warehouse_dir, REPORT_UPLOADS))} == {"disabled"}
     assert not Path(warehouse_dir, "uploads").exists()
 
@@ -193,7 +225,8 @@ def test_one_failing_report_spares_the_others(spark, shop_dir, warehouse_dir, mo
     category_sales = sales.category_sales
 
     def failing(orders, lines):
-        return category_sales(orders, lines).unionByName(orders.select(F.raise_error("made-up failure").cast("long").alias("merchant_id")), True)
+        broken = orders.select(F.raise_error("made-up failure").cast("long").alias("merchant_id"))
+        return category_sales(orders, lines).unionByName(broken, allowMissingColumns=True)
 
     monkeypatch.setattr(sales, "category_sales", failing)
     files = rows_of(exports.daily_analytics_export(spark, shop_dir, warehouse_dir=warehouse_dir))
@@ -204,8 +237,12 @@ def test_one_failing_report_spares_the_others(spark, shop_dir, warehouse_dir, mo
 
 def test_a_file_spread_over_many_tasks_comes_out_whole(spark, tmp_path, session_settings):
     session_settings({"spark.sql.adaptive.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "700"})
-    rows = spark.range(30_000).selectExpr("if(id % 100 = 0, 2, 1) AS merchant_id", "'2025' AS period", "id").repartition(5)
-    files = spark.range(1, 4).selectExpr("id AS merchant_id", "'2025' AS period", "'ids' AS report", "string(id) AS path")
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 100 = 0, 2, 1) AS merchant_id", "'2025' AS period", "id"
+    ).repartition(5)
+    files = spark.range(1, 4).selectExpr(
+        "id AS merchant_id", "'2025' AS period", "'ids' AS report", "string(id) AS path"
+    )
     write_reports(files, {"ids": Report(rows, ["id"], hidden=["merchant_id", "period"])}, tmp_path.as_uri())
     for name, ids in {"1": [n for n in range(30_000) if n % 100], "2": range(0, 30_000, 100), "3": []}.items():
         assert (tmp_path / name).read_text("utf-8-sig").split() == ["id", *map(str, ids)]

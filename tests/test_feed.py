@@ -12,7 +12,9 @@ JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", di
 
 
 def test_headers(spark, data_dir, model):
-    expected = [copy | {"in_requested_states": copy["order_state"] in ("COMPLETED", "CANCELLED")} for copy in model.usable]
+    expected = [
+        copy | {"in_requested_states": copy["order_state"] in ("COMPLETED", "CANCELLED")} for copy in model.usable
+    ]
     assert_same_rows(feed.flatten_order_headers(spark, data_dir), expected)
 
 
@@ -23,7 +25,9 @@ def test_lines(spark, data_dir, model):
 
 def test_payments(spark, data_dir, model):
     expected = [
-        copy | payment | {"payment_pos": index} for copy in model.usable for index, payment in enumerate(copy["payments"])
+        copy | payment | {"payment_pos": index}
+        for copy in model.usable
+        for index, payment in enumerate(copy["payments"])
     ]
     assert_same_rows(feed.flatten_payments(spark, data_dir), expected)
 
@@ -34,7 +38,10 @@ def test_attribution(spark, data_dir, model):
         hours = model.hours(copy["merchant_id"])
         if time := hours.order_time(copy["json"]):
             day = hours.trading_date(copy["json"])
-            fits = {"in_window": time <= hours.closing(day) + timedelta(hours=1), "in_requested_dates": day in copy["page"]["dates"]}
+            fits = {
+                "in_window": time <= hours.closing(day) + timedelta(hours=1),
+                "in_requested_dates": day in copy["page"]["dates"],
+            }
             expected.append(copy | fits | {"local_time": time, "trading_date": day})
     assert_same_rows(feed.business_date_attribution(spark, data_dir), expected)
 
@@ -50,7 +57,9 @@ def test_dry_run(spark, data_dir, model):
         if body is not None and key in names:
             inner = body["success"] if isinstance(body.get("success"), dict) else body
             options = [inner.get("name"), inner.get("displayName")]
-            names[key] = next((name for name in options if name and isinstance(name, str)), model.merchants[key]["merchant_name"])
+            names[key] = next(
+                (name for name in options if name and isinstance(name, str)), model.merchants[key]["merchant_name"]
+            )
 
     expected = []
     daily = (page for page in model.pages if page["range_end"] is None and page["merchant_id"] in model.active)
@@ -58,8 +67,14 @@ def test_dry_run(spark, data_dir, model):
         fetch = [page for page in reversed(pages) if page["fetch_id"] == pages[-1]["fetch_id"]]
         first = min(fetch, key=lambda page: page["number"] or 2**31)
         result = find(first["body"], "resultType")
-        counts = {"pages_count": sum(page["is_good"] for page in fetch), "orders_count": sum(len(page["orders"]) for page in fetch)}
-        texts = {"merchant_name": names[first["merchant_id"]], "result_type": result if isinstance(result, str) else None}
+        counts = {
+            "pages_count": sum(page["is_good"] for page in fetch),
+            "orders_count": sum(len(page["orders"]) for page in fetch),
+        }
+        texts = {
+            "merchant_name": names[first["merchant_id"]],
+            "result_type": result if isinstance(result, str) else None,
+        }
         expected.append(first | counts | texts)
     assert_same_rows(feed.feed_check(spark, data_dir), expected)
 
@@ -97,12 +112,19 @@ def test_key_census(spark, data_dir, model):
     objects, entries = Counter(), []
     for copy in model.copies:
         order = copy["json"]
-        scopes = {"order": [order], "line": find(order, "lineItems|line_items|items"), "payment": find(order, "payments|paymentList")}
+        scopes = {
+            "order": [order],
+            "line": find(order, "lineItems|line_items|items"),
+            "payment": find(order, "payments|paymentList"),
+        }
         for scope, members in scopes.items():
             for member in filter(lambda value: isinstance(value, dict), as_list(members)):
                 objects[scope] += 1
                 origin = {"scope": scope, "merchant_id": copy["merchant_id"], "at": copy["landed_at"]}
-                entries += [origin | {"key_name": key, "json_type": JSON_TYPES.get(type(value), "null")} for key, value in member.items()]
+                entries += [
+                    origin | {"key_name": key, "json_type": JSON_TYPES.get(type(value), "null")}
+                    for key, value in member.items()
+                ]
     expected = [
         rows[0]
         | {"objects_count": len(rows), "objects_share": len(rows) / objects[scope]}
@@ -128,14 +150,20 @@ def test_merge_tally(spark, data_dir, model):
         accepted = [version for version in versions if version["is_accepted"]]
         counts = {"accepted_copies": len(accepted), "passed_over_copies": len(versions) - len(accepted)}
         counts |= {f"{name}_written": sum(len(version[name]) for version in accepted) for name in ("lines", "payments")}
-        expected.append(versions[0] | counts | {"new_orders": sum(version["decision"] == "NEW" for version in versions)})
+        expected.append(
+            versions[0] | counts | {"new_orders": sum(version["decision"] == "NEW" for version in versions)}
+        )
     assert_same_rows(feed.merge_tally(spark, data_dir), expected)
 
 
 def test_late_change_periods(spark, data_dir, model):
     stored, touches = model.store(), []
     for copy in filter(lambda version: version["is_accepted"], model.store().merge(model.usable)):
-        rows = [copy, stored.orders.get(copy["order_id"]), *(stored.payments.get(one["payment_id"]) for one in copy["payments"])]
+        rows = [
+            copy,
+            stored.orders.get(copy["order_id"]),
+            *(stored.payments.get(one["payment_id"]) for one in copy["payments"]),
+        ]
         for merchant_id, day in map(place, filter(None, rows)):
             touch = {"merchant_id": merchant_id, "business_date": day, "order_id": copy["order_id"]}
             touches += [touch | {"period_type": kind, "period": label} for kind, label in periods_of(day)]
@@ -154,7 +182,9 @@ def test_restatement(spark, data_dir, model):
         lost = sum(order["total_amount"] for order in orders if cancelled(order["order_state"]))
         return gross, gross - lost, sum(map(completed, orders))
 
-    old, new = (group(store.orders.values(), "merchant_id", "business_date") for store in (model.store(), model.merged_store()))
+    old, new = (
+        group(store.orders.values(), "merchant_id", "business_date") for store in (model.store(), model.merged_store())
+    )
     names = "merchant_id business_date gross_before net_before orders_before gross_after net_after orders_after net_change"
     expected = [
         dict(zip(names.split(), [*key, *before, *after, after[1] - before[1]], strict=True))
@@ -167,7 +197,11 @@ def test_restatement(spark, data_dir, model):
 def test_orders_known_only_from_webhooks(spark, data_dir, model):
     known = {row["order_id"] for row in model.usable + model.table("pos_orders")}
     expected = [
-        last | {"notices_count": len(others) + 1, "refetch_date": model.hours(last["merchant_id"]).trading_date(last["json"])}
+        last
+        | {
+            "notices_count": len(others) + 1,
+            "refetch_date": model.hours(last["merchant_id"]).trading_date(last["json"]),
+        }
         for *others, last in group(model.notices, "order_id").values()
         if last["order_id"] not in known
     ]
@@ -194,13 +228,23 @@ def test_missing_fields(spark, data_dir, model):
     checks += [("merchant", row, row["merchant_id"] not in model.merchants) for row in model.table("pos_orders")]
     checks += [("created_at", row, row["created_at"] is None) for row in model.table("pos_orders")]
     checks += [("item_title", row, row["item_title"] in ("", "UNKNOWN")) for row in model.table("pos_order_lines")]
-    checks += [("payment_method", row, row["payment_method"] in ("", "UNDEFINED")) for row in model.table("pos_payments")]
+    checks += [
+        ("payment_method", row, row["payment_method"] in ("", "UNDEFINED")) for row in model.table("pos_payments")
+    ]
     rows = [
-        {"merchant_id": row["merchant_id"], "period": f"{row['business_date']:%Y-%m}", "field_name": name, "is_missing": is_missing}
+        {
+            "merchant_id": row["merchant_id"],
+            "period": f"{row['business_date']:%Y-%m}",
+            "field_name": name,
+            "is_missing": is_missing,
+        }
         for name, row, is_missing in checks
     ]
     expected = []
     for examined in group(rows, "merchant_id", "period", "field_name").values():
         missing = sum(row["is_missing"] for row in examined)
-        expected.append(examined[0] | {"rows_count": len(examined), "missing_count": missing, "missing_rate": missing / len(examined)})
+        expected.append(
+            examined[0]
+            | {"rows_count": len(examined), "missing_count": missing, "missing_rate": missing / len(examined)}
+        )
     assert_same_rows(quality.missing_field_counts(spark, data_dir), expected)

@@ -28,7 +28,17 @@ def check(spark):
 
 
 def test_integers(check):
-    readable = {"12": 12, '"12"': 12, '"+3"': 3, "12.9": 12, "-0.9": 0, "1e3": 1000, '""': 0, "null": 0, str(2**63 - 1): 2**63 - 1}
+    readable = {
+        "12": 12,
+        '"12"': 12,
+        '"+3"': 3,
+        "12.9": 12,
+        "-0.9": 0,
+        "1e3": 1000,
+        '""': 0,
+        "null": 0,
+        str(2**63 - 1): 2**63 - 1,
+    }
     unreadable = ['"12.5"', '"1,200"', '" 7"', '"7\\n"', '"null"', "true", "[]", '{"value":1}', str(2**63), "1e30"]
     check(lambda text: Json(F.parse_json(text)).integer(), readable | dict.fromkeys(unreadable))
 
@@ -38,7 +48,14 @@ def test_clock_readings(check):
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30),
         "2025-03-09 02:30:00.1234567-23:59": datetime(2025, 3, 9, 2, 30, 0, 123456),
     }
-    unreadable = ["", "2025-03-09", "2025-02-29T00:00:00", "2025-03-09T24:00:00", "2025-03-09T02:30:00+0900", "20250309T023000"]
+    unreadable = [
+        "",
+        "2025-03-09",
+        "2025-02-29T00:00:00",
+        "2025-03-09T24:00:00",
+        "2025-03-09T02:30:00+0900",
+        "20250309T023000",
+    ]
     check(clock.clock_reading, readable | dict.fromkeys(unreadable))
 
 
@@ -48,7 +65,12 @@ def test_skipped_and_repeated_local_times_take_the_earlier_offset(check):
 
 
 def test_the_trading_date_turns_at_opening_time(check):
-    cases = {"2025-01-02T02:10:00": 1, "2025-01-02T17:59:59.999999": 1, "2025-01-02T18:00:00": 2, "2025-01-02T17:00:00Z": 2}
+    cases = {
+        "2025-01-02T02:10:00": 1,
+        "2025-01-02T17:59:59.999999": 1,
+        "2025-01-02T18:00:00": 2,
+        "2025-01-02T17:00:00Z": 2,
+    }
     check(lambda text: F.day(clock.trading_date(clock.local_reading(text))), cases)
 
 

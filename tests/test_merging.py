@@ -19,7 +19,11 @@ def test_orders(spark, data_dir, model, warehouse_dir):
     assert_same_rows(merging.upsert_orders(spark, data_dir, warehouse_dir), expected)
 
     newest_stamp = max(order["ingested_at"] for order in model.table("pos_orders"))
-    stamped = {row["order_id"] for row in rows_of(read_table(spark, warehouse_dir, ORDERS)) if row["ingested_at"] > newest_stamp}
+    stamped = {
+        row["order_id"]
+        for row in rows_of(read_table(spark, warehouse_dir, ORDERS))
+        if row["ingested_at"] > newest_stamp
+    }
     assert stamped == {order["order_id"] for order in expected if order["change_type"] != "UNCHANGED"}
 
     assert_same_rows(merging.upsert_orders(spark, data_dir, warehouse_dir).drop("change_type"), expected)

@@ -114,7 +114,12 @@ def linked(pairs: set[tuple[str, str]]) -> list[dict]:
         groups |= dict.fromkeys(merged, merged)
     payments = Counter(name for name, _ in {(min(groups[order_id]), payment_id) for order_id, payment_id in pairs})
     return [
-        {"order_id": order_id, "group_id": min(members), "group_orders": len(members), "group_payments": payments[min(members)]}
+        {
+            "order_id": order_id,
+            "group_id": min(members),
+            "group_orders": len(members),
+            "group_payments": payments[min(members)],
+        }
         for order_id, members in groups.items()
         if len(members) > 1
     ]
@@ -131,7 +136,9 @@ def test_long_chains_and_hubs_are_linked(spark):
     chain = [f"c{number}" for number in random.Random(1).sample(range(300), 300)]
     pairs = {(order_id, f"p{place + step}") for place, order_id in enumerate(chain) for step in (0, 1)}
     pairs |= {(f"h{number}", "hub") for number in range(500)} | {("alone", "own")}
-    assert_same_rows(linkage.linked_groups(spark.createDataFrame(list(pairs), ["order_id", "payment_id"])), linked(pairs))
+    assert_same_rows(
+        linkage.linked_groups(spark.createDataFrame(list(pairs), ["order_id", "payment_id"])), linked(pairs)
+    )
 
 
 def test_forecasts_cover_recent_merchants_and_items(spark, data_dir, model):
@@ -139,14 +146,24 @@ def test_forecasts_cover_recent_merchants_and_items(spark, data_dir, model):
     for order in filter(completed, model.table("pos_orders")):
         sales[order["merchant_id"], order["business_date"]] += order["total_amount"]
     expected = [
-        {"merchant_id": key, "business_date": day, "actual_sales": sales.get((key, day)), "naive_sales": sales[key, day - timedelta(7)]}
+        {
+            "merchant_id": key,
+            "business_date": day,
+            "actual_sales": sales.get((key, day)),
+            "naive_sales": sales[key, day - timedelta(7)],
+        }
         for key in {key for key, day in sales if day in LAST_WEEKS}
         for day in NEXT_WEEK
     ]
-    assert_same_rows(models.daily_sales_forecast(spark, data_dir).where("forecast_sales BETWEEN 0 AND 1e18").drop("forecast_sales"), expected)
+    assert_same_rows(
+        models.daily_sales_forecast(spark, data_dir).where("forecast_sales BETWEEN 0 AND 1e18").drop("forecast_sales"),
+        expected,
+    )
 
     for line in sold_lines(model):
-        quantities.setdefault((line["merchant_id"], line["item_title"]), Counter())[line["business_date"]] += line["quantity"]
+        quantities.setdefault((line["merchant_id"], line["item_title"]), Counter())[line["business_date"]] += line[
+            "quantity"
+        ]
     trading = {key for (key, _), days in quantities.items() if days.keys() & NEXT_WEEK}
     expected = [
         {"merchant_id": key, "item_title": title, "naive_quantity": sum(days[day] for day in LAST_WEEKS[-7:])}
@@ -154,7 +171,12 @@ def test_forecasts_cover_recent_merchants_and_items(spark, data_dir, model):
         for (key, title), days in quantities.items()
         if days.keys() & LAST_WEEKS
     ]
-    assert_same_rows(models.item_demand_forecast(spark, data_dir).where("forecast_quantity BETWEEN 0 AND 1e18").drop("forecast_quantity"), expected)
+    assert_same_rows(
+        models.item_demand_forecast(spark, data_dir).where(
+            "forecast_quantity BETWEEN 0 AND 1e18"
+        ).drop("forecast_quantity"),
+        expected,
+    )
 
 
 @pytest.mark.slow
@@ -186,19 +208,29 @@ def test_category_suggestions(spark):
         result = rows_of(categories.suggest_categories(categories.catalogue(lines), cutoff))
         return {row["item_title"]: (row["known_category"], row["predicted_category"]) for row in result}
 
-    assert suggestions(date(2025, 3, 1)) == {"PLUM TEA!": ("A", "Drink"), "Fig Pie": (None, "Food"), "🌶": (None, "Drink")}
+    assert suggestions(date(2025, 3, 1)) == {
+        "PLUM TEA!": ("A", "Drink"),
+        "Fig Pie": (None, "Food"),
+        "🌶": (None, "Drink"),
+    }
     assert {predicted for _, predicted in suggestions(old).values()} == {None}
 
 
 def test_cancellation_without_history_gives_a_typical_rate(spark, samples):
     orders = read_table(spark, str(samples / "sf0.001"), ORDERS)
-    assert {row["cancel_probability"] for row in rows_of(cancellation.score_cancellations(orders.limit(0), orders))} == {0.05}
+    assert {
+        row["cancel_probability"] for row in rows_of(cancellation.score_cancellations(orders.limit(0), orders))
+    } == {0.05}
 
 
-@pytest.mark.parametrize(("job", "measure"), [(models.daily_sales_forecast, "sales"), (models.item_demand_forecast, "quantity")])
+@pytest.mark.parametrize(
+    ("job", "measure"), [(models.daily_sales_forecast, "sales"), (models.item_demand_forecast, "quantity")]
+)
 def test_forecasts_beat_last_week(spark, samples, job, measure):
     rows = rows_of(job(spark, str(samples / "sf0.1")).dropna(subset=f"actual_{measure}"))
-    forecast, naive = (sum(abs(row[f"{kind}_{measure}"] - row[f"actual_{measure}"]) for row in rows) for kind in ("forecast", "naive"))
+    forecast, naive = (
+        sum(abs(row[f"{kind}_{measure}"] - row[f"actual_{measure}"]) for row in rows) for kind in ("forecast", "naive")
+    )
     assert len(rows) >= 500 and forecast < naive
 
 

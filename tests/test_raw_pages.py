@@ -35,7 +35,11 @@ def test_pages_are_kept_exactly_and_once(spark, data_dir, model, warehouse_dir):
 def test_retention_moves_each_page_once(spark, data_dir, model, warehouse_dir):
     def expected(limit: datetime) -> list[dict]:
         tiered = (
-            page | {"tier": "ARCHIVED" if page["landed_at"] < limit else "KEPT", "landed_month": f"{page['landed_at']:%Y-%m}"}
+            page
+            | {
+                "tier": "ARCHIVED" if page["landed_at"] < limit else "KEPT",
+                "landed_month": f"{page['landed_at']:%Y-%m}",
+            }
             for page in model.pages
         )
         return [
@@ -80,14 +84,20 @@ def test_masking_hides_numbers_at_any_depth(spark, data_dir, model):
 
 
 def test_range_pages_are_split_by_date(spark, data_dir, model):
-    found = {(row["page_id"], row["business_date"]): row for row in rows_of(raw_pages.range_page_split(spark, data_dir))}
+    found = {
+        (row["page_id"], row["business_date"]): row for row in rows_of(raw_pages.range_page_split(spark, data_dir))
+    }
     expected = group((copy for copy in model.in_range if copy["page"]["range_end"]), "page_id", "business_date")
     assert found.keys() == expected.keys()
     for key, copies in expected.items():
         row, page = found[key], copies[0]["page"]
         assert json.loads(row["response_body"]) == page["body"] | {"orders": [copy["json"] for copy in copies]}
         assert row["positions"] == ",".join(str(copy["order_pos"]) for copy in copies)
-        assert (row["orders_count"], row["merchant_id"], row["event_id"]) == (len(copies), page["merchant_id"], page["event_id"])
+        assert (row["orders_count"], row["merchant_id"], row["event_id"]) == (
+            len(copies),
+            page["merchant_id"],
+            page["event_id"],
+        )
 
 
 def test_quarantine(spark, data_dir, model, warehouse_dir):

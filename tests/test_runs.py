@@ -51,7 +51,9 @@ def test_daily_run(spark, data_dir, model, warehouse_dir):
 @pytest.mark.slow
 def test_backfill(spark, data_dir, model, warehouse_dir):
     asked = {(page["merchant_id"], day) for page in model.pages for day in page["dates"]}
-    store, outcomes = model.load(key for key in asked if key[0] in model.active and defaults.FIRST_DATE <= key[1] <= defaults.LAST_DATE)
+    store, outcomes = model.load(
+        key for key in asked if key[0] in model.active and defaults.FIRST_DATE <= key[1] <= defaults.LAST_DATE
+    )
     assert_same_rows(runs.range_backfill(spark, data_dir, warehouse_dir=warehouse_dir), outcomes)
     assert_loaded(spark, warehouse_dir, model, store, outcomes)
     assert {path.name for path in Path(warehouse_dir, "exports").glob("*/*")} == {"monthly", "yearly"}
@@ -66,7 +68,10 @@ def test_catch_up(spark, data_dir, model, warehouse_dir):
         if last:
             mode, start = ("CURRENT", None) if last >= end else ("RESUME", last + timedelta(1))
         else:
-            start = min((day for merchant_id, day in map(place, model.in_range) if merchant_id == key and day <= end), default=None)
+            start = min(
+                (day for merchant_id, day in map(place, model.in_range) if merchant_id == key and day <= end),
+                default=None,
+            )
             mode = "DISCOVERED" if start else "NO_TRANSACTIONS"
         plans[key] = {"merchant_id": key, "mode": mode, "from_date": start, "to_date": end}
         dates += [(key, day) for day in dates_from(start, end)] if start else []
@@ -75,7 +80,11 @@ def test_catch_up(spark, data_dir, model, warehouse_dir):
     by_merchant = group(outcomes, "merchant_id")
     for key, plan in plans.items():
         good = [row["orders_count"] for row in by_merchant[key,] if row["status"] == "SUCCESS"]
-        plan |= {"completed_days": len(good), "failed_days": len(by_merchant[key,]) - len(good), "orders_count": sum(good)}
+        plan |= {
+            "completed_days": len(good),
+            "failed_days": len(by_merchant[key,]) - len(good),
+            "orders_count": sum(good),
+        }
     assert_same_rows(runs.startup_catch_up(spark, data_dir, warehouse_dir=warehouse_dir), list(plans.values()))
     assert_loaded(spark, warehouse_dir, model, store, outcomes)
 
@@ -89,7 +98,11 @@ def test_scheduler_pass(spark, data_dir, model, warehouse_dir):
     store, outcomes = model.load(due for due in recent - model.loaded if scheduled(*due) <= local_now(model, due[0]))
     reports = {date(2025, 3, 30): "daily,weekly,monthly", date(2025, 3, 31): "daily,yearly"}
     expected = [
-        row | {"scheduled_at": scheduled(*place(row)), "reports": reports.get(row["business_date"], "daily") * (row["status"] == "SUCCESS")}
+        row
+        | {
+            "scheduled_at": scheduled(*place(row)),
+            "reports": reports.get(row["business_date"], "daily") * (row["status"] == "SUCCESS"),
+        }
         for row in outcomes
     ]
     assert_same_rows(runs.scheduler_tick(spark, data_dir, warehouse_dir=warehouse_dir), expected)
@@ -104,7 +117,11 @@ def test_restart(spark, data_dir, model, warehouse_dir):
     tried = group(model.table("batch_runs"), "merchant_id", "business_date")
     store, outcomes = model.load(key for key in tried.keys() - model.loaded if key[0] in model.active)
     expected = [
-        row | {"prior_attempts": len(tried[place(row)]), "was_interrupted": any(run["status"] == "RUNNING" for run in tried[place(row)])}
+        row
+        | {
+            "prior_attempts": len(tried[place(row)]),
+            "was_interrupted": any(run["status"] == "RUNNING" for run in tried[place(row)]),
+        }
         for row in outcomes
     ]
     assert_same_rows(runs.restart_unfinished_runs(spark, data_dir, warehouse_dir=warehouse_dir), expected)
@@ -162,7 +179,12 @@ def test_catch_up_starts_at_the_first_transaction_and_then_rests(spark, tmp_path
     data_dir = write_tables(tmp_path / "data", merchants=[shop.merchant()], order_pages=pages)
 
     first = runs.startup_catch_up(spark, data_dir, warehouse_dir=warehouse_dir).first()
-    assert (first.mode, first.from_date, first.completed_days, first.orders_count) == ("DISCOVERED", date(2025, 3, 29), 3, 1)
+    assert (first.mode, first.from_date, first.completed_days, first.orders_count) == (
+        "DISCOVERED",
+        date(2025, 3, 29),
+        3,
+        1,
+    )
     assert [name.split("_")[2] for name in published(warehouse_dir)] == ["monthly"] * 4 + ["yearly"] * 4
 
     files = sorted(Path(warehouse_dir).rglob("*"))

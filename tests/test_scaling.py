@@ -10,7 +10,9 @@ from tillbook.operators import sales
 from tillbook.plans import alerts, feed, ledger, reports
 from tillbook.session import apply_job_settings
 
-READING_JOBS = [name for name, job in jobs().items() if job.__module__ in (m.__name__ for m in (alerts, ledger, reports))]
+READING_JOBS = [
+    name for name, job in jobs().items() if job.__module__ in (m.__name__ for m in (alerts, ledger, reports))
+]
 
 
 @pytest.fixture

@@ -16,7 +16,11 @@ from tillbook.sources.warehouse import Warehouse, read_table
 def test_init_brings_in_every_row_once(spark, data_dir, model, warehouse_dir):
     contents = {table: model.pages if table is ORDER_PAGES else model.table(table.name) for table in CORE_TABLES}
     members = [
-        {"table_name": table.name, "period": str(row.get("business_date", "all"))[:7], "merchant_id": row["merchant_id"]}
+        {
+            "table_name": table.name,
+            "period": str(row.get("business_date", "all"))[:7],
+            "merchant_id": row["merchant_id"],
+        }
         for table, rows in contents.items()
         for row in rows
     ]
@@ -39,7 +43,10 @@ def test_init_without_data_creates_empty_tables(spark, tmp_path, warehouse_dir):
 
 @pytest.mark.parametrize(
     ("orders", "complaint"),
-    [([{"order_id": "a"}, {"order_id": "a"}], "occurs 2 times"), ([{"order_id": "a", "order_state": None}], "null order_state")],
+    [
+        ([{"order_id": "a"}, {"order_id": "a"}], "occurs 2 times"),
+        ([{"order_id": "a", "order_state": None}], "null order_state"),
+    ],
 )
 def test_init_writes_nothing_if_a_row_is_invalid(spark, tmp_path, warehouse_dir, orders, complaint):
     with pytest.raises(setup.InvalidTable, match=complaint):
@@ -70,10 +77,18 @@ def test_configurations(spark, data_dir, model, warehouse_dir):
                 rejections += 1
 
     def change(key: int) -> str:
-        return "INSERTED" if key not in model.merchants else "UNCHANGED" if merchants[key] == model.merchants[key] else "UPDATED"
+        return (
+            "INSERTED"
+            if key not in model.merchants
+            else "UNCHANGED"
+            if merchants[key] == model.merchants[key]
+            else "UPDATED"
+        )
 
     expected = [row | {"change_type": change(key)} for key, row in merchants.items()]
     assert_same_rows(setup.merchant_config_sync(spark, data_dir, warehouse_dir), expected)
-    assert {row["change_type"] for row in rows_of(setup.merchant_config_sync(spark, data_dir, warehouse_dir))} == {"UNCHANGED"}
+    assert {row["change_type"] for row in rows_of(setup.merchant_config_sync(spark, data_dir, warehouse_dir))} == {
+        "UNCHANGED"
+    }
     assert_same_rows(read_table(spark, warehouse_dir, MERCHANTS), expected)
     assert read_table(spark, warehouse_dir, REJECTED_CONFIGS).count() == rejections

@@ -54,7 +54,10 @@ def test_report_refresh(data_dir, model, stream):
 
     before, after, totals = model.store(), model.merged_store(), {}
     for copy in model.usable:
-        stored = [before.orders.get(copy["order_id"]), *(before.payments.get(one["payment_id"]) for one in copy["payments"])]
+        stored = [
+            before.orders.get(copy["order_id"]),
+            *(before.payments.get(one["payment_id"]) for one in copy["payments"]),
+        ]
         totals |= {key: Counter() for row in filter(None, [copy, *stored]) for key in keys(row)}
 
     def add(row: dict, **figures: int) -> None:
@@ -77,7 +80,9 @@ def test_a_late_page_takes_back_the_payments_of_a_version_it_outranks(spark, tmp
     stored = {"payment_id": "kept", "order_id": "other", "amount": 1}
     data_dir = write_tables(tmp_path / "data", pos_payments=[stored])
     early = shop.page(shop.order("a", updatedAt="2025-03-31T12:00:00", payments=[]))
-    late = shop.page(shop.order("a", updatedAt="2025-03-31T11:00:00", payments=[{"id": "kept", "amount": 9}, {"id": "new"}]))
+    late = shop.page(
+        shop.order("a", updatedAt="2025-03-31T11:00:00", payments=[{"id": "kept", "amount": 9}, {"id": "new"}])
+    )
     stream(pages.stream_page_load, data_dir, "order_pages", [[late], [early]])
     assert_same_rows(read_table(spark, warehouse_dir, PAYMENTS).select(*stored), [stored])
 
@@ -125,7 +130,11 @@ def test_changes_after_closing(data_dir, model, stream):
         is_cancellation = cancelled(notice["order_state"]) and not cancelled(stored["order_state"])
         kind = "CANCELLATION" if is_cancellation else "AMOUNT" if change else "OTHER"
         if elapsed > timedelta():
-            facts = {"minutes_after_close": elapsed // timedelta(minutes=1), "change_type": kind, "amount_change": change}
+            facts = {
+                "minutes_after_close": elapsed // timedelta(minutes=1),
+                "change_type": kind,
+                "amount_change": change,
+            }
             expected.append(notice | stored | facts)
     assert_same_rows(stream(webhooks.stream_after_close_changes, data_dir, "order_webhooks"), expected)
 
@@ -134,7 +143,9 @@ def test_surges(data_dir, model, stream):
     def hour_of(notices: list[dict]) -> datetime:
         return min(notice["occurred_at"] for notice in notices).replace(minute=0, second=0, microsecond=0)
 
-    announced = (row for row in model.notices if row["occurred_at"] and row["event_type"] in ("ORDER_OPENED", "ORDER_COMPLETED"))
+    announced = (
+        row for row in model.notices if row["occurred_at"] and row["event_type"] in ("ORDER_OPENED", "ORDER_COMPLETED")
+    )
     counts = Counter((key[0], hour_of(notices)) for key, notices in group(announced, "merchant_id", "order_id").items())
     expected = []
     for (merchant_id, hour), count in counts.items():

@@ -108,7 +108,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             if other_kinds:
                 command.add_argument("--no-reports", action="store_true")
         case "transport":
-            command.add_argument("--feed-url", required=parameter.default is parameter.empty, help=f"headers come from {FEED_HEADERS_VARIABLE}")
+            command.add_argument(
+                "--feed-url",
+                required=parameter.default is parameter.empty,
+                help=f"headers come from {FEED_HEADERS_VARIABLE}",
+            )
         case "options":
             command.add_argument("--source-dir", help="folder in which new Parquet files arrive")
             command.add_argument("--interval", help="keep running, with an increment every so often, as in '1 minute'")
@@ -119,7 +123,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case _ if kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         case _ if kind in _PARSERS:
-            command.add_argument(flag, type=_PARSERS[kind], default=_live_default(parameter), help="default: %(default)s")
+            command.add_argument(
+                flag, type=_PARSERS[kind], default=_live_default(parameter), help="default: %(default)s"
+            )
 
 
 def _live_default(parameter: inspect.Parameter) -> object:

@@ -19,16 +19,13 @@ _PRIOR_ITEMS = 1.0
 
 def catalogue(lines: DataFrame) -> DataFrame:
     """One row per merchant and title, with its ``first_date`` and the category on most of its lines."""
-    category = F.when(~is_unknown("category_title"), F.col("category_title")).alias("category")
     return (
         lines.where(~is_unknown("item_title"))
-        .groupBy(*_ITEM, category)
-        .agg(F.count("*").alias("lines"), F.min("business_date").alias("first_date"))
+        .withColumn("category", F.when(~is_unknown("category_title"), F.col("category_title")))
+        .groupBy(*_ITEM, "category")
+        .agg(F.count("category").alias("lines"), F.min("business_date").alias("first_date"))
         .groupBy(*_ITEM)
-        .agg(
-            _best("category", F.when(F.col("category").isNotNull(), F.col("lines")).otherwise(0)).alias("known_category"),
-            F.min("first_date").alias("first_date"),
-        )
+        .agg(_best("category", F.col("lines")).alias("known_category"), F.min("first_date").alias("first_date"))
     )
 
 

@@ -40,7 +40,8 @@ def copy_outlines(pages: DataFrame) -> DataFrame:
     """
     page = ["page_id", "merchant_id", "business_date", "range_end"]
     listed = distinct_pages(with_body(pages).select(*page, _outlines().alias("outlines")))
-    return listed.select(*page, F.posexplode("outlines").alias("order_pos", "copy")).select(*page, "order_pos", "copy.*")
+    copies = listed.select(*page, F.posexplode("outlines").alias("order_pos", "copy"))
+    return copies.select(*page, "order_pos", "copy.*")
 
 
 def with_business_dates(copies: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ HISTORY_DAYS = 182
 _LEVEL_HALF_LIFE_DAYS = 21
 _WEEKDAY_PRIOR_DAYS = 4
 _SPIKE_FACTOR = 2.5
+_DAYS_BEFORE_FIRST_SALE = 3.5
 
 
 def _age(cutoff: date) -> Column:
@@ -59,7 +60,8 @@ def forecast_sales(days: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("value", F.least(sales, _SPIKE_FACTOR * F.median(sales).over(merchant)))
         .withColumns({"index": F.try_divide(value, F.avg(value).over(merchant)), "weekday": F.weekday("business_date")})
     )
-    common = history.groupBy("weekday").agg(F.avg("index").alias("common_index"))
+    # Seven rows at most.
+    common = F.broadcast(history.groupBy("weekday").agg(F.avg("index").alias("common_index")))
     own = history.groupBy("merchant_id", "weekday").agg(
         F.sum("index").alias("index_sum"),
         F.count("index").alias("index_days"),
@@ -82,7 +84,7 @@ def forecast_sales(days: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("business_date", week)
         .withColumn("weekday", F.weekday("business_date"))
         .join(own, ["merchant_id", "weekday"], "left")
-        .join(F.broadcast(common), "weekday", "left")
+        .join(common, "weekday", "left")
         .withColumn("forecast_sales", level * factor)
         .join(days, MERCHANT_DAY, "left")
         .join(last_week, MERCHANT_DAY, "left")
@@ -107,8 +109,7 @@ def daily_quantities(orders: DataFrame, lines: DataFrame, cutoff: date) -> DataF
 def forecast_items(days: DataFrame, cutoff: date) -> DataFrame:
     """Next week's quantity of each recently sold item: its daily rate since it was first sold, times seven.
 
-    An item's first sale only marks when it was listed, so a short history is padded with empty days. The
-    result is lowered slightly toward the median, which lies below the mean for small, lumpy counts.
+    An item was on offer for a while before its first sale, so its history is padded with a few empty days.
     """
     age, is_past = _age(cutoff), _age(cutoff) >= 0
     items = days.groupBy("merchant_id", "item_title").agg(
@@ -120,7 +121,7 @@ def forecast_items(days: DataFrame, cutoff: date) -> DataFrame:
         sum_if(age.between(0, HORIZON_DAYS - 1), "quantity").alias("naive_quantity"),
     )
     decay = 0.5 ** (1 / _LEVEL_HALF_LIFE_DAYS)
-    weighted_days = (1 - F.pow(decay, F.col("first_age") + 1 + HORIZON_DAYS / 2)) / (1 - decay)
+    weighted_days = (1 - F.pow(decay, F.col("first_age") + 1 + _DAYS_BEFORE_FIRST_SALE)) / (1 - decay)
     mean = HORIZON_DAYS * F.col("weighted_quantity") / weighted_days
     merchant_traded = F.bool_or("sold_after").over(Window.partitionBy("merchant_id"))
     return (
@@ -129,7 +130,7 @@ def forecast_items(days: DataFrame, cutoff: date) -> DataFrame:
         .select(
             "merchant_id",
             "item_title",
-            F.greatest(0.95 * mean - 0.5, F.lit(0.0)).alias("forecast_quantity"),
+            F.greatest(mean, F.lit(0.0)).alias("forecast_quantity"),
             "actual_quantity",
             "naive_quantity",
         )

@@ -74,11 +74,13 @@ def merchant_hours(merchants: DataFrame) -> DataFrame:
 
 
 def with_hours(rows: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add ``zone``, ``opens`` and ``closes``; rows of unlisted merchants get the defaults.
+    """Add ``zone``, ``opens`` and ``closes`` unless the rows have them; unlisted merchants get the defaults.
 
     The merchant list grows with the data, so there is no broadcast hint: Spark broadcasts it while its
     measured size allows, and otherwise shuffles and splits the partition of a dominant merchant.
     """
+    if "zone" in rows.columns:
+        return rows
     return rows.join(merchant_hours(merchants), "merchant_id", "left").withColumns(
         {name: F.coalesce(name, default) for name, default in _default_hours().items()}
     )

@@ -6,7 +6,7 @@ series, or one row per hour, item or method of one merchant's day.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import to_local
@@ -171,7 +171,9 @@ def payment_method_sales(payments: DataFrame) -> DataFrame:
 
 def report_totals(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """The ``REPORT_TOTALS`` of each merchant day. They add up from days to any longer period."""
-    sold = sold_lines(orders, lines).withColumnsRenamed({"quantity": "quantity_sold", "line_total_amount": "sales_amount"})
+    sold = sold_lines(orders, lines).withColumnsRenamed(
+        {"quantity": "quantity_sold", "line_total_amount": "sales_amount"}
+    )
     return add_up(
         MERCHANT_DAY,
         day_totals(orders).select(*MERCHANT_DAY, "orders_count"),

@@ -107,7 +107,8 @@ def raw_payload_masking(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return (
         warehouse.commit(Append(MASKED_PAGES, masked))
         .read(MASKED_PAGES)
-        .select("page_id", "merchant_id", "cards_masked", "approvals_masked", F.col("response_body").alias("masked_body"))
+        .withColumnRenamed("response_body", "masked_body")
+        .select("page_id", "merchant_id", "cards_masked", "approvals_masked", "masked_body")
     )
 
 

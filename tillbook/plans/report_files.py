@@ -95,14 +95,12 @@ def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: s
     contents = reduce(DataFrame.unionByName, map_concurrently(spark, spool, reports))
     failure = of_report(failures).cast("string")
     is_wanted = F.col("data_rows").isNotNull() | of_report({name: r.even_if_empty for name, r in reports.items()})
-    written = write_files(
-        files.select("*", _file_key(F.col("period"))).join(contents, ["report", "file_key"], "left"),
-        target_dir,
-        F.when(failure.isNull() & is_wanted, F.col("path")),
-        head=of_report({name: csv_header(report.header()) for name, report in reports.items()}),
-        pieces=F.col("pieces"),
-        source_dir=spool_dir,
+    filled = (
+        files.select("*", _file_key(F.col("period")))
+        .join(contents, ["report", "file_key"], "left")
+        .withColumn("file_bytes", of_report({name: csv_header(report.header()) for name, report in reports.items()}))
     )
+    written = write_files(filled, F.when(failure.isNull() & is_wanted, F.col("path")), target_dir, spool_dir)
     return materialize(
         written.select(
             *files.columns,
@@ -156,11 +154,11 @@ def period_report_set(warehouse: Warehouse, periods: DataFrame) -> dict[str, Rep
     }
 
 
-def export_periods(warehouse: Warehouse, periods: DataFrame, destination: Destination) -> tuple[Warehouse, DataFrame]:
+def export_periods(warehouse: Warehouse, periods: DataFrame, destination: Destination) -> DataFrame:
     """Write and publish the four reports of each merchant period, and commit the manifest.
 
     ``periods`` has ``merchant_id``, ``period_type``, ``period``, ``period_start`` and the ``run_id`` to stamp
-    on the manifest. Returns the new warehouse and one row per file, with ``is_published``.
+    on the manifest. Returns one row per file, with ``is_published``.
     """
     periods = materialize(periods.join(file_owners(warehouse.read(MERCHANTS)), "merchant_id"))
     reports = period_report_set(warehouse, periods)
@@ -172,12 +170,8 @@ def export_periods(warehouse: Warehouse, periods: DataFrame, destination: Destin
     )
     exported = write_reports(files, reports, export_dir(warehouse))
     is_written = F.col("export_error").isNull()
-    published, change = publish(
-        warehouse,
-        exported.where(is_written),
-        destination,
-        pieces=whole_file(F.col("path"), F.col("size_bytes")),
-        source_dir=export_dir(warehouse),
-    )
+    ready = exported.where(is_written).withColumn("pieces", whole_file(F.col("path"), F.col("size_bytes")))
+    published, change = publish(warehouse, ready, destination, export_dir(warehouse))
+    warehouse.commit(change)
     failed = exported.where(~is_written).withColumn("is_published", F.lit(False))
-    return warehouse.commit(change), published.unionByName(failed, allowMissingColumns=True)
+    return published.unionByName(failed, allowMissingColumns=True)

@@ -2,7 +2,9 @@
 
 import logging
 import time
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,17 @@ from tillbook.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def pass_times(start: datetime, seconds_to_wait: Callable[[datetime], int]) -> Iterator[datetime]:
+    """The time of each pass, yielded when it has come. Wake-ups that a long pass overran merge into one."""
+    now = start
+    while True:
+        time.sleep(max(0.0, (now - utc_now()).total_seconds()))
+        began = time.monotonic()
+        yield now
+        now += timedelta(seconds=max(seconds_to_wait(now), time.monotonic() - began))
+        log.info("next pass at %s UTC", now)
+
+
 def scheduler_service(
     spark: SparkSession,
     data_dir: str,
@@ -60,21 +73,18 @@ def scheduler_service(
             startup_catch_up(spark, data_dir, now, lookback_years, destination=destination, **scope)
         scheduler_tick(spark, data_dir, now, destination=destination, **timing, **scope)
 
-    def next_pass_after(now: datetime) -> datetime:
+    def seconds_to_wait(now: datetime) -> int:
+        """The shortest wait of any merchant, so one that is overdue doesn't delay the others."""
         warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
         merchants = active_merchants(warehouse.read(MERCHANTS), merchant_id)
-        waits = wake_up_times(merchants, warehouse.read(BATCH_RUNS), now, **timing)
-        return now + timedelta(seconds=waits.agg(F.min("wait_seconds")).first()[0])
+        return wake_up_times(merchants, warehouse.read(BATCH_RUNS), now, **timing).agg(F.min("wait_seconds")).first()[0]
 
-    now, done = start, 1
-    run_pass(now, with_catch_up=catch_up)
-    while passes is None or done < passes:
-        now, done = next_pass_after(now), done + 1
-        log.info("next pass at %s UTC", now)
-        time.sleep(max(0.0, (now - utc_now()).total_seconds()))
+    for number, now in enumerate(islice(pass_times(start, seconds_to_wait), passes)):
         try:
-            run_pass(now, with_catch_up=False)
+            run_pass(now, with_catch_up=catch_up and number == 0)
         except Exception:
+            if number == 0:
+                raise
             log.exception("the pass at %s UTC failed; its dates stay due", now)
 
     outcome = ["status", "orders_count", "payments_count", "error_message"]

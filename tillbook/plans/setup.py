@@ -46,13 +46,17 @@ def store_init(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
         check_values(table, rows)
         return Overwrite(table, rows) if warehouse.is_unwritten(table) else InsertNew(table, rows)
 
-    absent = [table for table in SIDE_TABLES if warehouse.is_unwritten(table) and not source.has(f"{table.name}.parquet")]
+    absent = [
+        table for table in SIDE_TABLES if warehouse.is_unwritten(table) and not source.has(f"{table.name}.parquet")
+    ]
     changes = map_concurrently(spark, prepare, CORE_TABLES)
     warehouse = warehouse.commit(*changes, *(Overwrite(table, warehouse.empty(table)) for table in absent))
 
     def members(table: Table) -> DataFrame:
         period = month_label(F.col("business_date")) if "business_date" in table.columns else F.lit("all")
-        return warehouse.read(table).select(F.lit(table.name).alias("table_name"), period.alias("period"), "merchant_id")
+        return warehouse.read(table).select(
+            F.lit(table.name).alias("table_name"), period.alias("period"), "merchant_id"
+        )
 
     return (
         reduce(DataFrame.unionByName, map_concurrently(spark, members, CORE_TABLES))

@@ -8,7 +8,8 @@ valid_hours AS (
     SELECT merchant_id, coalesce(is_active, false) AS is_active,
         if(timezone IN (SELECT name FROM pg_timezone_names()), timezone, 'Asia/Seoul') AS zone_name,
         if(regexp_full_match(business_open_time, '([01]\d|2[0-3]):[0-5]\d'), business_open_time, '09:00') AS open_time,
-        if(regexp_full_match(business_close_time, '([01]\d|2[0-3]):[0-5]\d'), business_close_time, '22:00') AS close_time
+        if(regexp_full_match(business_close_time, '([01]\d|2[0-3]):[0-5]\d'), business_close_time, '22:00')
+            AS close_time
     FROM known_merchants LEFT JOIN merchants USING (merchant_id)
 ),
 hours AS (

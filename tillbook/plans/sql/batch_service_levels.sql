@@ -9,7 +9,8 @@ run_months AS (
     SELECT merchant_id, strftime(business_date, '%Y-%m') AS period,
         count(*) FILTER (status <> 'RUNNING') AS runs, count(*) FILTER (status = 'SUCCESS') AS good_runs,
         count(DISTINCT business_date) FILTER (status = 'SUCCESS') AS loaded,
-        count(DISTINCT business_date) FILTER (status = 'SUCCESS' AND finished_at <= closed_at + INTERVAL 1 HOUR) AS on_time
+        count(DISTINCT business_date)
+            FILTER (status = 'SUCCESS' AND finished_at <= closed_at + INTERVAL 1 HOUR) AS on_time
     FROM timed_runs GROUP BY ALL
 ),
 upload_months AS (

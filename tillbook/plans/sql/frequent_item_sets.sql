@@ -9,7 +9,8 @@ items AS (
 occurrences (merchant_id, order_id, baskets, titles, expected, baskets_count) AS (
     SELECT merchant_id, order_id, baskets, [item_title], baskets_count / baskets, baskets_count FROM items
     UNION ALL
-    SELECT s.merchant_id, s.order_id, s.baskets, list_append(titles, item_title), expected * (i.baskets_count / s.baskets),
+    SELECT s.merchant_id, s.order_id, s.baskets, list_append(titles, item_title),
+        expected * (i.baskets_count / s.baskets),
         count(*) OVER (PARTITION BY s.merchant_id, titles, item_title) AS together
     FROM occurrences s JOIN items i ON i.order_id = s.order_id AND item_title > titles[-1]
     WHERE len(titles) < 4

@@ -14,7 +14,8 @@ rates AS (
 ),
 falls AS (
     SELECT merchant_id, business_date, 'ITEM_DROP' AS alert_type, item_title, category_title,
-        'quantity_sold' AS metric_name, 'The quantity sold' AS subject, quantity_sold AS today, baseline_quantity AS earlier
+        'quantity_sold' AS metric_name, 'The quantity sold' AS subject,
+        quantity_sold AS today, baseline_quantity AS earlier
     FROM drops
     UNION ALL
     SELECT t.merchant_id, t.business_date, 'SALES_DROP', NULL, NULL, 'gross_sales', 'Sales', t.sales, w.sales

@@ -1,6 +1,7 @@
 WITH ${orders},
 daily AS (
-    SELECT merchant_id, business_date, avg(total_amount) AS avg_order_value FROM flagged_orders WHERE completed GROUP BY ALL
+    SELECT merchant_id, business_date, avg(total_amount) AS avg_order_value
+    FROM flagged_orders WHERE completed GROUP BY ALL
 ),
 usual AS (
     SELECT merchant_id, avg(avg_order_value) AS mean_value, stddev_samp(avg_order_value) AS stddev_value

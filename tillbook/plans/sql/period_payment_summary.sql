@@ -10,5 +10,6 @@ methods AS (
         count(*) FILTER (NOT approved) AS cancelled_count
     FROM flagged_payments JOIN periods USING (business_date) GROUP BY ALL
 )
-SELECT *, coalesce(approved_amount / nullif(sum(approved_amount) OVER (PARTITION BY merchant_id, period), 0), 0) AS share
+SELECT *,
+    coalesce(approved_amount / nullif(sum(approved_amount) OVER (PARTITION BY merchant_id, period), 0), 0) AS share
 FROM methods

@@ -1,4 +1,6 @@
-WITH decoded AS (SELECT *, octet_length(file_bytes) AS size_bytes, try(decode(file_bytes)) AS content FROM report_files),
+WITH decoded AS (
+    SELECT *, octet_length(file_bytes) AS size_bytes, try(decode(file_bytes)) AS content FROM report_files
+),
 cut AS (
     -- Cut at the quotes, every other stretch lies outside them.
     SELECT *, string_split(content, '"') AS stretches,

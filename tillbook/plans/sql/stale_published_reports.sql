@@ -6,7 +6,8 @@ loaded AS (
 ),
 expected AS (
     SELECT *,
-        period_type || unnest(['_all_payments', '_order_details', '_item_order_summary', '_payment_summary']) AS report_type
+        period_type || unnest(['_all_payments', '_order_details', '_item_order_summary', '_payment_summary'])
+            AS report_type
     FROM loaded
 ),
 uploaded AS (

@@ -6,8 +6,9 @@ This module is sent to the executors with the tasks, so it imports nothing else
 import hashlib
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -89,33 +90,31 @@ def spool_lines(batches: Iterator[pa.RecordBatch], spool_dir: str) -> Iterator[p
 
 
 def assemble_files(batches: Iterator[pa.RecordBatch], source_dir: str, target_dir: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``head`` and ``pieces`` to its ``target``, and report on it in ``written``."""
+    """Write each row's ``file_bytes`` and ``pieces`` to its ``target``, and report on it in ``written``."""
     sources, targets = FileTree(source_dir), FileTree(target_dir)
+
+    def write(target: str, file_bytes: bytes, pieces: list[dict] | None) -> dict:
+        digest = hashlib.sha256(file_bytes)
+        with targets.create(target) as stream:
+            size = stream.write(file_bytes)
+            for piece in pieces or []:
+                for block in sources.read(piece["source"], piece["offset"], piece["length"]):
+                    digest.update(block)
+                    size += stream.write(block)
+        return {"size_bytes": size, "checksum": digest.hexdigest()}
+
     report = pa.struct({"size_bytes": pa.int64(), "checksum": pa.string(), "error": pa.string()})
     for batch in batches:
-        orders = batch.select(["target", "head", "pieces"])
-        written = [_write_with_retries(sources, targets, **order) for order in orders.to_pylist()]
+        orders = batch.select(["target", "file_bytes", "pieces"])
+        written = [order["target"] and _with_retries(partial(write, **order)) for order in orders.to_pylist()]
         yield batch.drop_columns(orders.column_names).append_column("written", pa.array(written, report))
 
 
-def _write_with_retries(sources: FileTree, targets: FileTree, target: str | None, head: bytes, pieces: list[dict]):
-    if target is None:
-        return None
+def _with_retries(write: Callable[[], dict]) -> dict:
     for attempt in range(WRITE_ATTEMPTS):
         time.sleep(attempt * _FIRST_RETRY_SECONDS)
         try:
-            return _write(sources, targets, target, head, pieces)
+            return write()
         except (OSError, pa.ArrowInvalid) as error:
             failure = str(error)
     return {"error": failure}
-
-
-def _write(sources: FileTree, targets: FileTree, target: str, head: bytes, pieces: list[dict]) -> dict:
-    digest = hashlib.sha256(head)
-    with targets.create(target) as stream:
-        size = stream.write(head)
-        for piece in pieces:
-            for block in sources.read(piece["source"], piece["offset"], piece["length"]):
-                digest.update(block)
-                size += stream.write(block)
-    return {"size_bytes": size, "checksum": digest.hexdigest()}

@@ -153,7 +153,12 @@ class Warehouse:
         """Make these and all staged changes visible at once, along with any progress notes."""
         result = replace(self.stage(*changes), version=self.version + 1, notes=self.notes | (notes or {}))
         layouts = {name: asdict(layout) for name, layout in result.layouts.items()}
-        record = {"seed_dir": self.seed_dir, "seed_version": self.seed_version, "notes": result.notes, "layouts": layouts}
+        record = {
+            "seed_dir": self.seed_dir,
+            "seed_version": self.seed_version,
+            "notes": result.notes,
+            "layouts": layouts,
+        }
         _commits(self.spark, self.root).create_text(_commit_name(result.version), json.dumps(record, indent=1))
         return result
 

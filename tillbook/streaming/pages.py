@@ -32,7 +32,7 @@ from tillbook.sources.schemas import (
     Table,
     by_month,
 )
-from tillbook.sources.warehouse import Append, InsertNew, Upsert, Warehouse
+from tillbook.sources.warehouse import InsertNew, Upsert, Warehouse
 from tillbook.streaming.runner import UNTIL_DRAINED, Increment, StreamOptions, run_stream
 
 COPY_LOG = Table(

@@ -22,7 +22,9 @@ from tillbook.streaming.runner import UNTIL_DRAINED, Increment, StreamOptions, r
 _BY_RECEIPT = ORDER_WEBHOOKS.partitioning
 _HOUR = ["merchant_id", "window_start"]
 
-FIRST_DELIVERIES = Table("first_deliveries", f"{ORDER_WEBHOOKS.ddl}, deliveries_count BIGINT", ("webhook_id",), _BY_RECEIPT)
+FIRST_DELIVERIES = Table(
+    "first_deliveries", f"{ORDER_WEBHOOKS.ddl}, deliveries_count BIGINT", ("webhook_id",), _BY_RECEIPT
+)
 ANONYMOUS_DELIVERIES = Table("anonymous_deliveries", ORDER_WEBHOOKS.ddl, ("delivery_id",), by_month("received_at"))
 QUARANTINED_NOTICES = Table(
     "quarantined_notices", f"{ORDER_WEBHOOKS.ddl}, reason STRING", ("webhook_id",), by_month("received_at")
