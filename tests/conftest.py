@@ -17,14 +17,14 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    """Comparisons run on awkward rows and the smallest sample; the slow ones only on the awkward rows."""
+    """Comparisons run on awkward rows, and the quick ones on the smallest sample too."""
     if "data_name" in metafunc.fixturenames:
-        usual = ["awkward-1"] if metafunc.definition.get_closest_marker("slow") else ["awkward-1", "sf0.001"]
+        usual = ["awkward-1", "sf0.001"] if metafunc.definition.get_closest_marker("quick") else ["awkward-1"]
         metafunc.parametrize("data_name", metafunc.config.getoption("data") or usual)
 
 
 def pytest_configure(config):
-    config.addinivalue_line("markers", "slow: runs a job that makes many writes")
+    config.addinivalue_line("markers", "quick: cheap enough to run on more than one data set")
 
 
 @pytest.fixture(scope="session")

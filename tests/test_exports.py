@@ -95,7 +95,6 @@ def latest_runs(model) -> list[dict]:
     ]
 
 
-@pytest.mark.slow
 def test_daily_reports(spark, data_dir, model, warehouse_dir):
     result = exports.daily_report_export(spark, data_dir, warehouse_dir=warehouse_dir)
     expected = [run | {"report_type": f"daily_{report}"} for run in latest_runs(model) for report in PERIOD_REPORTS]
@@ -103,7 +102,6 @@ def test_daily_reports(spark, data_dir, model, warehouse_dir):
     assert_period_files(rows_of(result), data_dir, warehouse_dir)
 
 
-@pytest.mark.slow
 def test_closing_reports(spark, data_dir, model, warehouse_dir):
     files = rows_of(exports.closing_period_export(spark, data_dir, warehouse_dir=warehouse_dir))
     loaded = [(key, day) for key, day in model.loaded if key in model.active and day <= defaults.LAST_DATE]
@@ -118,7 +116,6 @@ def test_closing_reports(spark, data_dir, model, warehouse_dir):
         assert hashlib.sha256(Path(warehouse_dir, entry["drive_file_id"]).read_bytes()).hexdigest() == entry["checksum"]
 
 
-@pytest.mark.slow
 def test_analytics_pack(spark, data_dir, model, warehouse_dir):
     files = rows_of(exports.daily_analytics_export(spark, data_dir, warehouse_dir=warehouse_dir))
     days = [(run["merchant_id"], run["business_date"]) for run in latest_runs(model)]

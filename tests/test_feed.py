@@ -185,9 +185,10 @@ def test_restatement(spark, data_dir, model):
     old, new = (
         group(store.orders.values(), "merchant_id", "business_date") for store in (model.store(), model.merged_store())
     )
-    names = "merchant_id business_date gross_before net_before orders_before gross_after net_after orders_after net_change"
+    compared = [f"{figure}_{when}" for when in ("before", "after") for figure in ("gross", "net", "orders")]
+    names = ["merchant_id", "business_date", *compared, "net_change"]
     expected = [
-        dict(zip(names.split(), [*key, *before, *after, after[1] - before[1]], strict=True))
+        dict(zip(names, [*key, *before, *after, after[1] - before[1]], strict=True))
         for key in model.loaded
         if (before := figures(old[key])) != (after := figures(new[key]))
     ]

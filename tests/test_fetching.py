@@ -87,3 +87,16 @@ def test_fetched_pages_are_complete_and_load(spark, tmp_path, warehouse_dir):
 
     outcomes = runs.scheduler_tick(spark, data_dir, now, destination=None, warehouse_dir=warehouse_dir)
     assert [(row["status"], row["orders_count"]) for row in rows_of(outcomes)] == [("SUCCESS", 3)] * 2
+
+
+def test_a_month_that_breaks_off_is_fetched_day_by_day(spark, tmp_path):
+    loaded = {"run_id": "r", "business_date": date(2025, 3, 27)}
+    data_dir = write_tables(tmp_path / "data", merchants=[shop.merchant()], batch_runs=[loaded])
+
+    def transport(endpoint, params):
+        return (200, "{}", None) if params["from"][:10] == params["to"][:10] else (400, "range too long", None)
+
+    pages = rows_of(fetching.fetch_order_pages(spark, data_dir, transport, limits=QUICK))
+    answers = sorted((page["http_status"], page["business_date"].day) for page in pages)
+    assert answers == [(200, 1), (200, 28), (200, 29), (200, 30), (200, 31), (400, 28)]
+    assert len({page["page_id"] for page in pages}) == len({page["fetch_id"] for page in pages}) == 6

@@ -13,7 +13,6 @@ from tillbook.sources.schemas import ORDER_LINES, ORDERS, QUARANTINE
 from tillbook.sources.warehouse import Warehouse, read_table
 
 
-@pytest.mark.slow
 def test_orders(spark, data_dir, model, warehouse_dir):
     expected = list(model.merged_store().orders.values())
     assert_same_rows(merging.upsert_orders(spark, data_dir, warehouse_dir), expected)
@@ -31,7 +30,6 @@ def test_orders(spark, data_dir, model, warehouse_dir):
     assert_same_rows(quarantined, [copy for copy in model.copies if copy["reason"]])
 
 
-@pytest.mark.slow
 def test_lines(spark, data_dir, model, warehouse_dir):
     expected = model.merged_store().lines
     for _ in range(2):
@@ -39,14 +37,12 @@ def test_lines(spark, data_dir, model, warehouse_dir):
     assert read_table(spark, warehouse_dir, ORDER_LINES).select("line_id").distinct().count() == len(expected)
 
 
-@pytest.mark.slow
 def test_payments(spark, data_dir, model, warehouse_dir):
     expected = list(model.merged_store().payments.values())
     assert_same_rows(merging.upsert_payments(spark, data_dir, warehouse_dir), expected)
     assert_same_rows(merging.upsert_payments(spark, data_dir, warehouse_dir).drop("change_type"), expected)
 
 
-@pytest.mark.slow
 def test_rebuild_converts_times_to_utc(spark, data_dir, model, warehouse_dir):
     store = Store()
     store.merge(copy | OrderReader(model.hours(copy["merchant_id"]).utc).order(copy["json"]) for copy in model.usable)

@@ -125,7 +125,6 @@ def linked(pairs: set[tuple[str, str]]) -> list[dict]:
     ]
 
 
-@pytest.mark.slow
 def test_linked_orders(spark, data_dir, model):
     pairs = {(payment["order_id"], payment["payment_id"]) for payment in model.table("pos_payments")}
     pairs |= {(copy["order_id"], payment["payment_id"]) for copy in model.usable for payment in copy["payments"]}
@@ -179,7 +178,6 @@ def test_forecasts_cover_recent_merchants_and_items(spark, data_dir, model):
     )
 
 
-@pytest.mark.slow
 def test_predictions_do_not_see_what_they_predict(spark, data_dir):
     orders, lines = read_tables(spark, data_dir, ORDERS, ORDER_LINES)
     day = F.col("business_date")

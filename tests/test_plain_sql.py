@@ -7,6 +7,7 @@ from tillbook.cli import jobs
 from tillbook.plain_sql import plain_sql
 
 
+@pytest.mark.quick
 @pytest.mark.parametrize("name", plain_sql())
 def test_job_matches_its_statement(spark, data_dir, name):
     result, expected = jobs()[name](spark, data_dir), sql_rows(name, data_dir)

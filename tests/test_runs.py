@@ -37,7 +37,6 @@ def statuses(spark, warehouse_dir: str) -> list[str]:
     return [row["status"] for row in rows_of(read_table(spark, warehouse_dir, BATCH_RUNS).orderBy("started_at"))]
 
 
-@pytest.mark.slow
 def test_daily_run(spark, data_dir, model, warehouse_dir):
     store, outcomes = model.load((key, defaults.LAST_DATE) for key in model.active)
     result = runs.daily_run(spark, data_dir, warehouse_dir=warehouse_dir)
@@ -48,7 +47,6 @@ def test_daily_run(spark, data_dir, model, warehouse_dir):
     assert len(published(warehouse_dir)) == sum(row["reports_count"] for row in expected)
 
 
-@pytest.mark.slow
 def test_backfill(spark, data_dir, model, warehouse_dir):
     asked = {(page["merchant_id"], day) for page in model.pages for day in page["dates"]}
     store, outcomes = model.load(
@@ -59,7 +57,6 @@ def test_backfill(spark, data_dir, model, warehouse_dir):
     assert {path.name for path in Path(warehouse_dir, "exports").glob("*/*")} == {"monthly", "yearly"}
 
 
-@pytest.mark.slow
 def test_catch_up(spark, data_dir, model, warehouse_dir):
     plans, dates = {}, []
     for key in model.active:
@@ -89,7 +86,6 @@ def test_catch_up(spark, data_dir, model, warehouse_dir):
     assert_loaded(spark, warehouse_dir, model, store, outcomes)
 
 
-@pytest.mark.slow
 def test_scheduler_pass(spark, data_dir, model, warehouse_dir):
     def scheduled(key: int, day: date) -> datetime:
         return model.hours(key).closing(day) + timedelta(hours=1)
@@ -112,7 +108,6 @@ def test_scheduler_pass(spark, data_dir, model, warehouse_dir):
     assert_same_rows(again, [row for row in expected if row["status"] == "FAILED"])
 
 
-@pytest.mark.slow
 def test_restart(spark, data_dir, model, warehouse_dir):
     tried = group(model.table("batch_runs"), "merchant_id", "business_date")
     store, outcomes = model.load(key for key in tried.keys() - model.loaded if key[0] in model.active)

@@ -12,7 +12,6 @@ from tillbook.sources.schemas import CORE_TABLES, MERCHANTS, ORDER_PAGES, ORDERS
 from tillbook.sources.warehouse import Warehouse, read_table
 
 
-@pytest.mark.slow
 def test_init_brings_in_every_row_once(spark, data_dir, model, warehouse_dir):
     contents = {table: model.pages if table is ORDER_PAGES else model.table(table.name) for table in CORE_TABLES}
     members = [

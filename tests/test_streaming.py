@@ -16,8 +16,6 @@ from tillbook.sources.warehouse import Warehouse, read_table
 from tillbook.streaming import pages, webhooks
 from tillbook.streaming.runner import StreamOptions
 
-pytestmark = pytest.mark.slow
-
 
 @pytest.fixture
 def stream(spark, tmp_path, warehouse_dir):

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from tillbook import defaults
 from tillbook.functions.clock import opening, seconds_between, to_utc, window_end
-from tillbook.functions.periods import MERCHANT_DAY
+from tillbook.functions.periods import MERCHANT_DAY, each_date
 from tillbook.functions.states import REQUESTED_STATES
 from tillbook.operators.merchants import require_active_merchants, with_hours
-from tillbook.operators.pages import ORDER_LIST_PATHS, last_requested_date
+from tillbook.operators.pages import ORDER_LIST_PATHS, audit_fetches, last_requested_date, page_facts
 from tillbook.operators.worklists import backlog_months, due_dates, search_ranges
 from tillbook.sources import feed_tasks
 from tillbook.sources.feed_tasks import FeedLimits, Transport
@@ -46,19 +46,28 @@ def fetch_order_pages(
 ) -> DataFrame:
     """Fetch what the next catch-up and scheduler pass will load, and return the pages landed.
 
-    Each due date is fetched alone, and the backlog before the look-back month by month.
-    Every attempt is landed, failed ones too, so that loads can tell a complete fetch from a broken one.
+    Each due date is fetched alone, and the backlog before the look-back month by month. A month that breaks
+    off is fetched again day by day. Every attempt is landed, so loads can tell complete fetches from others.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
     merchants = require_active_merchants(warehouse.read(MERCHANTS), merchant_id)
     runs = warehouse.read(BATCH_RUNS)
     due = due_dates(merchants, runs, now, close_delay_minutes, lookback_days)
     backlog = backlog_months(search_ranges(merchants, now, lookback_years, lookback_days + 1), runs)
-    return fetch_dates(warehouse, backlog.unionByName(due, allowMissingColumns=True), transport, limits)
+    warehouse, pages = stage_fetches(warehouse, backlog.unionByName(due, allowMissingColumns=True), transport, limits)
 
+    broken = audit_fetches(page_facts(pages.dropna(subset="range_end"))).where(F.col("verdict") != "COMPLETE")
+    day = each_date(F.col("business_date"), F.col("range_end")).alias("business_date")
+    days = broken.select("merchant_id", day, F.lit(None).cast("date").alias("range_end"))
+    warehouse, more_pages = stage_fetches(warehouse, days, transport, limits)
+    warehouse.commit()
+    return pages.unionByName(more_pages)
 
-def fetch_dates(warehouse: Warehouse, dates: DataFrame, transport: Transport, limits: FeedLimits) -> DataFrame:
-    """Land the pages of each ``merchant_id``, ``business_date`` and ``range_end``, which is null for one day."""
+
+def stage_fetches(
+    warehouse: Warehouse, dates: DataFrame, transport: Transport, limits: FeedLimits
+) -> tuple[Warehouse, DataFrame]:
+    """Fetch each ``merchant_id``, ``business_date`` and ``range_end`` (null for one day) and stage the pages."""
     held = warehouse.read(ORDER_PAGES)
     fetches = materialize(dates.select(*MERCHANT_DAY, "range_end")).withColumn("fetch_id", ids_above(held, "fetch_id"))
     params = F.struct(
@@ -75,8 +84,7 @@ def fetch_dates(warehouse: Warehouse, dates: DataFrame, transport: Transport, li
         F.to_json(params).alias("request_params"),
     )
     pages = _answers(requests, transport, limits).withColumn("page_id", ids_above(held, "page_id"))
-    warehouse.commit(Append(ORDER_PAGES, pages))
-    return pages.select(*ORDER_PAGES.columns)
+    return warehouse.stage(Append(ORDER_PAGES, pages)), pages.select(*ORDER_PAGES.columns)
 
 
 def fetch_merchant_profiles(

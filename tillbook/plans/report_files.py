@@ -113,13 +113,9 @@ def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: s
 
 
 def orders_with_lines(warehouse: Warehouse, days: DataFrame, span: DateSpan) -> tuple[DataFrame, DataFrame]:
-    """The orders of some merchant days, and their lines.
-
-    Lines belong to an order whatever their own date, so they can't be pruned by date. With the orders
-    written out first Spark knows their size, and if it is small filters the lines as it reads them.
-    """
+    """The orders of some merchant days, and their lines, which belong to them whatever their own date."""
     orders = materialize(span.cut(warehouse.read(ORDERS)).join(days, MERCHANT_DAY, "left_semi").select(ORDERS.columns))
-    return orders, warehouse.read(ORDER_LINES).join(orders, "order_id", "left_semi")
+    return orders, warehouse.matching(ORDER_LINES, orders.select("order_id"))
 
 
 def period_report_set(warehouse: Warehouse, periods: DataFrame) -> dict[str, Report]:

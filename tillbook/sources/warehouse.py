@@ -135,6 +135,12 @@ class Warehouse:
         """The rows whose key isn't in the table."""
         return rows.join(self.read(table).select(*table.key), list(table.key), "left_anti")
 
+    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``. A first scan of just the key columns finds the partitions to read."""
+        if partitions := self._partitions_holding(table, keys):
+            return self.read(table).where(table.partitioning.among(partitions)).join(keys, keys.columns, "left_semi")
+        return self.empty(table)
+
     def stage(self, *changes: Change) -> "Warehouse":
         """Write changes, at most one per table. Only the returned object sees them until it is committed."""
         names = [change.table.name for change in changes]
@@ -185,21 +191,22 @@ class Warehouse:
         table, rows, layout = change.table, change.rows.to(change.table.schema), self._layout(change.table)
         if isinstance(change, Overwrite):
             return _Layout(self._write(table, rows, keep_schema=True))
-        if layout.folders or layout.uses_seed:
-            staying, rewritten = self.read(table), layout.crowded_partitions()
-            if isinstance(change, InsertNew):
-                rows = self.unseen(table, rows)
-            if isinstance(change, Upsert):
-                keys = rows.select(*table.key) if change.keys is None else change.keys
-                staying = staying.join(keys, keys.columns, "left_anti")
-                rewritten |= self._partitions_holding(table, keys)
-            if rewritten:
-                rows = rows.unionByName(staying.where(table.partitioning.among(rewritten)))
-                layout = layout.without(rewritten)
+        staying, rewritten = self.read(table), layout.crowded_partitions()
+        if isinstance(change, InsertNew):
+            rows = self.unseen(table, rows)
+        if isinstance(change, Upsert):
+            keys = rows.select(*table.key) if change.keys is None else change.keys
+            staying = staying.join(keys, keys.columns, "left_anti")
+            rewritten |= self._partitions_holding(table, keys)
+        if rewritten:
+            rows = rows.unionByName(staying.where(table.partitioning.among(rewritten)))
+            layout = layout.without(rewritten)
         return replace(layout, folders=layout.folders + self._write(table, rows))
 
     def _partitions_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        """Names of the partitions that lose rows; at most one per calendar day."""
+        """Names of the partitions with a row that matches ``keys``; at most one per calendar day."""
+        if self._layout(table) == _Layout():
+            return set()
         matched = self.read(table).join(keys, keys.columns, "left_semi")
         return {row[0] for row in matched.select(table.partitioning.value().cast("string")).distinct().collect()}
 

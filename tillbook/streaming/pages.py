@@ -1,19 +1,23 @@
 """Keeping the store, and report totals, up to date from a stream of landed pages.
 
 The newest-version rule depends on arrival order, and a stream may bring pages in any order. So every
-usable copy is kept in a log, and the orders that an increment mentions are decided afresh from the baseline
-store and all their copies. A late page can thereby even take back the payments that another one wrote.
+usable copy is kept in a log with the decision on it. A new copy is judged against what was held when it
+landed, and the copies of its order that landed later are judged again. A late page can thereby even take
+back the payments that another one wrote. Pages that come in order reopen nothing.
+
 While a stream feeds a store, no other job should merge into it.
 """
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.clock import moment
 from tillbook.functions.measures import sums
 from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, DateSpan, with_periods
-from tillbook.operators.copies import checked_copies, copy_payments, rejected, usable
+from tillbook.operators.copies import ARRIVAL, checked_copies, copy_payments, rejected, usable
 from tillbook.operators.pages import distinct_pages
 from tillbook.operators.period_reports import period_calendar
 from tillbook.operators.sales import REPORT_TOTALS, report_totals
@@ -32,9 +36,11 @@ from tillbook.sources.schemas import (
     Table,
     by_month,
 )
-from tillbook.sources.warehouse import InsertNew, Upsert, Warehouse
+from tillbook.sources.warehouse import Append, InsertNew, Upsert, Warehouse
 from tillbook.streaming.runner import UNTIL_DRAINED, Increment, StreamOptions, run_stream
 
+_COPY = ["page_id", "order_pos"]
+
 COPY_LOG = Table(
     "streamed_copies",
     """landed_at TIMESTAMP_NTZ, page_id BIGINT, order_pos INT, merchant_id BIGINT, business_date DATE,
@@ -50,7 +56,7 @@ COPY_LOG = Table(
         approved_at TIMESTAMP_NTZ, cancelled_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ,
         updated_at TIMESTAMP_NTZ>>,
     is_accepted BOOLEAN""",
-    key=("page_id", "order_pos"),
+    key=tuple(_COPY),
 )
 
 _TOTALS_DDL = ", ".join(f"{name} BIGINT" for name in REPORT_TOTALS)
@@ -104,35 +110,79 @@ def stream_report_refresh(
 
 def merge_pages(increment: Increment) -> tuple[Warehouse, DataFrame]:
     """Stage an increment of pages; also returns the merchant dates that it touches."""
-    warehouse, baseline = increment.warehouse, increment.baseline
-    log = warehouse.read(COPY_LOG)
+    warehouse = increment.warehouse
     pages = materialize(distinct_pages(increment.rows))
     checked = materialize(checked_copies(pages, warehouse.read(MERCHANTS)))
+    # Only what landed since the increment's first page can repeat or follow it; older files are skipped.
+    (first_landing,) = pages.agg(F.min("landed_at")).first()
+    is_recent = F.col("landed_at") >= moment(first_landing or datetime.max)
+    recent = warehouse.read(COPY_LOG).where(is_recent)
 
-    order_ids = usable(checked).select("order_id").distinct()
-    earlier = log.join(order_ids, "order_id", "left_semi").drop("is_accepted")
-    versions = warehouse.unseen(COPY_LOG, usable(checked)).unionByName(earlier)
-    judged = materialize(judge_versions(versions, baseline.read(ORDERS)))
-
-    # Every payment that these orders ever listed is settled again, among all orders that wrote it.
-    payment_ids = copy_payments(judged).select("payment_id").distinct()
-    other_orders = log.where("is_accepted").join(order_ids, "order_id", "left_anti")
-    rivals = payment_writes(other_orders).unionByName(baseline.read(PAYMENTS), allowMissingColumns=True)
-    rivals = rivals.join(payment_ids, "payment_id", "left_semi")
-    payments = last_writes(payment_writes(judged.where("is_accepted")).unionByName(rivals))
-
+    judged = materialize(_judge_copies(usable(checked).join(recent, _COPY, "left_anti"), recent, increment))
+    payments, rivals = _settle_payments(judged, recent, increment)
     merged = warehouse.stage(
-        InsertNew(RAW_PAGES, pages),
+        Append(RAW_PAGES, pages.join(warehouse.read(RAW_PAGES).where(is_recent), "page_id", "left_anti")),
         InsertNew(QUARANTINE, rejected(checked)),
-        Upsert(COPY_LOG, judged, keys=order_ids),
+        Upsert(COPY_LOG, judged, keys=judged.dropna(subset="was_accepted").select(*_COPY)),
         order_change(judged),
         line_change(judged, warehouse.read(ORDER_LINES)),
-        Upsert(PAYMENTS, payments, keys=payment_ids),
+        payments,
     )
-    involved = [judged, rivals, baseline.read(ORDERS).join(order_ids, "order_id", "left_semi")]
+    involved = [
+        judged,
+        rivals,
+        warehouse.read(ORDERS).join(judged.select("order_id").distinct(), "order_id", "left_semi"),
+        warehouse.read(PAYMENTS).join(_payment_ids(judged), "payment_id", "left_semi"),
+    ]
     return merged, reduce(DataFrame.union, (rows.select(*MERCHANT_DAY) for rows in involved)).distinct()
 
 
+def _judge_copies(new: DataFrame, recent: DataFrame, increment: Increment) -> DataFrame:
+    """Decide on the new copies and on logged ones that landed after them, which carry ``was_accepted``."""
+    arrival = F.struct(*ARRIVAL)
+    firsts = new.groupBy("order_id").agg(F.min(arrival).alias("first_new"))
+    reopened = recent.join(firsts, "order_id").where(arrival > F.col("first_new")).drop("first_new")
+    # The baseline's version has no arrival, which puts it before all others.
+    held_then = (
+        increment.warehouse.read(COPY_LOG)
+        .where("is_accepted")
+        .unionByName(increment.baseline.read(ORDERS), allowMissingColumns=True)
+        .join(firsts, "order_id")
+        .where(arrival < F.col("first_new"))
+        .groupBy("order_id")
+        .agg(F.max_by("updated_at", arrival).alias("updated_at"))
+    )
+    versions = new.unionByName(reopened.withColumnRenamed("is_accepted", "was_accepted"), allowMissingColumns=True)
+    return judge_versions(versions, held_then)
+
+
+def _settle_payments(judged: DataFrame, recent: DataFrame, increment: Increment) -> tuple[Upsert, DataFrame]:
+    """The change to the payments, and the writes of other copies that competed with the judged ones.
+
+    An accepted write can only lose to a recent one. The whole log, and the baseline, are consulted just for
+    the payments of copies that have lost their acceptance.
+    """
+
+    def other_writes(log: DataFrame) -> DataFrame:
+        return payment_writes(log.where("is_accepted").join(judged, _COPY, "left_anti"))
+
+    accepted, revoked = judged.where("is_accepted"), judged.where("was_accepted AND NOT is_accepted")
+    history = other_writes(increment.warehouse.read(COPY_LOG)).unionByName(
+        increment.baseline.read(PAYMENTS), allowMissingColumns=True
+    )
+    rivals = (
+        other_writes(recent)
+        .join(_payment_ids(accepted), "payment_id", "left_semi")
+        .unionByName(history.join(_payment_ids(revoked), "payment_id", "left_semi"))
+    )
+    payments = last_writes(payment_writes(accepted).unionByName(rivals))
+    return Upsert(PAYMENTS, payments, keys=_payment_ids(judged.where("is_accepted OR was_accepted"))), rivals
+
+
+def _payment_ids(copies: DataFrame) -> DataFrame:
+    return copy_payments(copies).select("payment_id").distinct()
+
+
 def refresh_totals(warehouse: Warehouse, touched: DataFrame) -> Warehouse:
     """Stage new totals for the periods that hold a touched date.
 

@@ -68,7 +68,7 @@ def stream_webhook_dedup(
     def stage(increment: Increment) -> Warehouse:
         warehouse, deliveries = increment.warehouse, increment.rows
         ids = deliveries.select("webhook_id").distinct()
-        held = warehouse.read(FIRST_DELIVERIES).join(ids, "webhook_id", "left_semi")
+        held = warehouse.matching(FIRST_DELIVERIES, ids)
         return warehouse.stage(
             Upsert(FIRST_DELIVERIES, first_deliveries(deliveries.unionByName(held, allowMissingColumns=True)), ids),
             Append(ANONYMOUS_DELIVERIES, deliveries.where(F.col("webhook_id").isNull())),
