@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# JSON types by the first character of a value, with "t" for both booleans and "0" for any number.
-_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "n": "null", "0": "number"}
+# JSON types by the first character of a value. Numbers begin with any other.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _END_MARK = "end of document"
 
 
@@ -59,9 +59,10 @@ class Json:
         return self.get(path, "struct<>").isNotNull()
 
     def kind(self, path: str = "") -> Column:
-        """The JSON type: object, array, string, boolean, null or number; SQL null if absent."""
-        mark = F.translate(F.substring(self.token(path), 1, 1), "f-123456789", "t0000000000")
-        return F.get(F.lit(list(_KINDS.values())), F.instr(F.lit("".join(_KINDS)), mark) - 1)
+        """The JSON type: object, array, string, boolean, number, or null, which an absent value has too."""
+        kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+        first = F.substring(F.coalesce(self.token(path), F.lit("null")), 1, 1)
+        return F.coalesce(F.try_element_at(kinds, first), F.lit("number"))
 
 
 def first_present(*variants: Column) -> Column:
@@ -72,8 +73,8 @@ def first_present(*variants: Column) -> Column:
 def object_type(paths: Mapping[str, str]) -> str:
     """The struct type that takes the values at the given dotted paths, each with its type, from an object.
 
-    One cast to it reads all keys in a single pass. That is many times faster than a lookup per key when
-    most keys are absent, as alternative spellings are.
+    One cast to it reads all keys in a single pass, whereas a lookup per key is slowest for the keys that are
+    absent, as alternative spellings mostly are.
     """
     fields, nested = {}, {}
     for path, data_type in paths.items():

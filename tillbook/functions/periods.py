@@ -69,6 +69,11 @@ def each_date(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def each_month(first: Column, last: Column) -> Column:
+    """One row per month from that of ``first`` to that of ``last``, as its first day; none if ``last`` is earlier."""
+    return F.explode(F.when(first <= last, F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))))
+
+
 def with_periods(rows: DataFrame, period_types: Sequence[str] = PERIOD_TYPES) -> DataFrame:
     """Repeat each row per period type, with the label and first day of the period of its business date."""
     unknown = sorted(set(period_types) - set(PERIOD_TYPES))

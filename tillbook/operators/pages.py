@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.evaluation import with_computed
 from tillbook.functions.json_values import Json, with_document
 from tillbook.functions.measures import latest, or_zero, sum_if, sums
-from tillbook.functions.periods import MERCHANT_DAY
+from tillbook.functions.periods import MERCHANT_DAY, DateSpan
 from tillbook.functions.text import ERROR_TEXT_LENGTH
 
 # Where the feed may put the list of orders in a body; the first array wins.
@@ -42,6 +42,19 @@ def last_requested_date() -> Column:
     return F.coalesce("range_end", "business_date")
 
 
+def pages_overlapping(pages: DataFrame, span: DateSpan) -> DataFrame:
+    """The pages that overlap a span. As two scans, one is pruned by partition and one by Parquet statistics."""
+    reaching_in = pages.where((F.col("business_date") < span.first) & (F.col("range_end") >= span.first))
+    return span.cut(pages).unionByName(reaching_in)
+
+
+def pages_covering(pages: DataFrame, dates: DataFrame) -> DataFrame:
+    """The distinct pages that were asked for one of their merchant's dates, a list bounded by the calendar."""
+    wanted = dates.groupBy("merchant_id").agg(F.collect_set("business_date").alias("wanted"))
+    is_wanted = F.exists("wanted", lambda day: day.between(F.col("business_date"), last_requested_date()))
+    return distinct_pages(pages.join(wanted, "merchant_id").where(is_wanted).select(*pages.columns))
+
+
 def page_body() -> Json:
     """The parsed body on a row of ``with_body``."""
     return Json.document("body")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import report_paths as paths
 from tillbook.functions.measures import or_zero
-from tillbook.functions.periods import MERCHANT_DAY, DateSpan, period_last_day
+from tillbook.functions.periods import DateSpan, period_last_day
 from tillbook.functions.text import ERROR_TEXT_LENGTH
 from tillbook.operators import period_reports
 from tillbook.operators.manifest import file_owners
+from tillbook.operators.period_reports import within_periods
 from tillbook.plans.publishing import Destination, publish
 from tillbook.session import map_concurrently
 from tillbook.sources.folders import materialize, shared_folder
@@ -112,40 +113,29 @@ def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: s
     )
 
 
-def orders_with_lines(warehouse: Warehouse, days: DataFrame, span: DateSpan) -> tuple[DataFrame, DataFrame]:
-    """The orders of some merchant days, and their lines, which belong to them whatever their own date."""
-    orders = materialize(span.cut(warehouse.read(ORDERS)).join(days, MERCHANT_DAY, "left_semi").select(ORDERS.columns))
-    return orders, warehouse.matching(ORDER_LINES, orders.select("order_id"))
-
-
 def period_report_set(warehouse: Warehouse, periods: DataFrame) -> dict[str, Report]:
     """The four reports of the given merchant periods, reading only the store's dates that they span."""
-    calendar = period_reports.period_calendar(periods)
     span = DateSpan.of(periods, "period_start", period_last_day())
-    days = calendar.groupBy(*MERCHANT_DAY).agg(F.collect_list(F.struct("period_type", "period")).alias("periods"))
     merchants, payments = warehouse.read(MERCHANTS), span.cut(warehouse.read(PAYMENTS))
-    orders, lines = orders_with_lines(warehouse, calendar, span)
-
-    def in_periods(listing: DataFrame) -> DataFrame:
-        return listing.join(days, MERCHANT_DAY).select(*listing.columns, "periods")
-
+    orders = materialize(within_periods(span.cut(warehouse.read(ORDERS)), periods).drop("periods"))
+    lines = warehouse.matching(ORDER_LINES, orders.select("order_id"))
     return {
         "all_payments": Listing(
-            in_periods(period_reports.payment_listing(payments, merchants)),
+            within_periods(period_reports.payment_listing(payments, merchants), periods),
             order=["business_date", "approved_at", "created_at", "payment_id"],
         ),
         "order_details": Listing(
-            in_periods(period_reports.order_listing(orders, lines, merchants)),
+            within_periods(period_reports.order_listing(orders, lines, merchants), periods),
             order=["business_date", "created_at", "order_id", "item_title"],
             hidden=["merchant_id"],
         ),
         "item_order_summary": Report(
-            period_reports.item_summary(orders, lines, calendar),
+            period_reports.item_summary(orders, lines, periods),
             order=[F.asc_nulls_last(name) for name in period_reports.SUMMARY_ITEM],
             hidden=["merchant_id"],
         ),
         "payment_summary": Report(
-            period_reports.payment_summary(payments, calendar), order=["payment_method"], hidden=["merchant_id"]
+            period_reports.payment_summary(payments, periods), order=["payment_method"], hidden=["merchant_id"]
         ),
     }
 

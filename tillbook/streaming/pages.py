@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import moment
-from tillbook.functions.measures import sums
 from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, DateSpan, with_periods
 from tillbook.operators.copies import ARRIVAL, checked_copies, copy_payments, rejected, usable
 from tillbook.operators.pages import distinct_pages
-from tillbook.operators.period_reports import period_calendar
+from tillbook.operators.period_reports import per_period, within_periods
 from tillbook.operators.sales import REPORT_TOTALS, report_totals
-from tillbook.operators.totals import with_order_contents
+from tillbook.operators.totals import add_up, with_order_contents
 from tillbook.operators.versions import judge_versions, last_writes, payment_writes
 from tillbook.plans.merging import line_change, order_change
 from tillbook.sources.folders import materialize
@@ -190,20 +189,17 @@ def refresh_totals(warehouse: Warehouse, touched: DataFrame) -> Warehouse:
     the other days of a period the first time it is touched.
     """
     touched = materialize(touched)
-    periods = with_periods(touched).select(*MERCHANT_PERIOD, "period_start").distinct()
-    first_needed = period_calendar(warehouse.unseen(PERIOD_TOTALS, periods)).select(*MERCHANT_DAY)
-    days = materialize(touched.unionByName(first_needed).distinct())
+    orders, payments = warehouse.read(ORDERS), warehouse.read(PAYMENTS)
+    period = [*MERCHANT_PERIOD, "period_start"]
+    periods = with_periods(touched).select(*period).distinct()
+    stored_days = orders.select(*MERCHANT_DAY).union(payments.select(*MERCHANT_DAY))
+    first_needed = within_periods(stored_days, warehouse.unseen(PERIOD_TOTALS, periods)).select(*MERCHANT_DAY)
+    days = materialize(touched.union(first_needed).distinct())
+
     span = DateSpan.of(days)
-    orders, payments = (
-        span.cut(warehouse.read(table)).join(days, MERCHANT_DAY, "left_semi") for table in (ORDERS, PAYMENTS)
-    )
+    orders, payments = (span.cut(rows).join(days, MERCHANT_DAY, "left_semi") for rows in (orders, payments))
     day_totals = report_totals(orders, warehouse.read(ORDER_LINES), payments)
     warehouse = warehouse.stage(Upsert(DAY_TOTALS, day_totals, keys=days))
 
-    totals = (
-        period_calendar(periods)
-        .join(warehouse.read(DAY_TOTALS), MERCHANT_DAY, "left")
-        .groupBy(*MERCHANT_PERIOD)
-        .agg(F.min("business_date").alias("period_start"), *sums(*REPORT_TOTALS))
-    )
-    return warehouse.stage(Upsert(PERIOD_TOTALS, totals, keys=periods.select(*MERCHANT_PERIOD)))
+    parts = per_period(warehouse.read(DAY_TOTALS), periods).select(*period, *REPORT_TOTALS)
+    return warehouse.stage(Upsert(PERIOD_TOTALS, add_up(period, periods, parts), keys=periods))
