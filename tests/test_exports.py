@@ -13,6 +13,7 @@ from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.model import group, periods_of
 from tests.support.tables import DAY, write_tables
 from tillbook import defaults
+from tillbook.functions.clock import moment, utc_now
 from tillbook.operators import sales
 from tillbook.plans import exports
 from tillbook.plans.publishing import Destination, stale_published_reports
@@ -197,10 +198,15 @@ def test_a_changed_report_updates_its_manifest_entry_in_place(spark, shop_dir, w
     assert b",6100," in Path(warehouse_dir, changed["drive_file_id"]).read_bytes()
 
 
-def test_missing_reports_are_made_up_for(spark, shop_dir, warehouse_dir):
-    exports.daily_report_export(spark, shop_dir, warehouse_dir=warehouse_dir)
+def test_missing_and_outdated_reports_are_made_up_for(spark, shop_dir, warehouse_dir):
+    exports.closing_period_export(spark, shop_dir, period_types=["daily", "monthly"], warehouse_dir=warehouse_dir)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    later = {"run_id": F.lit("second"), "business_date": F.lit(date(2024, 12, 31)), "finished_at": moment(utc_now())}
+    warehouse.commit(Upsert(BATCH_RUNS, warehouse.read(BATCH_RUNS).withColumns(later)))
+
     refreshed = rows_of(exports.stale_report_refresh(spark, shop_dir, warehouse_dir=warehouse_dir))
-    assert sorted(file["period_type"] for file in refreshed) == sorted(["weekly", "monthly", "yearly"] * 4)
+    outcomes = {"2024-12-31": "INSERT", "2025-W01": "INSERT", "2024-12": "UPDATE", "2024": "INSERT"}
+    assert sorted((file["period"], file["outcome"]) for file in refreshed) == sorted([*outcomes.items()] * 4)
     assert stale_published_reports(spark, warehouse_dir).isEmpty()
 
 
@@ -240,6 +246,6 @@ def test_a_file_spread_over_many_tasks_comes_out_whole(spark, tmp_path, session_
     files = spark.range(1, 4).selectExpr(
         "id AS merchant_id", "'2025' AS period", "'ids' AS report", "string(id) AS path"
     )
-    write_reports(files, {"ids": Report(rows, ["id"], hidden=["merchant_id", "period"])}, tmp_path.as_uri())
+    write_reports(files, {"ids": lambda: Report(rows, ["id"], hidden=["merchant_id", "period"])}, tmp_path.as_uri())
     for name, ids in {"1": [n for n in range(30_000) if n % 100], "2": range(0, 30_000, 100), "3": []}.items():
         assert (tmp_path / name).read_text("utf-8-sig").split() == ["id", *map(str, ids)]

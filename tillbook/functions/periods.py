@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ class DateSpan:
     last: date | None
 
     @classmethod
-    def of(cls, rows: DataFrame, first: Column | str = "business_date", last: Column | str = "business_date"):
+    def of(cls, rows: DataFrame, first: Column | str = "business_date", last: Column | str = "business_date") -> Self:
         return cls(*rows.agg(F.min(first), F.max(last)).first())
 
     @property

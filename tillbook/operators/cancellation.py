@@ -5,6 +5,8 @@ gets a factor on the odds: its cancellations over those the regression expects,
 regression has a fixed size and the merchant factors stay a table, so nothing grows on a single machine.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -56,7 +58,7 @@ def _with_features(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"channel": F.coalesce("source", F.lit("")), "size": steps / _SIZE_STEPS_PER_DOUBLING})
 
 
-def _fit(cells: DataFrame):
+def _fit(cells: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that adds the regression's ``chance``; a typical rate if history lacks either outcome."""
     if cells.select("label").distinct().count() < 2:
         return lambda rows: rows.withColumn("chance", F.lit(_TYPICAL_CANCEL_RATE))

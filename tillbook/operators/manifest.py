@@ -76,13 +76,13 @@ def latest_exports(files: DataFrame, key: list[str]) -> DataFrame:
     return files.groupBy(*key).agg(latest(others, ["exported_at", "file_id"]).alias("file")).select(*key, "file.*")
 
 
-def match_manifest(files: DataFrame, uploads: DataFrame, retry_failed: bool = False) -> DataFrame:
+def match_manifest(files: DataFrame, uploads: DataFrame, resend: Column | None = None) -> DataFrame:
     """Decide what publishing each file does to the manifest; ``files`` has one row per report.
 
     A file needs ``checksum``, ``file_name`` and ``target_folder_id``, where null matches any folder. It gains
     the struct ``matched``, the newest entry that justifies its ``outcome``:
 
-    * SKIP: the folder already has these bytes; with ``retry_failed`` a failed entry is updated instead
+    * SKIP: the folder already has these bytes; an entry that meets ``resend`` is updated instead
     * CONFLICT: another folder has them, and the manifest allows each checksum once per report
     * UPDATE: the folder has other bytes under this name
     * INSERT: none of these
@@ -95,21 +95,19 @@ def match_manifest(files: DataFrame, uploads: DataFrame, retry_failed: bool = Fa
             "uploaded_at",
             "upload_id",
             "run_id",
-            "status",
             "file_name",
             "checksum",
             "drive_file_id",
             "drive_folder_id",
         ).alias("entry"),
+        (F.lit(False) if resend is None else resend).alias("resend"),
     )
     target = F.col("target_folder_id")
     same_folder = target.isNull() | (target == F.col("entry.drive_folder_id"))
     same_bytes = F.col("checksum") == F.col("entry.checksum")
     same_name = F.col("file_name") == F.col("entry.file_name")
-    outcome = F.when(~same_bytes, "UPDATE").when(~same_folder, "CONFLICT")
-    if retry_failed:
-        outcome = outcome.when(F.col("entry.status") != SUCCESS, "UPDATE")
-    verdict = [outcome.otherwise("SKIP").alias("outcome"), F.col("entry").alias("matched")]
+    outcome = F.when(~same_folder, "CONFLICT").when(same_bytes & ~F.col("resend"), "SKIP").otherwise("UPDATE")
+    verdict = [outcome.alias("outcome"), F.col("entry").alias("matched")]
     matches = (
         files.select(*REPORT, "checksum", "file_name", target)
         .join(entries, REPORT)

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import sums
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
 def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     """One row per key found in any part, with each other column summed over all parts; 0 where absent.
 
     This does the work of a chain of full outer joins in a single shuffle.
     """
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    rows = stack(*parts)
     return rows.groupBy(*keys).agg(*sums(*(name for name in rows.columns if name not in keys)))
 
 

@@ -1,4 +1,8 @@
-"""Merging landed order versions into the stored orders, lines and payments."""
+"""Merging landed order versions into the stored orders, lines and payments.
+
+Loads and streams apply all three changes in one commit. The jobs here each maintain a single table, and all
+judge versions against the stored orders: on one warehouse, run ``upsert_orders`` after the other two.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

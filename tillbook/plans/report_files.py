@@ -1,9 +1,8 @@
 """Turning reports into one CSV file per merchant and period, and publishing those."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillbook.functions.text import ERROR_TEXT_LENGTH
 from tillbook.operators import period_reports
 from tillbook.operators.manifest import file_owners
 from tillbook.operators.period_reports import within_periods
+from tillbook.operators.totals import stack
 from tillbook.plans.publishing import Destination, publish
 from tillbook.session import map_concurrently
 from tillbook.sources.folders import materialize, shared_folder
@@ -65,76 +65,70 @@ class Listing(Report):
         return F.transform("periods", file)
 
 
+# Reports by name, each built only when its turn comes.
+type ReportSet = Mapping[str, Callable[[], Report]]
+
+
 def export_dir(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/exports"
 
 
-def write_reports(files: DataFrame, reports: Mapping[str, Report], target_dir: str) -> DataFrame:
+def write_reports(files: DataFrame, reports: ReportSet, target_dir: str) -> DataFrame:
     """Write each row of ``files``, which names a ``report``, a merchant, a period and a ``path``.
 
     Rows gain ``data_rows``, ``size_bytes`` and ``checksum``, or ``export_error``. Reports are computed side
     by side and apart, so one that fails takes only its own files with it.
     """
-    spark = files.sparkSession
-    spool_dir = shared_folder(spark).make_temporary_child()
-    failures: dict[str, str] = {}
-
-    def spool(name: str) -> DataFrame:
-        report = reports[name]
-        spooled = spool_csv(report.rows, report.columns(), ["merchant_id", *report.order], report.files(), spool_dir)
-        spooled = spooled.withColumn("report", F.lit(name))
+    spool_dir = shared_folder(files.sparkSession).make_temporary_child()
+
+    def with_content(name: str) -> DataFrame:
+        own_files = files.where(F.col("report") == name).select("*", _file_key(F.col("period")))
         try:
-            return materialize(spooled)
+            report = reports[name]()
+            lines = spool_csv(report.rows, report.columns(), ["merchant_id", *report.order], report.files(), spool_dir)
+            filled = materialize(own_files.join(lines, "file_key", "left" if report.even_if_empty else "inner"))
         except Exception as error:
             log.exception("report %s failed", name)
-            failures[name] = str(error)[:ERROR_TEXT_LENGTH]
-            return spooled.limit(0)
-
-    def of_report(values: Mapping[str, object]) -> Column:
-        return F.coalesce(*(F.when(F.col("report") == name, F.lit(values.get(name))) for name in reports))
-
-    contents = reduce(DataFrame.unionByName, map_concurrently(spark, spool, reports))
-    failure = of_report(failures).cast("string")
-    is_wanted = F.col("data_rows").isNotNull() | of_report({name: r.even_if_empty for name, r in reports.items()})
-    filled = (
-        files.select("*", _file_key(F.col("period")))
-        .join(contents, ["report", "file_key"], "left")
-        .withColumn("file_bytes", of_report({name: csv_header(report.header()) for name, report in reports.items()}))
-    )
-    written = write_files(filled, F.when(failure.isNull() & is_wanted, F.col("path")), target_dir, spool_dir)
+            return own_files.withColumns({"export_error": F.lit(str(error)[:ERROR_TEXT_LENGTH]), "data_rows": F.lit(0)})
+        return filled.withColumns(
+            {"export_error": F.lit(None).cast("string"), "file_bytes": F.lit(csv_header(report.header()))}
+        )
+
+    contents = stack(*map_concurrently(files.sparkSession, with_content, reports))
+    written = write_files(contents, F.when(F.col("export_error").isNull(), F.col("path")), target_dir, spool_dir)
     return materialize(
         written.select(
             *files.columns,
-            or_zero("data_rows").alias("data_rows"),
+            or_zero("data_rows").cast("long").alias("data_rows"),
             "written.size_bytes",
             "written.checksum",
-            F.coalesce(failure, "written.error").alias("export_error"),
+            F.coalesce("export_error", "written.error").alias("export_error"),
         )
     )
 
 
-def period_report_set(warehouse: Warehouse, periods: DataFrame) -> dict[str, Report]:
+def period_report_set(warehouse: Warehouse, periods: DataFrame) -> ReportSet:
     """The four reports of the given merchant periods, reading only the store's dates that they span."""
     span = DateSpan.of(periods, "period_start", period_last_day())
     merchants, payments = warehouse.read(MERCHANTS), span.cut(warehouse.read(PAYMENTS))
     orders = materialize(within_periods(span.cut(warehouse.read(ORDERS)), periods).drop("periods"))
     lines = warehouse.matching(ORDER_LINES, orders.select("order_id"))
     return {
-        "all_payments": Listing(
+        "all_payments": lambda: Listing(
             within_periods(period_reports.payment_listing(payments, merchants), periods),
             order=["business_date", "approved_at", "created_at", "payment_id"],
         ),
-        "order_details": Listing(
+        "order_details": lambda: Listing(
             within_periods(period_reports.order_listing(orders, lines, merchants), periods),
             order=["business_date", "created_at", "order_id", "item_title"],
             hidden=["merchant_id"],
         ),
-        "item_order_summary": Report(
+        "item_order_summary": lambda: Report(
             period_reports.item_summary(orders, lines, periods),
             order=[F.asc_nulls_last(name) for name in period_reports.SUMMARY_ITEM],
             hidden=["merchant_id"],
         ),
-        "payment_summary": Report(
+        "payment_summary": lambda: Report(
             period_reports.payment_summary(payments, periods), order=["payment_method"], hidden=["merchant_id"]
         ),
     }

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -47,3 +49,14 @@ def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def shared_step[R](action: Callable[[], R]) -> Callable[[], R]:
+    """An action that several concurrent ones need: the first to ask runs it, and the others wait for its result."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> R:
+        with lock:
+            return remembered()
+
+    return result
