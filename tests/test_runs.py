@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -192,3 +193,15 @@ def test_the_service_retries_only_overdue_dates(spark, shop_dir, warehouse_dir):
     outcomes = {row["business_date"].day: (row["status"], row["attempts"]) for row in rows_of(result)}
     # The second pass comes after local midnight, when the 30th has left the look-back.
     assert outcomes == {30: ("FAILED", 1), 31: ("SUCCESS", 1), 1: ("FAILED", 2)}
+
+
+def test_passes_wait_for_their_time_and_skip_what_they_overran(monkeypatch):
+    start, elapsed = datetime(2025, 4, 1), [0.0]
+    clock = SimpleNamespace(sleep=elapsed.append, monotonic=lambda: sum(elapsed))
+    monkeypatch.setattr(service, "time", clock)
+    monkeypatch.setattr(service, "utc_now", lambda: start + timedelta(seconds=sum(elapsed)))
+
+    times = service.pass_times(start, lambda now: 60)
+    for duration, expected in [(10, 0), (200, 60), (0, 260)]:
+        assert next(times) == service.utc_now() == start + timedelta(seconds=expected)
+        clock.sleep(duration)

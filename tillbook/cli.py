@@ -9,48 +9,39 @@ import inspect
 import json
 import logging
 import os
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timedelta
+from importlib import import_module
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from tillbook import plans, streaming
 from tillbook.functions.clock import utc_now
-from tillbook.plans import (
-    alerts,
-    exports,
-    feed,
-    fetching,
-    ledger,
-    merging,
-    models,
-    publishing,
-    quality,
-    raw_pages,
-    reports,
-    runs,
-    service,
-    setup,
-)
+from tillbook.plans.publishing import PUBLISH_MODES, Destination
 from tillbook.session import build_session
-from tillbook.sources.feed_tasks import HttpFeed
-from tillbook.streaming import pages, webhooks
+from tillbook.sources.feed_tasks import FeedLimits, HttpFeed
 from tillbook.streaming.runner import StreamOptions
 
 # Credentials come from the environment, as a JSON object of HTTP headers, to keep them off the command line.
 FEED_HEADERS_VARIABLE = "TILLBOOK_FEED_HEADERS"
 
-_WRITING_MODULES = (setup, fetching, runs, service, merging, raw_pages, exports, publishing, pages, webhooks)
-_READING_MODULES = (reports, alerts, quality, feed, ledger, models)
-_PARSERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes a session and a data folder, by name."""
+    modules = [
+        import_module(f"{package.__name__}.{found.name}")
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__)
+    ]
     return {
         name: job
-        for module in _WRITING_MODULES + _READING_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
@@ -89,10 +80,11 @@ def job_arguments(options: dict) -> dict:
         options["warehouse_dir"] = options["warehouse_dir"] or options["data_dir"]
     if "publish" in options:
         mode, root = options.pop("publish"), options.pop("publish_root")
-        options["destination"] = None if options.pop("no_reports", False) else publishing.Destination(mode, root)
+        options["destination"] = None if options.pop("no_reports", False) else Destination(mode, root)
     if "feed_url" in options:
         url = options.pop("feed_url")
         options["transport"] = url and HttpFeed(url, json.loads(os.environ.get(FEED_HEADERS_VARIABLE, "{}")))
+        options["limits"] = FeedLimits(**{limit.name: options.pop(limit.name) for limit in fields(FeedLimits)})
     if "source_dir" in options:
         options["options"] = StreamOptions(options.pop("source_dir"), options.pop("interval"))
     return options
@@ -103,7 +95,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind, *other_kinds = get_args(parameter.annotation) or [parameter.annotation]
     match parameter.name:
         case "destination":
-            command.add_argument("--publish", choices=publishing.PUBLISH_MODES, default="local")
+            command.add_argument("--publish", choices=PUBLISH_MODES, default="local")
             command.add_argument("--publish-root", help="folder or URI to publish under")
             if other_kinds:
                 command.add_argument("--no-reports", action="store_true")
@@ -113,6 +105,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
                 required=parameter.default is parameter.empty,
                 help=f"headers come from {FEED_HEADERS_VARIABLE}",
             )
+            for limit in fields(FeedLimits):
+                _add_value(command, limit.name, limit.type, limit.default)
         case "options":
             command.add_argument("--source-dir", help="folder in which new Parquet files arrive")
             command.add_argument("--interval", help="keep running, with an increment every so often, as in '1 minute'")
@@ -123,9 +117,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case _ if kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         case _ if kind in _PARSERS:
-            command.add_argument(
-                flag, type=_PARSERS[kind], default=_live_default(parameter), help="default: %(default)s"
-            )
+            _add_value(command, parameter.name, kind, _live_default(parameter))
+
+
+def _add_value(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    hint = None if default is None else "default: %(default)s"
+    command.add_argument("--" + name.replace("_", "-"), type=_PARSERS[kind], default=default, help=hint)
 
 
 def _live_default(parameter: inspect.Parameter) -> object:

@@ -43,7 +43,7 @@ def scheduler_service(
     start: datetime = defaults.AS_OF,
     passes: int | None = 1,
     transport: Transport | None = None,
-    feed_limits: FeedLimits = DEFAULT_LIMITS,
+    limits: FeedLimits = DEFAULT_LIMITS,
     catch_up: bool = True,
     lookback_years: int = defaults.LOOKBACK_YEARS,
     close_delay_minutes: int = defaults.CLOSE_DELAY_MINUTES,
@@ -68,7 +68,7 @@ def scheduler_service(
     def run_pass(now: datetime, with_catch_up: bool) -> None:
         if transport is not None:
             backlog_years = lookback_years if with_catch_up else 0
-            fetch_order_pages(spark, data_dir, transport, now, backlog_years, limits=feed_limits, **timing, **scope)
+            fetch_order_pages(spark, data_dir, transport, now, backlog_years, limits=limits, **timing, **scope)
         if with_catch_up:
             startup_catch_up(spark, data_dir, now, lookback_years, destination=destination, **scope)
         scheduler_tick(spark, data_dir, now, destination=destination, **timing, **scope)

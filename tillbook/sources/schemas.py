@@ -26,6 +26,10 @@ class Partitioning:
 BY_DAY = Partitioning("business_date", "business_date")
 
 
+def by_day_of(time_column: str) -> Partitioning:
+    return Partitioning("day", f"CAST({time_column} AS DATE)")
+
+
 def by_month(column: str = "business_date") -> Partitioning:
     return Partitioning("month", f"trunc(CAST({column} AS DATE), 'month')")
 
@@ -98,7 +102,7 @@ ORDER_WEBHOOKS = Table(
     """delivery_id BIGINT NOT NULL, webhook_id STRING, merchant_id BIGINT, event_type STRING,
     occurred_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ NOT NULL, payload STRING""",
     key=("delivery_id",),
-    partitioning=Partitioning("received_date", "CAST(received_at AS DATE)"),
+    partitioning=by_day_of("received_at"),
     is_input=True,
 )
 

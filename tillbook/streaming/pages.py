@@ -33,6 +33,7 @@ from tillbook.sources.schemas import (
     QUARANTINE,
     RAW_PAGES,
     Table,
+    by_day_of,
     by_month,
 )
 from tillbook.sources.warehouse import Append, InsertNew, Upsert, Warehouse
@@ -56,6 +57,7 @@ COPY_LOG = Table(
         updated_at TIMESTAMP_NTZ>>,
     is_accepted BOOLEAN""",
     key=tuple(_COPY),
+    partitioning=by_day_of("landed_at"),
 )
 
 _TOTALS_DDL = ", ".join(f"{name} BIGINT" for name in REPORT_TOTALS)
