@@ -3,6 +3,7 @@
 import inspect
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -76,3 +77,8 @@ def test_from_an_empty_folder_to_a_calendar(spark, tmp_path, warehouse_dir, monk
     )
     (window,) = rows_of(spark.read.parquet(str(tmp_path / "out")))
     assert (str(window["start_local"]), str(window["end_local"])) == ("2025-05-01 18:00:00", "2025-05-02 03:00:00")
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

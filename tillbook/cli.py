@@ -33,21 +33,25 @@ _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes a session and a data folder, by name."""
+    """Every function that takes a session and a data folder and returns a DataFrame, by name."""
     modules = [
         import_module(f"{package.__name__}.{found.name}")
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__)
     ]
     return {
-        name: job
+        name: function
         for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("save_to")
