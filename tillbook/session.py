@@ -19,6 +19,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A load compiles more classes than the default cache holds, and the next load needs the same.
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # Page bodies can exceed 100 kB, and the reader holds a whole batch of them.
+            "spark.sql.parquet.columnarReaderBatchSize": "1024",
             **(settings or {}),
         }
     )

@@ -191,15 +191,15 @@ class Warehouse:
         table, rows, layout = change.table, change.rows.to(change.table.schema), self._layout(change.table)
         if isinstance(change, Overwrite):
             return _Layout(self._write(table, rows, keep_schema=True))
-        staying, rewritten = self.read(table), layout.crowded_partitions()
         if isinstance(change, InsertNew):
             rows = self.unseen(table, rows)
+        keys, rewritten = None, layout.crowded_partitions()
         if isinstance(change, Upsert):
             keys = rows.select(*table.key) if change.keys is None else change.keys
-            staying = staying.join(keys, keys.columns, "left_anti")
             rewritten |= self._partitions_holding(table, keys)
         if rewritten:
-            rows = rows.unionByName(staying.where(table.partitioning.among(rewritten)))
+            held = self.read(table).where(table.partitioning.among(rewritten))
+            rows = rows.unionByName(held if keys is None else held.join(keys, keys.columns, "left_anti"))
             layout = layout.without(rewritten)
         return replace(layout, folders=layout.folders + self._write(table, rows))
 
