@@ -8,8 +8,8 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.model import group, parsed
 from tests.support.tables import write_tables
 from tillbook.plans import setup
-from tillbook.sources.schemas import CORE_TABLES, MERCHANTS, ORDER_PAGES, ORDERS, REJECTED_CONFIGS
-from tillbook.sources.warehouse import Warehouse, read_table
+from tillbook.sources.schemas import CORE_TABLES, MERCHANTS, ORDER_LINES, ORDER_PAGES, ORDERS, REJECTED_CONFIGS
+from tillbook.sources.warehouse import Upsert, Warehouse, read_table
 
 
 def test_init_brings_in_every_row_once(spark, data_dir, model, warehouse_dir):
@@ -33,6 +33,14 @@ def test_init_brings_in_every_row_once(spark, data_dir, model, warehouse_dir):
         assert_same_rows(read_table(spark, warehouse_dir, table), rows)
 
 
+def test_init_brings_back_no_row_that_a_load_removed(spark, tmp_path, warehouse_dir):
+    data_dir = write_tables(tmp_path / "data", pos_order_lines=[{"line_id": 1}])
+    setup.store_init(spark, data_dir, warehouse_dir)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    warehouse.commit(Upsert(ORDER_LINES, warehouse.empty(ORDER_LINES), warehouse.read(ORDER_LINES).select("order_id")))
+    assert setup.store_init(spark, data_dir, warehouse_dir).isEmpty()
+
+
 def test_init_without_data_creates_empty_tables(spark, tmp_path, warehouse_dir):
     assert setup.store_init(spark, str(tmp_path), warehouse_dir).isEmpty()
     for table in CORE_TABLES:

@@ -38,14 +38,14 @@ def raw_page_append(
     """Append the pages of a landing folder, untouched, to the raw table or with a reason to the rejects.
 
     Without ``landing_dir`` the table of landed pages is first written to one. Pages that are already kept
-    are passed over. Returns what both tables hold per merchant and date.
+    or archived are passed over. Returns what both tables hold per merchant and date.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
     if landing_dir is None:
         landing_dir = shared_folder(spark).make_temporary_child()
         land_pages(warehouse.read(ORDER_PAGES), landing_dir)
     reason = F.when(F.col("http_status") != 200, "HTTP_ERROR").when(~F.col("is_good"), "BAD_BODY")
-    landed = with_body(distinct_pages(read_landed_pages(spark, landing_dir)))
+    landed = with_body(distinct_pages(warehouse.unseen(ARCHIVED_PAGES, read_landed_pages(spark, landing_dir))))
     pages = materialize(landed.withColumn("reason", reason).drop("body"))
     warehouse = warehouse.commit(
         InsertNew(RAW_PAGES, pages.where("is_good")), InsertNew(REJECTED_PAGES, pages.where("NOT is_good"))

@@ -21,7 +21,7 @@ from tillbook.sources.schemas import (
     SIDE_TABLES,
     Table,
 )
-from tillbook.sources.warehouse import Append, Change, InsertNew, Overwrite, Warehouse
+from tillbook.sources.warehouse import Append, InsertNew, Overwrite, Warehouse
 
 
 class InvalidTable(ValueError):
@@ -29,28 +29,29 @@ class InvalidTable(ValueError):
 
 
 def store_init(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Create the seven core tables and bring in the rows of the Parquet tables in ``data_dir``.
+    """Create the seven core tables and bring in the rows that ``data_dir`` has for them.
 
-    Tables that exist are kept and gain only rows with new keys; one that ``data_dir`` lacks starts empty.
-    Nothing is written unless all rows pass validation. Returns what each table holds per month.
+    Tables that exist are kept as they are; one that ``data_dir`` lacks starts empty. Nothing is written unless
+    all rows pass validation. Returns what each table holds per month.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
-    source = Folder(spark, data_dir)
-
-    def prepare(table: Table) -> Change:
-        name = f"{table.name}.parquet"
-        rows = spark.read.parquet(f"{source.uri}/{name}") if source.has(name) else warehouse.empty(table)
-        check_types(table, rows)
-        if table is ORDER_PAGES:
-            rows = distinct_pages(rows)
+    seed = Folder(spark, warehouse.seed_dir)
+
+    def is_given(table: Table) -> bool:
+        return warehouse.seed_version > 0 or seed.has(f"{table.name}.parquet")
+
+    def creation(table: Table) -> Overwrite:
+        if not is_given(table):
+            return Overwrite(table, warehouse.empty(table))
+        if not warehouse.seed_version:
+            check_types(table, spark.read.parquet(f"{seed.uri}/{table.name}.parquet"))
+        rows = distinct_pages(warehouse.read(table)) if table is ORDER_PAGES else warehouse.read(table)
         check_values(table, rows)
-        return Overwrite(table, rows) if warehouse.is_unwritten(table) else InsertNew(table, rows)
+        return Overwrite(table, rows)
 
-    absent = [
-        table for table in SIDE_TABLES if warehouse.is_unwritten(table) and not source.has(f"{table.name}.parquet")
-    ]
-    changes = map_concurrently(spark, prepare, CORE_TABLES)
-    warehouse = warehouse.commit(*changes, *(Overwrite(table, warehouse.empty(table)) for table in absent))
+    # Side tables are read where they lie, so they need creating only if there is none.
+    needed = [*CORE_TABLES, *(table for table in SIDE_TABLES if not is_given(table))]
+    warehouse = warehouse.commit(*map_concurrently(spark, creation, filter(warehouse.uses_seed, needed)))
 
     def members(table: Table) -> DataFrame:
         period = month_label(F.col("business_date")) if "business_date" in table.columns else F.lit("all")

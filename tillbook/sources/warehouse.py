@@ -128,8 +128,8 @@ class Warehouse:
         """A table without rows, in a form that lets Spark drop it from a plan."""
         return self.spark.createDataFrame([], table.schema).limit(0)
 
-    def is_unwritten(self, table: Table) -> bool:
-        return table.name not in self.layouts
+    def uses_seed(self, table: Table) -> bool:
+        return self._layout(table).uses_seed
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key isn't in the table."""
