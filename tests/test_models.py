@@ -135,9 +135,8 @@ def test_long_chains_and_hubs_are_linked(spark):
     chain = [f"c{number}" for number in random.Random(1).sample(range(300), 300)]
     pairs = {(order_id, f"p{place + step}") for place, order_id in enumerate(chain) for step in (0, 1)}
     pairs |= {(f"h{number}", "hub") for number in range(500)} | {("alone", "own")}
-    assert_same_rows(
-        linkage.linked_groups(spark.createDataFrame(list(pairs), ["order_id", "payment_id"])), linked(pairs)
-    )
+    listed = spark.createDataFrame(list(pairs), ["order_id", "payment_id"])
+    assert_same_rows(linkage.linked_groups(listed, listed.limit(0)), linked(pairs))
 
 
 def test_forecasts_cover_recent_merchants_and_items(spark, data_dir, model):

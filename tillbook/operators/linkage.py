@@ -8,33 +8,30 @@ chain's length. Each step is a minimum and a join, so the neighbours of a hub ar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.copies import copy_payments
 from tillbook.operators.totals import add_up
 from tillbook.sources.folders import materialize
 
 
-def payment_holders(copies: DataFrame, payments: DataFrame) -> DataFrame:
-    """Every order and payment id that the store or some copy pairs."""
-    pair = ["order_id", "payment_id"]
-    return payments.select(*pair).unionByName(copy_payments(copies).select(*pair)).distinct()
-
+def linked_groups(listed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The orders in groups of two or more, each group named after its smallest order id.
 
-def linked_groups(holders: DataFrame) -> DataFrame:
-    """The orders in groups of two or more, each group named after its smallest order id."""
-    holders = materialize(holders)
-    smallest = holders.groupBy("payment_id").agg(F.min("order_id").alias("parent"))
+    An order holds the payments that are ``listed`` for it or ``stored`` under it. The store has each payment
+    once, so only listed payments can link orders, and the rest of the store stays out of the search.
+    """
+    pair = ["order_id", "payment_id"]
+    listed, stored = materialize(listed.select(*pair).distinct()), stored.select(*pair)
+    contested = listed.unionByName(stored.join(listed.select("payment_id").distinct(), "payment_id", "left_semi"))
     links = (
-        holders.join(smallest, "payment_id")
+        contested.join(contested.groupBy("payment_id").agg(F.min("order_id").alias("parent")), "payment_id")
         .where(F.col("order_id") != F.col("parent"))
         .select(F.col("order_id").alias("node"), "parent")
     )
     members = connected_components(links).toDF("order_id", "group_id")
-    # A payment is counted through its smallest holder, which lies in the same group as all its others.
-    paid = members.join(smallest.withColumnRenamed("parent", "order_id"), "order_id")
+    payments = listed.unionByName(stored).join(members, "order_id").select("group_id", "payment_id").distinct()
     sizes = add_up(
         ["group_id"],
         members.select("group_id", F.lit(1).alias("group_orders")),
-        paid.select("group_id", F.lit(1).alias("group_payments")),
+        payments.select("group_id", F.lit(1).alias("group_payments")),
     )
     return members.join(sizes, "group_id").select("order_id", "group_id", "group_orders", "group_payments")
 

@@ -137,11 +137,12 @@ def with_surges(hours: DataFrame, factor: int = SURGE_FACTOR) -> DataFrame:
 def missed_orders(notices: DataFrame, copies: DataFrame, orders: DataFrame, merchants: DataFrame) -> DataFrame:
     """Orders of usable notices that are neither stored nor among the copies, and the date to fetch again."""
     shown = ["merchant_id", "order_time", "order_state", "total_amount"]
-    known = orders.select("order_id").unionByName(copies.select("order_id")).distinct()
+    announced = notices.select("order_id").distinct()
+    known = orders.select("order_id").union(copies.select("order_id")).join(announced, "order_id", "left_semi")
     missed = (
         notices.groupBy("order_id")
         .agg(latest(shown, RECEIPT).alias("last"), F.count("*").alias("notices_count"))
-        .join(known, "order_id", "left_anti")
+        .join(known.distinct(), "order_id", "left_anti")
         .select("order_id", "last.*", "notices_count")
     )
     return with_hours(missed, merchants).select(

@@ -155,5 +155,6 @@ def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def webhook_missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders known only from webhooks, with the business date whose pages should be fetched again."""
     warehouse = Warehouse.open(spark, data_dir)
-    notices = webhooks.usable_notices(webhooks.read_notices(webhooks.first_deliveries(warehouse.read(ORDER_WEBHOOKS))))
+    deliveries = webhooks.first_deliveries(warehouse.read(ORDER_WEBHOOKS))
+    notices = materialize(webhooks.usable_notices(webhooks.read_notices(deliveries)))
     return webhooks.missed_orders(notices, _usable_copies(warehouse), warehouse.read(ORDERS), warehouse.read(MERCHANTS))

@@ -87,7 +87,8 @@ def upsert_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     copies = materialize(usable(_checked_copies(warehouse)).select(*_VERSION, "payments"))
     change = payment_change(accepted_copies(copies, warehouse.read(ORDERS)))
     stored = warehouse.read(PAYMENTS).select("payment_id", F.lit(True).alias("was_stored"))
-    written = change.keys.join(stored, "payment_id", "left").fillna({"was_stored": False})
+    updated = stored.join(change.keys, "payment_id", "left_semi")
+    written = change.keys.join(updated, "payment_id", "left").fillna({"was_stored": False})
     merged = warehouse.commit(change).read(PAYMENTS)
     return merged.join(written, "payment_id", "left").select(*PAYMENTS.columns, _change_type())
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import defaults
 from tillbook.operators import baselines, baskets, cancellation, categories, forecasts, linkage, sketches
-from tillbook.operators.copies import usable_copies
+from tillbook.operators.copies import copy_payments, usable_copies
 from tillbook.sources.folders import materialize
 from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDER_PAGES, ORDERS, PAYMENTS
 from tillbook.sources.warehouse import read_table, read_tables
@@ -41,7 +41,7 @@ def clipped_order_value_baseline(spark: SparkSession, data_dir: str) -> DataFram
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders chained by payments that moved between them, so a merged bill can be reconciled as a whole."""
     pages, merchants, payments = read_tables(spark, data_dir, ORDER_PAGES, MERCHANTS, PAYMENTS)
-    return linkage.linked_groups(linkage.payment_holders(usable_copies(pages, merchants), payments))
+    return linkage.linked_groups(copy_payments(usable_copies(pages, merchants)), payments)
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str, cutoff: date = defaults.FORECAST_CUTOFF) -> DataFrame:

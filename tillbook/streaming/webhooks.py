@@ -162,9 +162,10 @@ def _run_on_notices(
     def stage(increment: Increment) -> Warehouse:
         warehouse, held = increment.warehouse, increment.warehouse.read(table)
         receipt, held_receipt = F.struct(*RECEIPT), F.col("held_receipt")
+        repeated = held.join(increment.rows.select("webhook_id").distinct(), "webhook_id", "left_semi")
         earlier = (
             first_deliveries(increment.rows)
-            .join(held.select("webhook_id", receipt.alias("held_receipt")), "webhook_id", "left")
+            .join(repeated.select("webhook_id", receipt.alias("held_receipt")), "webhook_id", "left")
             .where(held_receipt.isNull() | (receipt < held_receipt))
         )
         update = NoticeUpdate(held, materialize(read_notices(earlier)))
