@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillbook.cli import jobs
-from tillbook.operators import sales
+from tillbook.operators import period_reports, sales
 from tillbook.plans import alerts, feed, ledger, reports
 from tillbook.session import apply_job_settings
 
@@ -36,7 +36,9 @@ def test_no_forced_broadcast_cross_join_or_python(spark, samples, plan_of, name)
 
 def test_scans_read_only_the_columns_needed(spark, samples, plan_of):
     plan = plan_of(reports.period_item_summary(spark, str(samples / "sf0.001")))
-    assert sorted(schema.count(":") for schema in re.findall("ReadSchema: struct<(.*)>", plan)) == [4, 6]
+    read = {name for schema in re.findall("ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
+    of_orders = {"order_id", "merchant_id", "business_date", "order_state"}
+    assert read == of_orders | {"item_title", "item_code", "category_title", "quantity", "line_total_amount"}
 
 
 @pytest.mark.parametrize("job", [feed.page_chain_audit, feed.transaction_probe, feed.business_date_attribution])
@@ -45,7 +47,8 @@ def test_light_feed_jobs_shuffle_no_bodies(spark, samples, plan_of, job):
     assert shuffled and not any("body" in columns for columns in shuffled)
 
 
-def test_a_dominant_merchant_is_split_over_tasks(spark, plan_of, session_settings):
+@pytest.fixture
+def small_skew_limits(spark, session_settings):
     apply_job_settings(spark)
     session_settings(
         {
@@ -54,6 +57,25 @@ def test_a_dominant_merchant_is_split_over_tasks(spark, plan_of, session_setting
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50KB",
         }
     )
+
+
+def test_a_dominant_order_is_split_over_tasks(spark, plan_of, small_skew_limits):
+    orders = spark.range(6000).selectExpr(
+        "string(id) AS order_id", "1 AS merchant_id", "DATE '2025-03-31' AS business_date", "'PAID' AS order_state"
+    )
+    lines = spark.range(0, 150_000, 1, 8).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 5000)) AS order_id",
+        *(f"'Tea' AS {name}" for name in period_reports.SUMMARY_ITEM),
+        "1 AS quantity",
+        "id AS line_total_amount",
+    )
+    result = period_reports.item_summary(orders, lines).where("period_type = 'yearly'")
+    counts = {row.item_title: (row.orders_count, row.quantity_sold) for row in result.collect()}
+    assert counts == {"Tea": (5000, 150_000), None: (1000, 0)}
+    assert "skew=true" in plan_of(result)
+
+
+def test_a_dominant_merchant_is_split_over_tasks(spark, plan_of, small_skew_limits):
     orders = spark.range(0, 150_000, 1, 8).selectExpr(
         "if(id % 3 = 0, 0, id % 5000) AS merchant_id",
         "DATE '2025-03-31' AS business_date",
