@@ -37,8 +37,16 @@ class FileTree:
             self._files, self._root = fs.FileSystem.from_uri(address.geturl())
         self._has_folders = self._files.type_name in ("local", "hdfs")
 
+    def names(self, folder: str) -> list[str]:
+        """The visible entries of a folder, sorted; none if it doesn't exist."""
+        entries = self._files.get_file_info(fs.FileSelector(f"{self._root}/{folder}", allow_not_found=True))
+        return sorted(entry.base_name for entry in entries if not entry.base_name.startswith((".", "_")))
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self._files.open_input_file(f"{self._root}/{path}")
+
     def read(self, path: str, offset: int, length: int) -> Iterator[bytes]:
-        with self._files.open_input_file(f"{self._root}/{path}") as source:
+        with self.open(path) as source:
             if source.size() < offset + length:
                 raise OSError(f"{path} is shorter than expected")
             for start in range(offset, offset + length, _COPY_BYTES):
