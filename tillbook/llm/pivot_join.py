@@ -35,7 +35,7 @@ def find_links(members: DataFrame, radius: Fraction, task_shingles: int) -> Data
     members, found = members.withColumn("guest", F.lit(0).cast("long")), []
     for level in range(voronoi.MAX_LEVELS):
         members = materialize(members.select(*_MEMBER))
-        weights = members.groupBy("region").agg(F.sum(_weight()).alias("weight"))
+        weights = members.groupBy("region").agg(F.sum(_weight()).alias("weight"), F.count("*").alias("sets"))
         large = materialize(weights.where(F.col("weight") > task_shingles))
         if large.isEmpty():
             found.append(_join_in_tasks(members, radius))
@@ -74,8 +74,9 @@ def _join_in_tasks(members: DataFrame, radius: Fraction) -> DataFrame:
 def _place(members: DataFrame, level: int, radius: Fraction, task_shingles: int) -> DataFrame:
     """Measure the members of large regions against a sample, which is sent once to each task-sized slice."""
     draw, slices = F.xxhash64("node", F.lit(level)), F.ceil(F.col("weight") / task_shingles)
+    sample_size = F.least(F.lit(voronoi.PIVOT_SAMPLE), F.ceil(F.col("sets") / slices))
     sample = (
-        members.groupBy("region", "weight", F.pmod(draw, F.lit(voronoi.PIVOT_SAMPLE)).alias("turn"))
+        members.groupBy("region", "weight", F.pmod(draw, sample_size).alias("turn"))
         .agg(F.min_by(F.struct("size", "shingles"), draw).alias("set"))
         .select("region", "turn", "set.*", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
         .toDF("sampled_region", "turn", "size", "shingles", "sampled_slice")

@@ -14,7 +14,7 @@ import numpy as np
 
 from tillbook.llm.shingles import ShingleSets
 
-PIVOT_SAMPLE = 16
+PIVOT_SAMPLE = 64
 
 # A split is worth making if it leaves at most this share of the pairs to compare.
 WORTHWHILE = 0.75
@@ -48,7 +48,7 @@ def join_region(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The members of each leaf of the recursion, in ascending order, and the matrix of the links judged there."""
     if len(sets) > _LEAF_SETS and level < 2 * MAX_LEVELS:
-        sample = np.random.default_rng(level).choice(len(sets), PIVOT_SAMPLE, replace=False)
+        sample = np.random.default_rng(level).choice(len(sets), min(PIVOT_SAMPLE, len(sets) // 4), replace=False)
         home, inside = assign_regions(sets, choose_pivots(sets.take(sample), radius), radius)
         if (inside.sum(axis=0) ** 2).sum() <= WORTHWHILE * len(sets) ** 2:
             for region, members in enumerate(map(np.flatnonzero, inside.T)):
