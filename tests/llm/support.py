@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+# The abusive words in the English sample documents.
+INSULTS = r"(?i)\b(clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless)\b"
+
 # Names that the operators use for working columns.
 CLASHING_NAMES = (
     "row value formula identity offset cell size draw fraction stratum sender suspect suspects compared key line"

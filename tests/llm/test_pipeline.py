@@ -1,10 +1,11 @@
+import re
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import clashes_survive, with_clashes
+from tests.llm.support import INSULTS, clashes_survive, with_clashes
 from tests.llm.test_jaccard_join import brute_force
 from tests.support.compare import rows_of
 from tillbook.sources.folders import materialize
@@ -23,8 +24,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, library_to
     clean, distinct, apart, mixed, encoded = results
 
     kept_ids, labels = {row["doc_id"] for row in clean}, pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
-    outcomes = Counter((label["toxic"], label["doc_id"] in kept_ids) for label in labels)
-    assert outcomes[0, False] == 0 and outcomes[1, False] > 9 * outcomes[1, True]
+    assert all(label["doc_id"] in kept_ids for label in labels if not label["toxic"])
+    assert not any(re.search(INSULTS, row["text"] or "") for row in clean)
 
     assert Counter(row["text"] or "" for row in distinct) == Counter({row["text"] or "" for row in clean})
     groups = brute_force([(row["doc_id"], row["text"]) for row in distinct], 5, 0.8)

@@ -13,6 +13,7 @@ import numpy as np
 MIN_EVIDENCE = 4.5
 
 _PENALTY = 1.0
+_MEASURE_SCALE = 10.0
 _NEWTON_STEPS = 25
 _GRADIENT_STEPS = 30
 
@@ -33,6 +34,12 @@ class Features:
     def with_measure(self, values: np.ndarray) -> "Features":
         return replace(self, measures=np.column_stack([self.measures, values]))
 
+    def with_thinned_copies(self) -> "Features":
+        """All texts, and then each again with a random half of its terms left out."""
+        kept = np.random.default_rng(0).random(len(self.rows)) < 0.5
+        rows = np.append(self.rows, self.rows[kept] + len(self.measures))
+        return Features(rows, np.append(self.terms, self.terms[kept]), self.term_count, np.tile(self.measures, (2, 1)))
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Weights are those of the terms, then those of the measures, then the intercept."""
         of_terms = np.bincount(self.rows, weights[self.terms], len(self.measures))
@@ -82,7 +89,9 @@ def _fit_logistic(features: Features, label: np.ndarray) -> np.ndarray:
     size = features.term_count + features.measures.shape[1] + 1
     if not label.any() or label.all():
         return np.append(np.zeros(size - 1), np.inf if label.any() else -np.inf)
-    scale = np.append(_term_scales(features, label), np.full(size - features.term_count, 10.0))
+    scale = np.append(_term_scales(features, label), np.full(size - features.term_count, _MEASURE_SCALE))
+    # Telling terms come in bunches. Dropout keeps each of them telling when it comes alone.
+    features, label = features.with_thinned_copies(), np.tile(label, 2)
 
     def loss(point: np.ndarray) -> float:
         scores = features.scores(point * scale)

@@ -137,7 +137,9 @@ def _features(texts: pa.Array, vocabulary: pa.StringArray | None) -> tuple[Featu
     term_counts, held = list_parts(by_token.take(distinct))
 
     variety = np.bincount(rows, minlength=len(texts)) / np.maximum(token_counts, 1)
-    measures = np.column_stack([np.log1p(token_counts) / 10, variety, *_byte_shares(texts)])
+    # Brevity levels off, unlike length, so no text is so long that it outweighs its terms.
+    brevity = 1 / np.sqrt(1 + token_counts)
+    measures = np.column_stack([brevity, variety, *_byte_shares(texts)])
     return Features(*_distinct_pairs(np.repeat(rows, term_counts), held), len(vocabulary), measures), vocabulary
 
 
