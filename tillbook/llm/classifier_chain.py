@@ -12,8 +12,10 @@ import numpy as np
 # A term counts for a category if it occurs in it so many standard deviations more often than chance has it.
 MIN_EVIDENCE = 4.5
 
-_PENALTY = 1.0
-_MEASURE_SCALE = 10.0
+# Each weight has a normal prior; these are the standard deviations of those that belong to no term.
+_MEASURE_SCALE = 2.0
+_INTERCEPT_SCALE = 10.0
+
 _NEWTON_STEPS = 25
 _GRADIENT_STEPS = 30
 
@@ -89,23 +91,24 @@ def _fit_logistic(features: Features, label: np.ndarray) -> np.ndarray:
     size = features.term_count + features.measures.shape[1] + 1
     if not label.any() or label.all():
         return np.append(np.zeros(size - 1), np.inf if label.any() else -np.inf)
-    scale = np.append(_term_scales(features, label), np.full(size - features.term_count, _MEASURE_SCALE))
+    other_scales = [_MEASURE_SCALE] * features.measures.shape[1] + [_INTERCEPT_SCALE]
+    scale = np.append(_term_scales(features, label), other_scales)
     # Telling terms come in bunches. Dropout keeps each of them telling when it comes alone.
     features, label = features.with_thinned_copies(), np.tile(label, 2)
 
     def loss(point: np.ndarray) -> float:
         scores = features.scores(point * scale)
-        return np.logaddexp(0, scores).sum() - scores @ label + _PENALTY * (point @ point) / 2
+        return np.logaddexp(0, scores).sum() - scores @ label + point @ point / 2
 
     point = np.zeros(size)
     for _ in range(_NEWTON_STEPS):
         fitted = _sigmoid(features.scores(point * scale))
-        gradient = features.totals(fitted - label) * scale + _PENALTY * point
+        gradient = features.totals(fitted - label) * scale + point
         if np.abs(gradient).max() < 1e-2:
             break
 
         def curvature(direction: np.ndarray, variance: np.ndarray = fitted * (1 - fitted)) -> np.ndarray:
-            return features.totals(variance * features.scores(direction * scale)) * scale + _PENALTY * direction
+            return features.totals(variance * features.scores(direction * scale)) * scale + direction
 
         step, before = _conjugate_gradients(curvature, gradient), loss(point)
         while loss(point - step) > before:
