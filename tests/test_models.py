@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.model import completed, dates_from, group
+from tests.support.tables import write_tables
 from tillbook import defaults
 from tillbook.operators import baselines, cancellation, categories, forecasts, linkage
 from tillbook.plans import models
@@ -244,3 +245,19 @@ def test_categories_of_new_items_are_mostly_right(spark, samples):
     rows = rows_of(models.unknown_category_fill(spark, str(samples / "sf0.1")).dropna(subset="known_category"))
     assert len(rows) >= 1000
     assert statistics.fmean(row["known_category"] == row["predicted_category"] for row in rows) >= 0.8
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [(models.daily_sales_forecast, "forecast_sales"), (models.item_demand_forecast, "forecast_quantity")],
+)
+def test_orders_over_a_year_old_reach_the_forecasts(spark, tmp_path, job, column):
+    def forecast(ages: list[int]) -> float:
+        days = [{"order_id": str(age), "business_date": CUTOFF - timedelta(age)} for age in ages]
+        orders = [day | {"total_amount": 1000 if age < 400 else 10} for day, age in zip(days, ages)]
+        lines = [day | {"item_title": "Tea", "quantity": 5} for day in days]
+        data_dir = write_tables(tmp_path / str(len(ages)), pos_orders=orders, pos_order_lines=lines)
+        return sum(row[column] for row in rows_of(job(spark, data_dir)))
+
+    # Against a long quiet past, the last three days are a spike, and the item is no novelty.
+    assert forecast([0, 1, 2, *range(400, 420)]) < forecast([0, 1, 2]) / 2

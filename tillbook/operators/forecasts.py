@@ -16,7 +16,6 @@ from tillbook.operators.sales import sold_lines
 
 HORIZON_DAYS = 7
 RECENT_DAYS = 28
-HISTORY_DAYS = 182
 
 _LEVEL_HALF_LIFE_DAYS = 21
 _WEEKDAY_PRIOR_DAYS = 4
@@ -30,8 +29,8 @@ def _age(cutoff: date) -> Column:
 
 
 def _in_reach(cutoff: date) -> Column:
-    day = F.lit(cutoff)
-    return F.col("business_date").between(F.date_sub(day, HISTORY_DAYS), F.date_add(day, HORIZON_DAYS))
+    """All history, and the forecast week to compare with."""
+    return F.col("business_date") <= F.date_add(F.lit(cutoff), HORIZON_DAYS)
 
 
 def _recency(cutoff: date) -> Column:
