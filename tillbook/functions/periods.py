@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -104,3 +104,14 @@ class DateSpan:
     def cut(self, rows: DataFrame) -> DataFrame:
         """The rows whose business date lies in the span."""
         return rows.where(F.col("business_date").between(self.first, self.last))
+
+
+def in_some_period(periods: DataFrame, days_before: int = 0) -> Column:
+    """A literal filter for the business dates in any of the periods, or up to so many days before one.
+
+    The calendar bounds the list. Unlike a span, it isn't widened by one merchant that lags far behind.
+    """
+    bounds = periods.select(F.date_sub("period_start", days_before), period_last_day()).distinct().collect()
+    dates = {first + timedelta(days) for first, last in bounds for days in range((last - first).days + 1)}
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(dates))
+    return F.expr(f"business_date IN ({listed})") if dates else F.lit(False)

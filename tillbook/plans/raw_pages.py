@@ -74,7 +74,7 @@ def raw_page_retention(
     """Move raw pages that landed before the retention time to the archive; returns both tiers by month.
 
     Landed pages that neither table has yet go straight to their tier. Both tables change in one commit, so
-    a page is never in both or in neither.
+    a page is never in both or in neither. ``superseded_folders`` then lists the raw files that can be removed.
     """
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
     is_expired = F.col("landed_at") < moment(now) - F.make_ym_interval(F.lit(retention_years))

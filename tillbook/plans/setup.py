@@ -28,6 +28,16 @@ class InvalidTable(ValueError):
     """Rows don't fit the declaration of the table they are meant for."""
 
 
+def superseded_folders(spark: SparkSession, data_dir: str, keep_versions: int = 1) -> DataFrame:
+    """List the folders of a warehouse that hold only replaced or archived rows, for the storage's owner to remove.
+
+    Jobs never delete what an earlier run wrote. A warehouse that was seeded from this one reads the version that
+    it started from, so ``keep_versions`` must reach back to that.
+    """
+    folders = Warehouse.open(spark, data_dir).superseded_folders(keep_versions)
+    return spark.createDataFrame(folders, "table_name STRING, folder STRING")
+
+
 def store_init(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Create the seven core tables and bring in the rows that ``data_dir`` has for them.
 

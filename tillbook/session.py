@@ -53,6 +53,11 @@ def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
         return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of a handful of different actions that run at once."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
 def shared_step[R](action: Callable[[], R]) -> Callable[[], R]:
     """An action that several concurrent ones need: the first to ask runs it, and the others wait for its result."""
     lock, remembered = Lock(), cache(action)

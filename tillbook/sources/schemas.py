@@ -191,6 +191,17 @@ REJECTED_PAGES = Table(
     "rejected_pages", f"{ORDER_PAGES.ddl}, reason STRING", key=("page_id",), partitioning=by_month()
 )
 
+MERGED_PAGES = Table(
+    "merged_pages", "page_id BIGINT, landed_at TIMESTAMP_NTZ", key=("page_id",), partitioning=by_month("landed_at")
+)
+
+STRAY_LINES = Table(
+    "stray_lines",
+    "order_id STRING, business_date DATE",
+    key=("order_id", "business_date"),
+    partitioning=Partitioning("year", "year(business_date)"),
+)
+
 QUARANTINE = Table(
     "quarantine",
     """page_id BIGINT, order_pos INT, merchant_id BIGINT, order_id STRING, reason STRING, payload STRING,

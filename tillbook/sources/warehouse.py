@@ -12,6 +12,7 @@ rows are read where they lie until their partition is rewritten, so a first load
 the seed is never changed. One job at a time may write; a second one fails at its commit.
 """
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import apply_job_settings, map_concurrently
-from tillbook.sources.folders import Folder, output_folder
+from tillbook.sources.folders import Folder, materialize, output_folder
 from tillbook.sources.schemas import Table
 
 # A partition that has been appended to this often is merged into one folder by the next write.
@@ -48,11 +49,16 @@ class InsertNew:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Remove the held rows that match ``keys``, by default the keys of ``rows``, and add ``rows``."""
+    """Remove the held rows that match ``keys``, by default the keys of ``rows``, and add ``rows``.
+
+    ``places`` spares the scan for the partitions to rewrite. It has the key columns and the column that the table
+    is partitioned on, for at least every held row that matches; ``Warehouse.look_up`` gives such rows.
+    """
 
     table: Table
     rows: DataFrame
     keys: DataFrame | None = None
+    places: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -135,12 +141,46 @@ class Warehouse:
         """The rows whose key isn't in the table."""
         return rows.join(self.read(table).select(*table.key), list(table.key), "left_anti")
 
-    def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``. A first scan of just the key columns finds the partitions to read."""
-        if partitions := self._partitions_holding(table, keys):
-            return self.read(table).where(table.partitioning.among(partitions)).join(keys, keys.columns, "left_semi")
+    def look_up(self, table: Table, keys: DataFrame, *columns: str) -> DataFrame:
+        """The key columns and some ``columns``, by default all, of the rows that match ``keys``, in one scan."""
+        if self._layout(table) == _Layout():
+            return self.empty(table)
+        rows = self.read(table).select(*keys.columns, *columns) if columns else self.read(table)
+        return materialize(rows.join(keys.distinct(), keys.columns, "left_semi"))
+
+    def matching(self, table: Table, keys: DataFrame, places: DataFrame | None = None) -> DataFrame:
+        """The rows that match ``keys``, read from the partitions that ``places`` or a scan of the keys names."""
+        if partitions := self._partitions_holding(table, keys, places):
+            return self._scan(table, partitions).join(keys, keys.columns, "left_semi")
         return self.empty(table)
 
+    def stamp(self, *tables: Table) -> int:
+        """A number that changes whenever one of the tables does."""
+        layouts = json.dumps([asdict(self._layout(table)) for table in tables])
+        return int.from_bytes(hashlib.sha256(layouts.encode()).digest()[:7])
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[tuple[str, str]]:
+        """The table and URI of each partition folder that a commit named and that no kept version names.
+
+        The newest ``keep_versions`` are kept, and every version that a stream has as its baseline. Seed files
+        are never listed.
+        """
+        baselines = {version for note, version in self.notes.items() if note.endswith(".baseline")}
+        named, needed = set(), set()
+        for version in range(1, self.version + 1):
+            layouts = self.at_version(version).layouts
+            folders = {(name, folder) for name, layout in layouts.items() for folder in layout.folders}
+            named |= folders
+            if version in baselines or version > self.version - max(keep_versions, 1):
+                needed |= folders
+        root = Folder(self.spark, self.root)
+        paths = ((name, f"{name}/{folder}") for name, folder in sorted(named - needed))
+        return [(name, f"{self.root}/{path}") for name, path in paths if root.has(path)]
+
+    def noting(self, notes: dict[str, int]) -> "Warehouse":
+        """Stage notes, which the next commit keeps."""
+        return replace(self, notes=self.notes | notes)
+
     def stage(self, *changes: Change) -> "Warehouse":
         """Write changes, at most one per table. Only the returned object sees them until it is committed."""
         names = [change.table.name for change in changes]
@@ -171,15 +211,20 @@ class Warehouse:
     def _layout(self, table: Table) -> _Layout:
         return self.layouts.get(table.name, _Layout(uses_seed=table.is_input))
 
-    def _scan(self, table: Table) -> DataFrame:
+    def _scan(self, table: Table, partitions: set[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, in which case no other folder is even listed."""
         layout, parts = self._layout(table), []
-        if layout.folders:
+        if folders := [name for name in layout.folders if not partitions or _partition_of(name) in partitions]:
             base = f"{self.root}/{table.name}"
             reader = self.spark.read.schema(table.schema).option("basePath", base)
-            parts.append(reader.parquet(*(f"{base}/{folder}" for folder in layout.folders)).to(table.schema))
+            own = reader.parquet(*(f"{base}/{folder}" for folder in folders))
+            if partitions:
+                own = own.where(F.col(table.partitioning.name).cast("string").isin(*partitions))
+            parts.append(own.to(table.schema))
         if layout.uses_seed:
             seed = self._scan_seed(table)
-            parts.append(seed.where(~table.partitioning.among(layout.superseded)) if layout.superseded else seed)
+            seed = seed.where(~table.partitioning.among(layout.superseded)) if layout.superseded else seed
+            parts.append(seed.where(table.partitioning.among(partitions)) if partitions else seed)
         return reduce(DataFrame.unionByName, parts) if parts else self.empty(table)
 
     def _scan_seed(self, table: Table) -> DataFrame:
@@ -196,18 +241,18 @@ class Warehouse:
         keys, rewritten = None, layout.crowded_partitions()
         if isinstance(change, Upsert):
             keys = rows.select(*table.key) if change.keys is None else change.keys
-            rewritten |= self._partitions_holding(table, keys)
+            rewritten |= self._partitions_holding(table, keys, change.places)
         if rewritten:
-            held = self.read(table).where(table.partitioning.among(rewritten))
+            held = self._scan(table, rewritten)
             rows = rows.unionByName(held if keys is None else held.join(keys, keys.columns, "left_anti"))
             layout = layout.without(rewritten)
         return replace(layout, folders=layout.folders + self._write(table, rows))
 
-    def _partitions_holding(self, table: Table, keys: DataFrame) -> set[str]:
+    def _partitions_holding(self, table: Table, keys: DataFrame, places: DataFrame | None) -> set[str]:
         """Names of the partitions with a row that matches ``keys``; at most one per calendar day."""
         if self._layout(table) == _Layout():
             return set()
-        matched = self.read(table).join(keys, keys.columns, "left_semi")
+        matched = (self.read(table) if places is None else places).join(keys, keys.columns, "left_semi")
         return {row[0] for row in matched.select(table.partitioning.value().cast("string")).distinct().collect()}
 
     def _write(self, table: Table, rows: DataFrame, keep_schema: bool = False) -> list[str]:
