@@ -3,14 +3,18 @@
 import json
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.model import group
+from tests.support.tables import write_tables
 from tillbook.operators.masking import mask_pages
 from tillbook.operators.pages import audit_fetches
 from tillbook.plans import raw_pages
+from tillbook.plans.setup import superseded_folders
 from tillbook.sources import schemas
 from tillbook.sources.warehouse import Warehouse, read_table
 
@@ -56,15 +60,39 @@ def test_retention_moves_each_page_once(spark, data_dir, model, warehouse_dir):
         layouts.append(Warehouse.open(spark, warehouse_dir).layouts)
     assert layouts[0] == layouts[1]
 
+    superseded = {Path(row.folder.removeprefix("file:")) for row in superseded_folders(spark, warehouse_dir).collect()}
+    remaining = [path for path in Path(warehouse_dir).glob("raw_pages/*/*/*.parquet") if path.parent not in superseded]
+    assert superseded and all(folder.is_relative_to(warehouse_dir) for folder in superseded)
+    assert sorted(key for path in remaining for key in pq.ParquetFile(path).read()["page_id"].to_pylist()) == sorted(
+        page["page_id"] for page in model.pages if page["landed_at"] >= datetime(2025, 3, 20)
+    )
+
+
+def test_masking_reaches_everything_below_a_sensitive_key(spark, tmp_path):
+    # All numbers are made up for the test.
+    body = (
+        '{"cardNo": ["4111111111111111", 12345, null, [true, "a]b,c{d"]], "open": "12345678",'
+        ' "approvedNo": {"value": "12345678", "card_no": "987654", "more": {"cardNo": {}, "n": 1e10}}, "last": [55555]}'
+    )
+    data_dir = write_tables(tmp_path, order_pages=[{"response_body": body}])
+    (page,) = rows_of(raw_pages.raw_payload_masking(spark, data_dir))
+    assert json.loads(page["masked_body"]) == {
+        "cardNo": ["************1111", "*2345", None, [True, "***,c{d"]],
+        "open": "12345678",
+        "approvedNo": {"value": "****5678", "card_no": "**7654", "more": {"cardNo": {}, "n": "****"}},
+        "last": [55555],
+    }
+    assert (page["cards_masked"], page["approvals_masked"]) == (4, 2)
+
 
 def test_masking_hides_numbers_at_any_depth(spark, data_dir, model):
     kinds = {"cardNo": "cards", "card_no": "cards", "approvedNo": "approvals", "approved_no": "approvals"}
 
     def masked(value, tally: Counter, key=None):
         if isinstance(value, dict):
-            return {name: masked(inner, tally, name) for name, inner in value.items()}
+            return {name: masked(inner, tally, name if name in kinds else key) for name, inner in value.items()}
         if isinstance(value, list):
-            return [masked(inner, tally) for inner in value]
+            return [masked(inner, tally, key) for inner in value]
         if key in kinds and type(value) in (str, int, float):
             tally[kinds[key]] += 1
             text = str(value)

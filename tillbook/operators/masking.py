@@ -1,5 +1,8 @@
 """Masking card and approval numbers, in stored payments and inside raw JSON."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +26,22 @@ def mask_payments(payments: DataFrame) -> DataFrame:
 
 
 def mask_pages(pages: DataFrame) -> DataFrame:
-    """The pages whose body is a JSON object, with sensitive values masked at any depth and counted.
+    """The pages whose body is a JSON object, with every string or number below a sensitive key masked and counted.
 
-    The body is cut around each sensitive key and value and joined again with the values masked, so every
-    other byte stays as it was. In valid JSON a quote that no backslash precedes can't lie inside a string,
-    which is why a pattern finds exactly the real keys.
+    The body is cut around each such value and joined again with the values masked, so every other byte stays as
+    it was. In valid JSON a quote that no backslash precedes can't lie inside a string, which is why a pattern
+    finds exactly the real keys. A value below several sensitive keys counts for the nearest.
     """
-    keys = CARD_KEYS + APPROVAL_KEYS
+    keys, body = CARD_KEYS + APPROVAL_KEYS, F.col("response_body")
     initials = "".join(key[0] for key in keys)
-    member = rf'("(?=[{initials}\\])(?<!\\")(?:{"|".join(map(_spellings, keys))})")\s*:\s*({_STRING_OR_NUMBER})'
-    # The pieces come in threes: text to keep, a key and its value.
-    pieces = F.split(F.regexp_replace("response_body", member, f"{_CUT}$1{_CUT}$2{_CUT}"), _CUT)
+    key = rf'"(?=[{initials}\\])(?<!\\")(?:{"|".join(map(_spellings, keys))})"'
+    nested = _cut_nested_values(F.when(body.rlike(key + r"\s*:\s*[\[{]"), body), key)
+    flat = F.regexp_replace(body, rf"(({key})\s*:\s*)({_STRING_OR_NUMBER})", f"$1{_CUT}$2{_CUT}$3{_CUT}")
+    # The pieces come in threes: text to keep, the key that a value counts for, and the value.
+    pieces = F.split(F.coalesce(nested, flat), _CUT)
 
     def masked(piece: Column, index: Column) -> Column:
-        return F.when(index % 3 == 2, F.concat(F.lit(":"), _masked_json(piece))).otherwise(piece)
+        return F.when(index % 3 == 0, piece).when(index % 3 == 2, _masked_json(piece))
 
     def count(names: tuple[str, ...]) -> Column:
         found = F.filter("pieces", lambda piece, index: F.when(index % 3 == 1, _decoded(piece)).isin(*names))
@@ -44,12 +49,40 @@ def mask_pages(pages: DataFrame) -> DataFrame:
 
     readable = with_body(distinct_pages(pages)).where(page_body().is_object())
     return (
-        with_computed(readable, F.struct(pieces.alias("pieces")))
+        with_computed(readable.withColumn("cut", pieces), F.struct(F.col("cut").alias("pieces")))
         .withColumn("response_body", F.array_join(F.transform("pieces", masked), ""))
         .select(*pages.columns, count(CARD_KEYS).alias("cards_masked"), count(APPROVAL_KEYS).alias("approvals_masked"))
     )
 
 
+def _cut_nested_values(body: Column, key: str) -> Column:
+    """The cuts for the rare body with an array or object under a sensitive key. A pattern can't match brackets."""
+    token = re.compile(rf'(?P<sensitive>{key})\s*:|(?P<scalar>{_STRING_OR_NUMBER})(?P<colon>\s*:)?|[\[\]{{}},]')
+
+    def cut(text: str) -> str:
+        # The sensitive key in force for each open bracket, and the one for the value that comes next.
+        enclosing, current = [None], None
+
+        def visit(found: re.Match) -> str:
+            nonlocal current
+            if found["scalar"]:
+                return f"{_CUT}{current}{_CUT}{found[0]}{_CUT}" if current and not found["colon"] else found[0]
+            if found[0] in "[{":
+                enclosing.append(current)
+            elif found[0] in "]}":
+                enclosing.pop()
+            current = found["sensitive"] or enclosing[-1]
+            return found[0]
+
+        return token.sub(visit, text)
+
+    @F.arrow_udf("string")
+    def cut_nested_values(bodies: pa.Array) -> pa.Array:
+        return pa.array([text and cut(text) for text in bodies.to_pylist()], pa.string())
+
+    return cut_nested_values(body)
+
+
 def _spellings(key: str) -> str:
     """A pattern for a key in which any character may be written as a unicode escape."""
     return "".join(rf"(?:{character}|\\u(?i:{ord(character):04x}))" for character in key)
