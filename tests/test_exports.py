@@ -14,9 +14,9 @@ from tests.support.model import group, periods_of
 from tests.support.tables import DAY, write_tables
 from tillbook import defaults
 from tillbook.functions.clock import moment, utc_now
-from tillbook.operators import sales
+from tillbook.operators import period_reports, sales
 from tillbook.plans import exports
-from tillbook.plans.publishing import Destination, stale_published_reports
+from tillbook.plans.publishing import Destination, current_published_files, stale_published_reports
 from tillbook.plans.report_files import Report, write_reports
 from tillbook.sources.schemas import BATCH_RUNS, ORDERS, REPORT_UPLOADS
 from tillbook.sources.warehouse import Upsert, Warehouse, read_table
@@ -210,6 +210,28 @@ def test_missing_and_outdated_reports_are_made_up_for(spark, shop_dir, warehouse
     assert stale_published_reports(spark, warehouse_dir).isEmpty()
 
 
+def test_files_first_exported_with_publishing_off_are_recorded_once_published(spark, shop_dir, warehouse_dir):
+    for mode in ("disabled", "local"):
+        exports.daily_report_export(spark, shop_dir, destination=Destination(mode), warehouse_dir=warehouse_dir)
+        entries = rows_of(current_published_files(spark, warehouse_dir))
+        assert [(entry["location_type"], entry["superseded_count"]) for entry in entries] == [(mode.upper(), 0)] * 4
+
+
+def test_a_second_refresh_finds_nothing_stale(spark, samples, warehouse_dir):
+    data_dir = str(samples / "sf0.001")
+    runs = [exports.stale_report_refresh(spark, data_dir, warehouse_dir=warehouse_dir) for _ in range(2)]
+    assert [files.isEmpty() for files in runs] == [False, True]
+
+
+@pytest.mark.parametrize("job", [exports.daily_report_export, exports.closing_period_export])
+def test_a_failed_report_raises_after_the_rest_is_published(spark, shop_dir, warehouse_dir, monkeypatch, job):
+    monkeypatch.setattr(period_reports, "order_listing", lambda *_: 1 / 0)
+    with pytest.raises(exports.ExportError, match="order_details.*division by zero"):
+        job(spark, shop_dir, warehouse_dir=warehouse_dir)
+    entries = rows_of(read_table(spark, warehouse_dir, REPORT_UPLOADS))
+    assert {entry["report_type"].partition("_")[2] for entry in entries} == PERIOD_REPORTS.keys() - {"order_details"}
+
+
 def test_switches(spark, shop_dir, warehouse_dir):
     with pytest.raises(ValueError, match="unknown period types"):
         exports.closing_period_export(spark, shop_dir, period_types=["hourly"])

@@ -7,9 +7,10 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.model import OrderReader, Store, group
+from tillbook.operators.pages import pages_once
 from tillbook.operators.versions import judge_versions
 from tillbook.plans import merging
-from tillbook.sources.schemas import ORDER_LINES, ORDERS, QUARANTINE
+from tillbook.sources.schemas import ORDER_LINES, ORDER_PAGES, ORDERS, PAYMENTS, QUARANTINE
 from tillbook.sources.warehouse import Warehouse, read_table
 
 
@@ -32,8 +33,9 @@ def test_orders(spark, data_dir, model, warehouse_dir):
 
 def test_lines(spark, data_dir, model, warehouse_dir):
     expected = model.merged_store().lines
-    for _ in range(2):
-        assert_same_rows(merging.replace_order_lines(spark, data_dir, warehouse_dir), expected)
+    assert_same_rows(merging.replace_order_lines(spark, data_dir, warehouse_dir), expected)
+    stored_by_now = [line | {"origin": "STORED"} for line in expected]
+    assert_same_rows(merging.replace_order_lines(spark, data_dir, warehouse_dir), stored_by_now)
     assert read_table(spark, warehouse_dir, ORDER_LINES).select("line_id").distinct().count() == len(expected)
 
 
@@ -43,6 +45,26 @@ def test_payments(spark, data_dir, model, warehouse_dir):
     assert_same_rows(merging.upsert_payments(spark, data_dir, warehouse_dir).drop("change_type"), expected)
 
 
+@pytest.mark.parametrize("first", range(3))
+def test_the_merge_jobs_give_one_store_in_any_order(spark, data_dir, model, warehouse_dir, first):
+    """Whichever job is first merges everything, and neither of the others changes a file after it."""
+    jobs = [merging.upsert_orders, merging.replace_order_lines, merging.upsert_payments]
+    jobs.pop(first)(spark, data_dir, warehouse_dir)
+    warehouse, store = Warehouse.open(spark, warehouse_dir), model.merged_store()
+    assert_same_rows(warehouse.read(ORDERS).drop("ingested_at"), list(store.orders.values()))
+    assert_same_rows(warehouse.read(ORDER_LINES).drop("line_id"), store.lines)
+    assert_same_rows(warehouse.read(PAYMENTS), list(store.payments.values()))
+    for job in jobs:
+        job(spark, data_dir, warehouse_dir)
+        assert Warehouse.open(spark, warehouse_dir).layouts == warehouse.layouts
+
+
+def test_pages_in_many_files_count_once(spark, data_dir, model, tmp_path):
+    files = 2 * spark.sparkContext.defaultParallelism
+    read_table(spark, data_dir, ORDER_PAGES).repartition(files).write.parquet(str(tmp_path / "pages"))
+    assert_same_rows(pages_once(spark.read.parquet(str(tmp_path / "pages"))), model.pages)
+
+
 def test_rebuild_converts_times_to_utc(spark, data_dir, model, warehouse_dir):
     store = Store()
     store.merge(copy | OrderReader(model.hours(copy["merchant_id"]).utc).order(copy["json"]) for copy in model.usable)

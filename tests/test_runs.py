@@ -11,6 +11,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.model import dates_from, group, place
 from tests.support.tables import DAY, write_tables
 from tillbook import defaults
+from tillbook.operators import period_reports
 from tillbook.plans import loading, runs, service
 from tillbook.sources.schemas import BATCH_RUNS, ORDER_LINES, ORDERS, PAYMENTS, RAW_PAGES, REPORT_UPLOADS
 from tillbook.sources.warehouse import read_table, read_tables
@@ -38,6 +39,11 @@ def statuses(spark, warehouse_dir: str) -> list[str]:
     return [row["status"] for row in rows_of(read_table(spark, warehouse_dir, BATCH_RUNS).orderBy("started_at"))]
 
 
+def report_notes(spark, warehouse_dir: str) -> list[tuple]:
+    noted = ["status", "csv_files_count", "drive_upload_status", "error_message"]
+    return list(map(tuple, read_table(spark, warehouse_dir, BATCH_RUNS).select(noted).collect()))
+
+
 def test_daily_run(spark, data_dir, model, warehouse_dir):
     store, outcomes = model.load((key, defaults.LAST_DATE) for key in model.active)
     result = runs.daily_run(spark, data_dir, warehouse_dir=warehouse_dir)
@@ -136,6 +142,7 @@ def test_running_a_date_again_duplicates_nothing(spark, shop_dir, warehouse_dir)
         assert (outcome["orders_count"], outcome["total_amount"], outcome["reports_count"]) == (2, 11400, 4)
     tables = read_tables(spark, warehouse_dir, ORDERS, ORDER_LINES, PAYMENTS, RAW_PAGES, REPORT_UPLOADS, BATCH_RUNS)
     assert [table.count() for table in tables] == [2, 2, 2, 1, 4, 2]
+    assert report_notes(spark, warehouse_dir) == [("SUCCESS", 4, "SUCCESS", None)] * 2
 
 
 def test_a_run_needs_an_active_merchant(spark, shop_dir):
@@ -146,12 +153,13 @@ def test_a_run_needs_an_active_merchant(spark, shop_dir):
 @pytest.mark.parametrize(("stop", "status"), [(KeyboardInterrupt, "RUNNING"), (OSError, "FAILED")])
 def test_a_stop_between_store_and_ledger_shows_nothing(spark, shop_dir, warehouse_dir, monkeypatch, stop, status):
     def interrupt(*_):
-        raise stop("made-up stop")
+        raise stop("made-up stop " * 200)
 
     with monkeypatch.context() as patch, pytest.raises(stop):
         patch.setattr(loading, "stored_counts", interrupt)
         runs.daily_run(spark, shop_dir, DAY, warehouse_dir=warehouse_dir)
-    assert statuses(spark, warehouse_dir) == [status]
+    error = "made-up stop " * 200 if status == "FAILED" else None
+    assert report_notes(spark, warehouse_dir) == [(status, 0, "NOT_STARTED", error)]
     assert read_table(spark, warehouse_dir, ORDERS).isEmpty()
 
     assert runs.restart_unfinished_runs(spark, shop_dir, warehouse_dir=warehouse_dir).first().orders_count == 2
@@ -167,6 +175,17 @@ def test_failing_reports_leave_the_load_standing(spark, shop_dir, warehouse_dir,
     outcome = runs.daily_run(spark, shop_dir, DAY, warehouse_dir=warehouse_dir).first()
     assert (outcome.status, outcome.reports_count) == ("SUCCESS", 0)
     assert read_table(spark, warehouse_dir, ORDERS).count() == 2
+    assert report_notes(spark, warehouse_dir) == [("SUCCESS", 0, "FAILED", "reports: made-up failure")]
+
+
+def test_one_failed_report_is_recorded_whole_in_the_ledger(spark, shop_dir, warehouse_dir, monkeypatch):
+    def refuse(*_):
+        raise OSError("made-up failure " * 125)
+
+    monkeypatch.setattr(period_reports, "order_listing", refuse)
+    runs.range_backfill(spark, shop_dir, warehouse_dir=warehouse_dir)
+    ((*outcome, error),) = report_notes(spark, warehouse_dir)
+    assert outcome == ["SUCCESS", 6, "FAILED"] and "order_details" in error and "made-up failure " * 125 in error
 
 
 def test_catch_up_starts_at_the_first_transaction_and_then_rests(spark, tmp_path, warehouse_dir):

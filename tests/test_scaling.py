@@ -1,14 +1,24 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
+import json
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.support import shop
+from tests.support.tables import DAY, write_table, write_tables
 from tillbook.cli import jobs
 from tillbook.operators import period_reports, sales
-from tillbook.plans import alerts, feed, ledger, reports
+from tillbook.plans import alerts, exports, feed, ledger, reports, runs, setup
 from tillbook.session import apply_job_settings
+from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDERS
+from tillbook.sources.warehouse import Upsert, Warehouse, read_table
+from tillbook.streaming import pages, webhooks
+from tillbook.streaming.runner import StreamOptions
 
 READING_JOBS = [
     name for name, job in jobs().items() if job.__module__ in (m.__name__ for m in (alerts, ledger, reports))
@@ -39,6 +49,7 @@ def test_scans_read_only_the_columns_needed(spark, samples, plan_of):
     read = {name for schema in re.findall("ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
     of_orders = {"order_id", "merchant_id", "business_date", "order_state"}
     assert read == of_orders | {"item_title", "item_code", "category_title", "quantity", "line_total_amount"}
+    assert plan.count("ReadSchema") == 2
 
 
 @pytest.mark.parametrize("job", [feed.page_chain_audit, feed.transaction_probe, feed.business_date_attribution])
@@ -59,7 +70,7 @@ def small_skew_limits(spark, session_settings):
     )
 
 
-def test_a_dominant_order_is_split_over_tasks(spark, plan_of, small_skew_limits):
+def test_a_dominant_order_is_added_up_first_or_split_over_tasks(spark, plan_of, small_skew_limits):
     orders = spark.range(6000).selectExpr(
         "string(id) AS order_id", "1 AS merchant_id", "DATE '2025-03-31' AS business_date", "'PAID' AS order_state"
     )
@@ -69,10 +80,15 @@ def test_a_dominant_order_is_split_over_tasks(spark, plan_of, small_skew_limits)
         "1 AS quantity",
         "id AS line_total_amount",
     )
-    result = period_reports.item_summary(orders, lines).where("period_type = 'yearly'")
-    counts = {row.item_title: (row.orders_count, row.quantity_sold) for row in result.collect()}
+    summary = period_reports.item_summary(orders, lines).where("period_type = 'yearly'")
+    counts = {row.item_title: (row.orders_count, row.quantity_sold) for row in summary.collect()}
     assert counts == {"Tea": (5000, 150_000), None: (1000, 0)}
-    assert "skew=true" in plan_of(result)
+    assert re.search(r"Keys .*order_id.*\nFunctions .*partial_sum\(line_total_amount", plan_of(summary))
+
+    merchants = spark.createDataFrame([], MERCHANTS.schema)
+    listing = period_reports.order_listing(orders.to(ORDERS.schema), lines.to(ORDER_LINES.schema), merchants)
+    total = listing.selectExpr("count(*)", "sum(line_total_amount)")
+    assert total.collect()[0][0] == 151_000 and "skew=true" in plan_of(total)
 
 
 def test_a_dominant_merchant_is_split_over_tasks(spark, plan_of, small_skew_limits):
@@ -89,3 +105,98 @@ def test_a_dominant_merchant_is_split_over_tasks(spark, plan_of, small_skew_limi
     result = sales.hourly_sales(orders, merchants)
     assert sum(row.orders_count for row in result.collect()) == 150_000
     assert "skew=true" in plan_of(result)
+
+
+@pytest.fixture
+def whole_scans(spark, session_settings):
+    """Runs a job, and counts by table the scans without a partition filter in all the plans that it executed."""
+    session_settings({"spark.sql.maxMetadataStringLength": "10000"})
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def newest() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    def count(job) -> Counter:
+        before, scans = newest(), Counter()
+        job()
+        for execution in map(executions.execution, range(before + 1, newest())):
+            plan = execution.get().physicalPlanDescription() if execution.isDefined() else ""
+            # A scan is described twice, with the same attribute ids: in the initial plan and in the final one.
+            for scan in set(re.findall(r"\) Scan parquet.*?\n(Output.*?ReadSchema)", plan, re.DOTALL)):
+                if "PartitionFilters" not in scan:
+                    scans.update(re.findall(r"Location: .*?/(\w+)(?:/write=|\.parquet)", scan))
+        return scans
+
+    return count
+
+
+@pytest.fixture
+def kept_store(spark, tmp_path, warehouse_dir) -> str:
+    """A partitioned warehouse of ten days. Order 1 comes again on a later date, and has a line astray on the 5th."""
+    days = [{"order_id": str(day), "business_date": date(2025, 3, day)} for day in range(1, 11)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        merchants=[shop.merchant()],
+        pos_orders=days,
+        pos_order_lines=[day | {"line_id": number} for number, day in enumerate([*days, days[4] | {"order_id": "1"}])],
+        pos_payments=[day | {"payment_id": f"pay-{day['order_id']}"} for day in days],
+        order_pages=[shop.page(shop.order("x"), day=date(2025, 3, 30)), shop.page(shop.order("1"), shop.order("y"))],
+    )
+    setup.store_init(spark, data_dir, warehouse_dir)
+    runs.daily_run(spark, warehouse_dir, date(2025, 3, 30), destination=None, warehouse_dir=warehouse_dir)
+    return warehouse_dir
+
+
+def line_dates(spark, warehouse_dir: str, order_id: str) -> list[date]:
+    lines = read_table(spark, warehouse_dir, ORDER_LINES).collect()
+    assert len({line.line_id for line in lines}) == len(lines)
+    return [line.business_date for line in lines if line.order_id == order_id]
+
+
+def test_a_daily_load_looks_ids_up_once_and_never_searches_the_lines(spark, kept_store, whole_scans):
+    scans = whole_scans(lambda: runs.daily_run(spark, kept_store, DAY, warehouse_dir=kept_store))
+    assert [scans[table] for table in ("pos_orders", "pos_payments", "pos_order_lines")] == [1, 1, 0]
+    assert line_dates(spark, kept_store, "1") == [DAY]
+
+    scans = whole_scans(lambda: exports.daily_report_export(spark, kept_store, warehouse_dir=kept_store))
+    assert scans["batch_runs"] and not any(table.startswith("pos_") for table in scans)
+
+
+def test_lines_are_found_after_another_job_has_moved_their_order(spark, kept_store):
+    warehouse = Warehouse.open(spark, kept_store)
+    moved = warehouse.read(ORDERS).where("order_id = '1'").withColumn("business_date", F.lit(date(2025, 3, 20)))
+    warehouse.commit(Upsert(ORDERS, moved))
+    runs.daily_run(spark, kept_store, DAY, destination=None, warehouse_dir=kept_store)
+    assert line_dates(spark, kept_store, "1") == [DAY]
+
+
+def notice(number: int) -> dict:
+    return {"delivery_id": number, "webhook_id": str(number), "merchant_id": 1, "payload": json.dumps(shop.order("1"))}
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (pages.stream_report_refresh, {"pos_orders": 1, "pos_payments": 1, "pos_order_lines": 0, "day_totals": 0}),
+        (webhooks.stream_webhook_dedup, {"first_deliveries": 1}),
+        (webhooks.stream_webhook_upsert, {"upsert_notices": 2, "pos_orders": 1, "changed_orders": 0}),
+    ],
+    ids=["pages", "deliveries", "notices by webhook and by order"],
+)
+def test_an_increment_looks_each_key_up_once(spark, kept_store, whole_scans, tmp_path, job, expected):
+    def feed_increment(number: int) -> None:
+        is_page = job is pages.stream_report_refresh
+        table, row = ("order_pages", shop.page(shop.order("1"))) if is_page else ("order_webhooks", notice(number))
+        write_table(tmp_path / "inbox" / f"{number}.parquet", table, [row])
+        job(spark, kept_store, StreamOptions(source_dir=str(tmp_path / "inbox")), kept_store)
+
+    feed_increment(1)
+    scans = whole_scans(lambda: feed_increment(2))
+    assert {table: scans[table] for table in expected} == expected
+
+
+def test_alerts_read_the_orders_twice(spark, samples, whole_scans):
+    scans = whole_scans(lambda: alerts.management_alerts(spark, str(samples / "sf0.001")).collect())
+    assert (scans["pos_orders"], scans["pos_order_lines"]) == (2, 1)

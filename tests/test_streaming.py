@@ -46,6 +46,13 @@ def test_page_load(spark, data_dir, model, stream, warehouse_dir):
     assert_same_rows(quarantined, [copy for copy in model.copies if copy["reason"]])
 
 
+def test_report_refresh_after_a_page_load_on_the_same_warehouse(spark, data_dir, warehouse_dir):
+    pages.stream_page_load(spark, data_dir, warehouse_dir=warehouse_dir)
+    fresh = rows_of(pages.stream_report_refresh(spark, data_dir))
+    assert fresh
+    assert_same_rows(pages.stream_report_refresh(spark, data_dir, warehouse_dir=warehouse_dir), fresh)
+
+
 def test_report_refresh(data_dir, model, stream):
     def keys(row: dict) -> list[tuple]:
         return [(row["merchant_id"], *period) for period in periods_of(row["business_date"])]

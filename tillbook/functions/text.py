@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VISIBLE_CHARACTERS = 4
-ERROR_TEXT_LENGTH = 500
 
 
 def non_empty(text: Column) -> Column:

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import days_around, excess, or_zero
+from tillbook.functions.measures import days_around, excess, or_zero, sums
 from tillbook.functions.periods import MERCHANT_DAY, each_date
-from tillbook.operators.sales import ITEM, MERCHANT_ITEM, PEAK_SHARE_LIMIT, day_totals, peak_hours
+from tillbook.operators.sales import ITEM, MERCHANT_ITEM, PEAK_SHARE_LIMIT, peak_hours
 
 WEEK = 7
 
@@ -99,17 +99,12 @@ def low_performers(items: DataFrame, days: DataFrame, limit: int = DEFAULT_LIMIT
 
 
 def management_alerts(
-    orders: DataFrame,
-    items: DataFrame,
-    merchants: DataFrame,
-    days: DataFrame,
-    limits: AlertLimits = DEFAULT_LIMITS,
+    hours: DataFrame, items: DataFrame, days: DataFrame, limits: AlertLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """All alerts on the given trading ``days`` in one table; ``items`` are the ``item_totals``."""
+    """All alerts on the given trading ``days`` in one table, from the ``hour_figures`` and the ``item_totals``."""
     sales, last_week = F.col("gross_sales"), F.col("sales_last_week")
-    totals = day_totals(orders).withColumn(
-        "sales_last_week", F.sum(sales).over(days_around(["merchant_id"], -WEEK, -WEEK))
-    )
+    totals = hours.groupBy(*MERCHANT_DAY).agg(*sums(*hours.drop(*MERCHANT_DAY, "local_hour").columns))
+    totals = totals.withColumn("sales_last_week", F.sum(sales).over(days_around(["merchant_id"], -WEEK, -WEEK)))
     day_alerts = _alert_rows(
         totals,
         F.when(
@@ -120,7 +115,7 @@ def management_alerts(
         _rate_alert("DISCOUNT_RATE", "discount_rate", "discount_amount", "list_price", limits.discount_rate),
     )
     peak_alerts = _alert_rows(
-        peak_hours(orders, merchants),
+        peak_hours(hours),
         _rate_alert("PEAK_CONCENTRATION", "peak_share", "peak_sales", "day_sales", limits.peak_share),
     )
     drop_alerts = _alert_rows(

@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import clock_reading, in_window, local_reading, trading_date, utc_reading
 from tillbook.functions.evaluation import with_computed
 from tillbook.operators.merchants import with_hours
-from tillbook.operators.order_payloads import ORDER_AMOUNTS, outline, outline_type, with_order_fields
-from tillbook.operators.pages import distinct_pages, last_requested_date, order_list, page_body, with_body
+from tillbook.operators.order_payloads import ORDER_AMOUNTS, TimeReader, outline, outline_type, with_order_fields
+from tillbook.operators.pages import (
+    distinct_pages,
+    last_requested_date,
+    order_list,
+    page_body,
+    pages_once,
+    with_body,
+    with_facts,
+)
+from tillbook.sources.folders import materialize
 
 ARRIVAL = ["landed_at", "page_id", "order_pos"]
 MALFORMED = ("BAD_INTEGER", "BAD_TIME")
@@ -62,14 +71,33 @@ def checked_copies(pages: DataFrame, merchants: DataFrame, times_in_utc: bool =
     ``reason`` is null for a usable copy. Otherwise it is BAD_BODY, OUT_OF_RANGE, NO_ID, BAD_INTEGER or
     BAD_TIME, and ``payload`` keeps the offending text. Times keep their clock reading unless ``times_in_utc``.
     """
-    is_good = F.col("is_good")
     answered = pages.where(F.col("http_status") == 200)
-    listed = F.when(~is_good, F.array(F.lit(None).cast("variant"))).otherwise(order_list())
+    opened = with_body(with_hours(answered, merchants) if times_in_utc else answered)
+    return _read_copies(opened, order_list(), merchants, utc_reading if times_in_utc else clock_reading)
+
+
+def copies_and_facts(pages: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``checked_copies`` of distinct pages and the ``page_facts`` of the answered ones, from one parsing."""
+    opened = with_facts(pages.where(F.col("http_status") == 200))
+    opened = with_computed(opened, F.struct(F.col("facts").alias("page")))
+    # A page without copies gets a blank one, only to carry its facts.
+    has_copies = F.col("page.orders_count") > 0
+    listed = F.when(has_copies, order_list()).otherwise(F.array(F.lit(None).cast("variant")))
+    facts = F.when(F.col("order_pos") == 0, F.col("page")).alias("facts")
+    is_blank = (F.col("is_good") & ~has_copies).alias("is_blank")
+    parsed = materialize(_read_copies(opened, listed, merchants, clock_reading, facts, is_blank))
+    return parsed.where("NOT is_blank").drop("facts", "is_blank"), parsed.dropna(subset="facts").select("facts.*")
+
+
+def _read_copies(
+    opened: DataFrame, orders: Column, merchants: DataFrame, read_time: TimeReader, *carried: Column
+) -> DataFrame:
+    is_good = F.col("is_good")
+    listed = F.when(~is_good, F.array(F.lit(None).cast("variant"))).otherwise(orders)
     copies = (
-        with_body(with_hours(answered, merchants) if times_in_utc else answered)
-        .withColumn("bad_body", F.when(~is_good, F.col("response_body")))
+        opened.withColumn("bad_body", F.when(~is_good, F.col("response_body")))
         .select("*", F.posexplode(listed).alias("order_pos", "order"))
-        .transform(with_order_fields, utc_reading if times_in_utc else clock_reading)
+        .transform(with_order_fields, read_time)
     )
     reason = F.when(~is_good, "BAD_BODY").when(~F.col("in_range"), "OUT_OF_RANGE").otherwise(F.col("fault"))
     return with_business_dates(copies, merchants).select(
@@ -81,6 +109,7 @@ def checked_copies(pages: DataFrame, merchants: DataFrame, times_in_utc: bool =
         "payments",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.coalesce("bad_body", F.to_json("order"))).alias("payload"),
+        *carried,
     )
 
 
@@ -93,7 +122,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def usable_copies(pages: DataFrame, merchants: DataFrame) -> DataFrame:
-    return usable(checked_copies(distinct_pages(pages), merchants))
+    return usable(checked_copies(pages_once(pages), merchants))
 
 
 def copy_lines(copies: DataFrame, *carried: str) -> DataFrame:

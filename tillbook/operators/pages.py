@@ -11,7 +11,7 @@ from tillbook.functions.evaluation import with_computed
 from tillbook.functions.json_values import Json, with_document
 from tillbook.functions.measures import latest, or_zero, sum_if, sums
 from tillbook.functions.periods import MERCHANT_DAY, DateSpan
-from tillbook.functions.text import ERROR_TEXT_LENGTH
+from tillbook.sources.folders import materialize
 
 # Where the feed may put the list of orders in a body; the first array wins.
 ORDER_LIST_PATHS = (
@@ -28,6 +28,7 @@ ORDER_LIST_PATHS = (
 
 FETCH = ["fetch_id", "merchant_id", "business_date", "range_end"]
 MAX_ATTEMPTS = 4
+ERROR_TEXT_LENGTH = 500
 
 _HIGHEST_PAGE_NUMBER = 2**31 - 1
 _PAGES_PER_BLOCK = 2**15
@@ -38,6 +39,19 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
+def pages_once(pages: DataFrame) -> DataFrame:
+    """``distinct_pages`` for pages that are about to be parsed, with few repeats among them.
+
+    Repeated ids are found from the id column first. While Spark finds them few enough to broadcast, only their
+    bodies are shuffled. Pages in fewer files than there are cores are all shuffled, which spreads their parsing.
+    """
+    if len(pages.inputFiles()) < pages.sparkSession.sparkContext.defaultParallelism:
+        return distinct_pages(pages)
+    repeated = materialize(pages.groupBy("page_id").count().where(F.col("count") > 1).select("page_id"))
+    single = pages.join(repeated, "page_id", "left_anti")
+    return single.unionByName(distinct_pages(pages.join(repeated, "page_id", "left_semi")))
+
+
 def last_requested_date() -> Column:
     return F.coalesce("range_end", "business_date")
 
@@ -78,6 +92,11 @@ def page_facts(pages: DataFrame) -> DataFrame:
     It has ``is_good``, the requested ``page_no``, ``orders_count``, ``is_final`` if no page follows, the
     body's ``result_type``, and for a failed attempt the beginning of the body as ``error_text``.
     """
+    return distinct_pages(with_facts(pages).select("facts.*"))
+
+
+def with_facts(pages: DataFrame) -> DataFrame:
+    """``with_body``, and each page's ``page_facts`` as the struct ``facts``."""
     body, number = page_body(), F.col("requested_page")
 
     def from_pager(read, key: str) -> Column:
@@ -92,23 +111,23 @@ def page_facts(pages: DataFrame) -> DataFrame:
     is_page_number = number.between(1, _HIGHEST_PAGE_NUMBER) & (number == F.rint(number))
     reached_total = (F.col("total_pages") > 0) & (F.col("total_pages") <= F.col("page_no"))
     is_final = (F.col("orders_count") == 0) | ~F.col("has_next") | reached_total
+    summary = F.struct(
+        "page_id",
+        *FETCH,
+        "http_status",
+        "event_id",
+        "landed_at",
+        "is_good",
+        "page_no",
+        "orders_count",
+        (F.col("is_good") & is_final.eqNullSafe(True)).alias("is_final"),
+        body.string("resultType").alias("result_type"),
+        F.when(~F.col("is_good"), F.substring("response_body", 1, ERROR_TEXT_LENGTH)).alias("error_text"),
+    )
     return (
         with_computed(with_document(with_body(pages), "params", "request_params"), facts)
         .withColumn("page_no", F.when(is_page_number, number.cast("int")))
-        .select(
-            "page_id",
-            *FETCH,
-            "http_status",
-            "event_id",
-            "landed_at",
-            "is_good",
-            "page_no",
-            "orders_count",
-            (F.col("is_good") & is_final.eqNullSafe(True)).alias("is_final"),
-            body.string("resultType").alias("result_type"),
-            F.when(~F.col("is_good"), F.substring("response_body", 1, ERROR_TEXT_LENGTH)).alias("error_text"),
-        )
-        .transform(distinct_pages)
+        .select(*pages.columns, "body", "is_good", summary.alias("facts"))
     )
 
 

@@ -6,7 +6,7 @@ series, or one row per hour, item or method of one merchant's day.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import to_local
@@ -35,10 +35,10 @@ def sold_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.drop(*MERCHANT_DAY).join(completed, "order_id")
 
 
-def day_totals(orders: DataFrame) -> DataFrame:
-    """Counts and sums per trading day. All but the first three figures cover completed orders only."""
+def day_totals(orders: DataFrame, *within: Column) -> DataFrame:
+    """Counts and sums per trading day, or part of it. All but the first three cover completed orders only."""
     completed, cancelled = is_completed(), is_cancelled()
-    return orders.groupBy(*MERCHANT_DAY).agg(
+    return orders.groupBy(*MERCHANT_DAY, *within).agg(
         F.count("*").alias("all_orders_count"),
         F.count_if(cancelled).alias("cancelled_orders_count"),
         sum_if(cancelled, "total_amount").alias("cancelled_sales"),
@@ -66,22 +66,24 @@ def daily_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def hour_totals(orders: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Sales and orders per trading day and local hour of creation; null is the hour of untimed orders."""
-    return (
-        with_hours(orders, merchants)
-        .groupBy(*MERCHANT_DAY, F.hour(to_local(F.col("created_at"))).alias("local_hour"))
-        .agg(
-            sum_if(is_completed(), "total_amount").alias("sales_amount"),
-            F.count_if(is_completed()).alias("orders_count"),
-            F.count_if(is_cancelled()).alias("cancelled_orders_count"),
-        )
-    )
+def _local_hour() -> Column:
+    return F.hour(to_local(F.col("created_at"))).alias("local_hour")
+
+
+def hour_figures(orders: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The ``day_totals`` of each local hour of creation; null is the hour of untimed orders."""
+    return day_totals(with_hours(orders, merchants), _local_hour())
 
 
 def hourly_sales(orders: DataFrame, merchants: DataFrame) -> DataFrame:
     """Sales, orders, order value and share of the day for each local hour with an order."""
-    return hour_totals(orders.where(F.col("created_at").isNotNull()), merchants).withColumns(
+    timed = with_hours(orders.where(F.col("created_at").isNotNull()), merchants)
+    hours = timed.groupBy(*MERCHANT_DAY, _local_hour()).agg(
+        sum_if(is_completed(), "total_amount").alias("sales_amount"),
+        F.count_if(is_completed()).alias("orders_count"),
+        F.count_if(is_cancelled()).alias("cancelled_orders_count"),
+    )
+    return hours.withColumns(
         {
             "avg_order_value": ratio("sales_amount", "orders_count"),
             "sales_share": share_of("sales_amount", MERCHANT_DAY),
@@ -89,16 +91,16 @@ def hourly_sales(orders: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def peak_hours(orders: DataFrame, merchants: DataFrame, limit: Fraction = PEAK_SHARE_LIMIT) -> DataFrame:
-    """The two best hours of each day with positive sales, and whether their share exceeds ``limit``."""
-    hour = F.struct((-F.col("sales_amount")).alias("negated_sales"), "local_hour")
+def peak_hours(hours: DataFrame, limit: Fraction = PEAK_SHARE_LIMIT) -> DataFrame:
+    """The two best ``hour_figures`` of each day with positive sales, and whether their share exceeds ``limit``."""
+    hour = F.struct((-F.col("gross_sales")).alias("negated_sales"), "local_hour")
     best = F.slice(F.sort_array(F.collect_list(F.when(F.col("local_hour").isNotNull(), hour))), 1, 2)
     first, second, day_sales = F.get("best", 0), F.get("best", 1), F.col("day_sales")
     peak_sales = -(or_zero(first["negated_sales"]) + or_zero(second["negated_sales"]))
     return (
-        hour_totals(orders.where(is_completed()), merchants)
+        hours.where(F.col("orders_count") > 0)
         .groupBy(*MERCHANT_DAY)
-        .agg(F.sum("sales_amount").alias("day_sales"), best.alias("best"))
+        .agg(F.sum("gross_sales").alias("day_sales"), best.alias("best"))
         .where(day_sales > 0)
         .select(
             *MERCHANT_DAY,

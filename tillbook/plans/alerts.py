@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import alerts, anomalies, sales
 from tillbook.operators.alerts import DEFAULT_LIMITS, AlertLimits
+from tillbook.session import map_concurrently
 from tillbook.sources.folders import materialize
 from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDERS
 from tillbook.sources.warehouse import read_table, read_tables
@@ -12,8 +13,9 @@ from tillbook.sources.warehouse import read_table, read_tables
 def management_alerts(spark: SparkSession, data_dir: str, limits: AlertLimits = DEFAULT_LIMITS) -> DataFrame:
     """All six kinds of alert in one table, each with a severity and a readable message."""
     orders, lines, merchants = read_tables(spark, data_dir, ORDERS, ORDER_LINES, MERCHANTS)
-    items = materialize(sales.item_totals(orders, lines))
-    return alerts.management_alerts(orders, items, merchants, sales.trading_days(orders), limits)
+    figures = sales.hour_figures(orders, merchants), sales.item_totals(orders, lines)
+    hours, items = map_concurrently(spark, materialize, figures)
+    return alerts.management_alerts(hours, items, sales.trading_days(hours), limits)
 
 
 def item_quantity_drops(spark: SparkSession, data_dir: str, limits: AlertLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -30,7 +32,7 @@ def low_performing_items(spark: SparkSession, data_dir: str, limits: AlertLimits
 
 def peak_hour_concentration(spark: SparkSession, data_dir: str, limits: AlertLimits = DEFAULT_LIMITS) -> DataFrame:
     """Each day's two best hours, flagged where they bring more than half of its sales."""
-    return sales.peak_hours(*read_tables(spark, data_dir, ORDERS, MERCHANTS), limits.peak_share)
+    return sales.peak_hours(sales.hour_figures(*read_tables(spark, data_dir, ORDERS, MERCHANTS)), limits.peak_share)
 
 
 def weekday_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,49 @@
 """Merging landed order versions into the stored orders, lines and payments.
 
-Loads and streams apply all three changes in one commit. The jobs here each maintain a single table, and all
-judge versions against the stored orders: on one warehouse, run ``upsert_orders`` after the other two.
+The three merge jobs do the same merge and differ in the table that they return. Versions are judged against the
+stored orders, so a warehouse's three tables always change in one commit, and each page is merged once. The jobs
+can therefore run in any order and any number of times.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.clock import moment, utc_now
 from tillbook.functions.periods import MERCHANT_DAY
-from tillbook.operators.copies import ARRIVAL, checked_copies, copy_lines, rejected, usable
-from tillbook.operators.pages import distinct_pages
+from tillbook.operators.copies import checked_copies, rejected, usable
+from tillbook.operators.pages import pages_once
 from tillbook.operators.totals import with_order_contents
-from tillbook.operators.versions import judge_versions, last_writes, payment_writes
+from tillbook.plans import store
+from tillbook.session import run_concurrently
 from tillbook.sources.folders import materialize
-from tillbook.sources.ids import ids_above
-from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDER_PAGES, ORDERS, PAYMENTS, QUARANTINE
-from tillbook.sources.warehouse import InsertNew, Overwrite, Upsert, Warehouse
-
-_VERSION = [*ARRIVAL, *MERCHANT_DAY, "order_id", "updated_at"]
-
-
-def accepted_copies(copies: DataFrame, orders: DataFrame) -> DataFrame:
-    """The usable copies that the newest-version rule accepts, computed once for all that follows."""
-    return materialize(judge_versions(copies, orders).where("is_accepted"))
-
-
-def order_change(accepted: DataFrame) -> Upsert:
-    """Each order's last accepted copy replaces it, stamped with the time of the load."""
-    return Upsert(ORDERS, accepted.where("is_current").withColumn("ingested_at", moment(utc_now())))
-
-
-def line_change(accepted: DataFrame, held_lines: DataFrame) -> Upsert:
-    """A replaced order loses all its lines, even if its new version has none."""
-    current = accepted.where("is_current")
-    lines = copy_lines(current, *MERCHANT_DAY).withColumn("line_id", ids_above(held_lines, "line_id"))
-    return Upsert(ORDER_LINES, lines, keys=current.select("order_id"))
-
+from tillbook.sources.schemas import MERCHANTS, MERGED_PAGES, ORDER_LINES, ORDER_PAGES, ORDERS, PAYMENTS, QUARANTINE
+from tillbook.sources.warehouse import Append, InsertNew, Overwrite, Warehouse
 
-def payment_change(accepted: DataFrame) -> Upsert:
-    """Every accepted copy writes its payments; a payment that later versions leave out stays."""
-    writes = payment_writes(accepted)
-    return Upsert(PAYMENTS, last_writes(writes), keys=writes.select("payment_id").distinct())
 
+@dataclass(frozen=True)
+class _Merge:
+    warehouse: Warehouse
+    accepted: DataFrame
+    held: store.Held
 
-def store_changes(accepted: DataFrame, held_lines: DataFrame) -> list[Upsert]:
-    return [order_change(accepted), line_change(accepted, held_lines), payment_change(accepted)]
 
-
-def _checked_copies(warehouse: Warehouse, times_in_utc: bool = False) -> DataFrame:
-    return checked_copies(distinct_pages(warehouse.read(ORDER_PAGES)), warehouse.read(MERCHANTS), times_in_utc)
+def _merge_new_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> _Merge:
+    warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
+    pages = warehouse.unseen(MERGED_PAGES, warehouse.read(ORDER_PAGES))
+    checked, indexed = run_concurrently(
+        spark,
+        lambda: materialize(checked_copies(pages_once(pages), warehouse.read(MERCHANTS))),
+        lambda: store.with_lines_indexed(warehouse),
+    )
+    held = store.Held.of(indexed, usable(checked))
+    accepted = store.accepted_copies(usable(checked), held.orders)
+    others = (
+        store.payment_change(accepted, held.payments),
+        InsertNew(QUARANTINE, rejected(checked)),
+        Append(MERGED_PAGES, pages.select(*MERGED_PAGES.columns).distinct()),
+    )
+    return _Merge(store.stage_orders(indexed, accepted, held, *others).commit(), accepted, held)
 
 
 def _change_type() -> Column:
@@ -58,39 +52,27 @@ def _change_type() -> Column:
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge all landed versions into the orders and quarantine bad copies; returns the merged table."""
-    warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
-    checked = materialize(_checked_copies(warehouse).drop("lines", "payments"))
-    accepted = accepted_copies(usable(checked), warehouse.read(ORDERS))
-    merged = warehouse.commit(order_change(accepted), InsertNew(QUARANTINE, rejected(checked))).read(ORDERS)
-    written = accepted.where("is_current").select("order_id", "was_stored")
-    return merged.join(written, "order_id", "left").select(*ORDERS.columns, _change_type()).drop("ingested_at")
+    """Merge all new pages and return the orders, each marked with what the merge did to it."""
+    merge = _merge_new_pages(spark, data_dir, warehouse_dir)
+    written = merge.accepted.where("is_current").select("order_id", "was_stored")
+    orders = merge.warehouse.read(ORDERS).join(written, "order_id", "left")
+    return orders.select(*ORDERS.columns, _change_type()).drop("ingested_at")
 
 
 def replace_order_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Give every order with a newer landed version exactly that version's lines; returns the merged table."""
-    warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
-    copies = materialize(usable(_checked_copies(warehouse)).select(*_VERSION, "lines"))
-    change = line_change(accepted_copies(copies, warehouse.read(ORDERS)), warehouse.read(ORDER_LINES))
-    return (
-        warehouse.commit(change)
-        .read(ORDER_LINES)
-        .drop("line_id")
-        .join(change.keys.withColumn("origin", F.lit("FEED")), "order_id", "left")
-        .fillna({"origin": "STORED"})
-    )
+    """Merge all new pages and return the lines; an order with a newer version has exactly that version's."""
+    merge = _merge_new_pages(spark, data_dir, warehouse_dir)
+    replaced = merge.accepted.where("is_current").select("order_id", F.lit("FEED").alias("origin"))
+    lines = merge.warehouse.read(ORDER_LINES).drop("line_id")
+    return lines.join(replaced, "order_id", "left").fillna({"origin": "STORED"})
 
 
 def upsert_payments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the payments of all accepted landed versions by payment id; returns the merged table."""
-    warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
-    copies = materialize(usable(_checked_copies(warehouse)).select(*_VERSION, "payments"))
-    change = payment_change(accepted_copies(copies, warehouse.read(ORDERS)))
-    stored = warehouse.read(PAYMENTS).select("payment_id", F.lit(True).alias("was_stored"))
-    updated = stored.join(change.keys, "payment_id", "left_semi")
-    written = change.keys.join(updated, "payment_id", "left").fillna({"was_stored": False})
-    merged = warehouse.commit(change).read(PAYMENTS)
-    return merged.join(written, "payment_id", "left").select(*PAYMENTS.columns, _change_type())
+    """Merge all new pages and return the payments, each marked with what the merge did to it."""
+    merge = _merge_new_pages(spark, data_dir, warehouse_dir)
+    stored = merge.held.payments.select("payment_id", F.lit(True).alias("was_stored"))
+    written = store.payment_ids(merge.accepted).join(stored, "payment_id", "left").fillna({"was_stored": False})
+    return merge.warehouse.read(PAYMENTS).join(written, "payment_id", "left").select(*PAYMENTS.columns, _change_type())
 
 
 def rebuild_from_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -102,8 +84,9 @@ def rebuild_from_raw(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     warehouse = Warehouse.for_writing(spark, data_dir, warehouse_dir)
     if warehouse.version or warehouse.root == warehouse.seed_dir:
         raise ValueError(f"a rebuild needs a new folder, but {warehouse.root} already holds a store")
-    copies = materialize(usable(_checked_copies(warehouse, times_in_utc=True)))
-    changes = store_changes(accepted_copies(copies, warehouse.empty(ORDERS)), warehouse.empty(ORDER_LINES))
+    checked = checked_copies(pages_once(warehouse.read(ORDER_PAGES)), warehouse.read(MERCHANTS), times_in_utc=True)
+    accepted = store.accepted_copies(materialize(usable(checked)), warehouse.empty(ORDERS))
+    changes = store.order_change(accepted), store.line_change(accepted, highest_id=0), store.payment_change(accepted)
     rebuilt = warehouse.commit(*(Overwrite(change.table, change.rows) for change in changes))
     return with_order_contents(*map(rebuilt.read, (ORDERS, ORDER_LINES, PAYMENTS))).select(
         "order_id",

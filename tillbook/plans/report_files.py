@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import report_paths as paths
 from tillbook.functions.measures import or_zero
-from tillbook.functions.periods import DateSpan, period_last_day
-from tillbook.functions.text import ERROR_TEXT_LENGTH
+from tillbook.functions.periods import in_some_period
 from tillbook.operators import period_reports
 from tillbook.operators.manifest import file_owners
 from tillbook.operators.period_reports import within_periods
 from tillbook.operators.totals import stack
 from tillbook.plans.publishing import Destination, publish
+from tillbook.plans.store import lines_of
 from tillbook.session import map_concurrently
 from tillbook.sources.folders import materialize, shared_folder
-from tillbook.sources.named_files import csv_header, spool_csv, whole_file, write_files
-from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDERS, PAYMENTS
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.named_files import csv_header, spool_csv, write_files
+from tillbook.sources.schemas import MERCHANTS, ORDERS, PAYMENTS, Table
+from tillbook.sources.warehouse import Upsert, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def write_reports(files: DataFrame, reports: ReportSet, target_dir: str) -> Data
             filled = materialize(own_files.join(lines, "file_key", "left" if report.even_if_empty else "inner"))
         except Exception as error:
             log.exception("report %s failed", name)
-            return own_files.withColumns({"export_error": F.lit(str(error)[:ERROR_TEXT_LENGTH]), "data_rows": F.lit(0)})
+            return own_files.withColumns({"export_error": F.lit(str(error)), "data_rows": F.lit(0)})
         return filled.withColumns(
             {"export_error": F.lit(None).cast("string"), "file_bytes": F.lit(csv_header(report.header()))}
         )
@@ -108,11 +108,14 @@ def write_reports(files: DataFrame, reports: ReportSet, target_dir: str) -> Data
 
 
 def period_report_set(warehouse: Warehouse, periods: DataFrame) -> ReportSet:
-    """The four reports of the given merchant periods, reading only the store's dates that they span."""
-    span = DateSpan.of(periods, "period_start", period_last_day())
-    merchants, payments = warehouse.read(MERCHANTS), span.cut(warehouse.read(PAYMENTS))
-    orders = materialize(within_periods(span.cut(warehouse.read(ORDERS)), periods).drop("periods"))
-    lines = warehouse.matching(ORDER_LINES, orders.select("order_id"))
+    """The four reports of the given merchant periods, reading only the store's dates that they hold."""
+    is_needed, merchants = in_some_period(periods), warehouse.read(MERCHANTS)
+
+    def own_rows(table: Table) -> DataFrame:
+        return materialize(within_periods(warehouse.read(table).where(is_needed), periods).drop("periods"))
+
+    orders, payments = map_concurrently(warehouse.spark, own_rows, (ORDERS, PAYMENTS))
+    lines = lines_of(warehouse, orders)
     return {
         "all_payments": lambda: Listing(
             within_periods(period_reports.payment_listing(payments, merchants), periods),
@@ -134,11 +137,11 @@ def period_report_set(warehouse: Warehouse, periods: DataFrame) -> ReportSet:
     }
 
 
-def export_periods(warehouse: Warehouse, periods: DataFrame, destination: Destination) -> DataFrame:
-    """Write and publish the four reports of each merchant period, and commit the manifest.
+def export_periods(warehouse: Warehouse, periods: DataFrame, destination: Destination) -> tuple[DataFrame, Upsert]:
+    """Write and publish the four reports of each merchant period; returns the files and the manifest's change.
 
     ``periods`` has ``merchant_id``, ``period_type``, ``period``, ``period_start`` and the ``run_id`` to stamp
-    on the manifest. Returns one row per file, with ``is_published``.
+    on the manifest. Each file has ``is_published``, or else the ``error`` that stopped it.
     """
     periods = materialize(periods.join(file_owners(warehouse.read(MERCHANTS)), "merchant_id"))
     reports = period_report_set(warehouse, periods)
@@ -150,8 +153,8 @@ def export_periods(warehouse: Warehouse, periods: DataFrame, destination: Destin
     )
     exported = write_reports(files, reports, export_dir(warehouse))
     is_written = F.col("export_error").isNull()
-    ready = exported.where(is_written).withColumn("pieces", whole_file(F.col("path"), F.col("size_bytes")))
+    ready = exported.where(is_written).withColumn("copy_of", F.col("path"))
     published, change = publish(warehouse, ready, destination, export_dir(warehouse))
-    warehouse.commit(change)
     failed = exported.where(~is_written).withColumn("is_published", F.lit(False))
-    return published.unionByName(failed, allowMissingColumns=True)
+    error = F.concat("path", F.lit(": "), F.coalesce("export_error", "publish_error"))
+    return published.unionByName(failed, allowMissingColumns=True).withColumn("error", error), change

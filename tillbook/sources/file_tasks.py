@@ -4,10 +4,11 @@ This module is sent to the executors with the tasks, so it imports nothing else
 """
 
 import hashlib
+import shutil
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 from urllib.parse import urlsplit
 
@@ -55,18 +56,31 @@ class FileTree:
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """A stream to a draft that takes the file's place once it is complete."""
+        with self._draft(path) as draft, self._files.open_output_stream(draft, compression=None) as stream:
+            yield stream
+
+    def copy_from(self, sources: "FileTree", source: str, path: str) -> None:
+        """Copy a whole file. Within one file system that is left to it, so no byte passes through the task."""
+        if self._files.equals(sources._files):
+            with self._draft(path) as draft:
+                self._files.copy_file(f"{sources._root}/{source}", draft)
+        else:
+            with sources.open(source) as original, self.create(path) as stream:
+                shutil.copyfileobj(original, stream, _COPY_BYTES)
+
+    @contextmanager
+    def _draft(self, path: str) -> Iterator[str]:
         target = f"{self._root}/{path}"
         folder = target.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         if self._has_folders:
             self._files.create_dir(folder)
-        stream = self._files.open_output_stream(draft, compression=None)
         try:
-            with stream:
-                yield stream
+            yield draft
             self._files.move(draft, target)
         except BaseException:
-            self._files.delete_file(draft)
+            with suppress(FileNotFoundError):
+                self._files.delete_file(draft)
             raise
 
 
@@ -98,10 +112,13 @@ def spool_lines(batches: Iterator[pa.RecordBatch], spool_dir: str) -> Iterator[p
 
 
 def assemble_files(batches: Iterator[pa.RecordBatch], source_dir: str, target_dir: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``file_bytes`` and ``pieces`` to its ``target``, and report on it in ``written``."""
+    """Write each row's content to its ``target``, and report on it in ``written``."""
     sources, targets = FileTree(source_dir), FileTree(target_dir)
 
-    def write(target: str, file_bytes: bytes, pieces: list[dict] | None) -> dict:
+    def write(target: str, file_bytes: bytes, pieces: list[dict] | None, copy_of: str | None) -> dict:
+        if copy_of:
+            targets.copy_from(sources, copy_of, target)
+            return {"error": None}
         digest = hashlib.sha256(file_bytes)
         with targets.create(target) as stream:
             size = stream.write(file_bytes)
@@ -113,7 +130,7 @@ def assemble_files(batches: Iterator[pa.RecordBatch], source_dir: str, target_di
 
     report = pa.struct({"size_bytes": pa.int64(), "checksum": pa.string(), "error": pa.string()})
     for batch in batches:
-        orders = batch.select(["target", "file_bytes", "pieces"])
+        orders = batch.select(["target", "file_bytes", "pieces", "copy_of"])
         written = [order["target"] and _with_retries(partial(write, **order)) for order in orders.to_pylist()]
         yield batch.drop_columns(orders.column_names).append_column("written", pa.array(written, report))
 

@@ -3,11 +3,13 @@
 The newest-version rule depends on arrival order, and a stream may bring pages in any order. So every
 usable copy is kept in a log with the decision on it. A new copy is judged against what was held when it
 landed, and the copies of its order that landed later are judged again. A late page can thereby even take
-back the payments that another one wrote. Pages that come in order reopen nothing.
+back the payments that another one wrote. Pages that come in order reopen nothing, and then an increment
+reads only the end of the log and looks each order and payment up once.
 
 While a stream feeds a store, no other job should merge into it.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -15,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.clock import moment
-from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, DateSpan, with_periods
-from tillbook.operators.copies import ARRIVAL, checked_copies, copy_payments, rejected, usable
+from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, in_some_period, with_periods
+from tillbook.operators.copies import ARRIVAL, checked_copies, rejected, usable
 from tillbook.operators.pages import distinct_pages
 from tillbook.operators.period_reports import per_period, within_periods
 from tillbook.operators.sales import REPORT_TOTALS, report_totals
 from tillbook.operators.totals import add_up, with_order_contents
 from tillbook.operators.versions import judge_versions, last_writes, payment_writes
-from tillbook.plans.merging import line_change, order_change
+from tillbook.plans import store
+from tillbook.session import run_concurrently
 from tillbook.sources.folders import materialize
 from tillbook.sources.schemas import (
     MERCHANTS,
@@ -61,12 +64,7 @@ COPY_LOG = Table(
 )
 
 _TOTALS_DDL = ", ".join(f"{name} BIGINT" for name in REPORT_TOTALS)
-DAY_TOTALS = Table(
-    "day_totals",
-    f"merchant_id BIGINT, business_date DATE, {_TOTALS_DDL}",
-    key=tuple(MERCHANT_DAY),
-    partitioning=by_month(),
-)
+DAY_TOTALS = Table("day_totals", f"merchant_id BIGINT, business_date DATE, {_TOTALS_DDL}", key=tuple(MERCHANT_DAY))
 PERIOD_TOTALS = Table(
     "period_totals",
     f"merchant_id BIGINT, period_type STRING, period STRING, period_start DATE, {_TOTALS_DDL}",
@@ -81,9 +79,9 @@ def stream_page_load(
     """Merge a stream of pages into orders, lines and payments; returns each order with its contents."""
 
     def stage(increment: Increment) -> Warehouse:
-        return merge_pages(increment)[0]
+        return merge_pages(increment).warehouse
 
-    warehouse = run_stream(spark, data_dir, warehouse_dir, "page_load", ORDER_PAGES, stage, options)
+    warehouse = run_stream(spark, data_dir, warehouse_dir, "page_load", ORDER_PAGES, stage, options, COPY_LOG.name)
     return with_order_contents(*map(warehouse.read, (ORDERS, ORDER_LINES, PAYMENTS))).select(
         "order_id",
         *MERCHANT_DAY,
@@ -103,62 +101,84 @@ def stream_report_refresh(
     """Like ``stream_page_load``, and also keep the totals of every period that the pages touch."""
 
     def stage(increment: Increment) -> Warehouse:
-        return refresh_totals(*merge_pages(increment))
+        merge = merge_pages(increment)
+        return refresh_totals(merge.warehouse, _touched_dates(merge, increment))
 
-    warehouse = run_stream(spark, data_dir, warehouse_dir, "report_refresh", ORDER_PAGES, stage, options)
+    warehouse = run_stream(spark, data_dir, warehouse_dir, "report_refresh", ORDER_PAGES, stage, options, COPY_LOG.name)
     return warehouse.read(PERIOD_TOTALS).drop("period_start")
 
 
-def merge_pages(increment: Increment) -> tuple[Warehouse, DataFrame]:
-    """Stage an increment of pages; also returns the merchant dates that it touches."""
-    warehouse = increment.warehouse
+@dataclass(frozen=True)
+class PageMerge:
+    """A staged increment: its usable copies that were ``logged_before``, and rows at all dates that it changed."""
+
+    warehouse: Warehouse
+    logged_before: DataFrame
+    changed: list[DataFrame]
+
+
+def merge_pages(increment: Increment) -> PageMerge:
+    warehouse, spark = increment.warehouse, increment.warehouse.spark
     pages = materialize(distinct_pages(increment.rows))
-    checked = materialize(checked_copies(pages, warehouse.read(MERCHANTS)))
+    checked, indexed, (first_landing,) = run_concurrently(
+        spark,
+        lambda: materialize(checked_copies(pages, warehouse.read(MERCHANTS))),
+        lambda: store.with_lines_indexed(warehouse),
+        lambda: pages.agg(F.min("landed_at")).first(),
+    )
     # Only what landed since the increment's first page can repeat or follow it; older files are skipped.
-    (first_landing,) = pages.agg(F.min("landed_at")).first()
     is_recent = F.col("landed_at") >= moment(first_landing or datetime.max)
     recent = warehouse.read(COPY_LOG).where(is_recent)
 
-    judged = materialize(_judge_copies(usable(checked).join(recent, _COPY, "left_anti"), recent, increment))
-    payments, rivals = _settle_payments(judged, recent, increment)
-    merged = warehouse.stage(
+    versions = materialize(_open_versions(usable(checked).join(recent, _COPY, "left_anti"), recent))
+    held = store.Held.of(warehouse, versions)
+    judged = materialize(judge_versions(versions, _held_before(versions, held.orders, increment)))
+    rivals = _rival_writes(judged, recent, increment)
+    payments = last_writes(payment_writes(judged.where("is_accepted")).unionByName(rivals))
+    merged = store.stage_orders(
+        indexed,
+        judged,
+        held,
+        Upsert(PAYMENTS, payments, store.payment_ids(judged.where("is_accepted OR was_accepted")), held.payments),
+        Upsert(COPY_LOG, judged, keys=judged.dropna(subset="was_accepted").select(*_COPY), places=versions),
         Append(RAW_PAGES, pages.join(warehouse.read(RAW_PAGES).where(is_recent), "page_id", "left_anti")),
         InsertNew(QUARANTINE, rejected(checked)),
-        Upsert(COPY_LOG, judged, keys=judged.dropna(subset="was_accepted").select(*_COPY)),
-        order_change(judged),
-        line_change(judged, warehouse.read(ORDER_LINES)),
-        payments,
     )
-    involved = [
-        judged,
-        rivals,
-        warehouse.read(ORDERS).join(judged.select("order_id").distinct(), "order_id", "left_semi"),
-        warehouse.read(PAYMENTS).join(_payment_ids(judged), "payment_id", "left_semi"),
-    ]
-    return merged, reduce(DataFrame.union, (rows.select(*MERCHANT_DAY) for rows in involved)).distinct()
-
-
-def _judge_copies(new: DataFrame, recent: DataFrame, increment: Increment) -> DataFrame:
-    """Decide on the new copies and on logged ones that landed after them, which carry ``was_accepted``."""
-    arrival = F.struct(*ARRIVAL)
-    firsts = new.groupBy("order_id").agg(F.min(arrival).alias("first_new"))
-    reopened = recent.join(firsts, "order_id").where(arrival > F.col("first_new")).drop("first_new")
+    logged_before = usable(checked).join(recent, _COPY, "left_semi")
+    return PageMerge(merged, logged_before, [judged, rivals, held.orders, held.payments])
+
+
+def _open_versions(new: DataFrame, recent: DataFrame) -> DataFrame:
+    """The new copies, and the logged ones of their orders that landed after them, which carry ``was_accepted``."""
+    reopened = recent.join(_first_arrivals(new), "order_id").where(F.struct(*ARRIVAL) > F.col("first")).drop("first")
+    return new.unionByName(reopened.withColumnRenamed("is_accepted", "was_accepted"), allowMissingColumns=True)
+
+
+def _first_arrivals(copies: DataFrame) -> DataFrame:
+    return copies.groupBy("order_id").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+
+
+def _held_before(versions: DataFrame, stored: DataFrame, increment: Increment) -> DataFrame:
+    """The ``updated_at`` that each order had before its open versions; the stored one unless some are reopened."""
+    stored, reopened = stored.select("order_id", "updated_at"), versions.dropna(subset="was_accepted")
+    if reopened.isEmpty():
+        return stored
+    firsts = _first_arrivals(versions).join(reopened.select("order_id").distinct(), "order_id", "left_semi")
     # The baseline's version has no arrival, which puts it before all others.
-    held_then = (
+    earlier = (
         increment.warehouse.read(COPY_LOG)
         .where("is_accepted")
         .unionByName(increment.baseline.read(ORDERS), allowMissingColumns=True)
         .join(firsts, "order_id")
-        .where(arrival < F.col("first_new"))
+        .where(F.struct(*ARRIVAL) < F.col("first"))
         .groupBy("order_id")
-        .agg(F.max_by("updated_at", arrival).alias("updated_at"))
+        .agg(F.max_by("updated_at", F.struct(*ARRIVAL)).alias("updated_at"))
     )
-    versions = new.unionByName(reopened.withColumnRenamed("is_accepted", "was_accepted"), allowMissingColumns=True)
-    return judge_versions(versions, held_then)
+    return stored.join(firsts, "order_id", "left_anti").unionByName(earlier)
 
 
-def _settle_payments(judged: DataFrame, recent: DataFrame, increment: Increment) -> tuple[Upsert, DataFrame]:
-    """The change to the payments, and the writes of other copies that competed with the judged ones.
+def _rival_writes(judged: DataFrame, recent: DataFrame, increment: Increment) -> DataFrame:
+    """The payment writes of other copies that compete with those of the judged ones.
 
     An accepted write can only lose to a recent one. The whole log, and the baseline, are consulted just for
     the payments of copies that have lost their acceptance.
@@ -167,21 +187,34 @@ def _settle_payments(judged: DataFrame, recent: DataFrame, increment: Increment)
     def other_writes(log: DataFrame) -> DataFrame:
         return payment_writes(log.where("is_accepted").join(judged, _COPY, "left_anti"))
 
-    accepted, revoked = judged.where("is_accepted"), judged.where("was_accepted AND NOT is_accepted")
+    rivals = other_writes(recent).join(store.payment_ids(judged.where("is_accepted")), "payment_id", "left_semi")
+    revoked = judged.where("was_accepted AND NOT is_accepted")
+    if revoked.isEmpty():
+        return rivals
     history = other_writes(increment.warehouse.read(COPY_LOG)).unionByName(
         increment.baseline.read(PAYMENTS), allowMissingColumns=True
     )
-    rivals = (
-        other_writes(recent)
-        .join(_payment_ids(accepted), "payment_id", "left_semi")
-        .unionByName(history.join(_payment_ids(revoked), "payment_id", "left_semi"))
-    )
-    payments = last_writes(payment_writes(accepted).unionByName(rivals))
-    return Upsert(PAYMENTS, payments, keys=_payment_ids(judged.where("is_accepted OR was_accepted"))), rivals
+    return rivals.unionByName(history.join(store.payment_ids(revoked), "payment_id", "left_semi"))
 
 
-def _payment_ids(copies: DataFrame) -> DataFrame:
-    return copy_payments(copies).select("payment_id").distinct()
+def _touched_dates(merge: PageMerge, increment: Increment) -> DataFrame:
+    """The merchant dates of an increment's usable copies, and all that their orders and payments were under.
+
+    A copy that was logged before may have been merged by the other stream, which keeps no totals. Where its order
+    and payments have been is then read from the log and the baseline.
+    """
+    dated = list(merge.changed)
+    if not merge.logged_before.isEmpty():
+        known, log = materialize(merge.logged_before), increment.warehouse.read(COPY_LOG).where("is_accepted")
+        at_first = store.Held.of(increment.baseline, known)
+        dated += [
+            known,
+            at_first.orders,
+            at_first.payments,
+            log.join(known.select("order_id").distinct(), "order_id", "left_semi"),
+            payment_writes(log).join(store.payment_ids(known), "payment_id", "left_semi"),
+        ]
+    return materialize(reduce(DataFrame.union, (rows.select(*MERCHANT_DAY) for rows in dated)).distinct())
 
 
 def refresh_totals(warehouse: Warehouse, touched: DataFrame) -> Warehouse:
@@ -190,18 +223,21 @@ def refresh_totals(warehouse: Warehouse, touched: DataFrame) -> Warehouse:
     Periods are added up from stored day totals, so the store is read only for the touched days, and for
     the other days of a period the first time it is touched.
     """
-    touched = materialize(touched)
     orders, payments = warehouse.read(ORDERS), warehouse.read(PAYMENTS)
     period = [*MERCHANT_PERIOD, "period_start"]
     periods = with_periods(touched).select(*period).distinct()
+    known = warehouse.look_up(PERIOD_TOTALS, periods)
+    new_periods = periods.join(known, period, "left_anti")
     stored_days = orders.select(*MERCHANT_DAY).union(payments.select(*MERCHANT_DAY))
-    first_needed = within_periods(stored_days, warehouse.unseen(PERIOD_TOTALS, periods)).select(*MERCHANT_DAY)
-    days = materialize(touched.union(first_needed).distinct())
-
-    span = DateSpan.of(days)
-    orders, payments = (span.cut(rows).join(days, MERCHANT_DAY, "left_semi") for rows in (orders, payments))
-    day_totals = report_totals(orders, warehouse.read(ORDER_LINES), payments)
-    warehouse = warehouse.stage(Upsert(DAY_TOTALS, day_totals, keys=days))
-
-    parts = per_period(warehouse.read(DAY_TOTALS), periods).select(*period, *REPORT_TOTALS)
-    return warehouse.stage(Upsert(PERIOD_TOTALS, add_up(period, periods, parts), keys=periods))
+    first_needed = within_periods(stored_days.where(in_some_period(new_periods)).distinct(), new_periods)
+    days = materialize(touched.union(first_needed.select(*MERCHANT_DAY)).distinct())
+
+    is_needed = in_some_period(with_periods(days, ["daily"]))
+    orders, payments = (rows.where(is_needed).join(days, MERCHANT_DAY, "left_semi") for rows in (orders, payments))
+    orders = materialize(orders)
+    day_totals = report_totals(orders, store.lines_of(warehouse, orders), payments)
+    warehouse = warehouse.stage(Upsert(DAY_TOTALS, day_totals, keys=days, places=days))
+
+    parts = per_period(warehouse.read(DAY_TOTALS).where(in_some_period(periods)), periods)
+    totals = add_up(period, periods, parts.select(*period, *REPORT_TOTALS))
+    return warehouse.stage(Upsert(PERIOD_TOTALS, totals, keys=periods, places=known))

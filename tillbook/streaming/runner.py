@@ -47,10 +47,14 @@ def run_stream(
     source: Table,
     stage: Callable[[Increment], Warehouse],
     options: StreamOptions,
+    memory: str | None = None,
 ) -> Warehouse:
-    """Stream ``source`` through ``stage``, committing what it stages; returns the warehouse at the end."""
+    """Stream ``source`` through ``stage``, committing what it stages; returns the warehouse at the end.
+
+    Streams that name the same ``memory`` share their baseline, which dates from the start of the first of them.
+    """
     root = Warehouse.for_writing(spark, data_dir, warehouse_dir).root
-    done_note, baseline_note = f"{name}.increment", f"{name}.baseline"
+    done_note, baseline_note = f"{name}.increment", f"{memory or name}.baseline"
 
     def apply(rows: DataFrame, number: int) -> None:
         warehouse = Warehouse.for_writing(spark, data_dir, root)

@@ -15,7 +15,7 @@ from tillbook.operators import webhooks
 from tillbook.operators.totals import add_up
 from tillbook.operators.webhooks import RECEIPT, first_deliveries, read_notices, usable_notices
 from tillbook.sources.folders import materialize
-from tillbook.sources.schemas import MERCHANTS, ORDER_WEBHOOKS, ORDERS, Table, by_month
+from tillbook.sources.schemas import MERCHANTS, ORDER_WEBHOOKS, ORDERS, Table, by_day_of, by_month
 from tillbook.sources.warehouse import Append, Change, Upsert, Warehouse
 from tillbook.streaming.runner import UNTIL_DRAINED, Increment, StreamOptions, run_stream
 
@@ -56,7 +56,7 @@ HOURLY_ORDERS = Table(
     "hourly_orders",
     "merchant_id BIGINT, window_start TIMESTAMP_NTZ, orders_count BIGINT",
     tuple(_HOUR),
-    by_month("window_start"),
+    by_day_of("window_start"),
 )
 
 
@@ -68,9 +68,10 @@ def stream_webhook_dedup(
     def stage(increment: Increment) -> Warehouse:
         warehouse, deliveries = increment.warehouse, increment.rows
         ids = deliveries.select("webhook_id").distinct()
-        held = warehouse.matching(FIRST_DELIVERIES, ids)
+        held = warehouse.look_up(FIRST_DELIVERIES, ids)
+        firsts = first_deliveries(deliveries.unionByName(held, allowMissingColumns=True))
         return warehouse.stage(
-            Upsert(FIRST_DELIVERIES, first_deliveries(deliveries.unionByName(held, allowMissingColumns=True)), ids),
+            Upsert(FIRST_DELIVERIES, firsts, keys=ids, places=held),
             Append(ANONYMOUS_DELIVERIES, deliveries.where(F.col("webhook_id").isNull())),
         )
 
@@ -84,10 +85,12 @@ def stream_webhook_upsert(
     """Keep a table of the orders that notices have changed since they were stored, ahead of the next load."""
 
     def changes(warehouse: Warehouse, update: NoticeUpdate) -> list[Change]:
-        changed = webhooks.changed_orders(update.order_notices_after(), warehouse.read(ORDERS))
+        before, after = update.order_notices()
+        stored = warehouse.look_up(ORDERS, update.order_ids(), "updated_at", "order_state")
+        # Both tables file a row by the receipt of its notice, so the notices at hand say where their rows are.
         return [
-            Upsert(CHANGED_ORDERS, changed, keys=update.order_ids()),
-            Upsert(QUARANTINED_NOTICES, update.fresh.dropna(subset="reason"), keys=update.webhook_ids()),
+            Upsert(CHANGED_ORDERS, webhooks.changed_orders(after, stored), update.order_ids(), places=before),
+            Upsert(QUARANTINED_NOTICES, update.fresh.dropna(subset="reason"), update.webhook_ids(), update.displaced),
         ]
 
     warehouse = _run_on_notices(spark, data_dir, warehouse_dir, "upsert", changes, options)
@@ -101,7 +104,9 @@ def stream_after_close_changes(
 
     def changes(warehouse: Warehouse, update: NoticeUpdate) -> list[Change]:
         late = webhooks.after_close_changes(usable_notices(update.fresh), *map(warehouse.read, (ORDERS, MERCHANTS)))
-        return [Upsert(AFTER_CLOSE_CHANGES, late, keys=update.webhook_ids())]
+        if update.displaced.isEmpty():
+            return [Append(AFTER_CLOSE_CHANGES, late)]
+        return [Upsert(AFTER_CLOSE_CHANGES, late, keys=update.displaced.select("webhook_id"))]
 
     return _run_on_notices(spark, data_dir, warehouse_dir, "after_close", changes, options).read(AFTER_CLOSE_CHANGES)
 
@@ -113,11 +118,11 @@ def stream_order_surges(
 
     def changes(warehouse: Warehouse, update: NoticeUpdate) -> list[Change]:
         # The affected orders are taken out of the hours they were counted in and counted afresh.
-        before = webhooks.new_orders_per_hour(update.order_notices_before())
-        after = webhooks.new_orders_per_hour(update.order_notices_after())
+        before, after = map(webhooks.new_orders_per_hour, update.order_notices())
         shifts = materialize(after.unionByName(before.withColumn("orders_count", -F.col("orders_count"))))
-        counts = add_up(_HOUR, shifts, warehouse.read(HOURLY_ORDERS).join(shifts, _HOUR, "left_semi"))
-        return [Upsert(HOURLY_ORDERS, counts.where(F.col("orders_count") > 0), keys=shifts.select(*_HOUR))]
+        hours = shifts.select(*_HOUR)
+        counts = add_up(_HOUR, shifts, warehouse.matching(HOURLY_ORDERS, hours, places=hours))
+        return [Upsert(HOURLY_ORDERS, counts.where(F.col("orders_count") > 0), hours, places=hours)]
 
     warehouse = _run_on_notices(spark, data_dir, warehouse_dir, "surges", changes, options)
     return webhooks.with_surges(warehouse.read(HOURLY_ORDERS))
@@ -125,27 +130,25 @@ def stream_order_surges(
 
 @dataclass(frozen=True)
 class NoticeUpdate:
-    """The notices ``held`` before an increment, and the ``fresh`` ones that join or displace them."""
+    """An increment's ``fresh`` notices, and those in the warehouse's ``table`` that they have ``displaced``."""
 
-    held: DataFrame
+    warehouse: Warehouse
+    table: Table
     fresh: DataFrame
+    displaced: DataFrame
 
     def webhook_ids(self) -> DataFrame:
         return self.fresh.select("webhook_id")
 
     def order_ids(self) -> DataFrame:
         """The orders that gain or lose a usable notice."""
-        displaced = self.held.join(self.webhook_ids(), "webhook_id", "left_semi")
-        return usable_notices(self.fresh.to(NOTICES.schema).unionByName(displaced)).select("order_id").distinct()
+        return usable_notices(self.fresh.to(NOTICES.schema).unionByName(self.displaced)).select("order_id").distinct()
 
-    def order_notices_before(self) -> DataFrame:
-        """The usable notices that those orders had."""
-        return usable_notices(self.held).join(self.order_ids(), "order_id", "left_semi")
-
-    def order_notices_after(self) -> DataFrame:
-        """The usable notices that those orders have now."""
-        remaining = self.order_notices_before().join(self.webhook_ids(), "webhook_id", "left_anti")
-        return usable_notices(self.fresh.to(NOTICES.schema)).unionByName(remaining)
+    def order_notices(self) -> tuple[DataFrame, DataFrame]:
+        """The usable notices that those orders had before the increment and have after it, from one look-up."""
+        before = usable_notices(self.warehouse.look_up(self.table, self.order_ids()))
+        remaining = before.join(self.webhook_ids(), "webhook_id", "left_anti")
+        return before, usable_notices(self.fresh.to(NOTICES.schema)).unionByName(remaining)
 
 
 def _run_on_notices(
@@ -160,15 +163,15 @@ def _run_on_notices(
     table = replace(NOTICES, name=f"{name}_{NOTICES.name}")
 
     def stage(increment: Increment) -> Warehouse:
-        warehouse, held = increment.warehouse, increment.warehouse.read(table)
-        receipt, held_receipt = F.struct(*RECEIPT), F.col("held_receipt")
-        repeated = held.join(increment.rows.select("webhook_id").distinct(), "webhook_id", "left_semi")
+        warehouse, receipt, held_receipt = increment.warehouse, F.struct(*RECEIPT), F.col("held_receipt")
+        repeated = warehouse.look_up(table, increment.rows.select("webhook_id"))
         earlier = (
             first_deliveries(increment.rows)
             .join(repeated.select("webhook_id", receipt.alias("held_receipt")), "webhook_id", "left")
             .where(held_receipt.isNull() | (receipt < held_receipt))
         )
-        update = NoticeUpdate(held, materialize(read_notices(earlier)))
-        return warehouse.stage(Upsert(table, update.fresh), *changes(warehouse, update))
+        fresh = materialize(read_notices(earlier))
+        update = NoticeUpdate(warehouse, table, fresh, repeated.join(fresh, "webhook_id", "left_semi"))
+        return warehouse.stage(Upsert(table, fresh, places=repeated), *changes(warehouse, update))
 
     return run_stream(spark, data_dir, warehouse_dir, name, ORDER_WEBHOOKS, stage, options)
