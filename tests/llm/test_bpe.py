@@ -25,7 +25,8 @@ FRAGMENTS = [
 
 
 def encode_all(tokenizer, *batches):
-    return [ids for batch in tokenizer.encode(pa.array(texts, pa.string()) for texts in batches) for ids in batch.tolist()]
+    encoded = tokenizer.encode(pa.array(texts, pa.string()) for texts in batches)
+    return [ids for batch in encoded for ids in batch.tolist()]
 
 
 def library_ids(library_tokenizer, texts):

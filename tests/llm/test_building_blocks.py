@@ -62,10 +62,11 @@ def test_screens_clear_most_unique_hashes_and_no_repeated_one(spark, build):
 
 
 def test_offsets_are_running_totals_with_ties_and_null_groups(spark):
-    chance = random.Random(1)
-    rows = [(n, chance.choice(["a", "a", "b", None]), chance.randrange(50) / 50, chance.randrange(9)) for n in range(400)]
+    chance, names = random.Random(1), ["a", "a", "b", None]
+    rows = [(n, chance.choice(names), chance.randrange(50) / 50, chance.randrange(9)) for n in range(400)]
     table = spark.createDataFrame(rows, "id long, name string, part double, size long")
     found = with_offset(table, group=F.col("name"), fraction=F.col("part"), tie=F.col("id"), amount=F.col("size"))
     assert {row["id"]: row["offset"] for row in rows_of(found)} == {
-        n: sum(size for m, other, at, size in rows if other == name and (at, m) < (part, n)) for n, name, part, _ in rows
+        n: sum(size for m, other, at, size in rows if other == name and (at, m) < (part, n))
+        for n, name, part, _ in rows
     }

@@ -32,7 +32,8 @@ def largest(ids):
 
 
 COPIES = [(n, "hot" if n % 3 == 0 else f"text {n % 250}") for n in range(300)]
-COPIES += [(400, None), (401, ""), (None, "hot"), (None, "no id"), (402, "Hot"), (403, "hot "), (404, "é"), (405, "é")]
+COPIES += [(400, None), (401, ""), (None, "hot"), (None, "no id"), (402, "Hot"), (403, "hot ")]
+COPIES += [(404, "\xe9"), (405, "e\u0301")]
 COPIES += [(406, "repeated")] * 3 + [(407, "x" * 2_000_000), (408, "x" * 2_000_000), (409, "x" * 1_999_999 + "y")]
 
 
@@ -52,6 +53,11 @@ def test_exact_groups(spark, false_rate):
     assert {row["text"] or "": row["doc_id"] for row in kept} == {text: largest(ids) for text, ids in groups.items()}
 
 
+def test_input_that_comes_out_of_a_shuffle(spark):
+    kept = drop_duplicates(documents(spark, COPIES).repartition(7).hint("rebalance"))
+    assert sorted(row["text"] or "" for row in rows_of(kept)) == sorted({text or "" for _, text in COPIES})
+
+
 def test_texts_can_be_compared_after_a_change(spark):
     docs = documents(spark, [(1, "Same"), (2, "SAME"), (3, "other")])
     assert sorted(row["text"] for row in rows_of(drop_duplicates(docs, compared=F.lower("text")))) == ["SAME", "other"]
@@ -83,16 +89,17 @@ def without_repeated_lines(rows: list[tuple]) -> list[tuple]:
 def test_repeated_lines(spark, bits_per_line):
     chance, banner = random.Random(0), "Subscribe to our letter and never miss a post"
     shared = [f"shared line number {n} that is long enough to count" for n in range(120)]
-    shared += [banner, banner.upper(), f"\x0b {banner}\r", f"\xa0{banner}", "é" * 39, "é" * 40, "É" * 40, "😀" * 39, ""] * 6
+    shared += [banner, banner.upper(), f"\x0b {banner}\r", f"\xa0{banner}"] * 6
+    shared += ["é" * 39, "é" * 40, "É" * 40, "😀" * 39, ""] * 6
     rows = [
         (n, "\n".join(chance.choice([chance.choice(shared), f"{chance.random():.50f}"]) for _ in range(n % 12)))
         for n in range(250)
     ]
-    rows += [(300, None), (None, banner), (None, f"{banner}\n"), (-1, f"{banner}\nkept\n" * 30_000), (999, f"{banner}\n" * 2)]
+    rows += [(300, None), (None, banner), (None, f"{banner}\n")]
+    rows += [(-1, f"{banner}\nkept\n" * 30_000), (999, f"{banner}\n" * 2)]
     rows += [(301, "y" * 50)] * 6 + [(302 + n, f"{'z' * 50}\n" * 3) for n in range(4)]
     docs = with_clashes(documents(spark, rows), "n_lines", "n_dropped")
     found = rows_of(drop_repeated_lines(docs, bits_per_line=bits_per_line))
     assert clashes_survive(found)
-    assert in_any_order((row["doc_id"], row["text"], row["n_lines"], row["n_dropped"]) for row in found) == in_any_order(
-        without_repeated_lines(rows)
-    )
+    outcomes = [(row["doc_id"], row["text"], row["n_lines"], row["n_dropped"]) for row in found]
+    assert in_any_order(outcomes) == in_any_order(without_repeated_lines(rows))

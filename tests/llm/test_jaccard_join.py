@@ -104,7 +104,8 @@ def test_odd_rows(spark):
     chance, long = random.Random(2), prose(random.Random(3), 150_000)
     numbers = [" ".join(map(str, range(count))) for count in (14, 12, 10)]
     rows = list(enumerate([*families(chance, 60), *numbers, long, edited(chance, long, 50)], 10))
-    rows += [(0, None), (1, ""), (2, " \n"), (3, " \n"), (4, "A b"), (5, "a\x0b\tB "), (6, "É"), (7, "é"), (8, "a\xa0b")]
+    rows += [(0, None), (1, ""), (2, " \n"), (3, " \n")]
+    rows += [(4, "A b"), (5, "a\x0b\tB "), (6, "É"), (7, "é"), (8, "a\xa0b")]
     rows += [(None, "a b"), (None, "no id"), (9, "repeated row"), (9, "repeated row"), (9, "same id")]
     docs, expected = with_clashes(documents(spark, rows), "kept", "n_links"), brute_force(rows, 5, 0.8)
     assert outcome(similar_groups(docs)) == expected

@@ -66,8 +66,8 @@ def test_clustered_vectors_get_a_short_search():
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (2, [9, 9]), (1, [-1, 0]), (None, [7, 7]), (4, [1, 2, 3])]
-    rows += enumerate(unusable, 10)
+    rows = [(0, [1, 0]), (3, [2, 5]), (2, [2, 1]), (2, [2, 1]), (2, [9, 9]), (1, [-1, 0]), (None, [7, 7])]
+    rows += [(4, [1, 2, 3]), *enumerate(unusable, 10)]
     table = with_clashes(embeddings(spark, *zip(*rows)), "shard", "dimension", "score", "rank", "query_id")
     found = answers(build_index(table, k=20).search(table))
     assert found.keys() == {0, 1, 2, 3} and found[0] == [(2, 2.0), (3, 2.0), (1, -1.0)]

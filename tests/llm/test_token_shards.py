@@ -13,7 +13,7 @@ from tillbook.llm.token_shards import read_sequences, write_token_shards
 END = 50_256
 
 
-def test_shards_hold_every_token_once_in_a_shuffled_order(spark, tokenizer, library_tokenizer, tmp_path, session_settings):
+def test_shards_hold_every_token_once_and_shuffled(spark, tokenizer, library_tokenizer, tmp_path, session_settings):
     session_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(0)
     rows = [(n, prose(chance, chance.randrange(40))) for n in range(60)]
@@ -21,7 +21,8 @@ def test_shards_hold_every_token_once_in_a_shuffled_order(spark, tokenizer, libr
     docs = with_clashes(documents(spark, rows), "slot", "shard", "payload")
 
     def write(name: str, seed: int) -> list[dict]:
-        index = write_token_shards(docs, str(tmp_path / name), tokenizer, sequence_length=32, shard_sequences=50, seed=seed)
+        options = {"sequence_length": 32, "shard_sequences": 50, "seed": seed}
+        index = write_token_shards(docs, str(tmp_path / name), tokenizer, **options)
         return sorted(rows_of(index), key=lambda row: row["slot"])
 
     def contents(name: str) -> list[bytes]:

@@ -1,10 +1,13 @@
 """What the operators agree on: words, the identity of a row, and the session's settings."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.evaluation import with_computed
 from tillbook.session import apply_job_settings
+from tillbook.sources.folders import materialize
 
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,6 +25,16 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, "2MB")
 
 
+def rescannable(docs: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to scan again and deals them to the same partitions each time.
+
+    A plan without a shuffle or a limit is left as it is. Any other is computed once into a scratch table.
+    """
+    prepare(docs.sparkSession)
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    return materialize(docs) if re.search("Exchange|Limit|TakeOrdered", plan) else docs
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

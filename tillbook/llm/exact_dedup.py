@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.corpus import prepare, whole_text
+from tillbook.llm.corpus import rescannable, whole_text
 from tillbook.llm.fingerprints import exchange_fingerprints
 from tillbook.llm.mailboxes import sender
 from tillbook.sources.folders import materialize
@@ -20,7 +20,7 @@ def mark_duplicates(docs: DataFrame, *, compared: Column | None = None, false_ra
     repeated, all repeats count and exactly one is kept. ``false_rate`` is the share of unique texts that are
     shuffled needlessly, and has no effect on the result. No rows give no rows.
     """
-    text = _compared_text(compared)
+    docs, text = rescannable(docs), _compared_text(compared)
     screened = materialize(
         docs.select(
             "doc_id",
@@ -51,7 +51,7 @@ def mark_duplicates(docs: DataFrame, *, compared: Column | None = None, false_ra
 
 def drop_duplicates(docs: DataFrame, *, compared: Column | None = None, false_rate: float = 0.001) -> DataFrame:
     """The rows that ``mark_duplicates`` keeps, with all their columns. Cleared rows never leave their partition."""
-    text = _compared_text(compared)
+    docs, text = rescannable(docs), _compared_text(compared)
     suspect = _is_suspect(docs, text, false_rate)
     screened = docs.select(F.struct("*").alias("row"), text.alias("compared"), suspect.alias("suspect"))
     keeper = F.max_by("row", F.struct("row.doc_id")).alias("row")
@@ -65,7 +65,6 @@ def _compared_text(compared: Column | None) -> Column:
 
 def _is_suspect(docs: DataFrame, text: Column, false_rate: float) -> Column:
     """Run the exchange and return its verdict as a column of ``docs``. Only hashes ever reach Python."""
-    prepare(docs.sparkSession)
     text_hash = F.xxhash64(text)
     exchange = exchange_fingerprints(docs, text_hash, lambda hashes: hashes.to_numpy(), docs.count(), false_rate)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import list_array, unroll
-from tillbook.llm.corpus import one_row_per, prepare, row_identity, whole_text
+from tillbook.llm.corpus import one_row_per, rescannable, row_identity, whole_text
 from tillbook.llm.fingerprints import Exchange, exchange_fingerprints
 from tillbook.llm.islands import find_islands, sign
 from tillbook.llm.mailboxes import sender
@@ -53,7 +53,7 @@ def similar_groups(
     similarity = Fraction(threshold).limit_denominator(10_000)
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")
-    sketches = _sketch(docs, shingle_words, similarity)
+    sketches = _sketch(rescannable(docs.select("doc_id", "text")), shingle_words, similarity)
     suspects = sketches.where(F.col("digest").isNotNull())
 
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "row_id")
@@ -76,6 +76,7 @@ def similar_groups(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The one row of each component that ``similar_groups`` keeps, with all its columns."""
+    docs = rescannable(docs)
     kept = similar_groups(docs, **options).where("kept").select(F.struct("doc_id", "text_hash").alias("identity"))
     rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
     return one_row_per(rows, "identity").join(kept, "identity").select("row.*")
@@ -94,7 +95,6 @@ def _outcome_by_node(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 def _sketch(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """A table of all rows, in which only those that may have a link have a ``digest``, shingles and signatures."""
-    prepare(docs.sparkSession)
     words = (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     exchange = exchange_fingerprints(
         docs,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.evaluation import with_computed
 from tillbook.llm.arrays import hash_strings, list_array, unroll
-from tillbook.llm.corpus import prepare, whole_text, with_value
+from tillbook.llm.corpus import rescannable, whole_text, with_value
 from tillbook.llm.mailboxes import sender
 from tillbook.llm.repeat_filter import build_repeat_filter
 from tillbook.sources.folders import materialize
@@ -31,7 +31,7 @@ def drop_repeated_lines(
     and counted exactly, so the filters' size has no effect on the result. A document without a suspected line
     never leaves its partition.
     """
-    prepare(docs.sparkSession)
+    docs = rescannable(docs)
     marked = with_value(docs, _suspected_lines(docs, min_length, bits_per_line)).toDF("row", "suspects")
     untouched = marked.where(F.size("suspects") == 0).select("row", F.lit(None).cast("array<int>").alias("dropped"))
     touched = materialize(marked.where(F.size("suspects") > 0).withColumn("row_id", F.monotonically_increasing_id()))
