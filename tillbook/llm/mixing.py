@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.evaluation import once, with_computed
 from tillbook.llm.arrays import unroll
-from tillbook.llm.corpus import BLANK, WORD, one_row_per, prepare, row_identity, task_count, whole_text
+from tillbook.llm.corpus import BLANK, WORD, one_row_per, rescannable, row_identity, task_count, whole_text
 from tillbook.llm.permutation import derive_key, permute
 from tillbook.llm.positions import seeded_fraction, with_offset
 from tillbook.sources.folders import materialize
@@ -118,8 +118,7 @@ def plan_mix(
     null source is a source of its own. Repeated rows and rows with a null id are documents like any other. The
     result depends on the rows and the seed, not on their order or partitioning. No rows give no rows.
     """
-    spark = docs.sparkSession
-    prepare(spark)
+    spark, docs = docs.sparkSession, rescannable(docs)
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     sized = materialize(docs.select(row_identity("source").alias("identity"), size.alias("size")))
 
@@ -151,7 +150,7 @@ def plan_mix(
     )
     shards = spark.range(schedule.shard_count, numPartitions=max(1, min(schedule.shard_count, task_count(spark))))
     slots = shards.mapInArrow(schedule.slots, "shard long, slot long, source_no int, block long, epoch long")
-    return Mix(docs, sources, materialize(layout), slots, block_length)
+    return Mix(docs, sources, materialize(layout.drop("group_total")), slots, block_length)
 
 
 def share_targets(sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: int) -> list[Fraction]:

@@ -16,14 +16,19 @@ def seeded_fraction(seed: int, *columns: Column | str) -> Column:
 def with_offset(rows: DataFrame, *, group: Column, fraction: Column, tie: Column, amount: Column) -> DataFrame:
     """Add ``offset``: the total ``amount`` of the rows of the group that come earlier by ``fraction`` and ``tie``.
 
-    Fractions must be spread evenly over [0, 1]. Each group is cut into buckets by fraction, so one window runs
-    over the buckets' totals and another within each bucket. The result doesn't depend on the number of buckets.
-    ``rows`` is read twice, the first time only for the columns that the totals need.
+    The total of all its rows is added as ``group_total``. Fractions must be spread evenly over [0, 1]. Each group
+    is cut into buckets by fraction, so one window runs over the buckets' totals and another within each bucket.
+    The result doesn't depend on the number of buckets. ``rows`` is read twice, the first time only for the columns
+    that the totals need.
     """
     buckets = _BUCKETS_PER_TASK * task_count(rows.sparkSession)
     placed = rows.withColumn("cell", F.struct(group.alias("group"), F.floor(fraction * buckets).alias("bucket")))
     totals = placed.groupBy("cell").agg(F.sum(amount).alias("total"))
-    starts = totals.select("cell", _sum_before(F.col("total"), "cell.group", F.col("cell.bucket")).alias("cell_start"))
+    starts = totals.select("cell", "cell.*", "total").select(
+        "cell",
+        _sum_before(F.col("total"), "group", F.col("bucket")).alias("cell_start"),
+        F.sum("total").over(Window.partitionBy("group")).alias("group_total"),
+    )
     offset = F.col("cell_start") + _sum_before(amount, "cell", fraction, tie)
     return placed.join(starts, "cell").withColumn("offset", offset).drop("cell", "cell_start")
 

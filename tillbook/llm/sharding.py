@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.corpus import rescannable
 from tillbook.llm.positions import seeded_fraction, with_offset
 
 
@@ -28,18 +29,16 @@ def assign_shards(
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")
-    packed = rows.select(
+    packed = rescannable(rows).select(
         F.struct("*").alias("row"), F.struct(stratum).alias("stratum"), seeded_fraction(seed, *keys).alias("draw")
     )
-    sizes = packed.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
     ranked = with_offset(packed, group=F.col("stratum"), fraction=F.col("draw"), tie=F.lit(0), amount=F.lit(1))
-    fraction = (F.col("offset") + seeded_fraction(seed, "stratum")) / F.col("stratum_rows")
-    spread = ranked.join(sizes, "stratum").select("row", "stratum", fraction.alias("fraction"))
+    fraction = (F.col("offset") + seeded_fraction(seed, "stratum")) / F.col("group_total")
+    spread = ranked.select("row", "stratum", fraction.alias("fraction"))
     ordered = with_offset(spread, group=F.lit(0), fraction=F.col("fraction"), tie=F.col("stratum"), amount=F.lit(1))
 
-    total = max(rows.count(), 1)
-    shard = f"(offset * {shard_count} div {total})"
-    slot = F.expr(f"offset - ({shard} * {total} + {shard_count - 1}) div {shard_count}")
+    shard = f"(offset * {shard_count} div group_total)"
+    slot = F.expr(f"offset - ({shard} * group_total + {shard_count - 1}) div {shard_count}")
     placed = F.col("row").withField("shard", F.expr(shard).cast("int")).withField("slot", slot)
     return ordered.select(placed.alias("row")).select("row.*")
 
