@@ -104,7 +104,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probabilities of being junk and of being toxic, and whether it is rejected as toxic."""
     scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return scored.select("doc_id", "p_junk", "p_toxic", "rejected")
+    return scored.select("doc_id", "rejected", "p_toxic", "p_junk")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
