@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -68,12 +69,16 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     location = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
     if not location:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         location = tempfile.mkdtemp(prefix="tillbook-")
         spark.sparkContext.setCheckpointDir(location)
-    return Folder(spark, location)
+    folder = Folder(spark, location)
+    if not is_local and folder.uri.startswith("file:"):
+        warnings.warn(f"{SHARED_FOLDER_SETTING} is {folder.uri}, which must be one shared mount on all machines")
+    return folder
 
 
 def output_folder(spark: SparkSession, location: str | None) -> str:
