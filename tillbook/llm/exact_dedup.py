@@ -1,14 +1,11 @@
 """Exact duplicates: a fingerprint exchange clears most texts in place, and only suspects are shuffled and compared."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import rescannable, whole_text
 from tillbook.llm.fingerprints import exchange_fingerprints
-from tillbook.llm.mailboxes import sender
+from tillbook.llm.mailboxes import tested_in_place
 from tillbook.sources.folders import materialize
 
 
@@ -67,12 +64,4 @@ def _is_suspect(docs: DataFrame, text: Column, false_rate: float) -> Column:
     """Run the exchange and return its verdict as a column of ``docs``. Only hashes ever reach Python."""
     text_hash = F.xxhash64(text)
     exchange = exchange_fingerprints(docs, text_hash, lambda hashes: hashes.to_numpy(), docs.count(), false_rate)
-
-    @F.arrow_udf("boolean")
-    def is_suspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        test = None
-        for hashes, senders in batches:
-            test = test or exchange.suspect_test(senders[0].as_py())
-            yield pa.array(test(hashes.to_numpy()))
-
-    return is_suspect(text_hash, sender())
+    return tested_in_place(exchange.suspect_test, text_hash)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillbook.llm.arrays import find_sorted, first_of_runs, in_groups, offsets_of
 from tillbook.llm.golomb import decode_sorted, encode_sorted
-from tillbook.llm.mailboxes import Mailboxes, post, sender
+from tillbook.llm.mailboxes import HashTest, Mailboxes, post, sender
 
 # What one owner receives, and what a partition sorts at a time.
 _FINGERPRINTS_AT_ONCE = 1_000_000
@@ -41,7 +41,7 @@ class Exchange:
     sent: Mailboxes
     answers: Mailboxes
 
-    def suspect_test(self, partition: int) -> Callable[[np.ndarray], np.ndarray]:
+    def suspect_test(self, partition: int) -> HashTest:
         """For use inside a task: a test that is false only for hashes proven to occur once in the whole table."""
         bitmaps = {(answer["owner"], answer["part"]): answer["repeated"] for answer in self.answers.of(partition)}
         cleared = [np.zeros(0, np.uint64)]

@@ -1,7 +1,10 @@
 """Getting answers back to the partitions of a table without moving the table's rows."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.sources.file_tasks import FileTree
 from tillbook.sources.folders import shared_folder
 
+HashTest = Callable[[np.ndarray], np.ndarray]
+
 
 def sender() -> Column:
     """The address of the partition that a row is in."""
@@ -40,3 +45,16 @@ def post(messages: DataFrame) -> Mailboxes:
     location = shared_folder(messages.sparkSession).make_temporary_child()
     messages.write.mode("append").partitionBy("sender").parquet(location)
     return Mailboxes(location)
+
+
+def tested_in_place(test_of: Callable[[int], HashTest], row_hash: Column) -> Column:
+    """What the test that ``test_of`` loads for a row's partition says of the row's hash."""
+
+    @F.arrow_udf("boolean")
+    def tested(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        test = None
+        for hashes, senders in batches:
+            test = test or test_of(senders[0].as_py())
+            yield pa.array(test(hashes.to_numpy()))
+
+    return tested(row_hash, sender())

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tillbook.llm.arrays import find_sorted, first_of_runs, in_groups, scramble
-from tillbook.llm.mailboxes import Mailboxes, post, sender
+from tillbook.llm.mailboxes import HashTest, Mailboxes, post, sender
 
 _BITS_PER_HASH = 4
 _SEGMENT_WORDS = 500_000
@@ -40,7 +40,7 @@ class RepeatFilter:
     layout: _Layout
     shares: Mailboxes
 
-    def suspect_test(self, partition: int) -> Callable[[np.ndarray], np.ndarray]:
+    def suspect_test(self, partition: int) -> HashTest:
         """For use inside a task: a test that is false only for hashes proven to occur once in the whole table."""
         words, twice = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         for share in self.shares.of(partition):
