@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tillbook.llm.fingerprints import exchange_fingerprints
+from tillbook.llm import fingerprints
 from tillbook.llm.golomb import decode_sorted, encode_sorted
 from tillbook.llm.permutation import derive_key, permute
 from tillbook.llm.positions import with_offset
@@ -40,14 +41,20 @@ def test_golomb_code_is_near_the_entropy():
     assert 8 * len(encode_sorted(values)) / len(values) < 11.7
 
 
-@pytest.mark.parametrize(
-    "build",
-    [
-        lambda rows: exchange_fingerprints(rows, F.col("hash"), lambda hashes: hashes.to_numpy(), 30_000, 0.001),
-        lambda rows: build_repeat_filter(rows, F.col("hash"), lambda hashes: hashes.to_numpy().view("u8"), 480_000),
-    ],
-    ids=["fingerprints", "bloom filters"],
-)
+def exchange(rows):
+    return fingerprints.exchange_fingerprints(rows, F.col("hash"), lambda hashes: hashes.to_numpy(), 30_000, 0.001)
+
+
+def exchange_over_two_levels_of_relays(rows):
+    with patch.multiple(fingerprints, _FINGERPRINTS_AT_ONCE=1_500, _MOST_OWNERS=3):
+        return exchange(rows)
+
+
+def bloom_filters(rows):
+    return build_repeat_filter(rows, F.col("hash"), lambda hashes: hashes.to_numpy().view("u8"), 480_000)
+
+
+@pytest.mark.parametrize("build", [exchange, exchange_over_two_levels_of_relays, bloom_filters])
 def test_screens_clear_most_unique_hashes_and_no_repeated_one(spark, build):
     value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 27_000)
     rows = spark.range(30_000, numPartitions=3).select(F.xxhash64(value).alias("hash"))

@@ -4,6 +4,10 @@ This is the distributed single-shot filter of Sanders, Schlag and Müller, "Comm
 for Fundamental Big Data Problems" (2013). Hashes are cut down to fingerprints whose range is shared out among
 owners. Each partition sends every owner its fingerprints, sorted and Golomb-coded. The owner answers with a
 bitmap of those that it received more than once.
+
+With very many owners, messages would shrink to single fingerprints. So their number is limited, and an owner whose
+range is too much for one task is stood in for by relays. Each merges some of the messages and runs the same
+exchange with the owners of the range's parts.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,13 +17,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import find_sorted, first_of_runs, in_groups, offsets_of
+from tillbook.llm.corpus import task_count
 from tillbook.llm.golomb import decode_sorted, encode_sorted
 from tillbook.llm.mailboxes import HashTest, Mailboxes, post, sender
+from tillbook.sources.folders import materialize
 
 # What one owner receives, and what a partition sorts at a time.
 _FINGERPRINTS_AT_ONCE = 1_000_000
+_MOST_OWNERS = 512
+
+_ADDRESS = ["owner", "part", "sender"]
+_MESSAGES = "owner long, part long, sender long, code binary"
+_ANSWERS = "owner long, part long, sender long, repeated binary"
 
 
 @dataclass(frozen=True)
@@ -32,6 +44,15 @@ class _Range:
     def fingerprints(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.uint64) % np.uint64(self.owners * self.span)
 
+    def share_out(self, fingerprints: np.ndarray) -> dict[int, np.ndarray]:
+        """Each owner's fingerprints, sorted and counted from the start of its span."""
+        values = np.sort(fingerprints)
+        # Twice says all that the owner needs to know, so a frequent hash is no burden to it.
+        values = np.delete(values, np.flatnonzero(values[2:] == values[:-2]))
+        owner_of, local = np.divmod(values, np.uint64(self.span))
+        starts = np.flatnonzero(first_of_runs(owner_of))
+        return dict(zip(owner_of[starts].tolist(), np.split(local, starts[1:])))
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -47,8 +68,7 @@ class Exchange:
         cleared = [np.zeros(0, np.uint64)]
         for message in self.sent.of(partition):
             values = decode_sorted(message["code"]) + np.uint64(message["owner"] * self.range.span)
-            bitmap = np.frombuffer(bitmaps[message["owner"], message["part"]], np.uint8)
-            cleared.append(values[np.unpackbits(bitmap, count=len(values)) == 0])
+            cleared.append(values[~_flags(bitmaps[message["owner"], message["part"]], len(values))])
         unique = np.sort(np.concatenate(cleared))
         return lambda hashes: find_sorted(unique, self.range.fingerprints(hashes)) < 0
 
@@ -62,39 +82,75 @@ def exchange_fingerprints(
     hash always does.
     """
     spark = rows.sparkSession
-    owners = max(-(-expected // _FINGERPRINTS_AT_ONCE), spark.sparkContext.defaultParallelism)
-    fingerprint_range = _Range(owners, int(expected / false_rate) // owners + 1)
-    schema = "owner int, part int, code binary, sender int"
-    send = partial(_send, fingerprint_range=fingerprint_range, hashes_of=hashes_of)
-    sent = post(rows.select(value.alias("value"), sender()).mapInArrow(send, schema))
-    received = spark.read.schema(schema).parquet(sent.location).repartitionById(owners, "owner").groupBy("owner")
-    answers = received.applyInArrow(_answer, "owner int, part int, sender int, repeated binary")
-    return Exchange(fingerprint_range, sent, post(answers.repartition("sender")))
+    owners = min(max(-(-expected // _FINGERPRINTS_AT_ONCE), spark.sparkContext.defaultParallelism), _MOST_OWNERS)
+    whole = _Range(owners, int(expected / false_rate) // owners + 1)
+    send = partial(_send, whole=whole, hashes_of=hashes_of)
+    sent = post(rows.select(value.alias("value"), sender()).mapInArrow(send, _MESSAGES))
+    messages = spark.read.schema(_MESSAGES).parquet(sent.location)
+    answers = _answers(messages, owners, whole.span, load=-(-expected // owners))
+    return Exchange(whole, sent, post(answers.repartition("sender")))
+
+
+def _answers(messages: DataFrame, owners: int, span: int, load: int) -> DataFrame:
+    """The bitmap for each message to owners that each have ``span`` fingerprints and expect ``load`` of them."""
+    relays = -(-load // _FINGERPRINTS_AT_ONCE)
+    if relays <= 1:
+        received = messages.repartition(min(owners, task_count(messages.sparkSession)), "owner").groupBy("owner")
+        return received.applyInArrow(_answer, _ANSWERS)
+    parts = min(relays, _MOST_OWNERS)
+    finer = _Range(parts, -(-span // parts))
+    relay = F.pmod(F.xxhash64("sender", "part"), F.lit(relays))
+    at_relays = messages.withColumn("relay", relay).groupBy("owner", "relay")
+    forwarded = materialize(at_relays.applyInArrow(lambda received: _forward(received, finer), _MESSAGES))
+    returned = _answers(forwarded, owners * parts, finer.span, -(-load // parts)).groupBy("sender", "part")
+    return at_relays.cogroup(returned).applyInArrow(lambda received, back: _hand_back(received, back, finer), _ANSWERS)
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], fingerprint_range: _Range, hashes_of: Callable[[pa.Array], np.ndarray]
+    batches: Iterator[pa.RecordBatch], whole: _Range, hashes_of: Callable[[pa.Array], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     hashed = ((batch["sender"][0].as_py(), hashes_of(batch["value"])) for batch in batches if len(batch))
-    schema = pa.schema({"owner": pa.int32(), "part": pa.int32(), "code": pa.binary(), "sender": pa.int32()})
     for part, group in enumerate(in_groups(hashed, lambda item: len(item[1]), _FINGERPRINTS_AT_ONCE)):
-        values = np.sort(fingerprint_range.fingerprints(np.concatenate([hashes for _, hashes in group])))
-        # Twice says all that the owner needs to know, so a frequent hash is no burden to it.
-        values = np.delete(values, np.flatnonzero(values[2:] == values[:-2]))
-        owner_of, local = np.divmod(values, np.uint64(fingerprint_range.span))
-        starts = np.flatnonzero(first_of_runs(owner_of))
-        messages = [
-            {"owner": owner, "part": part, "code": encode_sorted(owned), "sender": group[0][0]}
-            for owner, owned in zip(owner_of[starts].tolist(), np.split(local, starts[1:]))
-        ]
-        yield pa.RecordBatch.from_pylist(messages, schema)
-
-
-def _answer(messages: pa.Table) -> pa.Table:
-    lists = [decode_sorted(code) for code in messages["code"].to_pylist()]
-    values = np.concatenate(lists)
-    in_order = np.sort(values)
-    repeated = find_sorted(in_order[~first_of_runs(in_order)], values) >= 0
-    ends = offsets_of([len(sent) for sent in lists])[1:-1]
-    bitmaps = [np.packbits(flags).tobytes() for flags in np.split(repeated, ends)]
-    return messages.select(["owner", "part", "sender"]).append_column("repeated", pa.array(bitmaps, pa.binary()))
+        shares = whole.share_out(whole.fingerprints(np.concatenate([hashes for _, hashes in group])))
+        yield from _messages(shares, part=part, origin=group[0][0]).to_batches()
+
+
+def _answer(received: pa.Table) -> pa.Table:
+    lists = _decoded(received)
+    in_order = np.sort(np.concatenate(lists))
+    return _bitmaps(received, lists, in_order[~first_of_runs(in_order)])
+
+
+def _forward(received: pa.Table, finer: _Range) -> pa.Table:
+    owner, shares = received["owner"][0].as_py(), finer.share_out(np.concatenate(_decoded(received)))
+    addressed = {owner * finer.owners + part: values for part, values in shares.items()}
+    return _messages(addressed, part=received["relay"][0].as_py(), origin=owner)
+
+
+def _hand_back(received: pa.Table, answers: pa.Table, finer: _Range) -> pa.Table:
+    lists = _decoded(received)
+    bitmaps = answers.sort_by("owner")["repeated"].to_pylist()
+    repeated = [
+        values[_flags(bitmap, len(values))] + np.uint64(part * finer.span)
+        for (part, values), bitmap in zip(finer.share_out(np.concatenate(lists)).items(), bitmaps, strict=True)
+    ]
+    return _bitmaps(received, lists, np.concatenate(repeated))
+
+
+def _messages(shares: dict[int, np.ndarray], part: int, origin: int) -> pa.Table:
+    address = [np.array(list(shares), np.int64), np.full(len(shares), part), np.full(len(shares), origin)]
+    return pa.table([*address, pa.array(map(encode_sorted, shares.values()), pa.binary())], [*_ADDRESS, "code"])
+
+
+def _decoded(messages: pa.Table) -> list[np.ndarray]:
+    return [decode_sorted(code) for code in messages["code"].to_pylist()]
+
+
+def _bitmaps(messages: pa.Table, lists: list[np.ndarray], repeated: np.ndarray) -> pa.Table:
+    flags = find_sorted(repeated, np.concatenate(lists)) >= 0
+    bitmaps = [np.packbits(own).tobytes() for own in np.split(flags, offsets_of(list(map(len, lists)))[1:-1])]
+    return messages.select(_ADDRESS).append_column("repeated", pa.array(bitmaps, pa.binary()))
+
+
+def _flags(bitmap: bytes, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bitmap, np.uint8), count=count).view(bool)

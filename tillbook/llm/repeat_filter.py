@@ -18,7 +18,7 @@ from tillbook.llm.arrays import find_sorted, first_of_runs, in_groups, scramble
 from tillbook.llm.mailboxes import HashTest, Mailboxes, post, sender
 
 _BITS_PER_HASH = 4
-_SEGMENT_WORDS = 500_000
+_SEGMENT_WORDS = 2_000_000
 _HASHES_AT_ONCE = 1_000_000
 
 
