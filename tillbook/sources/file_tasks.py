@@ -20,6 +20,7 @@ from pyarrow import fs
 WRITE_ATTEMPTS = 3
 
 _COPY_BYTES = 8 * 1024 * 1024
+_SPOOL_BYTES = 32 * 1024 * 1024
 _FIRST_RETRY_SECONDS = 0.2
 
 # Hadoop's URI schemes that Arrow knows under another name.
@@ -88,7 +89,7 @@ def spool_lines(batches: Iterator[pa.RecordBatch], spool_dir: str) -> Iterator[p
     """Write a task's ``line`` values to one spool file and say which stretch belongs to which ``file_key``."""
     name, offset = uuid.uuid4().hex, 0
     with FileTree(spool_dir).create(name) as spool:
-        for unsorted in batches:
+        for unsorted in _enlarged(batches):
             # Arrow's sort is stable, so each file's lines stay in order.
             batch = unsorted.sort_by("file_key")
             lines = batch["line"].cast(pa.large_binary())
@@ -111,6 +112,19 @@ def spool_lines(batches: Iterator[pa.RecordBatch], spool_dir: str) -> Iterator[p
             )
 
 
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, so that even the largest file is made of few stretches."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _SPOOL_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def assemble_files(batches: Iterator[pa.RecordBatch], source_dir: str, target_dir: str) -> Iterator[pa.RecordBatch]:
     """Write each row's content to its ``target``, and report on it in ``written``."""
     sources, targets = FileTree(source_dir), FileTree(target_dir)
