@@ -8,7 +8,7 @@ slot is all that a trainer has to remember in order to resume.
 import itertools
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 from operator import itemgetter
@@ -28,9 +28,30 @@ from tillbook.sources.folders import Folder, materialize, scratch_scope
 
 MANIFEST = "manifest.json"
 
+_PRIMER_TEXTS, _PRIMER_TEXT_LENGTH = 500, 8192
 _INDEX_SCHEMA = "slot long, shard int, byte_offset long, sequence long, n_tokens int, doc_ids array<long>, crc32 long"
 
 
+@dataclass(frozen=True)
+class _TransitCodec:
+    """Compresses sequences one by one on their way through the scratch table and the shuffle.
+
+    Token ids defeat Spark's fast codecs, and a single sequence is too short to learn from. Primed with a few
+    hundred documents' tokens, Zstandard halves them. The primer has no effect on the shards' bytes.
+    """
+
+    primer: bytes
+
+    def compressor(self) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(level=6, dict_data=self._dictionary())
+
+    def decompressor(self) -> zstandard.ZstdDecompressor:
+        return zstandard.ZstdDecompressor(dict_data=self._dictionary())
+
+    def _dictionary(self) -> zstandard.ZstdCompressionDict:
+        return zstandard.ZstdCompressionDict(self.primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
 @dataclass(frozen=True)
 class Manifest:
     sequences: int
@@ -75,8 +96,9 @@ def write_token_shards(
     if target.names():
         raise FileExistsError(f"{target.uri} is not empty")
     token_type, end_id = "<u2" if tokenizer.id_count <= 2**16 else "<u4", tokenizer.special_ids[end_of_text.encode()]
-    pack = partial(_pack, tokenizer=tokenizer, length=sequence_length, end=np.array(end_id, token_type))
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    codec = _primed_codec(texts, tokenizer, token_type)
+    pack = partial(_pack, tokenizer=tokenizer, codec=codec, length=sequence_length, end=np.array(end_id, token_type))
 
     with scratch_scope():
         packed = texts.mapInArrow(pack, "number long, n_tokens int, doc_ids array<long>, payload binary")
@@ -89,7 +111,7 @@ def write_token_shards(
             "slot long, shard int, sequence long, n_tokens int, doc_ids array<long>, payload binary",
         )
         in_order = placed.repartitionById(max(manifest.shard_count, 1), "shard").sortWithinPartitions("slot")
-        index = in_order.mapInArrow(partial(_write, folder=target.uri, manifest=manifest), _INDEX_SCHEMA)
+        index = in_order.mapInArrow(partial(_write, folder=target.uri, manifest=manifest, codec=codec), _INDEX_SCHEMA)
         index.write.parquet(f"{target.uri}/index")
     target.create_text(MANIFEST, json.dumps(asdict(manifest), indent=2))
     return spark.read.schema(_INDEX_SCHEMA).parquet(f"{target.uri}/index")
@@ -114,10 +136,17 @@ def _file_name(shard: int) -> str:
     return f"shard-{shard:06}.bin"
 
 
+def _primed_codec(texts: DataFrame, tokenizer: Tokenizer, token_type: str) -> _TransitCodec:
+    excerpts = texts.select(F.substring("text", 1, _PRIMER_TEXT_LENGTH)).take(_PRIMER_TEXTS)
+    (token_ids,) = tokenizer.encode([pa.array([excerpt for (excerpt,) in excerpts], pa.string())])
+    return _TransitCodec(list_parts(token_ids)[1].astype(token_type).tobytes())
+
+
 def _pack(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, length: int, end: np.ndarray
+    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, codec: _TransitCodec, length: int, end: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Cut a partition's tokens into sequences, carrying what doesn't fill one over to the next batch."""
+    cut = partial(_sequences, length=length, end=end, compress=codec.compressor().compress)
     for_ids, for_texts = itertools.tee(batches)
     tokens, doc_ids, doc_ends, done = np.zeros(0, end.dtype), pa.array([], pa.int64()), np.zeros(0, np.int64), 0
     for batch, token_ids in zip(for_ids, tokenizer.encode(batch["text"] for batch in for_texts)):
@@ -126,23 +155,27 @@ def _pack(
         doc_ends = np.append(doc_ends, len(tokens) + np.cumsum(counts + 1))
         tokens = np.append(tokens, np.insert(ids.astype(end.dtype), np.cumsum(counts), end))
         full = len(tokens) // length * length
-        yield _sequences(tokens[:full], doc_ids, doc_ends, done, length, end)
+        yield cut(tokens[:full], doc_ids, doc_ends, done)
         finished = np.searchsorted(doc_ends, full, "right")
         tokens, doc_ids, doc_ends = tokens[full:], doc_ids[finished:], doc_ends[finished:] - full
         done += full // length
-    yield _sequences(tokens, doc_ids, doc_ends, done, length, end)
+    yield cut(tokens, doc_ids, doc_ends, done)
 
 
 def _sequences(
-    tokens: np.ndarray, doc_ids: pa.Array, doc_ends: np.ndarray, first_number: int, length: int, end: np.ndarray
+    tokens: np.ndarray,
+    doc_ids: pa.Array,
+    doc_ends: np.ndarray,
+    first_number: int,
+    length: int,
+    end: np.ndarray,
+    compress: Callable[[bytes], bytes],
 ) -> pa.RecordBatch:
     starts = np.arange(0, len(tokens), length)
     stops = np.minimum(starts + length, len(tokens))
     first_doc = np.searchsorted(doc_ends, starts, "right")
     doc_counts = np.searchsorted(doc_ends, stops, "left") - first_doc + 1
     sequence, place = unroll(doc_counts)
-    # Token ids defeat the fast codecs of scratch tables and shuffles, but an entropy coder nearly halves them.
-    compress = zstandard.ZstdCompressor().compress
     filled = np.append(tokens, np.full(-len(tokens) % length, end)).reshape(-1, length)
     return pa.record_batch(
         {
@@ -164,11 +197,13 @@ def _place(
         yield pa.record_batch(places | {name: batch[name] for name in ("n_tokens", "doc_ids", "payload")})
 
 
-def _write(batches: Iterable[pa.RecordBatch], folder: str, manifest: Manifest) -> Iterator[pa.RecordBatch]:
+def _write(
+    batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest, codec: _TransitCodec
+) -> Iterator[pa.RecordBatch]:
     long, integer = pa.int64(), pa.int32()
     types = {"slot": long, "shard": integer, "byte_offset": long, "sequence": long, "n_tokens": integer}
     schema = pa.schema(types | {"doc_ids": pa.list_(long), "crc32": long})
-    files, decompress = FileTree(folder), zstandard.ZstdDecompressor().decompress
+    files, decompress = FileTree(folder), codec.decompressor().decompress
     rows = (row for batch in batches for row in batch.to_pylist())
     for shard, sequences in itertools.groupby(rows, itemgetter("shard")):
         index = []
