@@ -150,7 +150,8 @@ def plan_mix(
     )
     shards = spark.range(schedule.shard_count, numPartitions=max(1, min(schedule.shard_count, task_count(spark))))
     slots = shards.mapInArrow(schedule.slots, "shard long, slot long, source_no int, block long, epoch long")
-    return Mix(docs, sources, materialize(layout.drop("group_total")), slots, block_length)
+    # Spark would size the slots by the few shard numbers that they come from, and broadcast them.
+    return Mix(docs, sources, materialize(layout.drop("group_total")), slots.hint("merge"), block_length)
 
 
 def share_targets(sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: int) -> list[Fraction]:
