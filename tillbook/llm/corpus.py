@@ -51,8 +51,13 @@ def with_value(docs: DataFrame, value: Column) -> DataFrame:
 
 
 def row_identity(*more: str) -> Column:
-    """A narrow join key that is equal for repeated rows only. It is a struct, so null ids match too."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"), *more)
+    """A narrow join key that is equal for repeated rows only, made of the id, the text and ``more`` text columns.
+
+    It is a struct, so null ids match too. Its fields are nullable, as they are once stored; otherwise a join with
+    a stored identity would cast it, and so shuffle rows again that are already partitioned by it.
+    """
+    fields = ["doc_id: long", "text_hash: long", *(f"{name}: string" for name in more)]
+    return F.struct("doc_id", F.xxhash64(whole_text()), *more).cast(f"struct<{', '.join(fields)}>")
 
 
 def one_row_per(rows: DataFrame, key: str) -> DataFrame:
