@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import list_array, unroll
+from tillbook.llm.arrays import find_sorted, list_array, unroll
 from tillbook.llm.corpus import one_row_per, rescannable, row_identity, whole_text
 from tillbook.llm.fingerprints import Exchange, exchange_fingerprints
 from tillbook.llm.islands import find_islands, sign
-from tillbook.llm.mailboxes import sender
+from tillbook.llm.mailboxes import HashTest, post, sender, tested_in_place
 from tillbook.llm.pivot_join import find_links
 from tillbook.llm.shingles import shingle_sets
 from tillbook.operators.linkage import connected_components
@@ -50,12 +50,44 @@ def similar_groups(
     A null, empty or blank text has no shingles and no links. Repeated rows are documents of their own, linked like
     any copies. A null id names a component only if it has no other. No rows give no rows.
     """
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    if shingle_words < 1 or not 0 < similarity <= 1:
-        raise ValueError("shingles need at least one word, and the threshold must lie in (0, 1]")
+    similarity = _as_fraction(threshold)
     sketches = _sketch(rescannable(docs.select("doc_id", "text")), shingle_words, similarity)
-    suspects = sketches.where(F.col("digest").isNotNull())
+    return _groups(sketches, similarity, task_shingles)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, task_shingles: int = 1_000_000
+) -> DataFrame:
+    """The one row of each component that ``similar_groups`` keeps, with all its columns.
+
+    Rows that the signatures prove to have no link never leave their partition.
+    """
+    docs, similarity = rescannable(docs), _as_fraction(threshold)
+    sketches = _sketch(docs, shingle_words, similarity)
+    kept = _groups(sketches, similarity, task_shingles).where("kept")
+    alone = sketches.where(F.col("digest").isNull() & (F.col("n_shingles") > 0))
+    cleared = post(alone.groupBy("sender").agg(F.sort_array(F.collect_list("text_hash")).alias("hashes")))
+
+    def suspect_test(partition: int) -> HashTest:
+        known = np.array([value for message in cleared.of(partition) for value in message["hashes"]], np.int64)
+        return lambda hashes: find_sorted(known, hashes) < 0
 
+    suspect = tested_in_place(suspect_test, F.xxhash64(whole_text())).alias("suspect")
+    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"), suspect)
+    keepers = kept.select(F.struct("doc_id", "text_hash").alias("identity"))
+    judged = one_row_per(rows.where("suspect"), "identity").join(keepers, "identity")
+    return rows.where(~F.col("suspect")).select("row").union(judged.select("row")).select("row.*")
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    similarity = Fraction(threshold).limit_denominator(10_000)
+    if not 0 < similarity <= 1:
+        raise ValueError("the threshold must lie in (0, 1]")
+    return similarity
+
+
+def _groups(sketches: DataFrame, similarity: Fraction, task_shingles: int) -> DataFrame:
+    suspects = sketches.where(F.col("digest").isNotNull())
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "row_id")
     aggregates = F.min("row_id").alias("node"), F.count("*").alias("copies"), F.min(first).alias("first")
     nodes = materialize(suspects.groupBy("digest").agg(*aggregates))
@@ -74,14 +106,6 @@ def similar_groups(
     return alone.select(*columns).union(linked.select(*columns))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The one row of each component that ``similar_groups`` keeps, with all its columns."""
-    docs = rescannable(docs)
-    kept = similar_groups(docs, **options).where("kept").select(F.struct("doc_id", "text_hash").alias("identity"))
-    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"))
-    return one_row_per(rows, "identity").join(kept, "identity").select("row.*")
-
-
 def _outcome_by_node(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """By ``digest``: the ``first`` row of the node's component, and the number of links of each of its documents."""
     roots = connected_components(found.where(F.col("parent") < F.col("node")).select("node", "parent"))
@@ -95,6 +119,8 @@ def _outcome_by_node(nodes: DataFrame, found: DataFrame) -> DataFrame:
 
 def _sketch(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """A table of all rows, in which only those that may have a link have a ``digest``, shingles and signatures."""
+    if width < 1:
+        raise ValueError("a shingle needs at least one word")
     words = (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     exchange = exchange_fingerprints(
         docs,
@@ -105,7 +131,8 @@ def _sketch(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     )
     texts = docs.select(row_identity().alias("identity"), whole_text().alias("text"), sender())
     screen = partial(_screen, exchange=exchange, width=width, threshold=threshold)
-    return materialize(texts.mapInArrow(screen, _SKETCH_SCHEMA).withColumn("row_id", F.monotonically_increasing_id()))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    return materialize(texts.mapInArrow(screen, _SKETCH_SCHEMA).select("*", row_id, sender()))
 
 
 def _screen(
