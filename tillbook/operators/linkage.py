@@ -49,8 +49,11 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its parent up to that parent's own smallest parent."""
-    above = _smallest_parents(links).withColumnRenamed("node", "parent")
+    """Move each link from its parent up to that parent's own smallest parent.
+
+    A hub is the parent of many links. Spark splits such a join only if the other side is a plain table.
+    """
+    above = materialize(_smallest_parents(links).withColumnRenamed("node", "parent"))
     moved = links.join(above, "parent", "left")
     return moved.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
