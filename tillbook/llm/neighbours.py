@@ -12,14 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import list_parts
-from tillbook.llm.corpus import prepare, task_count
+from tillbook.llm.corpus import prepare
 from tillbook.llm.projection_forest import Forest, grow_forest
 from tillbook.sources.folders import materialize
 
+_FOUND = "query_id long, vec_id long, score double"
+
 
 @dataclass(frozen=True)
 class NeighbourIndex:
@@ -29,32 +31,26 @@ class NeighbourIndex:
     shard_count: int
     k: int
 
-    def search(self, queries: DataFrame, *, block_rows: int = 1024) -> DataFrame:
+    def search(self, queries: DataFrame, *, block_rows: int = 32_768) -> DataFrame:
         """Each query's ``k`` best found (all candidates, if fewer): ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         A query's own id is no candidate. Scores are exact inner products in double precision, and ties go to the
         smaller id. No queries, or an empty index, give no rows.
         """
         queries, k = _usable(queries), self.k
-        block_count = _parts(queries, block_rows)
-
-        def search_shard(block: pa.Table, forests: pa.Table) -> pa.Table:
-            if not len(block) or not len(forests):
-                return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-            query_ids, vectors = _unpack(block)
-            ids, scores = zip(*Forest.from_bytes(forests["forest"][0].as_py()).search(query_ids, vectors, k))
-            asking = np.repeat(query_ids, [len(found) for found in ids])
-            return pa.table({"query_id": asking, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+        # Each block needs a copy of every forest, so blocks are as large as keeping all cores busy allows.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        block_count = max(_parts(queries, block_rows), -(-cores // self.shard_count))
 
-        def by_meeting(rows: DataFrame):
-            # A stated count keeps Spark from packing meetings into few tasks: they are small but slow.
-            meeting = ["dimension", "shard", "block"]
-            return rows.repartition(task_count(rows.sparkSession), *meeting).groupBy(*meeting)
+        def by_meeting(rows: DataFrame) -> GroupedData:
+            meeting = F.col("shard") * block_count + F.col("block")
+            spread = rows.withColumn("meeting", meeting).repartitionById(self.shard_count * block_count, "meeting")
+            return spread.groupBy("meeting")
 
         blocks = queries.withColumn("block", _dealt(block_count)).withColumn("shard", _each(self.shard_count))
         forests = self.forests.withColumn("block", _each(block_count))
         meetings = by_meeting(blocks).cogroup(by_meeting(forests))
-        found = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score double")
+        found = meetings.applyInArrow(lambda block, shard: _search_shard(block, shard, k), _FOUND)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -89,6 +85,18 @@ def build_index(
     return NeighbourIndex(forests, shard_count, k)
 
 
+def _search_shard(block: pa.Table, forests: pa.Table, k: int) -> pa.Table:
+    asking, ids, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+    for stored in forests.select(["dimension", "forest"]).to_pylist():
+        if len(own := block.filter(block["dimension"].to_numpy() == stored["dimension"])):
+            query_ids, vectors = _unpack(own)
+            for query_id, best in zip(query_ids, Forest.from_bytes(stored["forest"]).search(query_ids, vectors, k)):
+                asking.append(np.full(len(best[0]), query_id))
+                ids.append(best[0])
+                scores.append(best[1])
+    return pa.table(list(map(np.concatenate, (asking, ids, scores))), ["query_id", "vec_id", "score"])
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     prepare(rows.sparkSession)
     vector = F.col("embedding").cast("array<double>")
@@ -112,4 +120,4 @@ def _each(parts: int) -> Column:
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), list_parts(rows["embedding"])[1].astype(np.float64).reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), list_parts(rows["embedding"])[1].reshape(len(rows), -1)

@@ -4,18 +4,19 @@ Vectors are lifted onto a sphere by one more coordinate, so that the largest inn
 distance (Bachrach et al., RecSys 2014).
 """
 
-import heapq
 import io
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from heapq import heappop, heappush
 
 import numpy as np
 
 from tillbook.llm.arrays import offsets_of
 
 _CALIBRATION_QUERIES = 64
+_QUERIES_AT_ONCE = 32
 _SPLIT_SAMPLE = 256
 
 
@@ -25,6 +26,7 @@ class Forest:
 
     ids: np.ndarray
     vectors: np.ndarray
+    shrunk: np.ndarray
     roots: np.ndarray
     normals: np.ndarray
     thresholds: np.ndarray
@@ -35,74 +37,104 @@ class Forest:
 
     def to_bytes(self) -> bytes:
         stream = io.BytesIO()
-        np.savez(stream, **vars(self))
+        np.savez(stream, **{name: part for name, part in vars(self).items() if name != "shrunk"})
         return stream.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Forest":
-        return cls(**np.load(io.BytesIO(content)))
+        parts = dict(np.load(io.BytesIO(content)))
+        return cls(**parts, shrunk=_shrink(parts["vectors"]))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the ids and exact scores of the best ``k`` among the members of its nearest leaves."""
-        members = np.split(self.leaf_members, self.leaf_offsets[1:-1])
-        for query_id, query, leaves in zip(query_ids, queries, self._walks(queries)):
+        members = np.split(self.leaf_members.astype(np.intp), self.leaf_offsets[1:-1])
+
+        def candidates_of(query_id: int, leaves: Iterator[int]) -> np.ndarray:
             seen = np.zeros(len(self.ids), bool)
             seen[np.concatenate([members[leaf] for leaf in itertools.islice(leaves, int(self.leaves_to_visit))])] = True
             while np.count_nonzero(seen) < min(k + 1, len(seen)):
                 seen[members[next(leaves)]] = True
-            best, scores = self._rerank(query, np.flatnonzero(seen & (self.ids != query_id)), k)
-            yield self.ids[best], scores
+            return seen & (self.ids != query_id)
+
+        candidates = map(candidates_of, query_ids, self._walks(queries))
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            batch = np.array(list(itertools.islice(candidates, _QUERIES_AT_ONCE)))
+            for best, scores in self._rerank(queries[start : start + len(batch)], batch, k):
+                yield self.ids[best], scores
 
     def calibrated(self, k: int, recall: float, random: np.random.Generator) -> "Forest":
         """Visit as many leaves as a sample of the shard's own vectors needs to find that share of its neighbours."""
         rows, leaf_sizes, needed = np.arange(len(self.ids)), np.diff(self.leaf_offsets), [[1]]
         sample = random.permutation(rows)[:_CALIBRATION_QUERIES]
-        for row, leaves in zip(sample, self._walks(self.vectors[sample])):
+        truth = self._rerank(self.vectors[sample], rows != sample[:, None], k)
+        for (nearest, _), leaves in zip(truth, self._walks(self.vectors[sample])):
             turn_of_leaf = np.argsort(list(leaves)) + 1
             found_at = np.full(len(rows), len(leaf_sizes))
             np.minimum.at(found_at, self.leaf_members, np.repeat(turn_of_leaf, leaf_sizes))
-            needed.append(found_at[self._rerank(self.vectors[row], np.delete(rows, row), k)[0]])
+            needed.append(found_at[nearest])
         return replace(self, leaves_to_visit=math.ceil(np.quantile(np.concatenate(needed), recall)))
 
-    def _rerank(self, query: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        # Unlike a BLAS product, einsum adds up every row in the same order, so equal vectors tie exactly.
-        scores = np.einsum("ij,j->i", self.vectors[candidates], query)
-        close = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-        best = close[np.lexsort((self.ids[candidates[close]], -scores[close]))[:k]]
-        return candidates[best], scores[best]
+    def _rerank(self, queries: np.ndarray, candidates: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the best of the rows that its line of ``candidates`` marks, and their exact scores.
+
+        One product in single precision first rules out those that trail by more than it can be wrong.
+        """
+        wanted = np.flatnonzero(candidates.any(axis=0))
+        estimates = _directions(queries) @ self.shrunk.take(wanted, axis=0).T
+        slack = 2 * (queries.shape[1] + 2) * np.finfo(np.float32).eps
+        for query, marked, estimate in zip(queries.astype(np.float64), candidates, estimates):
+            own = np.flatnonzero(marked.take(wanted))
+            if len(own) > k:
+                own = own[estimate[own] >= np.partition(estimate[own], -k)[-k] - slack]
+            rows = wanted[own]
+            # Unlike a BLAS product, einsum adds up every row in the same order, so equal vectors tie exactly.
+            scores = np.einsum("ij,j->i", self.vectors[rows].astype(np.float64), query)
+            best = np.lexsort((self.ids[rows], -scores))[:k]
+            yield rows[best], scores[best]
 
     def _walks(self, queries: np.ndarray) -> Iterator[Iterator[int]]:
         roots, children = sorted(self.roots.tolist()), self.children.tolist()
-        for query in queries:
-            direction = query / np.abs(query).max()
-            margins = self.normals @ (direction / np.linalg.norm(direction)) - self.thresholds
-            yield _leaves_by_promise(roots, children, margins.tolist())
+        for direction in _directions(queries):
+            yield _leaves_by_promise(roots, children, memoryview(self.normals @ direction - self.thresholds))
+
+
+def _shrink(vectors: np.ndarray) -> np.ndarray:
+    """All vectors scaled alike, so that the longest has length 1, in single precision."""
+    scaled = vectors / np.abs(vectors).max().astype(np.float64)
+    return (scaled / np.linalg.norm(scaled, axis=1).max()).astype(np.float32)
+
+
+def _directions(queries: np.ndarray) -> np.ndarray:
+    scaled = queries / np.abs(queries).max(axis=1, keepdims=True).astype(np.float64)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
-def _leaves_by_promise(roots: list[int], children: list[list[int]], margins: list[float]) -> Iterator[int]:
+def _leaves_by_promise(roots: list[int], children: list[list[int]], margins: Sequence[float]) -> Iterator[int]:
     """All trees share one queue, in which a node waits by how far the query lies outside its worst split."""
     queue = [(-math.inf, root) for root in roots]
     while queue:
-        outside, node = heapq.heappop(queue)
-        if node < 0:
-            yield ~node
-        else:
-            below, above = children[node]
-            heapq.heappush(queue, (max(outside, margins[node]), below))
-            heapq.heappush(queue, (max(outside, -margins[node]), above))
+        outside, node = heappop(queue)
+        while node >= 0:
+            margin = margins[node]
+            if margin > 0:
+                far, near = children[node]
+            else:
+                (near, far), margin = children[node], -margin
+            heappush(queue, (margin if margin > outside else outside, far))
+            node = near
+        yield ~node
 
 
 def grow_forest(
     ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int, random: np.random.Generator
 ) -> Forest:
     """Put every vector in one leaf of each tree. Equal vectors can't be parted, so their leaf may be larger."""
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / math.sqrt(squares.max())
+    shrunk = _shrink(vectors)
+    lifted = np.column_stack([shrunk, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", shrunk, shrunk), 0))])
     normals, thresholds, children, leaves = [], [], [], []
 
     def grow(members: np.ndarray) -> int:
-        split = _split(lifted[members], random) if len(members) > leaf_size else None
+        split = _split(lifted.take(members, axis=0), random) if len(members) > leaf_size else None
         if split is None:
             leaves.append(members)
             return -len(leaves)
@@ -116,9 +148,10 @@ def grow_forest(
     return Forest(
         ids=ids,
         vectors=vectors,
+        shrunk=shrunk,
         roots=np.array(roots),
-        normals=np.array(normals).reshape(-1, vectors.shape[1]),
-        thresholds=np.array(thresholds),
+        normals=np.array(normals, np.float32).reshape(-1, vectors.shape[1]),
+        thresholds=np.array(thresholds, np.float32),
         children=np.array(children, np.int64).reshape(-1, 2),
         leaf_offsets=offsets_of([len(leaf) for leaf in leaves]),
         leaf_members=np.concatenate(leaves),
@@ -128,7 +161,7 @@ def grow_forest(
 
 def _split(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray] | None:
     """Cut near the median along the line through two random points, turned towards where a sample spreads most."""
-    sample = points[random.integers(len(points), size=_SPLIT_SAMPLE)]
+    sample = points.take(random.permutation(len(points))[:_SPLIT_SAMPLE], axis=0)
     others = np.flatnonzero((points != sample[0]).any(axis=1))
     if not len(others):
         return None
