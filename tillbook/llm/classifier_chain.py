@@ -16,6 +16,10 @@ MIN_EVIDENCE = 4.5
 _MEASURE_SCALE = 2.0
 _INTERCEPT_SCALE = 10.0
 
+# A small sample is thinned several times, or chance would decide which terms get to stand alone.
+_THINNED_TEXTS = 20_000
+_MOST_COPIES = 16
+
 _NEWTON_STEPS = 25
 _GRADIENT_STEPS = 30
 
@@ -36,11 +40,12 @@ class Features:
     def with_measure(self, values: np.ndarray) -> "Features":
         return replace(self, measures=np.column_stack([self.measures, values]))
 
-    def with_thinned_copies(self) -> "Features":
-        """All texts, and then each again with a random half of its terms left out."""
-        kept = np.random.default_rng(0).random(len(self.rows)) < 0.5
-        rows = np.append(self.rows, self.rows[kept] + len(self.measures))
-        return Features(rows, np.append(self.terms, self.terms[kept]), self.term_count, np.tile(self.measures, (2, 1)))
+    def with_thinned_copies(self, copies: int) -> "Features":
+        """All texts, and then each so many times again with a random half of its terms left out."""
+        copy, kept = np.nonzero(np.random.default_rng(0).random((copies, len(self.rows))) < 0.5)
+        rows = np.append(self.rows, self.rows[kept] + (copy + 1) * len(self.measures))
+        measures = np.tile(self.measures, (copies + 1, 1))
+        return Features(rows, np.append(self.terms, self.terms[kept]), self.term_count, measures)
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Weights are those of the terms, then those of the measures, then the intercept."""
@@ -94,20 +99,22 @@ def _fit_logistic(features: Features, label: np.ndarray) -> np.ndarray:
     other_scales = [_MEASURE_SCALE] * features.measures.shape[1] + [_INTERCEPT_SCALE]
     scale = np.append(_term_scales(features, label), other_scales)
     # Telling terms come in bunches. Dropout keeps each of them telling when it comes alone.
-    features, label = features.with_thinned_copies(), np.tile(label, 2)
+    copies = int(np.clip(_THINNED_TEXTS // len(label), 1, _MOST_COPIES))
+    importance = np.repeat([1, *[1 / copies] * copies], len(label))
+    features, label = features.with_thinned_copies(copies), np.tile(label, copies + 1)
 
     def loss(point: np.ndarray) -> float:
         scores = features.scores(point * scale)
-        return np.logaddexp(0, scores).sum() - scores @ label + point @ point / 2
+        return importance @ (np.logaddexp(0, scores) - scores * label) + point @ point / 2
 
     point = np.zeros(size)
     for _ in range(_NEWTON_STEPS):
         fitted = _sigmoid(features.scores(point * scale))
-        gradient = features.totals(fitted - label) * scale + point
+        gradient = features.totals(importance * (fitted - label)) * scale + point
         if np.abs(gradient).max() < 1e-2:
             break
 
-        def curvature(direction: np.ndarray, variance: np.ndarray = fitted * (1 - fitted)) -> np.ndarray:
+        def curvature(direction: np.ndarray, variance: np.ndarray = importance * fitted * (1 - fitted)) -> np.ndarray:
             return features.totals(variance * features.scores(direction * scale)) * scale + direction
 
         step, before = _conjugate_gradients(curvature, gradient), loss(point)
