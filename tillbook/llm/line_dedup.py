@@ -39,9 +39,12 @@ def drop_repeated_lines(
     lines = touched.select("row_id", "row.doc_id", F.inline("suspects"))
     holders = lines.select("key", "doc_id").distinct().groupBy("key")
     counted = holders.agg(F.count("*").alias("documents"), F.max("doc_id").alias("keep_id"))
-    repeated = materialize(counted.where(F.col("documents") >= min_documents))
+    # Keys are counted as they are; the verdict finds its way back by their SHA-256, which is far narrower.
+    digest = F.unhex(F.sha2("key", 256)).alias("digest")
+    repeated = materialize(counted.where(F.col("documents") >= min_documents).select(digest, "keep_id"))
     drops = (
-        lines.join(repeated, "key")
+        with_computed(lines, F.struct(digest))
+        .join(repeated, "digest")
         .where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list("line")).alias("dropped"))
