@@ -19,7 +19,7 @@ from tillbook.llm.word_splitter import WordSplitter
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Each distinct word in so much text is encoded once.
-_TEXT_BYTES_AT_ONCE = 32 * 2**20
+_TEXT_BYTES_AT_ONCE = 12 * 2**20
 _WORDS_AT_ONCE = 2**15
 
 
