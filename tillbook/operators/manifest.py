@@ -10,12 +10,13 @@ from tillbook.functions.measures import latest
 from tillbook.functions.periods import MERCHANT_DAY, PERIOD_TYPES
 from tillbook.functions.report_paths import location_type
 from tillbook.functions.text import derived_uuid
-from tillbook.operators.ledger import SUCCESS, is_success, loaded_periods
+from tillbook.operators.ledger import FAILED, SUCCESS, is_success, loaded_periods
 
 # The reports made for every period; a report type is the period type, '_' and one of these.
 PERIOD_REPORTS = ("all_payments", "order_details", "item_order_summary", "payment_summary")
 
 REPORT = ["merchant_id", "period_start", "report_type"]
+REPORT_FAILURES = ("UNWRITTEN", "UPLOAD_FAILED")
 RESUMABLE_ABOVE_BYTES = 5_000_000
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -174,3 +175,35 @@ def stale_reports(runs: DataFrame, uploads: DataFrame) -> DataFrame:
         .where(finding.isNotNull())
         .withColumns({"finding": finding, "last_loaded_at": loaded})
     )
+
+
+def report_states(files: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Each report of each run, with its ``state``: UNWRITTEN, PUBLISHED, UPLOAD_FAILED or WAITING.
+
+    A run's latest file counts as published by whichever run uploaded those bytes. Where the file is gone, the
+    run's own uploads decide.
+    """
+    own = ["run_id", *REPORT]
+    digests = files.select(*own, "file_id", "exported_at", F.when(size_bytes() > 0, checksum()).alias("checksum"))
+    written, uploads = latest_exports(digests, own), uploads.withColumnRenamed("business_date", "period_start")
+
+    def upload_states(*key: str) -> DataFrame:
+        state = F.when(F.bool_or(is_success()), "PUBLISHED").otherwise("UPLOAD_FAILED")
+        return uploads.groupBy(*key).agg(state.alias("state"))
+
+    state = F.when(F.col("checksum").isNull(), "UNWRITTEN").otherwise(F.coalesce("state", F.lit("WAITING")))
+    with_file = written.join(upload_states(*REPORT, "checksum"), [*REPORT, "checksum"], "left")
+    return with_file.select(*own, state.alias("state")).unionByName(upload_states(*own).join(files, own, "left_anti"))
+
+
+def publication_tallies(states: DataFrame) -> DataFrame:
+    """Per run of ``report_states``: how many reports were written, published and lost, and its upload status."""
+    state = F.col("state")
+    has_failed = state.isin(*REPORT_FAILURES)
+    status = F.when(F.bool_or(has_failed), FAILED).when(F.bool_or(state == "WAITING"), "PENDING").otherwise(SUCCESS)
+    return states.groupBy("run_id").agg(
+        F.count_if(state != "UNWRITTEN").cast("int").alias("csv_files_count"),
+        F.count_if(state == "PUBLISHED").cast("int").alias("uploaded_files_count"),
+        F.count_if(has_failed).cast("int").alias("failed_reports_count"),
+        status.alias("drive_upload_status"),
+    )

@@ -119,3 +119,20 @@ def restated_sales(orders: DataFrame, new_versions: DataFrame, runs: DataFrame)
             (F.col("net_after") - F.col("net_before")).alias("net_change"),
         )
     )
+
+
+def broken_links(rows: DataFrame, parents: DataFrame, parent_key: str, same_date: bool = False) -> DataFrame:
+    """The rows, named by their first column, whose parent is missing or is of another merchant or date."""
+    parent_day = F.col("business_date") if same_date else F.lit(None).cast("date")
+    known = parents.select(parent_key, F.col("merchant_id").alias("parent_merchant"), parent_day.alias("parent_day"))
+    finding = (
+        F.when(F.col("parent_merchant").isNull(), "NO_PARENT")
+        .when(F.col("parent_merchant") != F.col("merchant_id"), "OTHER_MERCHANT")
+        .when(F.col("parent_day") != F.col("business_date"), "OTHER_DATE")
+    )
+    row_id, parent_id = (F.col(name).cast("string") for name in (rows.columns[0], parent_key))
+    return (
+        rows.join(known, parent_key, "left")
+        .select(row_id.alias("row_id"), *MERCHANT_DAY, parent_id.alias("parent_id"), finding.alias("finding"))
+        .dropna(subset="finding")
+    )

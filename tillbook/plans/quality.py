@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import quality, reconciliation
 from tillbook.operators.copies import usable_copies
+from tillbook.operators.totals import stack
 from tillbook.sources.csv_tables import read_csv, write_csv
 from tillbook.sources.folders import output_folder
-from tillbook.sources.schemas import MERCHANTS, ORDER_LINES, ORDER_PAGES, ORDERS, PAYMENTS
+from tillbook.sources.schemas import BATCH_RUNS, MERCHANTS, ORDER_LINES, ORDER_PAGES, ORDERS, PAYMENTS, REPORT_UPLOADS
 from tillbook.sources.warehouse import Upsert, Warehouse, read_tables
 
 
@@ -64,3 +65,14 @@ def reconcile_raw_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales according to orders, lines and payments, with the gaps between them."""
     return reconciliation.daily_tie_out(*read_tables(spark, data_dir, ORDERS, ORDER_LINES, PAYMENTS))
+
+
+def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose order, run or merchant is missing or disagrees with them; files enforce no foreign keys."""
+    read, findings = Warehouse.open(spark, data_dir).read, []
+    children = {ORDERS: (ORDER_LINES, PAYMENTS), BATCH_RUNS: (REPORT_UPLOADS,), MERCHANTS: (ORDERS, BATCH_RUNS)}
+    for parent, tables in children.items():
+        for table in tables:
+            broken = reconciliation.broken_links(read(table), read(parent), *parent.key, same_date=parent is ORDERS)
+            findings.append(broken.select(F.lit(table.name).alias("table_name"), "*"))
+    return stack(*findings)

@@ -231,3 +231,10 @@ SKIPPED_FILES = Table(
     key=("file_id",),
     partitioning=Partitioning("reason", "reason"),
 )
+
+FAILED_REPORTS = Table(
+    "failed_reports",
+    "run_id STRING, merchant_id BIGINT, report_type STRING, period_start DATE, reason STRING",
+    key=("run_id", "merchant_id", "report_type", "period_start"),
+    partitioning=Partitioning("reason", "reason"),
+)
