@@ -1,6 +1,6 @@
 """Lenient reading of JSON whose key spellings and value types vary, on Spark's VARIANT type."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _END_MARK = "end of document"
 
+# A number that ends an object's member, unless it is so plain that a VARIANT gives it back as it was written.
+_MEMBER_END = r"\s*[,}]"
+_PLAIN_NUMBER = r"0|-?[1-9]\d{0,37}|-?[1-9]\d{0,17}\.\d{0,17}[1-9]"
+_FRAGILE_NUMBER = rf"(?!(?:{_PLAIN_NUMBER}){_MEMBER_END})-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?(?={_MEMBER_END})"
+
 
 @dataclass(frozen=True)
 class Json:
@@ -87,12 +92,22 @@ def object_type(paths: Mapping[str, str]) -> str:
     return f"struct<{','.join(f'{key}:{data_type}' for key, data_type in fields.items())}>"
 
 
-def with_document(rows: DataFrame, name: str, text_column: str) -> DataFrame:
+def with_document(rows: DataFrame, name: str, text_column: str, text_keys: Sequence[str] = ()) -> DataFrame:
     """Parse a text column once per row; the new column is null unless the whole text is JSON.
 
     Spark's parser stops after the first value and ignores the rest. Parsing the text inside an array,
     before an end mark, makes trailing garbage an error. Read the result with ``Json.document``.
+
+    The parser also turns 12.0 into 12 and rounds very long numbers, which would make different ids equal. Under
+    the ``text_keys``, at any depth, such numbers become strings that hold them as written.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(text_column), F.lit(f',"{_END_MARK}"]')))
+    text = _quote_fragile_numbers(F.col(text_column), text_keys) if text_keys else F.col(text_column)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     whole = F.filter(F.array(parsed), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARK)
     return rows.withColumn(name, F.explode_outer(whole))
+
+
+def _quote_fragile_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """Few texts hold any such number, so a quick search comes before the one that tries every key."""
+    member = rf'([{{,]\s*"(?:{"|".join(keys)})"\s*:\s*)({_FRAGILE_NUMBER})'
+    return F.when(text.rlike(rf":\s*{_FRAGILE_NUMBER}"), F.regexp_replace(text, member, '$1"$2"')).otherwise(text)

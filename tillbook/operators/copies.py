@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import clock_reading, in_window, local_reading, trading_date, utc_reading
 from tillbook.functions.evaluation import with_computed
 from tillbook.operators.merchants import with_hours
-from tillbook.operators.order_payloads import ORDER_AMOUNTS, TimeReader, outline, outline_type, with_order_fields
+from tillbook.operators.order_payloads import (
+    ORDER_AMOUNTS,
+    TimeReader,
+    outline,
+    outline_type,
+    text_keys,
+    with_order_fields,
+)
 from tillbook.operators.pages import (
     distinct_pages,
     last_requested_date,
@@ -48,7 +55,7 @@ def copy_outlines(pages: DataFrame) -> DataFrame:
     Pages are cut down to these before repeats are dropped, so no body is shuffled.
     """
     page = ["page_id", "merchant_id", "business_date", "range_end"]
-    listed = distinct_pages(with_body(pages).select(*page, _outlines().alias("outlines")))
+    listed = distinct_pages(with_body(pages, text_keys()).select(*page, _outlines().alias("outlines")))
     copies = listed.select(*page, F.posexplode("outlines").alias("order_pos", "copy"))
     return copies.select(*page, "order_pos", "copy.*")
 
@@ -72,13 +79,13 @@ def checked_copies(pages: DataFrame, merchants: DataFrame, times_in_utc: bool =
     BAD_TIME, and ``payload`` keeps the offending text. Times keep their clock reading unless ``times_in_utc``.
     """
     answered = pages.where(F.col("http_status") == 200)
-    opened = with_body(with_hours(answered, merchants) if times_in_utc else answered)
+    opened = with_body(with_hours(answered, merchants) if times_in_utc else answered, text_keys())
     return _read_copies(opened, order_list(), merchants, utc_reading if times_in_utc else clock_reading)
 
 
 def copies_and_facts(pages: DataFrame, merchants: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``checked_copies`` of distinct pages and the ``page_facts`` of the answered ones, from one parsing."""
-    opened = with_facts(pages.where(F.col("http_status") == 200))
+    opened = with_facts(pages.where(F.col("http_status") == 200), text_keys())
     opened = with_computed(opened, F.struct(F.col("facts").alias("page")))
     # A page without copies gets a blank one, only to carry its facts.
     has_copies = F.col("page.orders_count") > 0
@@ -161,7 +168,7 @@ def split_range_pages(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     """Turn each good range page into one page per requested date on which it has copies.
 
     The new body keeps all keys and lists that date's copies under ``orders``. The grouping happens inside
-    the page's row, so copies are never shuffled.
+    the page's row, so copies are never shuffled. An id such as 12.0 is written as a string, to keep its spelling.
     """
     first, last = F.col("business_date"), F.col("range_end")
     dates = F.transform(_outlines(), lambda copy: F.coalesce(trading_date(local_reading(copy["order_time"])), first))
@@ -177,8 +184,9 @@ def split_range_pages(pages: DataFrame, merchants: DataFrame) -> DataFrame:
     requested = F.filter(F.array_distinct("dates"), lambda date: date.between(first, last))
     rest = F.concat(F.when(F.col("envelope") != "{}", ",").otherwise(""), F.substr("envelope", F.lit(2)))
     body = F.concat(F.lit('{"orders":['), "listed", F.lit("]"), rest)
+    range_pages = with_hours(distinct_pages(pages.where(last.isNotNull())), merchants)
     return (
-        with_computed(with_body(with_hours(distinct_pages(pages.where(last.isNotNull())), merchants)), parts)
+        with_computed(with_body(range_pages, text_keys()), parts)
         .select("*", F.inline(F.transform(requested, page_of)))
         .withColumns({"business_date": F.col("day"), "range_end": F.col("day"), "response_body": body})
         .select(

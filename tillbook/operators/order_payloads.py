@@ -42,6 +42,7 @@ KEY_SPELLINGS = {
     "amount": ("amount", "paymentAmount"),
 }
 
+ORDER_TEXTS = ("order_id", "source", "order_state", "order_number")
 ORDER_AMOUNTS = (
     "list_price",
     "discount_amount",
@@ -51,7 +52,9 @@ ORDER_AMOUNTS = (
     "total_amount",
 )
 ORDER_TIMES = ("created_at", "completed_at", "cancelled_at", "updated_at")
+LINE_TEXTS = ("item_title", "item_code", "dining_option")
 LINE_AMOUNTS = ("quantity", "unit_price", "option_amount", "line_discount_amount", "line_total_amount")
+PAYMENT_TEXTS = ("payment_id", "state", "source_type", "payment_method", "approved_no")
 PAYMENT_AMOUNTS = ("amount", "tax_amount", "supply_amount", "tax_exempt_amount")
 PAYMENT_TIMES = ("approved_at", "cancelled_at", "created_at", "updated_at")
 
@@ -65,6 +68,12 @@ def keys_of(name: str) -> tuple[str, ...]:
     return KEY_SPELLINGS.get(name, (camel_case, name))
 
 
+def text_keys() -> list[str]:
+    """The keys whose values are read as text, so that a number under them must be parsed as it was written."""
+    names = (*ORDER_TEXTS, *LINE_TEXTS, "category_title", *PAYMENT_TEXTS)
+    return sorted({path.rpartition(".")[2] for name in names for path in keys_of(name)})
+
+
 def outline_type() -> str:
     """The type to cast an order to for ``outline``."""
     texts = dict.fromkeys(keys_of("order_id") + keys_of("order_time"), "string")
@@ -140,7 +149,7 @@ def _valid_id(order: _Fields) -> Column:
 @cache
 def _checked_order(read_time: TimeReader) -> Column:
     shape = _shape(
-        texts=["order_id", "source", "order_state", "order_number", "order_time", *ORDER_TIMES],
+        texts=[*ORDER_TEXTS, "order_time", *ORDER_TIMES],
         values=["amounts", *ORDER_AMOUNTS, "lines", "payments"],
     )
 
@@ -159,13 +168,10 @@ def _order(order: _Fields, amounts: _Fields, read_time: TimeReader) -> Column:
         return Json(F.coalesce(amounts.value(name).variant, order.keys[keys_of(name)[0]])).integer()
 
     line_shape = _shape(
-        texts=["item_title", "item_code", "dining_option"],
+        texts=LINE_TEXTS,
         values=["category_title", *LINE_AMOUNTS, "option_choices", "applied_discounts"],
     )
-    payment_shape = _shape(
-        texts=["payment_id", "state", "source_type", "payment_method", "approved_no", *PAYMENT_TIMES],
-        values=PAYMENT_AMOUNTS,
-    )
+    payment_shape = _shape(texts=[*PAYMENT_TEXTS, *PAYMENT_TIMES], values=PAYMENT_AMOUNTS)
     return _struct(
         {
             "order_id": identifier,

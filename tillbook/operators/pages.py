@@ -4,6 +4,8 @@ A page is good if it came with status 200 and its body is a JSON object. The pag
 for a merchant's dates form a fetch.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +76,9 @@ def page_body() -> Json:
     return Json.document("body")
 
 
-def with_body(pages: DataFrame) -> DataFrame:
-    """Add each page's parsed ``body`` and ``is_good``."""
-    opened = with_document(pages, "body", "response_body")
+def with_body(pages: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
+    """Add each page's parsed ``body`` and ``is_good``. Numbers under the ``text_keys`` keep their spelling."""
+    opened = with_document(pages, "body", "response_body", text_keys)
     return opened.withColumn("is_good", (F.col("http_status") == 200) & page_body().is_object())
 
 
@@ -95,7 +97,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
     return distinct_pages(with_facts(pages).select("facts.*"))
 
 
-def with_facts(pages: DataFrame) -> DataFrame:
+def with_facts(pages: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
     """``with_body``, and each page's ``page_facts`` as the struct ``facts``."""
     body, number = page_body(), F.col("requested_page")
 
@@ -125,7 +127,7 @@ def with_facts(pages: DataFrame) -> DataFrame:
         F.when(~F.col("is_good"), F.substring("response_body", 1, ERROR_TEXT_LENGTH)).alias("error_text"),
     )
     return (
-        with_computed(with_document(with_body(pages), "params", "request_params"), facts)
+        with_computed(with_document(with_body(pages, text_keys), "params", "request_params"), facts)
         .withColumn("page_no", F.when(is_page_number, number.cast("int")))
         .select(*pages.columns, "body", "is_good", summary.alias("facts"))
     )

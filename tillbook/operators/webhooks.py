@@ -17,7 +17,7 @@ from tillbook.functions.measures import latest
 from tillbook.functions.periods import MERCHANT_DAY
 from tillbook.functions.states import is_cancelled
 from tillbook.operators.merchants import with_hours
-from tillbook.operators.order_payloads import with_order_fields
+from tillbook.operators.order_payloads import text_keys, with_order_fields
 from tillbook.operators.versions import judge_versions
 
 RECEIPT = ["received_at", "delivery_id"]
@@ -55,7 +55,7 @@ def read_notices(notices: DataFrame) -> DataFrame:
         .when(~payload.is_object(), "BAD_PAYLOAD")
         .otherwise(F.col("fault"))
     )
-    orders = with_document(notices, "document", "payload").withColumn("order", payload.get("", "variant"))
+    orders = with_document(notices, "document", "payload", text_keys()).withColumn("order", payload.get("", "variant"))
     return with_order_fields(orders).select(
         "webhook_id",
         *_DELIVERY,
