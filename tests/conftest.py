@@ -80,4 +80,7 @@ def session_settings(spark):
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
