@@ -64,8 +64,8 @@ def test_screens_clear_most_unique_hashes_and_no_repeated_one(spark, build):
 
     suspect = np.concatenate([screen.suspect_test(part)(own) for part, own in enumerate(np.split(hashes, 3))])
     assert suspect[repeated].all() and suspect[~repeated].mean() < 0.02
-    # Rows that reach another partition on the second scan are never cleared wrongly.
-    assert screen.suspect_test(0)(hashes)[repeated].all() and screen.suspect_test(99)(hashes).all()
+    # Rows that reach another partition on the second scan, even a new one, get the same verdict there.
+    assert all((screen.suspect_test(part)(hashes) == suspect).all() for part in (0, 99))
 
 
 def test_offsets_are_running_totals_with_ties_and_null_groups(spark):

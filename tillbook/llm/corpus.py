@@ -26,13 +26,15 @@ def prepare(spark: SparkSession) -> None:
 
 
 def rescannable(docs: DataFrame) -> DataFrame:
-    """The rows in a form that is cheap to scan again and deals them to the same partitions each time.
+    """The rows in a form that is cheap to scan again and as a rule deals them to the same partitions each time.
 
-    A plan without a shuffle or a limit is left as it is. Any other is computed once into a scratch table.
+    A plan without a shuffle, a limit or anything random is left as it is. Any other is computed once into a
+    scratch table.
     """
     prepare(docs.sparkSession)
-    plan = docs._jdf.queryExecution().executedPlan().toString()
-    return materialize(docs) if re.search("Exchange|Limit|TakeOrdered", plan) else docs
+    query = docs._jdf.queryExecution()
+    is_plain_scan = not re.search("Exchange|Limit|TakeOrdered|Sample", query.executedPlan().toString())
+    return docs if is_plain_scan and query.optimizedPlan().deterministic() else materialize(docs)
 
 
 def whole_text() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import rescannable, whole_text
 from tillbook.llm.fingerprints import exchange_fingerprints
-from tillbook.llm.mailboxes import tested_in_place
+from tillbook.llm.mailboxes import sender, tested_in_place
 from tillbook.sources.folders import materialize
 
 
@@ -17,13 +17,12 @@ def mark_duplicates(docs: DataFrame, *, compared: Column | None = None, false_ra
     repeated, all repeats count and exactly one is kept. ``false_rate`` is the share of unique texts that are
     shuffled needlessly, and has no effect on the result. No rows give no rows.
     """
-    docs, text = rescannable(docs), _compared_text(compared)
     screened = materialize(
-        docs.select(
+        _screen(docs, F.col("doc_id"), compared, false_rate).select(
             "doc_id",
             F.monotonically_increasing_id().alias("row_id"),
-            F.sha2(text, 256).alias("text_sha256"),
-            F.when(_is_suspect(docs, text, false_rate), text).alias("suspect_text"),
+            F.sha2("compared", 256).alias("text_sha256"),
+            F.when(F.col("suspect"), F.col("compared")).alias("suspect_text"),
         )
     )
     cleared = screened.where(F.col("suspect_text").isNull()).select(
@@ -48,20 +47,15 @@ def mark_duplicates(docs: DataFrame, *, compared: Column | None = None, false_ra
 
 def drop_duplicates(docs: DataFrame, *, compared: Column | None = None, false_rate: float = 0.001) -> DataFrame:
     """The rows that ``mark_duplicates`` keeps, with all their columns. Cleared rows never leave their partition."""
-    docs, text = rescannable(docs), _compared_text(compared)
-    suspect = _is_suspect(docs, text, false_rate)
-    screened = docs.select(F.struct("*").alias("row"), text.alias("compared"), suspect.alias("suspect"))
+    screened = _screen(docs, F.struct("*").alias("row"), compared, false_rate)
     keeper = F.max_by("row", F.struct("row.doc_id")).alias("row")
     verified = screened.where("suspect").groupBy("compared").agg(keeper)
     return screened.where(~F.col("suspect")).select("row").union(verified.select("row")).select("row.*")
 
 
-def _compared_text(compared: Column | None) -> Column:
-    return whole_text() if compared is None else F.coalesce(compared, F.lit(""))
-
-
-def _is_suspect(docs: DataFrame, text: Column, false_rate: float) -> Column:
-    """Run the exchange and return its verdict as a column of ``docs``. Only hashes ever reach Python."""
-    text_hash = F.xxhash64(text)
-    exchange = exchange_fingerprints(docs, text_hash, lambda hashes: hashes.to_numpy(), docs.count(), false_rate)
-    return tested_in_place(exchange.suspect_test, text_hash)
+def _screen(docs: DataFrame, carried: Column, compared: Column | None, false_rate: float) -> DataFrame:
+    """Run the exchange: each row's ``compared`` text and whether it is ``suspect``. Only hashes ever reach Python."""
+    docs, text = rescannable(docs), whole_text() if compared is None else F.coalesce(compared, F.lit(""))
+    exchange = exchange_fingerprints(docs, F.xxhash64(text), lambda hashes: hashes.to_numpy(), docs.count(), false_rate)
+    addressed = docs.select(carried, text.alias("compared"), sender())
+    return addressed.withColumn("suspect", tested_in_place(exchange.suspect_test, F.xxhash64("compared")))

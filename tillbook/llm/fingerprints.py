@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import find_sorted, first_of_runs, in_groups, offsets_of
 from tillbook.llm.corpus import task_count
 from tillbook.llm.golomb import decode_sorted, encode_sorted
-from tillbook.llm.mailboxes import HashTest, Mailboxes, post, sender
+from tillbook.llm.mailboxes import AnswerReader, Answers, HashTest, Mailboxes, post, sender
 from tillbook.sources.folders import materialize
 
 # What one owner receives, and what a partition sorts at a time.
@@ -64,13 +64,22 @@ class Exchange:
 
     def suspect_test(self, partition: int) -> HashTest:
         """For use inside a task: a test that is false only for hashes proven to occur once in the whole table."""
+        reader = AnswerReader(self.sent, self._repeats_of, partition)
+        return lambda hashes: reader.look_up(self.range.fingerprints(hashes), otherwise=np.True_)
+
+    def _repeats_of(self, partition: int) -> Answers:
         bitmaps = {(answer["owner"], answer["part"]): answer["repeated"] for answer in self.answers.of(partition)}
-        cleared = [np.zeros(0, np.uint64)]
-        for message in self.sent.of(partition):
+
+        def flagged(message: dict) -> np.ndarray:
             values = decode_sorted(message["code"]) + np.uint64(message["owner"] * self.range.span)
-            cleared.append(values[~_flags(bitmaps[message["owner"], message["part"]], len(values))])
-        unique = np.sort(np.concatenate(cleared))
-        return lambda hashes: find_sorted(unique, self.range.fingerprints(hashes)) < 0
+            return values << 1 | _flags(bitmaps[message["owner"], message["part"]], len(values))
+
+        # Each answer rides in its fingerprint's lowest bit, so that both are sorted in place.
+        packed = np.concatenate([np.zeros(0, np.uint64), *map(flagged, self.sent.of(partition))])
+        packed.sort()
+        repeated = (packed.astype(np.uint8) & 1).view(bool)
+        packed >>= 1
+        return packed, repeated
 
 
 def exchange_fingerprints(

@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import find_sorted, list_array, unroll
+from tillbook.llm.arrays import list_array, unroll
 from tillbook.llm.corpus import one_row_per, rescannable, row_identity, whole_text
 from tillbook.llm.fingerprints import Exchange, exchange_fingerprints
 from tillbook.llm.islands import find_islands, sign
-from tillbook.llm.mailboxes import HashTest, post, sender, tested_in_place
+from tillbook.llm.mailboxes import AnswerReader, Answers, HashTest, Mailboxes, post, sender, tested_in_place
 from tillbook.llm.pivot_join import find_links
 from tillbook.llm.shingles import shingle_sets
 from tillbook.operators.linkage import connected_components
@@ -65,20 +65,25 @@ def drop_near_duplicates(
     docs, similarity = rescannable(docs), _as_fraction(threshold)
     sketches = _sketch(docs, shingle_words, similarity)
     kept = _groups(sketches, similarity, task_shingles).where("kept")
-    alone = sketches.where(F.col("digest").isNull() & (F.col("n_shingles") > 0))
-    cleared = post(alone.groupBy("sender").agg(F.sort_array(F.collect_list("text_hash")).alias("hashes")))
+    verdict = F.struct("text_hash", (F.col("digest").isNotNull() | (F.col("n_shingles") == 0)).alias("suspect"))
+    listed = sketches.groupBy("sender").agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
+    verdicts = post(listed.select("sender", "verdicts.text_hash", "verdicts.suspect"))
 
-    def suspect_test(partition: int) -> HashTest:
-        known = np.array([value for message in cleared.of(partition) for value in message["hashes"]], np.int64)
-        return lambda hashes: find_sorted(known, hashes) < 0
-
-    suspect = tested_in_place(suspect_test, F.xxhash64(whole_text())).alias("suspect")
-    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"), suspect)
+    rows = docs.select(row_identity().alias("identity"), F.struct("*").alias("row"), sender())
+    rows = rows.withColumn("suspect", tested_in_place(partial(_suspect_test, verdicts), F.col("identity.text_hash")))
     keepers = kept.select(F.struct("doc_id", "text_hash").alias("identity"))
     judged = one_row_per(rows.where("suspect"), "identity").join(keepers, "identity")
     return rows.where(~F.col("suspect")).select("row").union(judged.select("row")).select("row.*")
 
 
+def _suspect_test(verdicts: Mailboxes, partition: int) -> HashTest:
+    def read(origin: int) -> Answers:
+        (message,) = verdicts.of(origin) or [{"text_hash": [], "suspect": []}]
+        return np.array(message["text_hash"], np.int64), np.array(message["suspect"], bool)
+
+    return partial(AnswerReader(verdicts, read, partition).look_up, otherwise=np.True_)
+
+
 def _as_fraction(threshold: float) -> Fraction:
     similarity = Fraction(threshold).limit_denominator(10_000)
     if not 0 < similarity <= 1:

@@ -32,7 +32,7 @@ def drop_repeated_lines(
     never leaves its partition.
     """
     docs = rescannable(docs)
-    marked = with_value(docs, _suspected_lines(docs, min_length, bits_per_line)).toDF("row", "suspects")
+    marked = _with_suspected_lines(docs, min_length, bits_per_line)
     untouched = marked.where(F.size("suspects") == 0).select("row", F.lit(None).cast("array<int>").alias("dropped"))
     touched = materialize(marked.where(F.size("suspects") > 0).withColumn("row_id", F.monotonically_increasing_id()))
 
@@ -66,8 +66,8 @@ def _long_keys(texts: pa.Array, min_length: int) -> tuple[np.ndarray, np.ndarray
     return row[long], place[long] + 1, pc.ascii_lower(keys.take(long))
 
 
-def _suspected_lines(docs: DataFrame, min_length: int, bits_per_line: int) -> Column:
-    """Build the filters, and return a column of ``docs`` with the number and key of each line that may repeat."""
+def _with_suspected_lines(docs: DataFrame, min_length: int, bits_per_line: int) -> DataFrame:
+    """Build the filters, and give each ``row`` its ``suspects``: the number and key of each line that may repeat."""
     total_lines = docs.select(F.sum(_line_count(whole_text()))).first()[0] or 0
     repeats = build_repeat_filter(
         docs, whole_text(), lambda texts: hash_strings(_long_keys(texts, min_length)[2]), total_lines * bits_per_line
@@ -83,7 +83,9 @@ def _suspected_lines(docs: DataFrame, min_length: int, bits_per_line: int) -> Co
             found = pa.StructArray.from_arrays([pa.array(line[hits], pa.int32()), keys.take(hits)], ["line", "key"])
             yield list_array(np.bincount(row[hits], minlength=len(texts)), found)
 
-    return suspected_lines(whole_text(), sender())
+    addressed = docs.select(F.struct("*").alias("document"), sender())
+    marked = with_value(addressed, suspected_lines(F.coalesce("document.text", F.lit("")), "sender"))
+    return marked.select("row.document", "value").toDF("row", "suspects")
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:

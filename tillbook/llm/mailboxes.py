@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,22 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import find_sorted
 from tillbook.sources.file_tasks import FileTree
 from tillbook.sources.folders import shared_folder
 
-HashTest = Callable[[np.ndarray], np.ndarray]
+type HashTest = Callable[[np.ndarray], np.ndarray]
+
+# The keys that one partition asked about, sorted, and the answer to each.
+type Answers = tuple[np.ndarray, np.ndarray]
 
 
 def sender() -> Column:
-    """The address of the partition that a row is in."""
+    """The address of the partition that a row is in.
+
+    Select it before passing it to a UDF. Within a UDF's arguments it is the number of the task, which a later
+    union or coalesce changes.
+    """
     return F.spark_partition_id().alias("sender")
 
 
@@ -25,14 +34,16 @@ class Mailboxes:
     """A scratch table in the shared folder, partitioned by ``sender``, of which each task reads its own part.
 
     Unlike a broadcast, what one task reads is in proportion to its own partition, whatever the table's size.
-    Spark doesn't promise that a second scan deals rows to the same partitions, so a reader must take a missing
-    answer to mean "unknown".
+    The methods are for use inside tasks.
     """
 
     location: str
 
+    def senders(self) -> list[int]:
+        return [int(name.removeprefix("sender=")) for name in FileTree(self.location).names("")]
+
     def of(self, partition: int) -> list[dict]:
-        """The messages of one partition. For use inside tasks."""
+        """The messages of one partition."""
         files, folder, messages = FileTree(self.location), f"sender={partition}", []
         for name in files.names(folder):
             with files.open(f"{folder}/{name}") as source:
@@ -40,6 +51,44 @@ class Mailboxes:
         return messages
 
 
+class AnswerReader:
+    """A task's view of the answers in some mailboxes, all of which must answer the same key alike.
+
+    A second scan usually deals rows to the same partitions, and then a task opens only its own mailbox. But Spark
+    cuts files by the number of cores, which changes when executors come and go. So a key that is not in the open
+    mailbox is sought in the others, nearest first and one at a time. Every scan thereby gets the same answer for a
+    row, and rows that are split by their answers in two scans are neither lost nor doubled.
+    """
+
+    def __init__(self, mailboxes: Mailboxes, read: Callable[[int], Answers], partition: int):
+        self._mailboxes, self._read = mailboxes, read
+        self._open(partition)
+
+    def look_up(self, keys: np.ndarray, otherwise: np.generic) -> np.ndarray:
+        """The answer to each key, or ``otherwise`` if no partition asked about it."""
+        answers, missing = np.full(len(keys), otherwise), np.arange(len(keys))
+        for known, values in self._nearest_first():
+            place = find_sorted(known, keys[missing])
+            answers[missing[place >= 0]] = values[place[place >= 0]]
+            if not len(missing := missing[place < 0]):
+                break
+        return answers
+
+    def _nearest_first(self) -> Iterator[Answers]:
+        start = self._partition
+        yield self._answers
+        for other in sorted(self._senders - {start}, key=lambda partition: abs(partition - start)):
+            yield self._open(other)
+
+    def _open(self, partition: int) -> Answers:
+        self._partition, self._answers = partition, self._read(partition)
+        return self._answers
+
+    @cached_property
+    def _senders(self) -> set[int]:
+        return set(self._mailboxes.senders())
+
+
 def post(messages: DataFrame) -> Mailboxes:
     """Write rows to the mailboxes of their ``sender``."""
     location = shared_folder(messages.sparkSession).make_temporary_child()
@@ -48,7 +97,7 @@ def post(messages: DataFrame) -> Mailboxes:
 
 
 def tested_in_place(test_of: Callable[[int], HashTest], row_hash: Column) -> Column:
-    """What the test that ``test_of`` loads for a row's partition says of the row's hash."""
+    """What the test that ``test_of`` loads for a row's ``sender`` says of the row's hash."""
 
     @F.arrow_udf("boolean")
     def tested(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -57,4 +106,4 @@ def tested_in_place(test_of: Callable[[int], HashTest], row_hash: Column) -> Col
             test = test or test_of(senders[0].as_py())
             yield pa.array(test(hashes.to_numpy()))
 
-    return tested(row_hash, sender())
+    return tested(row_hash, "sender")

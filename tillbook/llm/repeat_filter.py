@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tillbook.llm.arrays import find_sorted, first_of_runs, in_groups, scramble
-from tillbook.llm.mailboxes import HashTest, Mailboxes, post, sender
+from tillbook.llm.arrays import first_of_runs, in_groups, scramble
+from tillbook.llm.mailboxes import AnswerReader, Answers, HashTest, Mailboxes, post, sender
 
 _BITS_PER_HASH = 4
 _SEGMENT_WORDS = 2_000_000
@@ -42,20 +42,22 @@ class RepeatFilter:
 
     def suspect_test(self, partition: int) -> HashTest:
         """For use inside a task: a test that is false only for hashes proven to occur once in the whole table."""
+        reader = AnswerReader(self.shares, self._twice_seen_of, partition)
+
+        def seen_twice(hashes: np.ndarray) -> np.ndarray:
+            words, masks = self.layout.locate(hashes)
+            return reader.look_up(words, otherwise=~np.uint32(0)) & masks == masks
+
+        return seen_twice
+
+    def _twice_seen_of(self, partition: int) -> Answers:
         words, twice = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
         for share in self.shares.of(partition):
             first_word = share["segment"] * self.layout.segment_words
             words.append(np.frombuffer(share["words"], np.uint32).astype(np.int64) + first_word)
             twice.append(np.frombuffer(share["twice"], np.uint32))
         known, first = np.unique(np.concatenate(words), return_index=True)
-        # A word outside the share is looked up at -1, where all bits are set.
-        bits = np.append(np.concatenate(twice)[first], ~np.uint32(0))
-
-        def seen_twice(hashes: np.ndarray) -> np.ndarray:
-            wanted, masks = self.layout.locate(hashes)
-            return bits[find_sorted(known, wanted)] & masks == masks
-
-        return seen_twice
+        return known, np.concatenate(twice)[first]
 
 
 def build_repeat_filter(
