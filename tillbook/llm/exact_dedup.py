@@ -34,8 +34,9 @@ def mark_duplicates(docs: DataFrame, *, compared: Column | None = None, false_ra
     )
     suspects = screened.where(F.col("suspect_text").isNotNull())
     keeper = F.max(F.struct("doc_id", "row_id")).alias("keeper")
-    groups = materialize(suspects.groupBy("suspect_text").agg(keeper, F.count("*").alias("group_size")))
-    verified = suspects.join(groups, "suspect_text").select(
+    groups = suspects.groupBy("text_sha256", "suspect_text").agg(keeper, F.count("*").alias("group_size"))
+    # A task sends each distinct text once to be compared. The verdict finds its way back by the digest alone.
+    verified = suspects.join(materialize(groups.drop("suspect_text")), "text_sha256").select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
