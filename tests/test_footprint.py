@@ -1,12 +1,14 @@
 """What the jobs put on disk and through shuffles, besides their results."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import shop
 from tests.support.tables import write_tables
-from tillbook.plans import exports, report_files
+from tillbook.plans import exports, report_files, runs
 from tillbook.plans.report_files import Report, write_reports
 from tillbook.sources import file_tasks
 from tillbook.sources.file_tasks import FileTree
@@ -25,6 +27,31 @@ def shop_dir(tmp_path) -> str:
     )
 
 
+@pytest.fixture
+def shuffles_of(capsys, session_settings):
+    """Counts the shuffles that carry a column, when no table is small enough to broadcast."""
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def count(frame: DataFrame, column: str) -> int:
+        frame.explain("formatted")
+        return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", capsys.readouterr().out))
+
+    return count
+
+
+@pytest.fixture
+def report_rows(monkeypatch) -> dict[str, DataFrame]:
+    """The rows of each report that is exported during the test."""
+    rows = {}
+
+    def watched(files, reports, target_dir):
+        rows.update({name: build().rows for name, build in reports.items()})
+        return write_reports(files, reports, target_dir)
+
+    monkeypatch.setattr(report_files, "write_reports", watched)
+    return rows
+
+
 def test_the_spool_is_small_and_gone_once_the_files_are_written(spark, tmp_path, monkeypatch):
     write_files, spooled = report_files.write_files, {}
 
@@ -60,3 +87,10 @@ def test_a_repeated_copy_leaves_one_file_that_outlasts_its_original(tmp_path, mo
     with sources.create("report") as stream:
         stream.write(b"second")
     assert {path.name: path.read_bytes() for path in (tmp_path / "out").iterdir()} == {"copy": b"first"}
+
+
+def test_listings_are_not_shuffled_again_to_find_their_periods(spark, shop_dir, report_rows, shuffles_of):
+    runs.range_backfill(spark, shop_dir)
+    # Both meet their merchants, and orders also their lines.
+    assert shuffles_of(report_rows["all_payments"], "approved_no") == 1
+    assert shuffles_of(report_rows["order_details"], "order_number") == 2
