@@ -1,17 +1,20 @@
 """What the jobs put on disk and through shuffles, besides their results."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import shop
-from tests.support.tables import write_tables
+from tests.support.tables import DAY, write_tables
 from tillbook.plans import exports, report_files, runs
 from tillbook.plans.report_files import Report, write_reports
 from tillbook.sources import file_tasks
 from tillbook.sources.file_tasks import FileTree
+from tillbook.sources.schemas import RAW_PAGES_BY_DATE
+from tillbook.sources.warehouse import read_table
 
 
 @pytest.fixture
@@ -52,6 +55,19 @@ def report_rows(monkeypatch) -> dict[str, DataFrame]:
     return rows
 
 
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[str, DataFrame]]:
+    """The location and the rows of each Parquet write during the test."""
+    parquet, seen = DataFrameWriter.parquet, []
+
+    def watched(writer, location):
+        seen.append((location, writer._df))
+        parquet(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
 def test_the_spool_is_small_and_gone_once_the_files_are_written(spark, tmp_path, monkeypatch):
     write_files, spooled = report_files.write_files, {}
 
@@ -94,3 +110,17 @@ def test_listings_are_not_shuffled_again_to_find_their_periods(spark, shop_dir,
     # Both meet their merchants, and orders also their lines.
     assert shuffles_of(report_rows["all_payments"], "approved_no") == 1
     assert shuffles_of(report_rows["order_details"], "order_number") == 2
+
+
+def test_range_pages_are_not_shuffled_once_split_and_are_kept_once(spark, tmp_path, warehouse_dir, writes, shuffles_of):
+    orders = [shop.order(str(day), createdAt=f"2025-03-{day}T12:00:00") for day in (29, 30)]
+    # Made up for the test: an unreadable amount fails the last date, so the second start reads the page again.
+    broken = shop.order("31", "lots", createdAt="2025-03-31T12:00:00")
+    page = shop.page(*orders, broken, day=date(2025, 3, 1), range_end=DAY)
+    data_dir = write_tables(tmp_path / "data", merchants=[shop.merchant()], order_pages=[page])
+    for _ in range(2):
+        runs.startup_catch_up(spark, data_dir, destination=None, warehouse_dir=warehouse_dir)
+        kept = read_table(spark, warehouse_dir, RAW_PAGES_BY_DATE).collect()
+        assert sorted(row.business_date.day for row in kept) == [29, 30, 31]
+    split = next(rows for location, rows in writes if f"/{RAW_PAGES_BY_DATE.name}/" in location)
+    assert shuffles_of(split, "positions") == 0
