@@ -4,12 +4,13 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import shop
 from tests.support.tables import DAY, write_tables
-from tillbook.plans import exports, report_files, runs
+from tillbook.plans import exports, report_files, runs, service
 from tillbook.plans.report_files import Report, write_reports
 from tillbook.sources import file_tasks
 from tillbook.sources.file_tasks import FileTree
@@ -68,6 +69,21 @@ def writes(monkeypatch) -> list[tuple[str, DataFrame]]:
     return seen
 
 
+@pytest.fixture
+def bulk_codecs(monkeypatch) -> set[str]:
+    """The codecs of all files of whole pages, orders or payments that are written during the test."""
+    parquet, seen = DataFrameWriter.parquet, set()
+
+    def watched(writer, location):
+        parquet(writer, location)
+        for file in map(pq.read_metadata, Path(location.removeprefix("file:")).rglob("*.parquet")):
+            if file.num_rows and {"response_body", "order_number", "approved_no"} & set(file.schema.names):
+                seen.add(file.row_group(0).column(0).compression)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return seen
+
+
 def test_the_spool_is_small_and_gone_once_the_files_are_written(spark, tmp_path, monkeypatch):
     write_files, spooled = report_files.write_files, {}
 
@@ -124,3 +140,9 @@ def test_range_pages_are_not_shuffled_once_split_and_are_kept_once(spark, tmp_pa
         assert sorted(row.business_date.day for row in kept) == [29, 30, 31]
     split = next(rows for location, rows in writes if f"/{RAW_PAGES_BY_DATE.name}/" in location)
     assert shuffles_of(split, "positions") == 0
+
+
+def test_the_service_writes_pages_and_orders_compactly(spark, tmp_path, bulk_codecs):
+    data_dir = write_tables(tmp_path / "data", merchants=[shop.merchant()], order_pages=[shop.page(shop.order("a"))])
+    service.scheduler_service(spark, data_dir)
+    assert bulk_codecs == {"ZSTD"}
