@@ -16,6 +16,7 @@ from tillbook.sources import file_tasks
 from tillbook.sources.file_tasks import FileTree
 from tillbook.sources.schemas import RAW_PAGES_BY_DATE
 from tillbook.sources.warehouse import read_table
+from tillbook.streaming import pages
 
 
 @pytest.fixture
@@ -146,3 +147,9 @@ def test_the_service_writes_pages_and_orders_compactly(spark, tmp_path, bulk_cod
     data_dir = write_tables(tmp_path / "data", merchants=[shop.merchant()], order_pages=[shop.page(shop.order("a"))])
     service.scheduler_service(spark, data_dir)
     assert bulk_codecs == {"ZSTD"}
+
+
+def test_copies_that_come_in_order_are_set_down_only_when_parsed_and_judged(spark, shop_dir, writes, bulk_codecs):
+    pages.stream_report_refresh(spark, shop_dir)
+    assert sum("tillbook-scratch" in location and "lines" in rows.columns for location, rows in writes) == 2
+    assert bulk_codecs == {"ZSTD"}

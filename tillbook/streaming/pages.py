@@ -119,10 +119,10 @@ class PageMerge:
 
 def merge_pages(increment: Increment) -> PageMerge:
     warehouse, spark = increment.warehouse, increment.warehouse.spark
-    pages = materialize(distinct_pages(increment.rows))
+    pages = materialize(distinct_pages(increment.rows), compact=True)
     checked, indexed, (first_landing,) = run_concurrently(
         spark,
-        lambda: materialize(checked_copies(pages, warehouse.read(MERCHANTS))),
+        lambda: materialize(checked_copies(pages, warehouse.read(MERCHANTS)), compact=True),
         lambda: store.with_lines_indexed(warehouse),
         lambda: pages.agg(F.min("landed_at")).first(),
     )
@@ -130,9 +130,13 @@ def merge_pages(increment: Increment) -> PageMerge:
     is_recent = F.col("landed_at") >= moment(first_landing or datetime.max)
     recent = warehouse.read(COPY_LOG).where(is_recent)
 
-    versions = materialize(_open_versions(usable(checked).join(recent, _COPY, "left_anti"), recent))
+    if recent.isEmpty():
+        recent = warehouse.empty(COPY_LOG)
+        versions = _open_versions(usable(checked), recent)
+    else:
+        versions = materialize(_open_versions(usable(checked).join(recent, _COPY, "left_anti"), recent), compact=True)
     held = store.Held.of(warehouse, versions)
-    judged = materialize(judge_versions(versions, _held_before(versions, held.orders, increment)))
+    judged = materialize(judge_versions(versions, _held_before(versions, held.orders, increment)), compact=True)
     rivals = _rival_writes(judged, recent, increment)
     payments = last_writes(payment_writes(judged.where("is_accepted")).unionByName(rivals))
     merged = store.stage_orders(
@@ -234,7 +238,7 @@ def refresh_totals(warehouse: Warehouse, touched: DataFrame) -> Warehouse:
 
     is_needed = in_some_period(with_periods(days, ["daily"]))
     orders, payments = (rows.where(is_needed).join(days, MERCHANT_DAY, "left_semi") for rows in (orders, payments))
-    orders = materialize(orders)
+    orders = materialize(orders, compact=True)
     day_totals = report_totals(orders, store.lines_of(warehouse, orders), payments)
     warehouse = warehouse.stage(Upsert(DAY_TOTALS, day_totals, keys=days, places=days))
 
