@@ -14,8 +14,8 @@ from tillbook.plans import exports, report_files, runs, service
 from tillbook.plans.report_files import Report, write_reports
 from tillbook.sources import file_tasks
 from tillbook.sources.file_tasks import FileTree
-from tillbook.sources.schemas import RAW_PAGES_BY_DATE
-from tillbook.sources.warehouse import read_table
+from tillbook.sources.schemas import PAYMENTS, RAW_PAGES_BY_DATE
+from tillbook.sources.warehouse import Upsert, Warehouse, read_table
 from tillbook.streaming import pages
 
 
@@ -153,3 +153,12 @@ def test_copies_that_come_in_order_are_set_down_only_when_parsed_and_judged(spar
     pages.stream_report_refresh(spark, shop_dir)
     assert sum("tillbook-scratch" in location and "lines" in rows.columns for location, rows in writes) == 2
     assert bulk_codecs == {"ZSTD"}
+
+
+def test_many_new_keys_dont_make_the_held_rows_shuffle_twice(spark, tmp_path, writes, shuffles_of, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
+    data_dir = write_tables(tmp_path / "data", pos_payments=[{"payment_id": str(key)} for key in range(-3, 2)])
+    new = spark.range(50_000).selectExpr("string(id) AS payment_id", f"DATE '{DAY}' AS business_date", "1 AS amount")
+    merged = Warehouse.for_writing(spark, data_dir, None).commit(Upsert(PAYMENTS, new))
+    assert tuple(merged.read(PAYMENTS).selectExpr("count(*)", "sum(amount)").first()) == (50_003, 50_000)
+    assert shuffles_of(writes[-1][1], "approved_no") == 1

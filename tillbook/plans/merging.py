@@ -33,7 +33,7 @@ def _merge_new_pages(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     pages = warehouse.unseen(MERGED_PAGES, warehouse.read(ORDER_PAGES))
     checked, indexed = run_concurrently(
         spark,
-        lambda: materialize(checked_copies(pages_once(pages), warehouse.read(MERCHANTS))),
+        lambda: materialize(checked_copies(pages_once(pages), warehouse.read(MERCHANTS)), compact=True),
         lambda: store.with_lines_indexed(warehouse),
     )
     held = store.Held.of(indexed, usable(checked))
