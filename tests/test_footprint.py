@@ -162,3 +162,15 @@ def test_many_new_keys_dont_make_the_held_rows_shuffle_twice(spark, tmp_path, wr
     merged = Warehouse.for_writing(spark, data_dir, None).commit(Upsert(PAYMENTS, new))
     assert tuple(merged.read(PAYMENTS).selectExpr("count(*)", "sum(amount)").first()) == (50_003, 50_000)
     assert shuffles_of(writes[-1][1], "approved_no") == 1
+
+
+def test_lines_are_shuffled_once_to_meet_their_orders(spark, tmp_path, report_rows, shuffles_of):
+    data_dir = write_tables(
+        tmp_path / "data",
+        merchants=[shop.merchant()],
+        pos_order_lines=[{"order_id": "elsewhere", "merchant_id": 2}],
+        order_pages=[shop.page(shop.order("a"))],
+    )
+    runs.scheduler_tick(spark, data_dir)
+    assert shuffles_of(report_rows["order_details"], "dining_option") == 1
+    assert [row.order_id for row in report_rows["order_details"].collect()] == ["a"]
