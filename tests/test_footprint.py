@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import shop
-from tests.support.tables import DAY, write_tables
+from tests.support.tables import DAY, write_table, write_tables
 from tillbook.plans import exports, report_files, runs, service
 from tillbook.plans.report_files import Report, write_reports
 from tillbook.sources import file_tasks
 from tillbook.sources.file_tasks import FileTree
-from tillbook.sources.schemas import PAYMENTS, RAW_PAGES_BY_DATE
+from tillbook.sources.schemas import PAYMENTS, RAW_PAGES, RAW_PAGES_BY_DATE
 from tillbook.sources.warehouse import Upsert, Warehouse, read_table
 from tillbook.streaming import pages
+from tillbook.streaming.runner import StreamOptions
 
 
 @pytest.fixture
@@ -174,3 +175,13 @@ def test_lines_are_shuffled_once_to_meet_their_orders(spark, tmp_path, report_ro
     runs.scheduler_tick(spark, data_dir)
     assert shuffles_of(report_rows["order_details"], "dining_option") == 1
     assert [row.order_id for row in report_rows["order_details"].collect()] == ["a"]
+
+
+def test_streamed_pages_are_written_only_to_the_raw_table(spark, shop_dir, tmp_path, warehouse_dir, writes):
+    landed = [shop.page(shop.order(str(number))) for number in range(spark.sparkContext.defaultParallelism)]
+    for number, page in enumerate(landed):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "order_pages", [page, landed[0]])
+    orders = pages.stream_page_load(spark, shop_dir, StreamOptions(source_dir=str(tmp_path / "inbox")), warehouse_dir)
+    assert sum("response_body" in rows.columns for _, rows in writes) == 1
+    assert read_table(spark, warehouse_dir, RAW_PAGES).count() == len(landed)
+    assert sorted(row.lines_count for row in orders.collect()) == [0] + [1] * (len(landed) + 1)

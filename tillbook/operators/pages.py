@@ -41,13 +41,14 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
-def pages_once(pages: DataFrame) -> DataFrame:
+def pages_once(pages: DataFrame, parts: int | None = None) -> DataFrame:
     """``distinct_pages`` for pages that are about to be parsed, with few repeats among them.
 
     Repeated ids are found from the id column first. While Spark finds them few enough to broadcast, only their
     bodies are shuffled. Pages in fewer files than there are cores are all shuffled, which spreads their parsing.
+    A stream's rows don't tell their files; ``parts`` is then the number of partitions that hold any.
     """
-    if len(pages.inputFiles()) < pages.sparkSession.sparkContext.defaultParallelism:
+    if (parts or len(pages.inputFiles())) < pages.sparkSession.sparkContext.defaultParallelism:
         return distinct_pages(pages)
     repeated = materialize(pages.groupBy("page_id").count().where(F.col("count") > 1).select("page_id"))
     single = pages.join(repeated, "page_id", "left_anti")

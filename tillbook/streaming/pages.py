@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.clock import moment
 from tillbook.functions.periods import MERCHANT_DAY, MERCHANT_PERIOD, in_some_period, with_periods
 from tillbook.operators.copies import ARRIVAL, checked_copies, rejected, usable
-from tillbook.operators.pages import distinct_pages
+from tillbook.operators.pages import pages_once
 from tillbook.operators.period_reports import per_period, within_periods
 from tillbook.operators.sales import REPORT_TOTALS, report_totals
 from tillbook.operators.totals import add_up, with_order_contents
@@ -119,12 +119,16 @@ class PageMerge:
 
 def merge_pages(increment: Increment) -> PageMerge:
     warehouse, spark = increment.warehouse, increment.warehouse.spark
-    pages = materialize(distinct_pages(increment.rows), compact=True)
-    checked, indexed, (first_landing,) = run_concurrently(
+    landings = increment.rows.select("landed_at", F.spark_partition_id().alias("part"))
+    first_landing, parts = landings.agg(F.min("landed_at"), F.count_distinct("part")).first()
+    pages = pages_once(increment.rows, parts)
+    if parts < spark.sparkContext.defaultParallelism:
+        # These pages are all shuffled, and would be again for the raw table.
+        pages = materialize(pages, compact=True)
+    checked, indexed = run_concurrently(
         spark,
         lambda: materialize(checked_copies(pages, warehouse.read(MERCHANTS)), compact=True),
         lambda: store.with_lines_indexed(warehouse),
-        lambda: pages.agg(F.min("landed_at")).first(),
     )
     # Only what landed since the increment's first page can repeat or follow it; older files are skipped.
     is_recent = F.col("landed_at") >= moment(first_landing or datetime.max)
